@@ -148,7 +148,7 @@ def action_digest(findings: DataFrame, keep: Sequence[int] = CARDS_PER_RULE, nam
         "action_count",
         "names",
         "incident_count",
-    )
+    ).orderBy("card_no")
 
 
 def action_changes(old: DataFrame, new: DataFrame) -> DataFrame:

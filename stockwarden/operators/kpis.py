@@ -169,6 +169,7 @@ def threshold_sensitivity(
     level = risk_level(F.col("stockout_days"), F.col("low_stock_days"))
     rate = on_time_rate(late=F.expr("late[vendor_grace_days]"))
     figures = [
+        products.sparkSession.range(1, numPartitions=1).select(each_trial).select("parameter_name", "setting"),
         under_trials(products.join(inventory, "product_id"), "risk_level", level),
         under_trials(listed_in(deliveries, vendors, "vendor_id"), "on_time_rate_pct", rate),
         under_trials(fulfillment_rate(lines, products), "fill_rate_pct", F.col("fill_rate_pct")),

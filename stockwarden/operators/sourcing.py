@@ -1,6 +1,6 @@
 """Who supplies what: dependence on single vendors, and the backups for unreliable ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.config import DEFAULT_THRESHOLDS, Thresholds
@@ -81,17 +81,21 @@ def backup_vendor_shortlist(
     exposed, exposure = materialize_measured(rated.where(~reliable).select("product_id").distinct(), size=F.count("*"))
     offers = materialize(listed_in(rated.where(reliable), exposed, "product_id").select("vendor_id", "product_id"))
 
-    picks, covered = [], 0
-    open_offers = offers
-    for pick_no in range(1, max_picks + 1):
+    picks, open_offers = [], offers
+    while len(picks) < max_picks:
         best = open_offers.groupBy("vendor_id").count().orderBy(F.desc("count"), "vendor_id").first()
         if best is None:
             break
-        covered += best["count"]
-        picks.append((pick_no, best["vendor_id"], best["count"], covered, exposure["size"]))
-        taken = offers.where(F.col("vendor_id").isin([vendor_id for _, vendor_id, *_ in picks]))
-        open_offers = offers.join(taken, "product_id", "left_anti")
+        picks.append(best["vendor_id"])
+        open_offers = offers.join(offers.where(F.col("vendor_id").isin(picks)), "product_id", "left_anti")
 
-    id_type = dict(offers.dtypes)["vendor_id"]
-    schema = f"pick_no int, vendor_id {id_type}, new_products bigint, covered_products bigint, exposed_products bigint"
-    return orders.sparkSession.createDataFrame(picks, schema)
+    pick_no = F.array_position(F.lit(picks), F.col("vendor_id")).cast("int")
+    return (
+        offers.where(F.col("vendor_id").isin(picks))
+        .groupBy("product_id")
+        .agg(F.min(pick_no).alias("pick_no"), F.min_by("vendor_id", pick_no).alias("vendor_id"))
+        .groupBy("pick_no", "vendor_id")
+        .agg(F.count("*").alias("new_products"))
+        .withColumn("covered_products", F.sum("new_products").over(Window.orderBy("pick_no")))
+        .withColumn("exposed_products", F.lit(exposure["size"]).cast("bigint"))
+    )
