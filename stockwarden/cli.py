@@ -29,14 +29,14 @@ from stockwarden.sources.sinks import write_table
 from stockwarden.sources.tables import SourceError
 from stockwarden.streaming import runs
 
-_MODULES = (weekly, loading, stock, vendors, purchasing, customers, sourcing, warehouses, quality, updates, learning, runs)
+_PLANS = (weekly, loading, stock, vendors, purchasing, customers, sourcing, warehouses, quality, updates, learning)
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes `(spark, source)` and returns a DataFrame, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in (*_PLANS, runs)
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -87,7 +87,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help=f"also write the whole result as FOLDER/{name}.parquet")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: %(default)s)")
+        command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: %(default)s)")
     return parser
 
 

@@ -1,16 +1,21 @@
 """Purchase orders whose price or size looks like a keying error."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.supply import has_positive_amounts
 from stockwarden.operators.joins import lookup
 from stockwarden.operators.ordering import number_rows
+from stockwarden.session import materialize_measured
 
 # The spread, in natural logarithms, that a product is assumed to have until its own orders say otherwise.
 _USUAL_SPREADS = {"unit_cost": 0.25, "quantity_ordered": 0.4}
 _ASSUMED_ORDERS = 20
+_QUARTILES = [0.25, 0.5, 0.75]
 _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
+_SKETCH_ACCURACY = 1000
 
 
 def unusual_purchase_orders(orders: DataFrame, flag_one_in: int = 100) -> DataFrame:
@@ -19,12 +24,11 @@ def unusual_purchase_orders(orders: DataFrame, flag_one_in: int = 100) -> DataFr
     The score is the larger distance from the product's median, in spreads. Logarithms make a slipped
     decimal point count the same at any price, and medians and quartiles are not moved by the errors.
     """
-    logs = orders.where(has_positive_amounts()).dropna(subset="product_id").selectExpr(
-        "po_id", "product_id", *(f"ln({name}) AS {name}" for name in _USUAL_SPREADS)
-    )
+    priced = orders.where(has_positive_amounts()).dropna(subset="product_id")
+    logs = priced.selectExpr("po_id", "product_id", *(f"ln({name}) AS {name}" for name in _USUAL_SPREADS))
     norms = logs.groupBy("product_id").agg(
         F.count("*").alias("orders"),
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"{name}_at") for name in _USUAL_SPREADS),
+        *(F.percentile_approx(name, _QUARTILES, _SKETCH_ACCURACY).alias(f"{name}_at") for name in _USUAL_SPREADS),
     )
     own_weight = F.col("orders") / (F.col("orders") + _ASSUMED_ORDERS)
     distances = []
@@ -32,7 +36,21 @@ def unusual_purchase_orders(orders: DataFrame, flag_one_in: int = 100) -> DataFr
         own = F.expr(f"{name}_at[2] - {name}_at[0]") / _QUARTILE_RANGE_IN_DEVIATIONS
         spread = F.greatest(own_weight * own + (1 - own_weight) * usual, F.lit(usual / 2))
         distances.append(F.expr(f"abs({name} - {name}_at[1])") / spread)
-    scored = lookup(logs, norms, ["product_id"]).select("po_id", "product_id", F.greatest(*distances).alias("anomaly_score"))
-    ranked = number_rows(scored, [F.desc("anomaly_score"), "po_id"], "place")
-    flagged = (F.col("place") - 1) * flag_one_in < logs.agg(F.count("*")).scalar()
-    return ranked.select(*scored.columns, flagged.alias("flagged"))
+    score = F.greatest(*distances).alias("anomaly_score")
+    return _flag_highest(lookup(logs, norms, ["product_id"]).select("po_id", "product_id", score), flag_one_in)
+
+
+def _flag_highest(scored: DataFrame, one_in: int) -> DataFrame:
+    """Flag exactly the highest one in `one_in` scores, ties by lower `po_id`.
+
+    A sketch gives a score that is surely low enough, so only the few rows above it have to be sorted.
+    """
+    safely_below = max(1 - 1 / one_in - 2 / _SKETCH_ACCURACY, 0.0)
+    scored, measured = materialize_measured(
+        scored, size=F.count("*"), floor=F.percentile_approx("anomaly_score", safely_below, _SKETCH_ACCURACY)
+    )
+    position = F.expr("struct(-anomaly_score AS lack, po_id)")
+    contenders = scored.where(F.col("anomaly_score") >= F.lit(measured["floor"]))
+    ranked = number_rows(contenders, [F.desc("anomaly_score"), "po_id"])
+    last_flagged = ranked.where(F.col("row_no") == math.ceil(measured["size"] / one_in)).select(position)
+    return scored.withColumn("flagged", position <= last_flagged.scalar())

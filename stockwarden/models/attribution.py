@@ -31,7 +31,9 @@ def delay_attribution(orders: DataFrame, penalty: float = 10.0, tolerance_days:
             (F.expr("sum(excess - orders * effect)") / (F.sum("orders") + penalty)).alias("effect_days"),
         )
     )
-    return by_subject(vendors.selectExpr("vendor_id", "order_count", "mean_days_late", "effect AS effect_days"), products)
+    return by_subject(
+        vendors.selectExpr("vendor_id", "order_count", "mean_days_late", "effect AS effect_days"), products
+    )
 
 
 def _vendor_equations(links: DataFrame, penalty: float) -> DataFrame:
@@ -63,7 +65,9 @@ def _with_response(state: DataFrame, links: DataFrame, penalty: float) -> DataFr
         .groupBy("product_id")
         .agg((F.expr("sum(orders * nudge)") / (F.sum("orders") + penalty)).alias("absorbed"))
     )
-    per_vendor = lookup(links, absorbed, ["product_id"]).groupBy("vendor_id").agg(F.expr("sum(orders * absorbed) AS absorbed"))
+    per_vendor = (
+        lookup(links, absorbed, ["product_id"]).groupBy("vendor_id").agg(F.expr("sum(orders * absorbed) AS absorbed"))
+    )
     response = (F.col("order_count") + penalty) * F.col("nudge") - F.col("absorbed")
     return state.join(per_vendor, "vendor_id").withColumn("response", response).drop("absorbed")
 

@@ -59,7 +59,8 @@ def cases(lines: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame
             (F.count_if(is_backorder()) > 0).alias("backordered"),
         )
     )
-    context = lookup(grouped, _overdue_supply(orders), ["product_id", "day"], "left").join(products, "product_id", "left")
+    overdue = _overdue_supply(orders)
+    context = lookup(grouped.join(products, "product_id", "left"), overdue, ["product_id", "day"], "left")
     return context.selectExpr(
         "order_id",
         "product_id",

@@ -42,7 +42,8 @@ def demand_forecast(lines: DataFrame, products: DataFrame, cutoff: date, horizon
     )
     sums = {f"units_{back}": f"IF(periods_back = {back}, quantity_requested, 0)" for back in range(4)}
     for back, (memory_no, memory) in product((0, 1), enumerate(_MEMORIES)):
-        sums[f"smoothed_{back}_{memory_no}"] = f"IF(periods_back > {back}, quantity_requested, 0) * pow({memory}D, age / 7)"
+        known = f"IF(periods_back > {back}, quantity_requested, 0)"
+        sums[f"smoothed_{back}_{memory_no}"] = f"{known} * pow({memory}D, age / 7)"
     per_product = aged.groupBy("product_id").agg(*(F.expr(f"sum({value}) AS {name}") for name, value in sums.items()))
     catalog = products.select("product_id", F.coalesce(ascii_lower(F.trim("category")), F.lit("")).alias("category"))
     history = materialize(catalog.join(per_product, "product_id", "left").fillna(0, list(sums)))

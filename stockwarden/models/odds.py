@@ -15,6 +15,9 @@ from stockwarden.session import materialize, materialize_measured
 from stockwarden.sources.sinks import write_tables
 from stockwarden.sources.tables import table_path
 
+# Steps per unit to which features are rounded for fitting. They should vary on a scale of about 1.
+_GRID_STEPS = 4
+
 
 @dataclass(frozen=True)
 class OddsModel:
@@ -38,8 +41,11 @@ class OddsModel:
             positive=total("label"),
         )
         if 0 < seen["positive"] < seen["rows"]:
-            vectors = examples.select("label", array_to_vector(F.array(*features)).alias("features"))
-            fitted = LogisticRegression(regParam=1 / seen["rows"], tol=1e-4).fit(vectors)
+            # The optimiser passes over its input many times, so it gets counts on a grid, not the rows.
+            on_grid = (F.expr(f"rint({name} * {_GRID_STEPS}) / {_GRID_STEPS} AS {name}") for name in features)
+            cells = examples.groupBy("label", *on_grid).count()
+            cells = cells.withColumn("features", array_to_vector(F.array(*features)))
+            fitted = LogisticRegression(weightCol="count", regParam=1 / seen["rows"], tol=1e-4).fit(cells)
             model = cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())), {})
         else:
             model = cls(math.log((seen["positive"] + 0.5) / (seen["rows"] - seen["positive"] + 0.5)), {}, {})

@@ -7,10 +7,12 @@ time's demand had already taken (Hadley and Whitin, "Analysis of Inventory Syste
 demand is assumed: every past week is tried as the start of every typical lead time.
 """
 
+import sys
 from datetime import date
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,10 +20,15 @@ from stockwarden.config import DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.functions.supply import is_delivered, lead_days
 from stockwarden.operators.replenishment import history_start, weekly_demand
 
+# The solver travels with its tasks, so executors need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Lead times are represented by these quantiles, each as likely as the others.
 _LEAD_LEVELS = [0.1, 0.3, 0.5, 0.7, 0.9]
 # What is assumed, in weeks, where no delivery tells of a lead time or a lot size.
 _FALLBACK_WEEKS = 4
+# Products solved at a time, few enough for their scenarios to stay in the processor's cache.
+_PRODUCTS_IN_CACHE = 128
 
 
 def _demand_within(weekly: np.ndarray, lead_weeks: np.ndarray) -> np.ndarray:
@@ -82,7 +89,9 @@ def tune_stocking_policy(
     @F.pandas_udf("tuned_safety_stock long, tuned_reorder_point long, tuned_fill_pct double, current_fill_pct double")
     def tune(weekly: pd.Series, leads: pd.Series, lot: pd.Series, point: pd.Series) -> pd.DataFrame:
         lead_weeks = np.ceil(np.stack(leads) / 7).astype("int64")
-        return tune_batch(np.stack(weekly), lead_weeks, lot.to_numpy(float), point.to_numpy(float), target)
+        inputs = (np.stack(weekly), lead_weeks, lot.to_numpy(float), point.to_numpy(float))
+        slices = (slice(at, at + _PRODUCTS_IN_CACHE) for at in range(0, len(weekly), _PRODUCTS_IN_CACHE))
+        return pd.concat(tune_batch(*(values[part] for values in inputs), target) for part in slices)
 
     demand = (
         weekly_demand(lines, history_start(today, weeks), weeks)

@@ -16,9 +16,10 @@ _PAIR = ["product_id", "vendor_id"]
 
 def _vendor_room(purchases: DataFrame, orders: DataFrame, capacity_months: float) -> DataFrame:
     """Each vendor's `late_share` and the `room` it has for more units."""
+    late = F.count_if(is_late())
     record = (
         purchases.groupBy("vendor_id", month_start("actual_delivery").alias("month"))
-        .agg(F.sum("quantity_ordered").alias("units"), F.count("*").alias("orders"), F.count_if(is_late()).alias("late"))
+        .agg(F.expr("sum(quantity_ordered) AS units"), F.count("*").alias("orders"), late.alias("late"))
         .groupBy("vendor_id")
         .agg(F.expr("max(IF(month IS NULL, 0, units)) AS peak"), F.expr("sum(late) / sum(orders) AS late_share"))
     )
@@ -32,7 +33,8 @@ def _ask(options: DataFrame) -> DataFrame:
     appeal = options.groupBy("product_id").agg(
         F.sum("appeal").alias("all_appeal"), F.expr("min_by(vendor_id, struct(-appeal, vendor_id)) AS best")
     )
-    shares = lookup(options, appeal, ["product_id"]).withColumn("units", F.expr("floor(needed * (appeal / all_appeal))"))
+    whole_units = F.expr("floor(needed * (appeal / all_appeal))")
+    shares = lookup(options, appeal, ["product_id"]).withColumn("units", whole_units)
     dealt = shares.groupBy("product_id").agg(F.sum("units").alias("dealt"))
     return lookup(shares, dealt, ["product_id"]).selectExpr(
         *options.columns, "units + IF(vendor_id = best, needed - dealt, 0) AS asked"
@@ -42,7 +44,8 @@ def _ask(options: DataFrame) -> DataFrame:
 def _grant(requests: DataFrame) -> DataFrame:
     """Let each vendor accept requests, most urgent product first, until its room is used up."""
     queued = scan(requests, ["vendor_id"], ["urgency", "product_id"], totals={"queue": "asked"})
-    return queued.withColumn("granted", F.expr("greatest(least(asked, room - (queue - asked)), 0)")).drop("asked", "queue")
+    granted = F.expr("greatest(least(asked, room - (queue - asked)), 0)")
+    return queued.withColumn("granted", granted).drop("asked", "queue")
 
 
 def _still_open(granted: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def backorders_during_delays(
     period_ends = (
         orders.where(is_delivered() & (days_late() > thresholds.late_days))
         .where("product_id IS NOT NULL")
-        .selectExpr("po_id", "product_id", "vendor_id", "stack(2, actual_delivery, 1, expected_delivery, -1) AS (day, sign)")
+        .selectExpr("*", "stack(2, actual_delivery, 1, expected_delivery, -1) AS (day, sign)")
     )
     demand = lines.dropna(subset=["product_id", "ordered_at"]).select(
         "product_id",
@@ -72,7 +72,10 @@ def backorder_allocation(lines: DataFrame, orders: DataFrame) -> DataFrame:
         inbound_orders(orders)
         .dropna(subset=["product_id", "expected_delivery"])
         .selectExpr(
-            "product_id", "quantity_ordered AS units", "struct(expected_delivery, po_id) AS shipment", "true AS is_supply"
+            "product_id",
+            "quantity_ordered AS units",
+            "struct(expected_delivery, po_id) AS shipment",
+            "true AS is_supply",
         )
     )
     queues = scan(
@@ -82,10 +85,10 @@ def backorder_allocation(lines: DataFrame, orders: DataFrame) -> DataFrame:
         totals={"reach": "units"},
     )
     merged = scan(
-        queues.drop("waiting_since").withColumn("supply_reach", F.expr("IF(is_supply, reach, NULL)")),
+        queues.drop("waiting_since"),
         ["product_id"],
         ["reach", "is_supply"],
-        before={"supplied": "supply_reach"},
+        before={"supplied": "IF(is_supply, reach, NULL)"},
         after={"completing": "shipment"},
     )
     return merged.where("NOT is_supply").selectExpr(

@@ -65,12 +65,8 @@ def version_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
     changed_ids = updates.select("po_id").distinct()
     states = _states(orders.join(changed_ids, "po_id", "left_semi"), updates, tracked, "is_delete")
     versions = scan(
-        states.withColumn("is_version", F.expr("IF(is_delete, 0, 1)")),
-        ["po_id"],
-        UPDATE_ORDER,
-        totals={"version_no": "is_version"},
-        after={"valid_to": "changed_at"},
-    ).where("is_version = 1")
+        states, ["po_id"], UPDATE_ORDER, totals={"version_no": "IF(is_delete, 0, 1)"}, after={"valid_to": "changed_at"}
+    ).where("is_delete IS NOT TRUE")
     # Most orders never change, and need no sorting to have one version.
     unchanged = orders.join(changed_ids, "po_id", "left_anti").selectExpr("po_id", "1 AS version_no", *tracked)
     return union_all([versions, unchanged]).selectExpr(
@@ -89,12 +85,10 @@ def reschedule_reasons(orders: DataFrame, updates: DataFrame) -> DataFrame:
     reason = F.coalesce(F.nullif(ascii_lower(F.trim("note")), F.lit("")), F.lit("unknown"))
     edits = updates.where("NOT is_delete")
     edited_orders = orders.join(edits.select("po_id").distinct(), "po_id", "left_semi")
+    states = _states(edited_orders, edits, ["expected_delivery"], "vendor_id", "note")
     # The struct is never null, so a state without a date is compared with, not skipped over.
-    states = _states(edited_orders, edits, ["expected_delivery"], "vendor_id", "note").withColumn(
-        "promise", F.struct("expected_delivery")
-    )
     return (
-        scan(states, ["po_id"], UPDATE_ORDER, before={"previous": "promise"})
+        scan(states, ["po_id"], UPDATE_ORDER, before={"previous": "struct(expected_delivery)"})
         .withColumn("days", F.datediff("expected_delivery", "previous.expected_delivery"))
         .where("days > 0 AND vendor_id IS NOT NULL")
         .groupBy("vendor_id", reason.alias("reason"))

@@ -35,13 +35,12 @@ def inventory_health(risk: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLD
     )
 
 
-def _rate_bars(rated: DataFrame, entity: str, rate: str, unit: str, target: float) -> DataFrame:
+def _rate_bars(rated: DataFrame, entity: str, rate: str, target: float) -> DataFrame:
     return rated.select(
         F.col(f"{entity}_id").alias("entity_id"),
         F.col(f"{entity}_name").alias("name"),
         F.col(rate).alias("value"),
         F.expr("IF(meets_target, 'pass', 'fail') AS status"),
-        _label(rate, unit),
         F.lit(float(target)).alias("target"),
     )
 
@@ -49,12 +48,13 @@ def _rate_bars(rated: DataFrame, entity: str, rate: str, unit: str, target: floa
 def dashboard_panels(
     risk: DataFrame, scorecard: DataFrame, fill: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """The bars and slices of the four charts, numbered in drawing order within each panel."""
+    """The bars and slices of the four charts, numbered in drawing order. Fill rate bars carry no label."""
     vendors, products = vendor_target_status(scorecard, thresholds), fill_target_status(fill, thresholds)
+    vendor_bars = _rate_bars(vendors, "vendor", "on_time_rate_pct", thresholds.on_time_target)
     charts = {
         "inventory": inventory_health(risk, thresholds),
-        "vendors": _rate_bars(vendors, "vendor", "on_time_rate_pct", "%", thresholds.on_time_target),
-        "fill": _rate_bars(products, "product", "fill_rate_pct", "", thresholds.fill_target),
+        "vendors": vendor_bars.select("*", _label("value", "%")),
+        "fill": _rate_bars(products, "product", "fill_rate_pct", thresholds.fill_target),
     }
     bars = union_entities([chart.withColumn("panel", F.lit(panel)) for panel, chart in charts.items()])
     slices = risk_distribution(risk).selectExpr(

@@ -9,10 +9,11 @@ from stockwarden.functions.dates import month_start, utc_day
 from stockwarden.functions.supply import is_backorder, is_delivered
 
 
-def customers_affected(lines: DataFrame, products: DataFrame, sketch_bits: int = 14) -> DataFrame:
+def customers_affected(lines: DataFrame, products: DataFrame, sketch_bits: int = 13) -> DataFrame:
     """Distinct customers, and those that met a backorder, per category and month and (null month) over all time.
 
-    The HyperLogLog sketches have 2 ** `sketch_bits` buckets; 14 bits give a standard error under 1%.
+    Theta sketches keep the 2 ** `sketch_bits` smallest hashes. They are exact up to that many customers,
+    have a standard error of about 1% beyond it at 13 bits, and do not depend on the order of the lines.
     """
     monthly = (
         lines.dropna(subset=["customer_id", "ordered_at"])
@@ -26,8 +27,8 @@ def customers_affected(lines: DataFrame, products: DataFrame, sketch_bits: int =
         .groupBy("category", "month")
         .agg(
             F.count("*").alias("lines"),
-            F.hll_sketch_agg("customer_id", sketch_bits).alias("customers"),
-            F.hll_sketch_agg(F.expr("IF(backordered, customer_id, NULL)"), sketch_bits).alias("affected_customers"),
+            F.theta_sketch_agg("customer_id", sketch_bits).alias("ordering"),
+            F.theta_sketch_agg(F.expr("IF(backordered, customer_id, NULL)"), sketch_bits).alias("affected"),
         )
     )
     return (
@@ -35,7 +36,8 @@ def customers_affected(lines: DataFrame, products: DataFrame, sketch_bits: int =
         .groupBy("category", "month_start")
         .agg(
             F.sum("lines").alias("line_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("customers", "affected_customers")),
+            F.theta_sketch_estimate(F.theta_union_agg("ordering", sketch_bits)).alias("customers"),
+            F.theta_sketch_estimate(F.theta_union_agg("affected", sketch_bits)).alias("affected_customers"),
         )
     )
 
@@ -65,11 +67,12 @@ def frequent_backordered_products(lines: DataFrame, min_share: float = 0.005) ->
     more than a tenth of that share.
     """
     most = math.ceil(2 / min_share)
+    sketch = F.expr(f"approx_top_k(product_id, {most}, {20 * most})")
     return (
         lines.dropna(subset=["warehouse_id", "product_id"])
         .where(is_backorder())
         .groupBy("warehouse_id")
-        .agg(F.count("*").alias("warehouse_backorders"), F.expr(f"approx_top_k(product_id, {most}, {20 * most}) AS top"))
+        .agg(F.count("*").alias("warehouse_backorders"), sketch.alias("top"))
         .selectExpr("warehouse_id", "inline(top) AS (product_id, estimated_backorders)", "warehouse_backorders")
         .where(F.expr("estimated_backorders / warehouse_backorders") >= min_share)
     )

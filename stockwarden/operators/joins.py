@@ -35,12 +35,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """Join `rows` to a table computed per key, in a way that lets Spark split a hot key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
-    downstream relies on the join's partitioning. An aggregate on the join key breaks the first
-    condition; packing the key in a struct gives the join a partitioning of its own and restores both.
+    downstream relies on the join's partitioning. An aggregate on the join key, before or after, breaks
+    that. Joining on the key's hash as well gives the join a partitioning of its own and restores it.
     """
-    packed = F.struct(*keys)
-    right = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).withColumn("_key", packed).drop(*keys)
-    return rows.withColumn("_key", packed).join(right, "_key", how).drop("_key")
+    left, right = (side.withColumn("_hash", F.hash(*keys)) for side in (rows, table))
+    return left.join(right, [*keys, "_hash"], how).drop("_hash")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1000) -> DataFrame:
@@ -49,9 +48,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     Skew detection looks at input sizes only and would leave a key with many matches to one task. The
     right rows of a key are therefore dealt into tiles of about `tile_rows`, and left rows visit each.
     """
-    crowded = (
-        right.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles")).where("_tiles > 1")
-    )
+    crowded = right.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles")).where("_tiles > 1")
     tiles = F.coalesce("_tiles", F.lit(1))
     dealt = lookup(right, crowded, keys, "left").withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles))
     visiting = lookup(left, crowded, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))

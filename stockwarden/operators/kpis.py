@@ -178,6 +178,9 @@ def threshold_sensitivity(
     return (
         union_all(figures)
         .groupBy("parameter_name", "setting")
-        .agg(*_flag_counts(F.col("on_time_target"), F.col("fill_target")), total("late_orders").alias("late_order_count"))
+        .agg(
+            *_flag_counts(F.col("on_time_target"), F.col("fill_target")),
+            total("late_orders").alias("late_order_count"),
+        )
         .selectExpr("*", _ACTION_COUNT)
     )

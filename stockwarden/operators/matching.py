@@ -78,14 +78,9 @@ def similar_vendors(orders: DataFrame, vendors: DataFrame, min_similarity: float
     sellers = ranges.groupBy("product_id").agg(F.count("*").alias("sellers")).where("sellers > 1")
     sizes = ranges.groupBy("vendor_id").agg(F.count("*").alias("size"))
     # `remaining` counts a product and all commoner ones in its range: the most that an overlap starting there can hold.
-    shareable = materialize(
-        scan(
-            lookup(lookup(ranges, sellers, ["product_id"]), sizes, ["vendor_id"]).withColumn("one", F.lit(1)),
-            ["vendor_id"],
-            [F.desc("sellers"), "product_id"],
-            totals={"remaining": "one"},
-        ).drop("sellers", "one")
-    )
+    sized = lookup(lookup(ranges, sellers, ["product_id"]), sizes, ["vendor_id"])
+    commonest_first = ["-sellers", "product_id"]
+    shareable = materialize(scan(sized, ["vendor_id"], commonest_first, totals={"remaining": "1"}).drop("sellers"))
     smaller = shareable.where(suffices("remaining", "size", "size"))
     larger = shareable.where(suffices("remaining", "size", "remaining")).selectExpr(
         "product_id", "vendor_id AS other_id", "size AS other_size", "remaining AS other_remaining"

@@ -1,25 +1,30 @@
-"""Row numbers, running totals and neighbours that never gather a whole group in one task.
+"""Row numbers, running totals and neighbours that never gather a large group in one task.
 
-A plain window sorts each group on a single core, which stalls when one product or vendor holds a
-large part of a table. Here rows are instead range-partitioned on the group and the sort order, so a
-large group spreads over many evenly sized blocks. Each block is worked on alone, and a summary with
-a few rows per block tells it what came before and after. Blocks are checkpointed first, because
-range boundaries are sampled and would differ if they were computed twice.
+A plain window sorts each group on a single core, which stalls when one product or vendor holds much of
+a table. Here a large group is cut along its sort order into blocks. Each block is worked on alone, and
+a summary with one row per block tells it what came before and after. The number of blocks follows
+`spark.sql.shuffle.partitions`, not the data, which is what makes that summary safe to broadcast.
 
 The sort order must tell any two rows of a group apart.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from stockwarden.session import checkpoint
+from stockwarden.session import checkpoint, materialize_measured
 
-
-def _group(keys: Sequence[str]) -> Column:
-    """The keys as one value; structs that hold nulls compare equal, as groups must."""
-    return F.struct(*keys) if keys else F.lit(0)
+# The session setting for the number of rows below which a group is not worth cutting.
+MIN_BLOCK_ROWS = "spark.stockwarden.minBlockRows"
+_DEFAULT_MIN_BLOCK_ROWS = "20000"
+_BLOCKS_PER_PARTITION = 4
+_MAX_BLOCKS = 4096
+_SAMPLES_PER_BLOCK = 32
+_WHOLE_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
@@ -32,7 +37,7 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str |
     return _one_per_key(rows, keys, order, F.min_by)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], pick) -> DataFrame:
+def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], pick: Callable) -> DataFrame:
     values = F.struct(*(name for name in rows.columns if name not in keys))
     return rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
@@ -47,13 +52,14 @@ def number_rows(
 ) -> DataFrame:
     """Sort `rows` and number them from 1, with a single shuffle.
 
-    Numbering starts again for each value of the column `restart`, which must come from a short fixed
-    list such as the sections of a report. The broadcast holds one row per block and such value.
+    The partitions of the sort are the blocks. They are checkpointed, because their boundaries are sampled
+    and would differ if computed twice. Numbering starts again for each value of the column `restart`,
+    which must come from a short fixed list, such as the sections of a report.
     """
-    keys = [restart] if restart else []
+    group = F.struct(restart) if restart else F.lit(0)
     placed = checkpoint(
-        rows.orderBy(*keys, *order).withColumns(
-            {"_group": _group(keys), "_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+        rows.orderBy(*([restart] if restart else []), *order).withColumns(
+            {"_group": group, "_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
         )
     )
     shifts = (
@@ -69,68 +75,111 @@ def number_rows(
 def scan(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
+    order: Sequence[str],
     *,
     totals: Mapping[str, str] | None = None,
     before: Mapping[str, str] | None = None,
     after: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Walk each group of `keys` in `order` and add columns, each given as {new column: input column}.
+    """Walk each group of `keys` in `order` and add columns, each given as {new column: SQL expression}.
 
     `totals` adds running sums up to and including the row, with null as 0. `before` adds the nearest
-    non-null value among earlier rows, and `after` the nearest among later rows.
+    non-null value among earlier rows, and `after` the nearest among later rows. `order` holds SQL
+    expressions that sort ascending, nulls first.
     """
     totals, before, after = totals or {}, before or {}, after or {}
-    in_block = Window.partitionBy("_block", *keys).orderBy(*order)
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = {"_group": _group(keys), "_place": F.row_number().over(in_block)}
-    local |= {name: F.expr(f"sum(coalesce({value}, 0))").over(so_far) for name, value in totals.items()}
-    local |= {name: F.expr(f"lag({value}) IGNORE NULLS").over(in_block) for name, value in before.items()}
-    local |= {name: F.expr(f"lead({value}) IGNORE NULLS").over(in_block) for name, value in after.items()}
-    blocks = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()).withColumns(local)
+    rows, measured = materialize_measured(rows, size=F.count("*"))
+    group, place = _packed(keys or ["0"]), _packed(order)
+    located = rows.selectExpr("*", f"{group} AS _group", f"struct({group} AS group, {place} AS place) AS _point")
+    cuts = _Cuts.sample(located, measured["size"])
+    if cuts is None:
+        return rows.selectExpr("*", *_walk(keys, order, totals, before, after))
+
+    summaries = [
+        *(f"sum({value}) AS {name}" for name, value in totals.items()),
+        *(f"max_by({value}, {place}) FILTER (WHERE isnotnull({value})) AS {name}" for name, value in before.items()),
+        *(f"min_by({value}, {place}) FILTER (WHERE isnotnull({value})) AS {name}" for name, value in after.items()),
+    ]
+    # The same walk over the blocks of a group gives what each block inherits from the others.
+    inherited = ({f"_outer_{name}": name for name in columns} for columns in (totals, before, after))
+    carried = (
+        cuts.with_block(located.where(cuts.in_large_group))
+        .groupBy("_group", "_block")
+        .agg(*map(F.expr, summaries))
+        .selectExpr("_group", "_block", *_walk(["_group"], ["_block"], *inherited, through="1 PRECEDING"))
     )
-    carried = _carried_between(blocks, totals, before, after)
-    return blocks.join(F.broadcast(carried), ["_block", "_group"], "left").selectExpr(
-        *rows.columns,
-        *(f"{name} + coalesce(_carried_{name}, 0) AS {name}" for name in totals),
-        *(f"coalesce({name}, _carried_{name}) AS {name}" for name in (*before, *after)),
+    return (
+        cuts.with_block(located)
+        .selectExpr(*rows.columns, "_block", *_walk([*keys, "_block"], order, totals, before, after))
+        .withColumn("_group", F.expr(group))
+        .join(F.broadcast(carried), ["_block", "_group"], "left")
+        .selectExpr(
+            *rows.columns,
+            *(f"{name} + coalesce(_outer_{name}, 0) AS {name}" for name in totals),
+            *(f"coalesce({name}, _outer_{name}) AS {name}" for name in (*before, *after)),
+        )
     )
 
 
-def _carried_between(
-    blocks: DataFrame, totals: Mapping[str, str], before: Mapping[str, str], after: Mapping[str, str]
-) -> DataFrame:
-    """What each block inherits from the others: at most two rows per block.
-
-    Only a block's first and last group can reach into another block. Its last row knows what to hand
-    forward, and its first row what to hand back.
-    """
+def _packed(values: Sequence[str]) -> str:
+    """SQL for several values as one. Structs compare field by field, and nulls in them are equal and lowest."""
+    return f"struct({', '.join(f'{value} AS part_{at}' for at, value in enumerate(values))})"
 
-    def nearest(columns: Mapping[str, str]) -> list[str]:
-        return [f"coalesce({value}, {name}) AS {name}" for name, value in columns.items()]
 
-    position = "struct(_group, _place)"
-    edges = (
-        blocks.groupBy("_block")
-        .agg(
-            F.expr(f"min_by(struct({', '.join(['_group', *nearest(after)])}), {position}) AS head"),
-            F.expr(f"max_by(struct({', '.join(['_group', *totals, *nearest(before)])}), {position}) AS tail"),
-        )
-        .selectExpr("*", "explode(array_distinct(array(head._group, tail._group))) AS _group")
-        .selectExpr(
-            "_block",
-            "_group",
-            "IF(_group = head._group, head, NULL) AS head",
-            "IF(_group = tail._group, tail, NULL) AS tail",
+def _walk(
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, str],
+    before: Mapping[str, str],
+    after: Mapping[str, str],
+    through: str = "CURRENT ROW",
+) -> list[str]:
+    """SQL for the columns of a scan as plain window functions."""
+    window = (f"PARTITION BY {', '.join(keys)} " if keys else "") + f"ORDER BY {', '.join(order)}"
+    so_far = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND {through}"
+    return [
+        *(f"sum(coalesce({value}, 0)) OVER ({so_far}) AS {name}" for name, value in totals.items()),
+        *(f"lag({value}) IGNORE NULLS OVER ({window}) AS {name}" for name, value in before.items()),
+        *(f"lead({value}) IGNORE NULLS OVER ({window}) AS {name}" for name, value in after.items()),
+    ]
+
+
+@dataclass(frozen=True)
+class _Cuts:
+    """Where the large groups are cut into blocks. Any cuts give the same results; good ones give even tasks."""
+
+    points: Column
+    count: int
+    in_large_group: Column
+
+    @classmethod
+    def sample(cls, rows: DataFrame, size: int) -> "_Cuts | None":
+        """Pick values of `_point` about a block apart within each `_group`; None if no group is that large."""
+        settings = rows.sparkSession.conf
+        blocks = min(_BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), _MAX_BLOCKS)
+        block_rows = max(math.ceil(size / blocks), int(settings.get(MIN_BLOCK_ROWS, _DEFAULT_MIN_BLOCK_ROWS)))
+        if size <= block_rows:
+            return None
+        stride = min(_SAMPLES_PER_BLOCK, block_rows)
+        picked = (
+            rows.sample(stride / block_rows, seed=0)
+            .selectExpr("_group", "_point", "row_number() OVER (PARTITION BY _group ORDER BY _point) AS nth")
+            .where(f"nth % {stride} = 0")
+            .select(F.hash("_group").alias("group_hash"), F.to_json("_point", _WHOLE_TIMESTAMPS).alias("json"))
+            .collect()
         )
-    )
-    earlier = "OVER (PARTITION BY _group ORDER BY _block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    later = "OVER (PARTITION BY _group ORDER BY _block DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    return edges.selectExpr(
-        "_block",
-        "_group",
-        *(f"sum(tail.{name}) {earlier} AS _carried_{name}" for name in totals),
-        *(f"last(tail.{name}, true) {earlier} AS _carried_{name}" for name in before),
-        *(f"last(head.{name}, true) {later} AS _carried_{name}" for name in after),
-    )
+        if not picked:
+            return None
+        listed = F.lit(f"[{','.join(cut.json for cut in picked)}]")
+        points = F.from_json(listed, ArrayType(rows.schema["_point"].dataType), _WHOLE_TIMESTAMPS)
+        large_groups = ", ".join(map(str, sorted({cut.group_hash for cut in picked})))
+        return cls(F.sort_array(points), len(picked), F.expr(f"hash(_group) IN ({large_groups})"))
+
+    def with_block(self, rows: DataFrame) -> DataFrame:
+        """Add `_block`: in a large group the number of cuts up to the row, by binary search, and otherwise null."""
+        block = F.col("_block")
+        rows = rows.withColumn("_block", F.when(self.in_large_group, 0))
+        for step in (2**bit for bit in reversed(range(self.count.bit_length()))):
+            passed = F.get(self.points, block + (step - 1)) <= F.col("_point")
+            rows = rows.withColumn("_block", block + F.when(passed, step).otherwise(0))
+        return rows

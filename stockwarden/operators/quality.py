@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stockwarden.functions.dates import month_start, utc_day
 from stockwarden.functions.numbers import total
 from stockwarden.functions.supply import CANCELLED, DELIVERED, IN_TRANSIT, days_late, has_positive_amounts, is_delivered
-from stockwarden.operators.joins import lookup, union_all
+from stockwarden.operators.joins import union_all
+from stockwarden.session import materialize
 
 # Two orders that agree in all of these were most likely entered twice.
 _ORDER_IDENTITY = ["product_id", "vendor_id", "order_date", "quantity_ordered", "unit_cost"]
@@ -71,21 +72,29 @@ def _fails(requirement: Column) -> Column:
     return ~requirement.eqNullSafe(True)
 
 
+def _with_unlisted(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the column `name`: whether a row's `key` is null or missing from `table`.
+
+    The missing ids are listed first. They are usually few, and Spark then marks the rows without a shuffle.
+    """
+    missing = materialize(unmatched_ids(rows, table, key).selectExpr(key, f"true AS {name}"))
+    return rows.join(missing, key, "left").selectExpr(*rows.columns, f"{key} IS NULL OR {name} IS TRUE AS {name}")
+
+
 def check_purchase_orders(orders: DataFrame, products: DataFrame, vendors: DataFrame) -> DataFrame:
     """Every order with `checks`, the names of the checks it fails; empty for a sound order."""
-    first_entries = (
-        orders.groupBy(*_ORDER_IDENTITY)
+    first_entries = materialize(
+        orders.dropna(subset=_ORDER_IDENTITY)
+        .groupBy(*_ORDER_IDENTITY)
         .agg(F.min("po_id").alias("first_po_id"), F.count("*").alias("entries"))
         .where("entries > 1")
     )
-    context = (
-        lookup(orders, first_entries, _ORDER_IDENTITY, "left")
-        .join(products.selectExpr("product_id", "true AS known_product"), "product_id", "left")
-        .join(vendors.selectExpr("vendor_id", "true AS known_vendor"), "vendor_id", "left")
-    )
+    context = _with_unlisted(orders, products, "product_id", "unknown_product")
+    context = _with_unlisted(context, vendors, "vendor_id", "unknown_vendor")
+    context = context.join(first_entries, _ORDER_IDENTITY, "left")
     failures = {
-        "unknown_product": F.isnull("known_product"),
-        "unknown_vendor": F.isnull("known_vendor"),
+        "unknown_product": F.col("unknown_product"),
+        "unknown_vendor": F.col("unknown_vendor"),
         "unknown_status": _fails(F.col("status").isin(DELIVERED, IN_TRANSIT, CANCELLED)),
         "bad_amount": _fails(has_positive_amounts()),
         "missing_date": F.expr("order_date IS NULL OR expected_delivery IS NULL")
@@ -107,11 +116,8 @@ def _order_month() -> Column:
     return month_start(utc_day("ordered_at")).alias("month_start")
 
 
-def split_order_lines(lines: DataFrame, unknown_products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The usable order lines with their month, and the unusable ones with a `reason`, each without resent copies.
-
-    `unknown_products` lists the ids that the catalog lacks, which are usually far fewer than those it has.
-    """
+def split_order_lines(lines: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The usable order lines with their month, and the unusable ones with a `reason`, each without resent copies."""
     reason = F.expr(
         """
         CASE
@@ -119,13 +125,11 @@ def split_order_lines(lines: DataFrame, unknown_products: DataFrame) -> tuple[Da
             WHEN ordered_at IS NULL THEN 'missing order time'
             WHEN quantity_requested IS NULL OR quantity_fulfilled IS NULL THEN 'missing quantity'
             WHEN quantity_requested < 0 OR quantity_fulfilled < 0 THEN 'negative quantity'
-            WHEN product_id IS NULL OR unlisted THEN 'unknown product'
+            WHEN unlisted THEN 'unknown product'
         END
         """
     )
-    judged = lines.join(unknown_products.selectExpr("product_id", "true AS unlisted"), "product_id", "left").select(
-        *lines.columns, reason.alias("reason")
-    )
+    judged = _with_unlisted(lines, products, "product_id", "unlisted").select(*lines.columns, reason.alias("reason"))
     kept = judged.where("reason IS NULL").drop("reason").distinct().select("*", _order_month())
     return kept, judged.where("reason IS NOT NULL").distinct()
 

@@ -31,6 +31,7 @@ class Section(IntEnum):
     FOOTER = 7
 
 
+READING_ORDER = ("section_no", "entry_no")
 TITLES = {
     Section.SUMMARY: "Executive summary",
     Section.INVENTORY: "Inventory at risk",

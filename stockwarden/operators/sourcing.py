@@ -46,12 +46,13 @@ def backup_vendors(
     """For each product of an underperforming vendor, its most punctual other supplier that meets the target."""
     rated = _rated_supplies(orders, products, scorecard)
     reliable = F.col("on_time_rate_pct") >= thresholds.on_time_target
+    preference = F.expr("struct(-on_time_rate_pct, -deliveries, vendor_id)")
     backups = (
         rated.where(reliable)
         .groupBy("product_id")
         .agg(
             F.count("*").alias("candidates"),
-            F.expr("min_by(struct(vendor_id, on_time_rate_pct), struct(-on_time_rate_pct, -deliveries, vendor_id)) AS best"),
+            F.min_by(F.struct("vendor_id", "on_time_rate_pct"), preference).alias("best"),
         )
     )
     return lookup(rated.where(~reliable), backups, ["product_id"], "left").selectExpr(

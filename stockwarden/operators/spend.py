@@ -30,12 +30,13 @@ def abc_classes(
         .groupBy("product_id")
         .agg(F.sum(order_value(as_type=MONEY_TOTAL)).alias("spend"))
     )
-    catalog = products.join(spent, "product_id", "left").join(risk.select("product_id", "risk_level"), "product_id", "left")
+    tiers = risk.select("product_id", "risk_level")
+    catalog = products.join(spent, "product_id", "left").join(tiers, "product_id", "left")
     ranked = scan(
-        catalog.select("product_id", or_zero("spend").cast(MONEY_TOTAL).alias("spend"), "risk_level", F.lit(1).alias("one")),
+        catalog.select("product_id", or_zero("spend").cast(MONEY_TOTAL).alias("spend"), "risk_level"),
         [],
-        [F.desc("spend"), "product_id"],
-        totals={"spend_rank": "one", "cumulative": "spend"},
+        ["-spend", "product_id"],
+        totals={"spend_rank": "1", "cumulative": "spend"},
     )
     earlier, whole = F.expr("cumulative - spend"), F.col("whole")
     abc_class = F.when(earlier < whole * _exact(a_share), "A").when(earlier < whole * _exact(b_share), "B")
@@ -56,6 +57,7 @@ def spend_cube(
 
     `rolled_up` adds 4, 2 and 1 for country, category and quarter being summed over.
     """
+    dimensions = ("country", "category", "quarter_start")
     value = order_value(as_type=MONEY_TOTAL)
     # The cube copies each input row eight times, so it is fed totals per vendor rather than orders.
     per_vendor = (
@@ -70,7 +72,7 @@ def spend_cube(
     )
     return (
         per_vendor.join(vendors, "vendor_id")
-        .cube("country", "category", "quarter_start")
+        .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
             F.sum("orders").alias("order_count"),
@@ -78,7 +80,7 @@ def spend_cube(
             total("spend").cast(MONEY_TOTAL).alias("spend"),
             total("late_spend").cast(MONEY_TOTAL).alias("late_spend"),
         )
-        .select("rolled_up", "country", "category", "quarter_start", "order_count", "vendor_count", "spend", "late_spend")
+        .select("rolled_up", *dimensions, "order_count", "vendor_count", "spend", "late_spend")
     )
 
 

@@ -86,8 +86,9 @@ def late_streaks(orders: DataFrame, vendors: DataFrame, min_length: int = 2) ->
     """Runs of consecutive late deliveries per vendor; `ongoing` if no punctual delivery has followed."""
     deliveries = orders.where(is_delivered()).where("actual_delivery IS NOT NULL AND vendor_id IS NOT NULL")
     # The late orders of one run have the same number of punctual orders before them.
+    punctual = F.when(~is_late(), 1).alias("punctual")
     sequenced = scan(
-        deliveries.select("vendor_id", "actual_delivery", "po_id", "days_late", F.when(~is_late(), 1).alias("punctual")),
+        deliveries.select("vendor_id", "actual_delivery", "po_id", "days_late", punctual),
         ["vendor_id"],
         ["actual_delivery", "po_id"],
         totals={"run_no": "punctual"},

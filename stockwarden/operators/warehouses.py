@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.dates import during, utc_midnight
-from stockwarden.functions.numbers import or_zero, total
+from stockwarden.functions.numbers import or_zero
 from stockwarden.functions.supply import days_of_supply
 from stockwarden.operators.joins import lookup, union_all
 from stockwarden.operators.ordering import latest_per_key, scan
@@ -91,31 +91,24 @@ def reconcile_counts(counts: DataFrame, inventory: DataFrame, products: DataFram
 
 def count_variances(counts: DataFrame, movements: DataFrame) -> DataFrame:
     """Units lost or gained between consecutive counts of a shelf that the ledger does not explain."""
-    counted = counts.where("counted_units IS NOT NULL").selectExpr(
-        *SHELF, "counted_at AS happened_at", "count_id", "struct(count_id, counted_units) AS tally"
-    )
+    counted = counts.where("counted_units IS NOT NULL").withColumnRenamed("counted_at", "happened_at")
     moved = unique_movements(movements, "warehouse_id", "moved_at").withColumnRenamed("moved_at", "happened_at")
-    # A movement has no count_id, so it sorts before a count at the same instant and belongs to that count.
-    timeline = scan(
-        union_all([counted, moved]),
-        SHELF,
-        ["happened_at", "count_id", "movement_id"],
-        before={"previous": "tally"},
-        after={"next": "tally"},
-    )
+    # A movement has no count_id, so it sorts before a count at the same instant and is included in that count.
+    order = ["happened_at", "count_id"]
+    timeline = scan(union_all([counted, moved]), SHELF, [*order, "movement_id"], totals={"moved": "quantity"})
+    at_counts = timeline.where("count_id IS NOT NULL").select(*counted.columns, "moved")
     return (
-        timeline.withColumn("closing", F.coalesce("tally", "next"))
-        .where("previous IS NOT NULL AND closing IS NOT NULL")
-        .groupBy(*SHELF, "previous", "closing")
-        .agg(total("quantity").alias("net_movement"))
+        scan(at_counts, SHELF, order, before={"previous": "struct(count_id, counted_units, moved)"})
+        .where("previous IS NOT NULL")
+        .withColumn("net_movement", F.expr("moved - previous.moved"))
         .selectExpr(
-            "closing.count_id",
+            "count_id",
             *SHELF,
             "previous.count_id AS previous_count_id",
             "net_movement",
             "previous.counted_units + net_movement AS expected_units",
-            "closing.counted_units",
-            "closing.counted_units - previous.counted_units - net_movement AS unexplained_units",
+            "counted_units",
+            "counted_units - previous.counted_units - net_movement AS unexplained_units",
         )
     )
 
@@ -147,15 +140,16 @@ def stockout_episodes(counts: DataFrame, movements: DataFrame, first_day: date)
     )
 
 
-def safety_stock_alerts(movements: DataFrame, stock: DataFrame) -> DataFrame:
+def safety_stock_alerts(movements: DataFrame) -> DataFrame:
     """The movements that take a product down to its safety stock, or lift it above again.
 
-    `movements` must be unique; `stock` gives each product's `opening` balance and its `safety_stock`.
+    `movements` are a product's most recent ones, each once, with its `safety_stock` and its `closing`
+    balance. Balances are worked out backwards from there, so earlier history is not needed.
     """
-    running = scan(movements, ["product_id"], MOVEMENT_ORDER, totals={"moved": "quantity"})
+    newest_first = ["-unix_micros(moved_at)", "~movement_id"]
     return (
-        lookup(running, stock, ["product_id"])
-        .withColumn("balance", F.expr("opening + moved"))
+        scan(movements, ["product_id"], newest_first, totals={"from_here_on": "quantity"})
+        .withColumn("balance", F.expr("closing - from_here_on + quantity"))
         .where("(balance <= safety_stock) != (balance - quantity <= safety_stock)")
         .selectExpr(
             "movement_id",
@@ -177,7 +171,9 @@ def transfer_candidates(counts: DataFrame, warehouses: DataFrame) -> DataFrame:
         .groupBy("product_id", "territory")
         .agg(F.count("*").alias("donors"), F.expr("min(struct(-counted_units AS lack, warehouse_id)) AS nearby"))
     )
-    per_product = per_territory.groupBy("product_id").agg(F.sum("donors").alias("donors"), F.min("nearby").alias("best"))
+    per_product = per_territory.groupBy("product_id").agg(
+        F.sum("donors").alias("donors"), F.min("nearby").alias("best")
+    )
     empty = lookup(shelves.where("counted_units <= 0"), per_product, ["product_id"], "left")
     return lookup(empty, per_territory.drop("donors"), ["product_id", "territory"], "left").selectExpr(
         *SHELF,

@@ -79,7 +79,10 @@ def delay_attribution(spark: SparkSession, source: str, penalty: float = 10.0) -
 
 
 def tune_stocking_policy(
-    spark: SparkSession, source: str, report_date: date = DEFAULT_REPORT_DATE, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession,
+    source: str,
+    report_date: date = DEFAULT_REPORT_DATE,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """The safety stock and reorder point per product that reach the fill target with the least stock."""
     tables = load_tables(spark, source, "products", "inventory", "purchase_orders", "customer_orders")

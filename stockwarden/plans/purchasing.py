@@ -8,7 +8,7 @@ from stockwarden.config import DEFAULT_REPORT_DATE, DEFAULT_THRESHOLDS, Threshol
 from stockwarden.operators import dashboard, purchasing, spend
 from stockwarden.operators.vendors import vendor_performance
 from stockwarden.plans.stock import load_risk
-from stockwarden.sources.tables import load_tables
+from stockwarden.sources.tables import load_table, load_tables
 
 
 def _orders_products_vendors(spark: SparkSession, source: str) -> list[DataFrame]:
@@ -19,6 +19,11 @@ def _late(spark: SparkSession, source: str, thresholds: Thresholds) -> DataFrame
     return purchasing.late_orders(*_orders_products_vendors(spark, source), thresholds)
 
 
+def delivery_delay(spark: SparkSession, source: str, keep_early: bool = False) -> DataFrame:
+    """The purchase orders with delays worked out afresh from their dates; negative if `keep_early` and early."""
+    return purchasing.with_days_late(load_table(spark, source, "purchase_orders"), floor_at_zero=not keep_early)
+
+
 def late_orders(spark: SparkSession, source: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Orders that came significantly late or are still in transit, longest delay first."""
     return purchasing.longest_delay_first(_late(spark, source, thresholds))

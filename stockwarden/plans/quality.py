@@ -40,8 +40,7 @@ def validate_purchase_orders(spark: SparkSession, source: str, out: str | None =
 def clean_customer_orders(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Write order lines by month without resent copies, quarantine the unusable, and account for every line."""
     lines, products = load_tables(spark, source, "customer_orders", "products")
-    unknown = materialize(quality.unmatched_ids(lines, products, "product_id").select("product_id"))
-    kept, quarantined = quality.split_order_lines(lines, unknown)
+    kept, quarantined = quality.split_order_lines(lines, products)
     out = out or new_folder(spark, "clean_order_lines")
     written = concurrently(
         spark,

@@ -16,7 +16,7 @@ ranked AS (
 )
 SELECT
     product_id, spend, spend_rank, so_far::DOUBLE / nullif(whole, 0)::DOUBLE AS cumulative_share,
-    CASE WHEN 100 * (so_far - spend) < 80 * whole THEN 'A' WHEN 100 * (so_far - spend) < 95 * whole THEN 'B' ELSE 'C' END
+    if(100 * (so_far - spend) < 80 * whole, 'A', if(100 * (so_far - spend) < 95 * whole, 'B', 'C'))
         AS abc_class,
     risk_level
 FROM ranked LEFT JOIN $inventory_risk USING (product_id)

@@ -19,4 +19,5 @@ SELECT
     po_id, expected_delivery AS promised_date
 FROM demand
 LEFT JOIN available ON available.product_id = demand.product_id
-LEFT JOIN supply ON supply.product_id = demand.product_id AND last_unit > reach - quantity_ordered AND last_unit <= reach
+LEFT JOIN supply
+    ON supply.product_id = demand.product_id AND last_unit > reach - quantity_ordered AND last_unit <= reach

@@ -8,5 +8,6 @@ SELECT
     round(1000::HUGEINT * units_fulfilled / nullif(units_requested, 0)) / 10 AS fill_rate_pct,
     coalesce(fill_rate_pct < 90, false) AS below_target
 FROM (SELECT DISTINCT * FROM customer_orders)
-WHERE customer_id IS NOT NULL AND order_id IS NOT NULL AND quantity_requested IS NOT NULL AND quantity_fulfilled IS NOT NULL
+WHERE customer_id IS NOT NULL AND order_id IS NOT NULL
+    AND quantity_requested IS NOT NULL AND quantity_fulfilled IS NOT NULL
 GROUP BY customer_id

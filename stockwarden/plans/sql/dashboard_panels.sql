@@ -7,8 +7,7 @@ SELECT
 FROM $vendor_performance
 UNION ALL
 SELECT
-    'fill', row_no, product_id, product_name, fill_rate_pct, if(fill_rate_pct >= 90, 'pass', 'fail'),
-    printf('%.1f', fill_rate_pct), 90, NULL
+    'fill', row_no, product_id, product_name, fill_rate_pct, if(fill_rate_pct >= 90, 'pass', 'fail'), NULL, 90, NULL
 FROM $fulfillment_rate
 UNION ALL
 SELECT

@@ -2,7 +2,11 @@
 WITH layouts (target, header, kinds) AS (
     VALUES
         ('products', 'product_id,product_name,category,safety_stock,reorder_point', 'long,text,text,long,long'),
-        ('vendor_profiles', 'vendor_id,vendor_name,country,lead_time_days,reliability_score', 'long,text,text,int,real'),
+        (
+            'vendor_profiles',
+            'vendor_id,vendor_name,country,lead_time_days,reliability_score',
+            'long,text,text,int,real'
+        ),
         ('inventory', 'product_id,current_stock,weekly_demand_avg', 'long,long,long'),
         (
             'purchase_orders',

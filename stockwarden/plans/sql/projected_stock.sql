@@ -1,5 +1,7 @@
 WITH RECURSIVE arrivals AS (
-    SELECT product_id, ceil((expected_delivery - DATE '2026-04-16') / 7) AS due_week, sum(quantity_ordered)::BIGINT AS units
+    SELECT
+        product_id, ceil((expected_delivery - DATE '2026-04-16') / 7) AS due_week,
+        sum(quantity_ordered)::BIGINT AS units
     FROM purchase_orders
     WHERE status = 'In Transit' AND quantity_ordered > 0
     GROUP BY 1, 2

@@ -10,7 +10,7 @@ WITH weekly AS (
     WHERE week_no BETWEEN 0 AND 51
     GROUP BY product_id, week_no
 ),
-demand AS (SELECT product_id, avg(units) AS demand_mean, stddev_pop(units) AS demand_sd FROM weekly GROUP BY product_id),
+demand AS (SELECT product_id, avg(units) AS demand_mean, stddev_pop(units) AS demand_sd FROM weekly GROUP BY 1),
 leads AS (
     SELECT
         product_id, avg((actual_delivery - order_date) / 7) AS lead_mean,

@@ -10,7 +10,8 @@ steps AS (
     WHERE quantity IS NOT NULL AND moved_at >= TIMESTAMPTZ '2026-04-17 00:00:00+00'
 ),
 balances AS (
-    SELECT *, sum(quantity) OVER shelf AS balance, row_number() OVER shelf AS place, lead(moment) OVER shelf AS next_moment
+    SELECT
+        *, sum(quantity) OVER shelf AS balance, row_number() OVER shelf AS place, lead(moment) OVER shelf AS next_moment
     FROM steps
     WINDOW shelf AS (PARTITION BY product_id, warehouse_id ORDER BY moment, movement_id NULLS FIRST)
 ),

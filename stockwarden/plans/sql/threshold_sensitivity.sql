@@ -20,7 +20,9 @@ counted AS (
     SELECT
         parameter_name,
         setting,
-        (SELECT count(*) FROM stock WHERE current_stock <= safety_stock OR days_of_supply <= stockout) AS critical_count,
+        (
+            SELECT count(*) FROM stock WHERE current_stock <= safety_stock OR days_of_supply <= stockout
+        ) AS critical_count,
         (
             SELECT count(*) FROM stock
             WHERE (current_stock <= safety_stock OR days_of_supply <= stockout) IS NOT TRUE

@@ -12,4 +12,6 @@ SELECT
 FROM shelves AS bare
 LEFT JOIN shelves AS donor ON donor.product_id = bare.product_id AND donor.counted_units > 0
 WHERE bare.counted_units <= 0
-QUALIFY row_number() OVER (PARTITION BY bare.count_id ORDER BY same_territory DESC, donor_units DESC, donor_warehouse_id) = 1
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY bare.count_id ORDER BY same_territory DESC, donor_units DESC, donor_warehouse_id
+)

@@ -6,7 +6,8 @@ WITH failures (po_id, check_name) AS (
     SELECT po_id, 'unknown_status' FROM purchase_orders
     WHERE status IS NULL OR status NOT IN ('Delivered', 'In Transit', 'Cancelled')
     UNION ALL
-    SELECT po_id, 'bad_amount' FROM purchase_orders WHERE coalesce(quantity_ordered, 0) <= 0 OR coalesce(unit_cost, 0) <= 0
+    SELECT po_id, 'bad_amount' FROM purchase_orders
+    WHERE coalesce(quantity_ordered, 0) <= 0 OR coalesce(unit_cost, 0) <= 0
     UNION ALL
     SELECT po_id, 'missing_date' FROM purchase_orders
     WHERE order_date IS NULL OR expected_delivery IS NULL OR (status = 'Delivered' AND actual_delivery IS NULL)

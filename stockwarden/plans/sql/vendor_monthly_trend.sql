@@ -15,5 +15,6 @@ SELECT
         FILTER (past.month_start = this.month_start - INTERVAL 1 MONTH) AS change_points
 FROM months AS this
 JOIN months AS past
-    ON past.vendor_id = this.vendor_id AND past.month_start BETWEEN this.month_start - INTERVAL 2 MONTH AND this.month_start
+    ON past.vendor_id = this.vendor_id
+        AND past.month_start BETWEEN this.month_start - INTERVAL 2 MONTH AND this.month_start
 GROUP BY ALL

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwarden.config import DEFAULT_REPORT_DATE, DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.functions.supply import CRITICAL, LOW_STOCK, REORDER_NOW, STOCKOUT_RISK, URGENT_TIERS
 from stockwarden.operators import actions, allocation, dashboard, inventory, kpis, replenishment, spend
-from stockwarden.sources.tables import load_tables
+from stockwarden.sources.tables import load_table, load_tables
 
 
 def load_risk(spark: SparkSession, source: str, thresholds: Thresholds, *also: str) -> list[DataFrame]:
@@ -44,6 +44,11 @@ def inventory_health(spark: SparkSession, source: str, thresholds: Thresholds =
     return dashboard.inventory_health(*load_risk(spark, source, thresholds), thresholds)
 
 
+def days_of_supply(spark: SparkSession, source: str) -> DataFrame:
+    """The inventory table with days of supply worked out afresh from stock and demand."""
+    return inventory.with_days_of_supply(load_table(spark, source, "inventory"))
+
+
 def recheck_days_of_supply(spark: SparkSession, source: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Products whose stored days of supply is stale or missing, and whether their tier would change."""
     return inventory.recheck_days_of_supply(*load_risk(spark, source, thresholds), thresholds)
@@ -70,7 +75,10 @@ def routine_reorders(spark: SparkSession, source: str, thresholds: Thresholds =
 
 
 def inbound_cover(
-    spark: SparkSession, source: str, report_date: date = DEFAULT_REPORT_DATE, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession,
+    source: str,
+    report_date: date = DEFAULT_REPORT_DATE,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
     """For each flagged product, whether an open order is due before its stock runs out."""
     return replenishment.inbound_cover(*load_risk(spark, source, thresholds, "purchase_orders"), report_date)
@@ -94,7 +102,8 @@ def projected_stock(
     spark: SparkSession, source: str, report_date: date = DEFAULT_REPORT_DATE, weeks: int = 8
 ) -> DataFrame:
     """Every product's stock for the coming weeks, from average demand and open orders."""
-    return replenishment.projected_stock(*load_tables(spark, source, "inventory", "purchase_orders"), report_date, weeks)
+    tables = load_tables(spark, source, "inventory", "purchase_orders")
+    return replenishment.projected_stock(*tables, report_date, weeks)
 
 
 def safety_stock_review(

@@ -87,7 +87,8 @@ def action_changes(
     )
 
     def findings(stock: DataFrame, order_book: DataFrame) -> DataFrame:
-        risk, scorecard = inventory_risk(products, stock, thresholds), vendor_performance(order_book, vendors, thresholds)
+        risk = inventory_risk(products, stock, thresholds)
+        scorecard = vendor_performance(order_book, vendors, thresholds)
         return union_entities([actions.stock_findings(risk), actions.vendor_findings(scorecard, thresholds)])
 
     rolled = roll_forward(inventory, movements, report_date + timedelta(days=1), weeks)
@@ -115,7 +116,8 @@ def backfill_weekly_kpis(
         return rows.where(F.col(column) < bound(end)) if end else rows
 
     orders, lines = load_tables(spark, source, "purchase_orders", "customer_orders")
-    weeks = kpis.weekly_kpis(in_range(orders, "actual_delivery"), in_range(lines, "ordered_at", utc_midnight), thresholds)
+    orders, lines = in_range(orders, "actual_delivery"), in_range(lines, "ordered_at", utc_midnight)
+    weeks = kpis.weekly_kpis(orders, lines, thresholds)
     folder = files.child(out or new_folder(spark, "kpis"), "weekly_kpis")
     history = KeyedTable(spark, folder, weeks.schema, ["week_start"])
     history.commit(history.next_version(), weeks, deletes=in_range(history.read(), "week_start"))

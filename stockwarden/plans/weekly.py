@@ -14,11 +14,12 @@ from stockwarden.operators.joins import union_all
 from stockwarden.operators.quality import row_counts
 from stockwarden.session import checkpoint, concurrently, new_folder
 from stockwarden.sources.schemas import CORE_TABLES
-from stockwarden.sources.sinks import write_table, write_tables, write_text
+from stockwarden.sources.sinks import build_tables, write_table, write_tables, write_text
 from stockwarden.sources.tables import load_tables
 
 REPORT = "weekly_exception_report"
 MANIFEST = "run_manifest"
+_EMPTY_MANIFEST = "SELECT '' AS output_name, 0L AS row_count, date(NULL) AS report_date LIMIT 0"
 
 
 class Analyses(NamedTuple):
@@ -48,7 +49,7 @@ def analyse(spark: SparkSession, source: str, thresholds: Thresholds = DEFAULT_T
 def publish_report(analyses: Analyses, out: str, report_date: date, analyst: str, thresholds: Thresholds) -> DataFrame:
     """Write the report as a table of entries and as text, and return the entries as read back."""
     entries = write_table(report.report_entries(*analyses, report_date, analyst, thresholds), out, REPORT)
-    write_text(report.report_lines(entries), ["section_no", "entry_no"], out, REPORT)
+    write_text(report.report_lines(entries), report.READING_ORDER, out, REPORT)
     return entries
 
 
@@ -59,6 +60,28 @@ def computed_once(analyses: Analyses) -> Analyses:
     return Analyses(risk, scorecard, analyses.late, fill)
 
 
+def _publish_analyses(analyses: Analyses, out: str) -> dict[str, DataFrame]:
+    return build_tables(
+        analyses.risk.sparkSession,
+        out,
+        inventory_risk=partial(inventory.fewest_days_first, analyses.risk),
+        vendor_performance=partial(vendors.worst_vendors_first, analyses.scorecard),
+        late_orders=partial(purchasing.longest_delay_first, analyses.late),
+        fulfillment_rate=partial(fulfillment.worst_fill_first, analyses.fill),
+    )
+
+
+def _publish_conclusions(analyses: Analyses, out: str, thresholds: Thresholds) -> dict[str, DataFrame]:
+    risk, scorecard, _, fill = analyses
+    return build_tables(
+        risk.sparkSession,
+        out,
+        recommendations=partial(actions.number_actions, analyses.findings(thresholds)),
+        executive_summary=partial(kpis.executive_summary, risk, scorecard, fill, thresholds),
+        dashboard_panels=partial(dashboard.dashboard_panels, risk, scorecard, fill, thresholds),
+    )
+
+
 def weekly_run(
     spark: SparkSession,
     source: str,
@@ -75,30 +98,16 @@ def weekly_run(
     """
     lazy = analyse(spark, source, thresholds)
     out = out or new_folder(spark, "weekly_run")
-    write_table(spark.sql("SELECT '' AS output_name, 0L AS row_count, date(NULL) AS report_date LIMIT 0"), out, MANIFEST)
-
-    def publish(**builders) -> dict[str, DataFrame]:
-        steps = (lambda name=name: write_table(builders[name](), out, name) for name in builders)
-        return dict(zip(builders, concurrently(spark, *steps)))
-
-    outputs = publish(
-        inventory_risk=lambda: inventory.fewest_days_first(lazy.risk),
-        vendor_performance=lambda: vendors.worst_vendors_first(lazy.scorecard),
-        late_orders=lambda: purchasing.longest_delay_first(lazy.late),
-        fulfillment_rate=lambda: fulfillment.worst_fill_first(lazy.fill),
-    )
+    write_table(spark.sql(_EMPTY_MANIFEST), out, MANIFEST)
+    ranked = _publish_analyses(lazy, out)
     # From here on the published analyses are read, never the large inputs.
-    stored = risk, scorecard, _, fill = Analyses(*(table.drop("row_no") for table in outputs.values()))
-    derived, entries = concurrently(
+    stored = Analyses(*(table.drop("row_no") for table in ranked.values()))
+    conclusions, entries = concurrently(
         spark,
-        lambda: publish(
-            recommendations=lambda: actions.number_actions(stored.findings(thresholds)),
-            executive_summary=lambda: kpis.executive_summary(risk, scorecard, fill, thresholds),
-            dashboard_panels=lambda: dashboard.dashboard_panels(risk, scorecard, fill, thresholds),
-        ),
-        lambda: publish_report(stored, out, report_date, analyst, thresholds),
+        partial(_publish_conclusions, stored, out, thresholds),
+        partial(publish_report, stored, out, report_date, analyst, thresholds),
     )
-    counts = row_counts({**outputs, **derived, REPORT: entries}, "output_name")
+    counts = row_counts({**ranked, **conclusions, REPORT: entries}, "output_name")
     return write_table(counts.withColumn("report_date", F.lit(report_date)), out, MANIFEST)
 
 
@@ -115,6 +124,19 @@ def weekly_exception_report(
     return publish_report(analyses, out or new_folder(spark, REPORT), report_date, analyst, thresholds)
 
 
+def report_lines(
+    spark: SparkSession,
+    source: str,
+    report_date: date = DEFAULT_REPORT_DATE,
+    analyst: str = DEFAULT_ANALYST,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Preview the report, section titles included and in reading order, without publishing it."""
+    analyses = computed_once(analyse(spark, source, thresholds))
+    entries = report.report_entries(*analyses, report_date, analyst, thresholds)
+    return report.report_lines(entries).orderBy(*report.READING_ORDER)
+
+
 def recommendations(spark: SparkSession, source: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The numbered action list from all stock, vendor and fill findings."""
     return actions.number_actions(analyse(spark, source, thresholds).findings(thresholds))

@@ -3,8 +3,10 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -27,6 +29,7 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _folder_lock = threading.Lock()
+_scoped_scratch: ContextVar[list[files.ScratchFolder] | None] = ContextVar("scoped_scratch", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -71,10 +74,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     That suits the state of iterative jobs, whose size estimates would otherwise compound.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    files.remove_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    scratch = files.ScratchFolder(spark, shared_folder(spark))
+    if (scope := _scoped_scratch.get()) is not None:
+        scope.append(scratch)
+    rows.write.mode("append").parquet(scratch.location)
+    return spark.read.schema(rows.schema).parquet(scratch.location)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, as a job that never stops must."""
+    made: list[files.ScratchFolder] = []
+    token = _scoped_scratch.set(made)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        for scratch in made:
+            scratch.remove()
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:

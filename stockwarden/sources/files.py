@@ -1,5 +1,7 @@
 """The few file-system questions that Spark's readers do not answer, on any Hadoop-compatible store."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Spark leaves this marker in a folder once every task of a write has committed.
@@ -13,7 +15,7 @@ def child(folder: str, name: str) -> str:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
@@ -42,7 +44,16 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
-def remove_at_exit(spark: SparkSession, scratch_folder: str) -> None:
-    """Have a scratch folder that this application has just made removed when the application ends."""
-    system, path = _locate(spark, scratch_folder)
-    system.deleteOnExit(path)
+class ScratchFolder:
+    """A new, uniquely named folder inside `parent`. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.location = child(parent, f"scratch-{uuid.uuid4().hex}")
+        self._system, self._path = _locate(spark, self.location)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

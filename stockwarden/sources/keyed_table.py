@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,15 +65,12 @@ class KeyedTable:
             return current
         return self._scan(snapshot).join(changes, self._keys, "left_anti").select(*self._columns).union(current)
 
-    def find(self, wanted: DataFrame, before: int | None = None, where: Column | None = None) -> DataFrame:
-        """The rows that match a row of `wanted` on all its columns and pass `where`.
+    def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that match a row of `wanted`, which has some or all of the key columns.
 
-        Both are applied before versions are merged, so only the matches are shuffled. They must
-        therefore use only columns that stay the same for a key, and that deletes carry.
+        They are picked out before versions are merged, so only the matches are shuffled.
         """
         rows = self._scan([path for _, _, path in self._folders(before)])
-        if where is not None:
-            rows = rows.where(where)
         return self._newest(rows.join(wanted.distinct(), wanted.columns, "left_semi"))
 
     def _newest(self, rows: DataFrame) -> DataFrame:

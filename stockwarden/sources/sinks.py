@@ -1,9 +1,9 @@
 """Publish results. Each output has its own name inside the destination; nothing else there is touched."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.session import concurrently
 from stockwarden.sources import files
@@ -26,6 +26,15 @@ def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, written))
 
 
+def build_tables(spark: SparkSession, folder: str, **builders: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Like `write_tables`, for results whose making already runs Spark jobs, so that these overlap too."""
+
+    def build(name: str) -> DataFrame:
+        return write_table(builders[name](), folder, name)
+
+    return dict(zip(builders, concurrently(spark, *(partial(build, name) for name in builders))))
+
+
 def write_text(lines: DataFrame, order: Sequence[str], folder: str, name: str) -> str:
     """Replace the document `name` with the `text` column in the given order, and return its path.
 

@@ -120,13 +120,15 @@ class DailyService(StreamJob):
         timely = F.coalesce(delay <= self.max_delay_hours * MICROS_PER_HOUR, F.lit(False))
         self.set_aside.append(version, lines.where(~timely))
 
-        added = lines.where(timely).select(
-            "warehouse_id",
-            utc_day("ordered_at").alias("order_day"),
-            F.lit(1).alias("line_count"),
-            F.col("quantity_requested").alias("units_requested"),
-            F.col("quantity_fulfilled").alias("units_fulfilled"),
-            is_backorder().cast("int").alias("backorder_count"),
+        added = self.stage(
+            lines.where(timely)
+            .groupBy("warehouse_id", utc_day("ordered_at").alias("order_day"))
+            .agg(
+                F.count("*").alias("line_count"),
+                F.sum("quantity_requested").alias("units_requested"),
+                F.sum("quantity_fulfilled").alias("units_fulfilled"),
+                F.count_if(is_backorder()).alias("backorder_count"),
+            )
         )
         days = (
             union_all([added, self.table.find(added.select(*self._KEYS), before=version)])

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stockwarden.session import scratch_scope
 from stockwarden.sources import files
 from stockwarden.sources.keyed_table import KeyedTable
 from stockwarden.sources.schemas import ddl
@@ -55,11 +56,15 @@ class StreamJob(ABC):
             self.transform(*feeds)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.path("checkpoint"))
-            .foreachBatch(lambda batch, batch_id: self.apply(batch, batch_id + 1))
+            .foreachBatch(self._run_batch)
             .trigger(**trigger)
             .start()
         )
 
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.apply(batch, batch_id + 1)
+
     def path(self, name: str) -> str:
         """Where the job keeps `name`."""
         return files.child(self.out, name)

@@ -98,7 +98,8 @@ class WeeklyVendorScorecard(StreamJob):
         changed = self.stage(batch)
         taken_back = self.counted.find(changed.select("po_id"), before=version)
         delivered = changed.where(is_delivered()).where("NOT is_delete AND days_late IS NOT NULL")
-        counted = listed_in(delivered, self.vendors, "vendor_id").withColumn("week_start", week_start("actual_delivery"))
+        dated = delivered.withColumn("week_start", week_start("actual_delivery"))
+        counted = listed_in(dated, self.vendors, "vendor_id")
         self.counted.commit(version, counted, deletes=taken_back)
 
         change = union_all([self._contribution(counted, 1), self._contribution(taken_back, -1)])

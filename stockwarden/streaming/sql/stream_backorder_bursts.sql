@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT *, ordered_at > lag(ordered_at) OVER (PARTITION BY product_id ORDER BY ordered_at) + INTERVAL 168 HOUR AS begins
+    SELECT
+        *, ordered_at > lag(ordered_at) OVER (PARTITION BY product_id ORDER BY ordered_at) + INTERVAL 168 HOUR AS begins
     FROM customer_orders
     WHERE product_id IS NOT NULL AND ordered_at IS NOT NULL AND fulfillment_status ILIKE '%backorder%'
 )

@@ -29,15 +29,16 @@ class SafetyStockAlerts(StreamJob):
     ) -> None:
         super().__init__(spark, out)
         self.first_day = book_date + timedelta(days=1)
-        self.stock = inventory.join(products, "product_id").select("product_id", "current_stock", "safety_stock").dropna()
+        stock = inventory.join(products, "product_id")
+        self.stock = stock.select("product_id", "current_stock", "safety_stock").dropna()
         columns = ["movement_id", "product_id", "quantity", "moved_at"]
         self.ledger = Journal(spark, self.path("ledger"), "stock_movements", "moved_at", columns)
-        self.balances = self.keyed_table("balances", "product_id bigint, balance bigint", ["product_id"])
+        self.balances = self.keyed_table("balances", "product_id bigint, closing bigint", ["product_id"])
         self.table = self.keyed_table(
             "safety_stock_alerts",
             "movement_id bigint, product_id bigint, moved_at timestamp, alert string, balance bigint, "
             "safety_stock bigint",
-            ["movement_id"],
+            ["product_id", "movement_id"],
         )
 
     def transform(self, movements: DataFrame) -> DataFrame:
@@ -54,15 +55,17 @@ class SafetyStockAlerts(StreamJob):
             .agg(F.min("moved_at").alias("since"), F.sum("quantity").alias("added"))
             .join(self.stock, "product_id")
             .join(self.balances.find(arrived.select("product_id"), before=version), "product_id", "left")
-            .selectExpr("product_id", "since", "safety_stock", "coalesce(balance, current_stock) + added AS balance")
+            .selectExpr("product_id", "since", "safety_stock", "coalesce(closing, current_stock) + added AS closing")
         )
         self.balances.commit(version, touched)
 
-        recent = self.ledger.read(version + 1, (days[0], date.max))
-        replayed = lookup(recent, touched, ["product_id"]).where("moved_at >= since")
-        openings = replayed.groupBy("product_id", "safety_stock").agg(F.expr("max(balance) - sum(quantity) AS opening"))
-        alerts = safety_stock_alerts(replayed.select(*recent.columns), openings)
-        self.table.commit(version, alerts, deletes=self.table.find(replayed.select("movement_id"), before=version))
+        def affected(rows: DataFrame, *columns: str) -> DataFrame:
+            stretches = touched.select("product_id", "since", *columns)
+            return lookup(rows, stretches, ["product_id"]).where("moved_at >= since").drop("since")
+
+        replayed = affected(self.ledger.read(version + 1, (days[0], date.max)), "safety_stock", "closing")
+        outdated = affected(self.table.find(touched.select("product_id"), before=version))
+        self.table.commit(version, safety_stock_alerts(replayed), deletes=outdated)
 
 
 class ReceiptMatching(StreamJob):

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.definitions import definition
+from stockwarden.operators.ordering import MIN_BLOCK_ROWS
 from stockwarden.sources.schemas import SCHEMAS
 
 # Small tables made to behave like large ones: joins shuffle and groups spread over tasks. Local time is far from UTC.
@@ -19,6 +20,7 @@ HARSH_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",
+    MIN_BLOCK_ROWS: "1",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
 

@@ -31,6 +31,20 @@ def test_customer_counts_are_within_five_percent(spark, source):
     assert {row[:3]: row[3:] for row in rows_of(customers.approx_customers_affected(spark, source))} == expected
 
 
+def test_large_customer_counts_ignore_repeats_and_layout(spark):
+    products = spark.sql("SELECT 1L AS product_id, 'Toys' AS category")
+    lines = spark.range(60_000).selectExpr(
+        "1L AS product_id",
+        "id AS customer_id",
+        "timestamp_seconds(id * 80) AS ordered_at",
+        "IF(id % 3 = 0, 'Backorder', NULL) AS fulfillment_status",
+    )
+    columns = ("month_start", "customers", "affected_customers")
+    once = rows_of(estimates.customers_affected(lines, products), *columns)
+    assert_same_rows(rows_of(estimates.customers_affected(lines.union(lines).repartition(3), products), *columns), once)
+    assert [row[1:] for row in once if row[0] is None] == [pytest.approx((60_000, 20_000), rel=0.05)]
+
+
 def test_quantiles_are_within_half_a_percent_of_rank(spark, source):
     exact = duck(source).execute(
         """

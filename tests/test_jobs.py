@@ -106,7 +106,8 @@ def test_rolling_forward_keeps_old_snapshots_and_applies_movements_once(spark, a
     in_two_steps = warehouses.roll_inventory_forward(spark, awkward_source, out, date(2026, 4, 23), weeks=7)
     assert_same_rows(rows_of(in_two_steps, "product_id", "current_stock"), at_once)
     assert_same_rows(
-        rows_of(load_table(spark, f"{out}/2026-04-16", "inventory")), rows_of(load_table(spark, awkward_source, "inventory"))
+        rows_of(load_table(spark, f"{out}/2026-04-16", "inventory")),
+        rows_of(load_table(spark, awkward_source, "inventory")),
     )
 
 

@@ -14,9 +14,7 @@ def facts(harsh_spark):
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_never_matches_null_keys(facts, how):
     sizes = facts.groupBy("key").count()
-    assert_same_rows(
-        rows_of(lookup(facts, sizes, ["key"], how)), rows_of(facts.join(sizes, "key", how), "id", "key", "count")
-    )
+    assert_same_rows(rows_of(lookup(facts, sizes, ["key"], how)), rows_of(facts.join(sizes, "key", how)))
 
 
 def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(harsh_spark, facts):

@@ -34,7 +34,8 @@ def test_every_version_can_be_read_across_snapshots(table, rows, out):
     for version, state in enumerate(states):
         assert sorted(rows_of(table.read(before=version + 1))) == sorted(state.items())
     assert sorted(rows_of(table.find(rows(0, 6, "''").select("key")))) == [(0, "seed"), (5, "v4")]
-    assert {Path(part).parent.name for part in table.read().inputFiles()} == {"0000000003-snapshot", "0000000004-changes"}
+    folders_read = {Path(part).parent.name for part in table.read().inputFiles()}
+    assert folders_read == {"0000000003-snapshot", "0000000004-changes"}
 
 
 def test_repeating_a_version_or_the_seed_changes_nothing(table, rows):

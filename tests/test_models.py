@@ -22,7 +22,7 @@ def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
 
 
 def overwritten(rows, where, **values):
-    return rows.withColumns({name: F.when(where, F.lit(value)).otherwise(F.col(name)) for name, value in values.items()})
+    return rows.withColumns({name: F.when(where, F.lit(new)).otherwise(F.col(name)) for name, new in values.items()})
 
 
 def test_lateness_model_ranks_well_is_calibrated_and_can_be_reloaded(spark, sample_source, out):
@@ -35,7 +35,8 @@ def test_lateness_model_ranks_well_is_calibrated_and_can_be_reloaded(spark, samp
 
 def test_arrival_dates_beat_the_promised_date(spark, sample_source):
     arrived = duck(sample_source).sql(
-        "SELECT po_id, actual_delivery FROM purchase_orders WHERE status = 'Delivered' AND actual_delivery >= order_date"
+        "SELECT po_id, actual_delivery FROM purchase_orders "
+        "WHERE status = 'Delivered' AND actual_delivery >= order_date"
     )
     actual = dict(arrived.fetchall())
     forecasts = [row for row in rows_of(learning.arrival_forecast(spark, sample_source)) if row[0] in actual]
@@ -83,12 +84,13 @@ def test_backorder_features_use_nothing_that_happened_later(spark, sample_source
     day = date(2026, 3, 2)
     lines, products, orders = load_tables(spark, sample_source, "customer_orders", "products", "purchase_orders")
     undecided = lines.withColumns({"fulfillment_status": F.lit("Backorder"), "quantity_fulfilled": F.lit(0)})
-    known_then = overwritten(orders.where(F.col("order_date") < day), F.col("actual_delivery") >= day, actual_delivery=None)
+    placed = orders.where(F.col("order_date") < day).drop("status", "days_late")
+    known_then = overwritten(placed, F.col("actual_delivery") >= day, actual_delivery=None)
 
     def features(*tables):
         return rows_of(backorders.cases(*tables).where(F.col("day") <= day).drop("backordered"))
 
-    assert_same_rows(features(undecided, products, known_then.drop("status", "days_late")), features(lines, products, orders))
+    assert_same_rows(features(undecided, products, known_then), features(lines, products, orders))
 
 
 def test_backorder_model_scores_every_recent_case(spark, awkward_source):
@@ -166,7 +168,8 @@ def test_exactly_the_top_percent_of_orders_is_flagged(harsh_spark, request, sour
     source = request.getfixturevalue(source)
     scored = sorted(rows_of(learning.unusual_purchase_orders(harsh_spark, source)), key=lambda row: (-row[2], row[0]))
     eligible = duck(source).execute(
-        "SELECT po_id, product_id FROM purchase_orders WHERE product_id IS NOT NULL AND quantity_ordered > 0 AND unit_cost > 0"
+        "SELECT po_id, product_id FROM purchase_orders "
+        "WHERE product_id IS NOT NULL AND quantity_ordered > 0 AND unit_cost > 0"
     )
     assert_same_rows([row[:2] for row in scored], eligible.fetchall())
     assert all(math.isfinite(row[2]) for row in scored)
@@ -179,7 +182,8 @@ def test_tenfold_slips_are_flagged(spark, sample_source):
         SELECT po_id FROM purchase_orders WHERE product_id IS NOT NULL AND quantity_ordered > 0 AND unit_cost > 0
         WINDOW product AS (PARTITION BY product_id)
         QUALIFY count(*) OVER product >= 5
-            AND (unit_cost >= 10 * median(unit_cost) OVER product OR quantity_ordered >= 10 * median(quantity_ordered) OVER product)
+            AND (unit_cost >= 10 * median(unit_cost) OVER product
+                OR quantity_ordered >= 10 * median(quantity_ordered) OVER product)
         """
     ).fetchall()
     flagged = rows_of(learning.unusual_purchase_orders(spark, sample_source).where("flagged"), "po_id")
@@ -244,7 +248,8 @@ def test_tuned_policy_reaches_the_target_on_later_demand(spark, make_source):
         ],
     )
     points = dict(rows_of(learning.tune_stocking_policy(spark, source), "product_id", "tuned_reorder_point"))
-    served, demanded = np.sum([replayed_fill(weekly[at, 52:], lead_weeks[at], lots[at], points[at]) for at in points], axis=0)
+    replays = [replayed_fill(weekly[at, 52:], lead_weeks[at], lots[at], point) for at, point in points.items()]
+    served, demanded = np.sum(replays, axis=0)
     assert served / demanded == pytest.approx(0.9, abs=0.02)
 
 

@@ -24,7 +24,8 @@ def clusters_by_search(source):
         "SELECT vendor_id, product_id FROM purchase_orders JOIN products USING (product_id) "
         "JOIN vendor_profiles USING (vendor_id) WHERE status = 'Delivered'"
     ).fetchall()
-    groups = [({vendor}, {p for v, p in links if v == vendor}) for vendor, *_ in tables.table("vendor_profiles").fetchall()]
+    listed = [row[0] for row in tables.table("vendor_profiles").fetchall()]
+    groups = [({vendor}, {product for seller, product in links if seller == vendor}) for vendor in listed]
     merged = []
     for vendors, products in groups:
         for other in [other for other in merged if other[1] & products]:
@@ -42,7 +43,12 @@ def test_clusters_match_a_plain_search(spark, request, source):
 
 def test_long_chains_are_one_cluster_each(spark, make_source):
     chains = [list(range(150)), random.Random(1).sample(range(150, 300), 150)]
-    pairs = [(vendor, 200 * no + at + side) for no, chain in enumerate(chains) for at, vendor in enumerate(chain) for side in (0, 1)]
+    pairs = [
+        (vendor, first_product + at + side)
+        for first_product, chain in zip((0, 200), chains)
+        for at, vendor in enumerate(chain)
+        for side in (0, 1)
+    ]
     source = make_source(
         purchase_orders=deliveries(pairs),
         products=[(product,) for product in range(400)],
@@ -79,7 +85,9 @@ def test_risk_spread_matches_order_by_order_averaging(spark, request, source):
 @pytest.mark.parametrize("threshold", [0.25, 0.4, 1.0])
 def test_similar_vendors_misses_no_pair_around_a_product_that_all_sell(spark, make_source, threshold):
     dice = random.Random(3)
-    ranges = {vendor: {0, *dice.sample(range(14), dice.randrange(8)), *[100 + vendor] * (vendor % 2)} for vendor in range(80)}
+    ranges = {
+        vendor: {0, *dice.sample(range(14), dice.randrange(8)), *[100 + vendor] * (vendor % 2)} for vendor in range(80)
+    }
     source = make_source(
         purchase_orders=deliveries((vendor, product) for vendor, products in ranges.items() for product in products),
         vendor_profiles=[(vendor,) for vendor in ranges],

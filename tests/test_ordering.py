@@ -1,10 +1,11 @@
 """Block-wise ordering gives what a plain window gives, and keeps a hot group spread out."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from stockwarden.operators import ordering
 from stockwarden.operators.ordering import earliest_per_key, latest_per_key, number_rows, scan
 from tests.support import assert_same_rows, rows_of
 
@@ -35,8 +36,8 @@ def test_row_numbers_restart_per_group(rows):
 
 @pytest.mark.parametrize("keys", [[], ["key"], ["key", "rank"]])
 def test_scan_carries_totals_and_neighbours_across_blocks(rows, keys):
-    order = [F.desc("amount"), "id"]
-    window = Window.partitionBy(*keys).orderBy(*order)
+    order = ["-amount", "id"]
+    window = Window.partitionBy(*keys).orderBy(*map(F.expr, order))
     expected = rows.select(
         "*",
         F.expr("sum(coalesce(amount, 0))").over(window),
@@ -47,12 +48,10 @@ def test_scan_carries_totals_and_neighbours_across_blocks(rows, keys):
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
-def test_scan_splits_the_hot_group(rows, monkeypatch):
-    saved, checkpoint = [], ordering.checkpoint
-    monkeypatch.setattr(ordering, "checkpoint", lambda frame: saved.append(checkpoint(frame)) or saved[-1])
-    scan(rows, ["key"], ["rank", "id"], totals={"total": "amount"})
-    largest_block = saved[0].groupBy("_block").count().agg(F.max("count")).first()[0]
-    assert largest_block < 3000 / 8
+@pytest.mark.parametrize("order", [["rank", "id"], ["timestamp_micros(id)"], ["date('2026-04-16')", "string(id)"]])
+def test_scan_spreads_the_hot_group_over_tasks(rows, order):
+    scanned = scan(rows, ["key"], order, totals={"total": "amount"}).withColumn("task", F.spark_partition_id())
+    assert max(Counter(task for task, _ in rows_of(scanned, "task", "total")).values()) < 3000 / 6
 
 
 def test_one_row_per_key_keeps_its_nulls(spark):

@@ -14,7 +14,7 @@ from tests.support import rows_of
 
 
 def order(po_id, status="Delivered", days_late=0, vendor_id=1, product_id=1, **more):
-    return {"po_id": po_id, "product_id": product_id, "vendor_id": vendor_id, "status": status, "days_late": days_late, **more}
+    return dict(more, po_id=po_id, product_id=product_id, vendor_id=vendor_id, status=status, days_late=days_late)
 
 
 def test_first_matching_tier_wins_and_limits_are_inclusive(spark, make_source):
@@ -70,7 +70,8 @@ def test_late_means_over_the_limit_or_in_transit(spark, make_source):
 def test_equal_delays_go_by_order_id_as_text(spark, make_source):
     orders = [order(f"PO-{number}", days_late=9) for number in range(2, 11)]
     source = make_source(products=[(1,)], vendor_profiles=[(1,)], purchase_orders=orders)
-    assert rows_of(purchasing.top_late_orders(spark, source), "po_id") == [(f"PO-{n}",) for n in (10, 2, 3, 4, 5, 6, 7, 8)]
+    top = rows_of(purchasing.top_late_orders(spark, source), "po_id")
+    assert top == [(f"PO-{number}",) for number in (10, 2, 3, 4, 5, 6, 7, 8)]
 
 
 def test_vendor_without_a_rate_neither_passes_nor_is_flagged(spark, make_source):
@@ -81,7 +82,8 @@ def test_vendor_without_a_rate_neither_passes_nor_is_flagged(spark, make_source)
         for at in range(1000)
     ]
     source = make_source(
-        vendor_profiles=[(1,), (2,), (3,), (4,)], purchase_orders=[*deliveries, order("open", "In Transit", vendor_id=3)]
+        vendor_profiles=[(1,), (2,), (3,), (4,)],
+        purchase_orders=[*deliveries, order("open", "In Transit", vendor_id=3)],
     )
     status = vendors.vendor_target_status(spark, source)
     assert sorted(rows_of(status, "vendor_id", "on_time_rate_pct", "meets_target")) == [
@@ -108,7 +110,8 @@ def test_fill_rate_is_rounded_before_it_is_judged(spark, make_source):
 
 
 def test_backorder_ignores_ascii_case_only(spark, make_source):
-    statuses = ["BACKORDER", "Partial backorder", "x" * 5000 + "\nbackordered", None, "Back order", "bac\N{KELVIN SIGN}order"]
+    counted = ["BACKORDER", "Partial backorder", "x" * 5000 + "\nbackordered"]
+    statuses = [*counted, None, "Back order", "bac\N{KELVIN SIGN}order"]
     source = make_source(products=[(1,)], customer_orders=[(1, 1, 1, 1, status) for status in statuses])
     assert rows_of(customers.fulfillment_rate(spark, source), "backorder_count") == [(3,)]
 
@@ -133,7 +136,7 @@ def test_product_can_have_two_actions_and_missing_values_are_shown(spark, make_s
 
 
 def test_quiet_week_reports_three_all_clears(spark, make_source):
-    source = make_source(products=[(1, "Lamp", None, 1, 2)], inventory=[(1, 50, 7, 50.0)], customer_orders=[(1, 1, 5, 5)])
+    source = make_source(products=[(1, "Lamp")], inventory=[(1, 50, 7, 50.0)], customer_orders=[(1, 1, 5, 5)])
     entries = dict(rows_of(weekly.weekly_exception_report(spark, source), "section_no", "text"))
     assert sorted(entries) == [0, 1, 2, 4, 5, 7]
     assert all(entries[section].startswith("All clear") for section in (2, 4, 5))

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from stockwarden.plans import loading, quality, weekly
-from stockwarden.session import materialize, shared_folder
+from stockwarden.session import materialize, scratch_scope, shared_folder
+from stockwarden.sources import files
 from stockwarden.sources.ingest import EXPORT_FORMATS
 from stockwarden.sources.schemas import CORE_TABLES, SCHEMAS
 from stockwarden.sources.tables import SourceError, load_table
@@ -52,7 +53,8 @@ def test_tables_can_come_from_the_catalog(harsh_spark, awkward_source):
 def test_exports_load_back_unchanged(spark, data_root, tmp_path, out, file_format):
     originals = {name: load_table(spark, str(data_root / "sf0.001"), name).replace("", None) for name in CORE_TABLES}
     for name, table in originals.items():
-        writer = table.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        keep_padding = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+        writer = table.write.options(header=True, escape='"', **keep_padding)
         writer.format(file_format).save(str(tmp_path / f"{name}.{file_format}"))
     loading.ingest_tables(spark, str(tmp_path), out, file_format)
     for name, table in originals.items():
@@ -75,7 +77,7 @@ def test_minimal_export_with_text_ids_runs_the_whole_week(spark, tmp_path, out):
     loading.ingest_tables(spark, str(tmp_path), out, text_ids=True)
     weekly.weekly_run(spark, out, out)
     actions = spark.read.parquet(f"{out}/recommendations.parquet")
-    assert sorted(rows_of(actions, "action_no", "entity_id", "metric")) == [(1, "P-1", 4.1), (2, "V-1", 0.0), (3, "P-1", 50.0)]
+    assert rows_of(actions.orderBy("action_no"), "entity_id", "metric") == [("P-1", 4.1), ("V-1", 0.0), ("P-1", 50.0)]
 
 
 def test_extract_files_keep_their_order_across_splits(harsh_spark, tmp_path, out):
@@ -93,6 +95,14 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert Path(shared_folder(spark)).name in Path(part).parts
 
 
+def test_scope_removes_only_the_scratch_tables_made_inside_it(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        (part, *_) = materialize(outside).inputFiles()
+    assert not files.exists(spark, part)
+    assert outside.count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -73,7 +73,8 @@ def test_late_line_joins_two_bursts(small_spark, land, out):
     source = land(customer_orders=[line(0), line(1), line(15), line(16)])
     assert rows_of(runs.stream_backorder_bursts(small_spark, source, out), "line_count") == [(2,), (2,)]
     land(customer_orders=[line(8)])
-    assert rows_of(runs.stream_backorder_bursts(small_spark, source, out)) == [(1, MONDAY, MONDAY + timedelta(16), 5, 50)]
+    joined = runs.stream_backorder_bursts(small_spark, source, out)
+    assert rows_of(joined) == [(1, MONDAY, MONDAY + timedelta(days=16), 5, 50)]
 
 
 def test_alert_is_withdrawn_when_later_lines_disprove_it(small_spark, land, out):
