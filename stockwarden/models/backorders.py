@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.dates import utc_day
 from stockwarden.functions.supply import is_backorder
-from stockwarden.models.odds import OddsModel
+from stockwarden.models.odds import OddsModel, feature_columns
 from stockwarden.operators.joins import lookup
 
 # An order overdue for longer than this is more likely forgotten than awaited.
@@ -61,14 +61,7 @@ def cases(lines: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame
     )
     overdue = _overdue_supply(orders)
     context = lookup(grouped.join(products, "product_id", "left"), overdue, ["product_id", "day"], "left")
-    return context.selectExpr(
-        "order_id",
-        "product_id",
-        "warehouse_id",
-        "day",
-        "backordered",
-        *(f"coalesce(double({value}), 0) AS {name}" for name, value in _FEATURES.items()),
-    )
+    return context.select("order_id", "product_id", "warehouse_id", "day", "backordered", *feature_columns(_FEATURES))
 
 
 def train_backorders(all_cases: DataFrame, cutoff: date) -> OddsModel:

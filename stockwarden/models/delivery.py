@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.labels import ascii_lower
 from stockwarden.functions.supply import days_late, is_delivered, lead_days
-from stockwarden.models.odds import OddsModel
+from stockwarden.models.odds import OddsModel, feature_columns
+from stockwarden.session import materialize
 
 # Each feature is 0 when it is unknown, so it is centred on a typical value.
 _FEATURES = {
@@ -26,7 +27,7 @@ def order_features(orders: DataFrame, vendors: DataFrame) -> DataFrame:
     return orders.join(vendors, "vendor_id", "left").select(
         *orders.columns,
         ascii_lower(F.trim("country")).alias("country"),
-        *(F.expr(f"coalesce(double({value}), 0) AS {name}") for name, value in _FEATURES.items()),
+        *feature_columns(_FEATURES),
     )
 
 
@@ -37,7 +38,8 @@ def _was_late() -> Column:
 def train_lateness(orders: DataFrame, vendors: DataFrame, cutoff: date) -> OddsModel:
     """Learn the chance of a late delivery from the delivered orders placed before `cutoff`."""
     history = orders.where(F.col("order_date") < cutoff).withColumn("was_late", _was_late()).dropna(subset="was_late")
-    return OddsModel.fit(order_features(history, vendors), "was_late", list(_FEATURES), _EFFECT_SPREADS)
+    examples = materialize(order_features(history, vendors).select("was_late", *_FEATURES, *_EFFECT_SPREADS))
+    return OddsModel.fit(examples, "was_late", list(_FEATURES), _EFFECT_SPREADS)
 
 
 def score_lateness(model: OddsModel, orders: DataFrame, vendors: DataFrame, since: date) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.functions.numbers import total
@@ -17,6 +17,15 @@ from stockwarden.sources.tables import table_path
 
 # Steps per unit to which features are rounded for fitting. They should vary on a scale of about 1.
 _GRID_STEPS = 4
+_FEATURE_LIMIT = 8
+
+
+def feature_columns(formulas: Mapping[str, str]) -> list[Column]:
+    """Named SQL formulas as features: 0 where unknown, and clipped so that a wild input cannot dominate."""
+    return [
+        F.expr(f"least(greatest(coalesce(double({formula}), 0), -{_FEATURE_LIMIT}), {_FEATURE_LIMIT}) AS {name}")
+        for name, formula in formulas.items()
+    ]
 
 
 @dataclass(frozen=True)
@@ -34,18 +43,19 @@ class OddsModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str, features: Sequence[str], spreads: Mapping[str, float]) -> "OddsModel":
-        """Learn the boolean `label`. `spreads` gives, for each id column, how far its effects typically lie from 0."""
-        examples, seen = materialize_measured(
-            examples.select(F.col(label).cast("double").alias("label"), *features, *spreads),
-            rows=F.count("*"),
-            positive=total("label"),
+        """Learn the boolean `label`. `spreads` gives, for each id column, how far its effects typically lie from 0.
+
+        `examples` are read once for the weights and once for each id, so pass them stored.
+        """
+        examples = examples.withColumn("label", F.col(label).cast("double"))
+        # The optimiser passes over its input many times, so it gets counts on a grid, not the rows.
+        on_grid = (F.expr(f"rint({name} * {_GRID_STEPS}) / {_GRID_STEPS} AS {name}") for name in features)
+        cells, seen = materialize_measured(
+            examples.groupBy("label", *on_grid).count(), rows=total("count"), positive=total(F.expr("label * count"))
         )
         if 0 < seen["positive"] < seen["rows"]:
-            # The optimiser passes over its input many times, so it gets counts on a grid, not the rows.
-            on_grid = (F.expr(f"rint({name} * {_GRID_STEPS}) / {_GRID_STEPS} AS {name}") for name in features)
-            cells = examples.groupBy("label", *on_grid).count()
-            cells = cells.withColumn("features", array_to_vector(F.array(*features)))
-            fitted = LogisticRegression(weightCol="count", regParam=1 / seen["rows"], tol=1e-4).fit(cells)
+            regression = LogisticRegression(weightCol="count", regParam=1 / seen["rows"], tol=1e-4)
+            fitted = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
             model = cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())), {})
         else:
             model = cls(math.log((seen["positive"] + 0.5) / (seen["rows"] - seen["positive"] + 0.5)), {}, {})

@@ -88,7 +88,7 @@ def tune_stocking_policy(
 
     @F.pandas_udf("tuned_safety_stock long, tuned_reorder_point long, tuned_fill_pct double, current_fill_pct double")
     def tune(weekly: pd.Series, leads: pd.Series, lot: pd.Series, point: pd.Series) -> pd.DataFrame:
-        lead_weeks = np.ceil(np.stack(leads) / 7).astype("int64")
+        lead_weeks = np.rint(np.stack(leads) / 7).astype("int64")
         inputs = (np.stack(weekly), lead_weeks, lot.to_numpy(float), point.to_numpy(float))
         slices = (slice(at, at + _PRODUCTS_IN_CACHE) for at in range(0, len(weekly), _PRODUCTS_IN_CACHE))
         return pd.concat(tune_batch(*(values[part] for values in inputs), target) for part in slices)

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockwarden.session import SHUFFLE_PARTITIONS
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Concatenate frames by column name; a column that a frame lacks is null there."""
@@ -52,7 +54,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     tiles = F.coalesce("_tiles", F.lit(1))
     dealt = lookup(right, crowded, keys, "left").withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles))
     visiting = lookup(left, crowded, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-    spread = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = int(left.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     return (
         visiting.drop("_tiles")
         .repartition(spread, *keys, "_tile")

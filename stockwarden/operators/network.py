@@ -42,22 +42,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         # Large star: move each edge's lower end on to that node's own lowest neighbour.
         lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-        edges, lifted = materialize_measured(
+        lifted = (
             lookup(edges, lowest, ["low"], "left")
             .groupBy("high", F.coalesce("lowest", "low").alias("low"))
-            .agg(F.count("lowest").alias("moves")),
-            moves=total("moves"),
+            .agg(F.count("lowest").alias("lifts"))
         )
         # Small star: keep one lower neighbour per node, and attach its other lower neighbours to that one.
-        lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-        edges, merged = materialize_measured(
-            lookup(edges, lowest, ["high"]).selectExpr(
-                "IF(low = lowest, high, low) AS high", "lowest AS low", "int(low != lowest) AS moves"
+        lowest = lifted.groupBy("high").agg(F.min("low").alias("lowest"))
+        edges, step = materialize_measured(
+            lookup(lifted, lowest, ["high"]).selectExpr(
+                "IF(low = lowest, high, low) AS high", "lowest AS low", "lifts > 0 OR low != lowest AS moved"
             ),
-            moves=total("moves"),
+            moves=F.count_if("moved"),
         )
-        if lifted["moves"] == merged["moves"] == 0:
-            return edges.select("high", "low")
+        if step["moves"] == 0:
+            return edges.drop("moved")
 
 
 def supply_clusters(orders: DataFrame, vendors: DataFrame, products: DataFrame) -> DataFrame:
@@ -74,7 +73,7 @@ def supply_clusters(orders: DataFrame, vendors: DataFrame, products: DataFrame)
         .groupBy("cluster_id")
         .agg(F.count("*").alias("vendor_count"), total("products").alias("product_count"))
     )
-    return lookup(members, sizes, ["cluster_id"])
+    return lookup(members, sizes, ["cluster_id"]).select("vendor_id", *sizes.columns)
 
 
 def supply_risk_spread(orders: DataFrame, steps: int = 10, own_weight: float = 0.5) -> DataFrame:

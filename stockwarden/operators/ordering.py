@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stockwarden.session import checkpoint, materialize_measured
+from stockwarden.session import SHUFFLE_PARTITIONS, checkpoint, materialize
 
 # The session setting for the number of rows below which a group is not worth cutting.
 MIN_BLOCK_ROWS = "spark.stockwarden.minBlockRows"
@@ -88,10 +88,10 @@ def scan(
     expressions that sort ascending, nulls first.
     """
     totals, before, after = totals or {}, before or {}, after or {}
-    rows, measured = materialize_measured(rows, size=F.count("*"))
+    rows = materialize(rows)
     group, place = _packed(keys or ["0"]), _packed(order)
     located = rows.selectExpr("*", f"{group} AS _group", f"struct({group} AS group, {place} AS place) AS _point")
-    cuts = _Cuts.sample(located, measured["size"])
+    cuts = _Cuts.sample(located, rows.count())
     if cuts is None:
         return rows.selectExpr("*", *_walk(keys, order, totals, before, after))
 
@@ -156,7 +156,7 @@ class _Cuts:
     def sample(cls, rows: DataFrame, size: int) -> "_Cuts | None":
         """Pick values of `_point` about a block apart within each `_group`; None if no group is that large."""
         settings = rows.sparkSession.conf
-        blocks = min(_BLOCKS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), _MAX_BLOCKS)
+        blocks = min(_BLOCKS_PER_PARTITION * int(settings.get(SHUFFLE_PARTITIONS)), _MAX_BLOCKS)
         block_rows = max(math.ceil(size / blocks), int(settings.get(MIN_BLOCK_ROWS, _DEFAULT_MIN_BLOCK_ROWS)))
         if size <= block_rows:
             return None

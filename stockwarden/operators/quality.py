@@ -103,7 +103,7 @@ def check_purchase_orders(orders: DataFrame, products: DataFrame, vendors: DataF
         "stale_delay": days_late().isNotNull() & _fails(F.col("days_late") == days_late()),
         "double_entry": F.expr("first_po_id < po_id"),
     }
-    checks = F.array_compact(F.array(*(F.when(failed, name) for name, failed in failures.items())))
+    checks = F.array_remove(F.array(*(F.when(failed, name).otherwise("") for name, failed in failures.items())), "")
     return context.select(*orders.columns, checks.alias("checks"))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.operators import quality
 from stockwarden.operators.joins import union_all
-from stockwarden.session import concurrently, materialize, new_folder
+from stockwarden.session import concurrently, new_folder
 from stockwarden.sources.schemas import CORE_TABLES
 from stockwarden.sources.sinks import write_table, write_tables
 from stockwarden.sources.tables import load_tables
@@ -28,7 +28,7 @@ def orphan_keys(spark: SparkSession, source: str) -> DataFrame:
 def validate_purchase_orders(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
     """Write sound orders to a clean table and the rest to a quarantine, and list the checks that failed."""
     tables = load_tables(spark, source, "purchase_orders", "products", "vendor_profiles")
-    checked = materialize(quality.check_purchase_orders(*tables))
+    checked = quality.check_purchase_orders(*tables)
     written = write_tables(
         out or new_folder(spark, "validated_orders"),
         clean_purchase_orders=checked.where("size(checks) = 0").drop("checks"),

@@ -10,12 +10,13 @@ from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from stockwarden.sources import files
 
 T = TypeVar("T")
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -95,10 +96,9 @@ def scratch_scope() -> Iterator[None]:
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-    """Materialize `rows` and take whole-table aggregates of them in the same pass."""
-    observation = Observation()
-    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return table, observation.get
+    """Materialize `rows`, and fetch a few whole-table aggregates of what was written."""
+    table = materialize(rows)
+    return table, table.agg(*(value.alias(name) for name, value in measures.items())).first().asDict()
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -36,6 +36,12 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, _COMPLETE_MARKER))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under `folder`."""
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
     system, path = _locate(spark, folder)

@@ -26,7 +26,7 @@ class KeyedTable:
         self, spark: SparkSession, folder: str, schema: StructType | str, keys: Sequence[str], snapshot_every: int = 16
     ) -> None:
         self._spark = spark
-        self._folder = folder
+        self.folder = folder
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
         fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable().fields
@@ -79,8 +79,8 @@ class KeyedTable:
     def _folders(self, before: int | None = None) -> list[tuple[int, str, str]]:
         """(version, kind, path) of the complete folders back to the newest snapshot, newest first."""
         found = []
-        for name in reversed(files.child_names(self._spark, self._folder)):
-            parts, path = _FOLDER_NAME.fullmatch(name), files.child(self._folder, name)
+        for name in reversed(files.child_names(self._spark, self.folder)):
+            parts, path = _FOLDER_NAME.fullmatch(name), files.child(self.folder, name)
             if parts and (before is None or int(parts["version"]) < before) and files.is_complete(self._spark, path):
                 found.append((int(parts["version"]), parts["kind"], path))
                 if parts["kind"] == "snapshot":
@@ -92,7 +92,7 @@ class KeyedTable:
         return rows if paths else rows.limit(0)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        path = files.child(self._folder, f"{version:010d}-{kind}")
+        path = files.child(self.folder, f"{version:010d}-{kind}")
         if not files.is_complete(self._spark, path):
             stored = rows.withColumn("_version", F.lit(version)).to(self._stored_schema)
             stored.write.mode("overwrite").options(**files.MARK_COMPLETE).parquet(path)

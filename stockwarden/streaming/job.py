@@ -1,26 +1,44 @@
 """What all streaming jobs share: reading a feed, and applying each micro-batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stockwarden.session import scratch_scope
+from stockwarden.session import SHUFFLE_PARTITIONS, scratch_scope
 from stockwarden.sources import files
 from stockwarden.sources.keyed_table import KeyedTable
 from stockwarden.sources.schemas import ddl
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, table: str, bytes_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in `folder`, oldest first, in the declared schema of `table`."""
     # By default Spark ignores a file that is a week older than the newest it has seen.
     reader = spark.readStream.schema(ddl(table)).option("maxFileAge", "3650d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(folder)
 
 
+@contextmanager
+def _local_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Start a query with one partition per core if the session is local and has chosen no number.
+
+    A query keeps the number it starts with, and commits every state partition in every batch. Spark's
+    default of 200 would make that most of the work on one machine.
+    """
+    applies = spark.sparkContext.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None
+    if applies:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if applies:
+            spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
 class StreamJob(ABC):
     """A streaming query that maintains `table`. Its checkpoint and all its tables live under `out`.
 
@@ -52,14 +70,15 @@ class StreamJob(ABC):
     def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`, or without one, work off what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(*feeds)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.path("checkpoint"))
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
-            .start()
         )
+        with _local_state_partitions(self.spark):
+            return writer.start()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():

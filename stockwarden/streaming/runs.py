@@ -37,8 +37,7 @@ def _open_feed(job: StreamJob, source: str, table: str, batches: int) -> DataFra
         if not files.is_complete(spark, folder):
             writer = rows.write.mode("overwrite").options(**files.MARK_COMPLETE)
             writer.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    return read_feed(spark, folder, table, math.ceil(files.size_in_bytes(spark, folder) / batches))
 
 
 def catch_up(job: StreamJob, source: str, batches: int = DEFAULT_BATCHES) -> DataFrame:

@@ -1,6 +1,8 @@
 """Helpers to build small sources and to compare results."""
 
 import io
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
@@ -44,6 +46,18 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     return session
 
 
+def side_by_side(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[Callable[..., None]]:
+    """Start `check` for every selected test that uses a fixture; each alone would leave most cores idle.
+
+    Yields a function that waits for the check with the given parameters, and raises what that raised.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    started = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
+    yield lambda **case: started[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)
+
+
 def write_rows(path: Path, table: str, rows: list) -> None:
     """Write one Parquet file. A row is a tuple of leading columns or a dict; the other columns are null."""
     columns = SCHEMAS[table]

@@ -49,6 +49,15 @@ def test_tables_can_come_from_the_catalog(harsh_spark, awkward_source):
     assert_matches_definition(quality.table_counts(harsh_spark, "catalog:global_temp"), "table_counts", awkward_source)
 
 
+def test_own_sql_sees_the_tables_and_the_scorecard(harsh_spark, awkward_source):
+    statement = """
+        SELECT s.* EXCEPT (avg_days_late), round(85 - on_time_rate_pct, 1) AS gap
+        FROM vendor_performance AS s JOIN vendors USING (vendor_id) WHERE on_time_rate_pct < 85
+    """
+    result = loading.run_sql(harsh_spark, awkward_source, statement)
+    assert_matches_definition(result, "underperforming_vendors", awkward_source)
+
+
 @pytest.mark.parametrize("file_format", EXPORT_FORMATS)
 def test_exports_load_back_unchanged(spark, data_root, tmp_path, out, file_format):
     originals = {name: load_table(spark, str(data_root / "sf0.001"), name).replace("", None) for name in CORE_TABLES}

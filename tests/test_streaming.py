@@ -1,6 +1,7 @@
 """Streaming jobs reach the same table whatever the arrival order, and across stops and restarts."""
 
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,30 +11,30 @@ from stockwarden.cli import commands
 from stockwarden.sources.keyed_table import KeyedTable
 from stockwarden.streaming import runs
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_definition, rows_of, session_with, write_rows
+from tests.support import assert_matches_definition, rows_of, session_with, side_by_side, write_rows
 
 FEEDS = ("customer_orders", "po_updates", "stock_movements")
 JOBS = {name: job for name, job in commands().items() if job.__module__ == runs.__name__}
 MONDAY = datetime(2026, 4, 20)
+TWO_PARTITIONS = {"spark.sql.shuffle.partitions": "2"}
 
 
-@pytest.fixture
-def small_spark(spark):
-    return session_with(spark, {"spark.sql.shuffle.partitions": "2"})
+def land_rows(source: Path, **tables) -> str:
+    """Add rows to a source, feeds as one more file and other tables whole, and return the source."""
+    for name, rows in tables.items():
+        path = source / f"{name}.parquet"
+        write_rows(path / f"{len(list(path.glob('*')))}.parquet" if name in FEEDS else path, name, rows)
+    return str(source)
 
 
 @pytest.fixture
 def land(tmp_path):
-    """Add rows to a source, feeds as one more file and other tables whole, and return the source."""
-    source = tmp_path / "source"
+    return partial(land_rows, tmp_path / "source")
 
-    def add(**tables) -> str:
-        for name, rows in tables.items():
-            path = source / f"{name}.parquet"
-            write_rows(path / f"{len(list(path.glob('*')))}.parquet" if name in FEEDS else path, name, rows)
-        return str(source)
 
-    return add
+@pytest.fixture
+def small_spark(spark):
+    return session_with(spark, TWO_PARTITIONS)
 
 
 def line(day: float, fulfilled: int = 0, received: timedelta = timedelta()) -> tuple:
@@ -41,25 +42,40 @@ def line(day: float, fulfilled: int = 0, received: timedelta = timedelta()) -> t
     return (1, 1, 10, fulfilled, "Backorder", 1, 1, ordered_at, ordered_at + received)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_resumes_after_a_stop_in_mid_batch(small_spark, land, out, monkeypatch, name):
-    tables = awkward_tables(seed=2)
-    source = land(**{table: rows[::3] if table in FEEDS else rows for table, rows in tables.items()})
-    assert_matches_definition(JOBS[name](small_spark, source, out), name, source)
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, tmp_path_factory):
+    """Feed each job a third of its rows, stop it right after a write in the second third, and resume."""
+    tables, root = awkward_tables(seed=2), tmp_path_factory.mktemp("resume")
+    commit, stopping = KeyedTable.commit, set()
 
-    land(**{feed: tables[feed][1::3] for feed in FEEDS})
-    commit = KeyedTable.commit
+    def commit_and_stop(table, *args, **kwargs):
+        commit(table, *args, **kwargs)
+        if str(Path(table.folder).parent) in stopping:
+            raise RuntimeError("stopped after a write")
 
-    def commit_and_stop(*args, **kwargs):
-        commit(*args, **kwargs)
-        raise RuntimeError("stopped after a write")
+    def run(name: str) -> None:
+        land, out = partial(land_rows, root / name / "source"), str(root / name / "out")
+        source = land(**{table: rows[::3] if table in FEEDS else rows for table, rows in tables.items()})
+        catch_up = partial(JOBS[name], session_with(spark, TWO_PARTITIONS), source, out)
+        assert_matches_definition(catch_up(), name, source)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped after a write"):
+        land(**{feed: tables[feed][1::3] for feed in FEEDS})
+        stopping.add(out)
+        with pytest.raises(StreamingQueryException, match="stopped after a write"):
+            catch_up()
+        stopping.remove(out)
+
+        land(**{feed: tables[feed][2::3] for feed in FEEDS})
+        assert_matches_definition(catch_up(), name, source)
+
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(KeyedTable, "commit", commit_and_stop)
-        JOBS[name](small_spark, source, out)
+        yield from side_by_side(request, run)
+
 
-    land(**{feed: tables[feed][2::3] for feed in FEEDS})
-    assert_matches_definition(JOBS[name](small_spark, source, out), name, source)
+@pytest.mark.parametrize("name", JOBS)
+def test_job_resumes_after_a_stop_in_mid_batch(interrupted_runs, name):
+    interrupted_runs(name=name)
 
 
 def test_single_file_is_replayed_in_several_batches_and_only_once(small_spark, awkward_source, out):
@@ -69,6 +85,13 @@ def test_single_file_is_replayed_in_several_batches_and_only_once(small_spark, a
         assert len(list(Path(out, "fill_rates").glob("*-changes"))) == 4
 
 
+def test_local_session_without_a_partition_count_gets_one_per_core(small_spark, land, out):
+    small_spark.conf.unset("spark.sql.shuffle.partitions")
+    runs.stream_fill_alerts(small_spark, land(customer_orders=[line(0)]), out)
+    assert len(list(Path(out, "checkpoint/state/0").glob("[0-9]*"))) == small_spark.sparkContext.defaultParallelism
+    assert small_spark.conf.get("spark.sql.shuffle.partitions", None) is None
+
+
 def test_late_line_joins_two_bursts(small_spark, land, out):
     source = land(customer_orders=[line(0), line(1), line(15), line(16)])
     assert rows_of(runs.stream_backorder_bursts(small_spark, source, out), "line_count") == [(2,), (2,)]
