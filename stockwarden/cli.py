@@ -65,7 +65,8 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, action="store_true")
     else:
         item = (get_args(kind) or (kind,))[0]
-        required = parameter.default is parameter.empty
+        # A scheduled run must not fall back on a fixed day.
+        required = parameter.default is parameter.empty or isinstance(parameter.default, date)
         parser.add_argument(
             flag,
             type=date.fromisoformat if item is date else item,

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.supply import has_positive_amounts
@@ -18,6 +18,14 @@ _QUARTILE_RANGE_IN_DEVIATIONS = 1.349
 _SKETCH_ACCURACY = 1000
 
 
+def _norm(name: str) -> tuple[Column, Column]:
+    """Aggregates for a product's median and spread of a column."""
+    quartiles, usual = F.percentile_approx(name, _QUARTILES, _SKETCH_ACCURACY), _USUAL_SPREADS[name]
+    own = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_IN_DEVIATIONS
+    spread = (own * F.count("*") + usual * _ASSUMED_ORDERS) / (F.count("*") + _ASSUMED_ORDERS)
+    return quartiles[1].alias(f"{name}_median"), F.greatest(spread, F.lit(usual / 2)).alias(f"{name}_spread")
+
+
 def unusual_purchase_orders(orders: DataFrame, flag_one_in: int = 100) -> DataFrame:
     """Score each order against its product's normal cost and quantity, and flag the highest one in `flag_one_in`.
 
@@ -26,16 +34,8 @@ def unusual_purchase_orders(orders: DataFrame, flag_one_in: int = 100) -> DataFr
     """
     priced = orders.where(has_positive_amounts()).dropna(subset="product_id")
     logs = priced.selectExpr("po_id", "product_id", *(f"ln({name}) AS {name}" for name in _USUAL_SPREADS))
-    norms = logs.groupBy("product_id").agg(
-        F.count("*").alias("orders"),
-        *(F.percentile_approx(name, _QUARTILES, _SKETCH_ACCURACY).alias(f"{name}_at") for name in _USUAL_SPREADS),
-    )
-    own_weight = F.col("orders") / (F.col("orders") + _ASSUMED_ORDERS)
-    distances = []
-    for name, usual in _USUAL_SPREADS.items():
-        own = F.expr(f"{name}_at[2] - {name}_at[0]") / _QUARTILE_RANGE_IN_DEVIATIONS
-        spread = F.greatest(own_weight * own + (1 - own_weight) * usual, F.lit(usual / 2))
-        distances.append(F.expr(f"abs({name} - {name}_at[1])") / spread)
+    norms = logs.groupBy("product_id").agg(*(figure for name in _USUAL_SPREADS for figure in _norm(name)))
+    distances = (F.expr(f"abs({name} - {name}_median) / {name}_spread") for name in _USUAL_SPREADS)
     score = F.greatest(*distances).alias("anomaly_score")
     return _flag_highest(lookup(logs, norms, ["product_id"]).select("po_id", "product_id", score), flag_one_in)
 

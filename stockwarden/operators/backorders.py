@@ -1,4 +1,6 @@
-"""Backorders against supply: the harm a late delivery did, and when waiting customers will be served."""
+"""Backorders against supply: the harm of late deliveries, when customers will be served, and what to chase."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +8,9 @@ from pyspark.sql import functions as F
 from stockwarden.config import DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.functions.dates import utc_day
 from stockwarden.functions.numbers import total
-from stockwarden.functions.supply import days_late, is_backorder, is_delivered, units_short
+from stockwarden.functions.supply import URGENT_TIERS, days_late, is_backorder, is_delivered, units_short
 from stockwarden.operators.joins import lookup, union_all
-from stockwarden.operators.ordering import scan
+from stockwarden.operators.ordering import number_rows, scan
 from stockwarden.operators.replenishment import inbound_orders
 
 _HARM = ("line_count", "backorder_count", "units_short")
@@ -54,6 +56,16 @@ def backorders_during_delays(
     )
 
 
+def _waiting_lines(lines: DataFrame) -> DataFrame:
+    """The backordered lines that still lack units, each once."""
+    identified = lines.dropna(subset=["order_id", "product_id", "ordered_at"])
+    return identified.where((units_short() > 0) & is_backorder()).distinct()
+
+
+def _dated_supply(orders: DataFrame) -> DataFrame:
+    return inbound_orders(orders).dropna(subset=["product_id", "expected_delivery"])
+
+
 def backorder_allocation(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Allot each product's in-transit units to its waiting orders, oldest first, and promise dates.
 
@@ -61,22 +73,13 @@ def backorder_allocation(lines: DataFrame, orders: DataFrame) -> DataFrame:
     purchase order that ends at or beyond it, so the two sides are merged in order and never joined.
     """
     waiting = (
-        lines.dropna(subset=["order_id", "product_id", "ordered_at"])
-        .where((units_short() > 0) & is_backorder())
-        .distinct()
+        _waiting_lines(lines)
         .groupBy("product_id", "order_id")
         .agg(F.sum(units_short()).alias("units"), F.min("ordered_at").alias("waiting_since"))
         .withColumn("is_supply", F.lit(False))
     )
-    supply = (
-        inbound_orders(orders)
-        .dropna(subset=["product_id", "expected_delivery"])
-        .selectExpr(
-            "product_id",
-            "quantity_ordered AS units",
-            "struct(expected_delivery, po_id) AS shipment",
-            "true AS is_supply",
-        )
+    supply = _dated_supply(orders).selectExpr(
+        "product_id", "quantity_ordered AS units", "struct(expected_delivery, po_id) AS shipment", "true AS is_supply"
     )
     queues = scan(
         union_all([waiting, supply]),
@@ -99,3 +102,29 @@ def backorder_allocation(lines: DataFrame, orders: DataFrame) -> DataFrame:
         "completing.po_id",
         "completing.expected_delivery AS promised_date",
     )
+
+
+def expedite_priorities(lines: DataFrame, orders: DataFrame, risk: DataFrame, today: date) -> DataFrame:
+    """The in-transit orders worth chasing, numbered by `priority_no`.
+
+    First comes the next order of each product in an urgent tier, then any order that customers are
+    waiting for. Within both, more `awaited_units` go first: the backordered units that the order will
+    fill once the orders due before it have filled theirs.
+    """
+    waiting = _waiting_lines(lines).groupBy("product_id").agg(F.sum(units_short()).alias("waiting"))
+    supply = _dated_supply(orders).select("po_id", "product_id", "vendor_id", "expected_delivery", "quantity_ordered")
+    queued = scan(supply, ["product_id"], ["expected_delivery", "po_id"], totals={"reach": "quantity_ordered"})
+    need = waiting.join(risk.select("product_id", "risk_level"), "product_id", "full")
+    is_next = F.col("reach") == F.col("quantity_ordered")
+    worth_chasing = (
+        lookup(queued, need, ["product_id"])
+        .select(
+            *supply.columns,
+            F.greatest(F.datediff(F.lit(today), "expected_delivery"), F.lit(0)).alias("days_overdue"),
+            "risk_level",
+            (is_next & F.col("risk_level").isin(*URGENT_TIERS)).eqNullSafe(True).alias("relieves_stock"),
+            F.expr("least(greatest(waiting - (reach - quantity_ordered), 0), quantity_ordered) AS awaited_units"),
+        )
+        .where("relieves_stock OR awaited_units > 0")
+    )
+    return number_rows(worth_chasing, [F.desc("relieves_stock"), F.desc("awaited_units"), "po_id"], "priority_no")

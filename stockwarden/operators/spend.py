@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stockwarden.config import DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.functions.numbers import or_zero, total
 from stockwarden.functions.supply import MONEY_TOTAL, has_positive_amounts, is_delivered, is_late, order_value
+from stockwarden.operators.joins import listed_in, lookup
 from stockwarden.operators.ordering import scan
 from stockwarden.operators.vendors import delivery_counts
 from stockwarden.session import checkpoint
@@ -84,6 +85,42 @@ def spend_cube(
     )
 
 
+def price_variance(orders: DataFrame, vendors: DataFrame, suspect_factor: int = 5) -> DataFrame:
+    """What each vendor's deliveries cost above, or below, the median price of their products.
+
+    A price that is `suspect_factor` times the median or more, either way, is far more likely mistyped
+    than negotiated. Such orders are counted apart and left out of the amounts.
+    """
+    prices = (
+        orders.where(is_delivered() & has_positive_amounts())
+        .where("product_id IS NOT NULL")
+        .select("product_id", "vendor_id", "unit_cost", "quantity_ordered")
+    )
+    histogram = prices.groupBy("product_id", "unit_cost").agg(F.count("*").alias("orders"))
+    reached = scan(histogram, ["product_id"], ["unit_cost"], totals={"reached": "orders"})
+    medians = (
+        lookup(reached, prices.groupBy("product_id").count(), ["product_id"])
+        .where("2 * (reached - orders) < count AND count <= 2 * reached")
+        .selectExpr("product_id", "unit_cost AS median_cost")
+    )
+    suspect = F.greatest("unit_cost", "median_cost") >= F.least("unit_cost", "median_cost") * suspect_factor
+
+    def amount(price: str) -> Column:
+        return total(F.when(~suspect, F.expr(f"quantity_ordered * ({price})"))).cast(MONEY_TOTAL)
+
+    per_vendor = (
+        lookup(prices, medians, ["product_id"])
+        .groupBy("vendor_id")
+        .agg(
+            F.count_if(~suspect).alias("priced_orders"),
+            F.count_if(suspect).alias("suspect_orders"),
+            amount("unit_cost").alias("spend"),
+            amount("unit_cost - median_cost").alias("variance"),
+        )
+    )
+    return listed_in(per_vendor, vendors, "vendor_id")
+
+
 def late_delivery_patterns(
     orders: DataFrame,
     products: DataFrame,

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.dates import during, utc_midnight
-from stockwarden.functions.numbers import or_zero
-from stockwarden.functions.supply import days_of_supply
-from stockwarden.operators.joins import lookup, union_all
+from stockwarden.functions.numbers import or_zero, percent
+from stockwarden.functions.supply import days_of_supply, is_delivered, is_late
+from stockwarden.operators.joins import listed_in, lookup, union_all
 from stockwarden.operators.ordering import latest_per_key, scan
 
 SHELF = ["product_id", "warehouse_id"]
@@ -162,6 +162,33 @@ def safety_stock_alerts(movements: DataFrame) -> DataFrame:
     )
 
 
+def on_time_in_full(orders: DataFrame, movements: DataFrame, vendors: DataFrame, first_day: date) -> DataFrame:
+    """Per vendor, the deliveries from `first_day` on that were punctual, received whole, and both.
+
+    The scorecard takes a vendor's word for the quantity; this takes the warehouse's receipts.
+    """
+    received = (
+        movements.where("kind = 'receipt' AND po_id IS NOT NULL")
+        .select("movement_id", "po_id", "quantity")
+        .distinct()
+        .groupBy("po_id")
+        .agg(F.sum("quantity").alias("received"))
+    )
+    on_time, in_full = ~is_late(), F.col("received") >= F.col("quantity_ordered")
+    per_vendor = (
+        orders.where(is_delivered() & (F.col("actual_delivery") >= first_day) & (F.col("quantity_ordered") > 0))
+        .join(received, "po_id", "left")
+        .groupBy("vendor_id")
+        .agg(
+            F.count("*").alias("delivered_orders"),
+            F.count_if(on_time).alias("on_time"),
+            F.count_if(in_full).alias("in_full"),
+            percent(F.count_if(on_time & in_full), F.count("*")).alias("on_time_in_full_pct"),
+        )
+    )
+    return listed_in(per_vendor, vendors, "vendor_id")
+
+
 def transfer_candidates(counts: DataFrame, warehouses: DataFrame) -> DataFrame:
     """For each empty shelf, the warehouse best placed to send stock: same territory first, then most units."""
     shelves = latest_counts(counts).join(warehouses.select("warehouse_id", "territory"), "warehouse_id")

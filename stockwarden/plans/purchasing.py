@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.config import DEFAULT_REPORT_DATE, DEFAULT_THRESHOLDS, Thresholds
-from stockwarden.operators import dashboard, purchasing, spend
+from stockwarden.operators import backorders, dashboard, purchasing, spend
 from stockwarden.operators.vendors import vendor_performance
 from stockwarden.plans.stock import load_risk
 from stockwarden.sources.tables import load_table, load_tables
@@ -64,6 +64,22 @@ def vendor_risk_exposure(spark: SparkSession, source: str, thresholds: Threshold
     return purchasing.vendor_risk_exposure(orders, vendors, risk)
 
 
+def expedite_priorities(
+    spark: SparkSession,
+    source: str,
+    report_date: date = DEFAULT_REPORT_DATE,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """The in-transit orders to chase first: those that relieve urgent stock or that customers wait for."""
+    risk, lines, orders = load_risk(spark, source, thresholds, "customer_orders", "purchase_orders")
+    return backorders.expedite_priorities(lines, orders, risk, report_date)
+
+
+def purchase_price_variance(spark: SparkSession, source: str, suspect_factor: int = 5) -> DataFrame:
+    """What each vendor charged above or below its products' median prices, for negotiations."""
+    return spend.price_variance(*load_tables(spark, source, "purchase_orders", "vendor_profiles"), suspect_factor)
+
+
 def spend_cube(spark: SparkSession, source: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Delivered spend and the part that came late, by country, category and quarter with all subtotals."""
     return spend.spend_cube(*_orders_products_vendors(spark, source), thresholds)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.config import DEFAULT_REPORT_DATE
 from stockwarden.operators import warehouses
+from stockwarden.operators.changes import apply_updates
 from stockwarden.session import new_folder
 from stockwarden.sources import files
 from stockwarden.sources.sinks import write_table
@@ -49,6 +50,15 @@ def stockout_episodes(spark: SparkSession, source: str, report_date: date = DEFA
     return warehouses.stockout_episodes(*tables, report_date + timedelta(days=1))
 
 
+def vendor_on_time_in_full(spark: SparkSession, source: str, report_date: date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """The share of each vendor's deliveries since the books closed that was both punctual and received whole."""
+    orders, updates, movements, vendors = load_tables(
+        spark, source, "purchase_orders", "po_updates", "stock_movements", "vendor_profiles"
+    )
+    order_book = apply_updates(orders, updates)
+    return warehouses.on_time_in_full(order_book, movements, vendors, report_date + timedelta(days=1))
+
+
 def transfer_candidates(spark: SparkSession, source: str) -> DataFrame:
     """For each empty shelf, the warehouse best placed to send stock instead of reordering."""
     return warehouses.transfer_candidates(*load_tables(spark, source, "stock_counts", "warehouses"))

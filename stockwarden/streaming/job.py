@@ -1,7 +1,7 @@
 """What all streaming jobs share: reading a feed, and applying each micro-batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,8 @@ from stockwarden.sources import files
 from stockwarden.sources.keyed_table import KeyedTable
 from stockwarden.sources.schemas import ddl
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, bytes_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in `folder`, oldest first, in the declared schema of `table`."""
@@ -22,21 +24,31 @@ def read_feed(spark: SparkSession, folder: str, table: str, bytes_per_batch: int
     return reader.parquet(folder)
 
 
-@contextmanager
-def _local_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Start a query with one partition per core if the session is local and has chosen no number.
+def state_settings(master: str, cores: int) -> dict[str, str]:
+    """Defaults for a query's state, which it keeps for life.
 
-    A query keeps the number it starts with, and commits every state partition in every batch. Spark's
-    default of 200 would make that most of the work on one machine.
+    On a cluster, state must not be limited by the executors' heap. On one machine, committing Spark's
+    default of 200 state partitions in every batch would be most of the work.
     """
-    applies = spark.sparkContext.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None
-    if applies:
-        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    if master.startswith("local"):
+        return {SHUFFLE_PARTITIONS: str(cores)}
+    return {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
+@contextmanager
+def _where_unset(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the block only, the settings that the session has made no choice about."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        if applies:
-            spark.conf.unset(SHUFFLE_PARTITIONS)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 class StreamJob(ABC):
@@ -77,7 +89,8 @@ class StreamJob(ABC):
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
         )
-        with _local_state_partitions(self.spark):
+        context = self.spark.sparkContext
+        with _where_unset(self.spark, state_settings(context.master, context.defaultParallelism)):
             return writer.start()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:

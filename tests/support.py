@@ -22,6 +22,7 @@ HARSH_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "5",
+    "spark.sql.windowExec.buffer.in.memory.threshold": "8",
     MIN_BLOCK_ROWS: "1",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
