@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 MISSING = "n/a"
 
 
-def number_text(column: str, pattern: str = "0.0") -> Column:
-    """A number in a Java decimal pattern, null if it is null."""
-    return F.expr(f"format_number({column}, '{pattern}')")
+def one_decimal(column: str, unit: str = "") -> Column:
+    """A number to one decimal, without separators and followed by its unit; null if it is null."""
+    return F.concat(F.expr(f"format_number({column}, '0.0')"), F.lit(unit))
 
 
 def shown(value: Column | str) -> Column:
@@ -24,13 +24,14 @@ def money(column: str) -> Column:
 
 
 def message(template: str) -> Column:
-    """Fill a template from the row: `{name}` shows a column, `{name:0.0}` shows it in a number pattern."""
+    """Fill a template from the row: `{name}` shows a column, `{name:0.0}` and `{name:0.0%}` to one decimal."""
     parts = []
     for text, column, pattern, _ in Formatter().parse(template):
         if text:
             parts.append(F.lit(text))
         if column:
-            parts.append(shown(number_text(column, pattern) if pattern else F.expr(f"string({column})")))
+            value = one_decimal(column, pattern.removeprefix("0.0")) if pattern else F.expr(f"string({column})")
+            parts.append(shown(value))
     return F.concat(*parts)
 
 

@@ -36,7 +36,7 @@ STOCK_RULES = {
     CRITICAL: (
         EMERGENCY_REORDER,
         "Order {product_name} today: {current_stock} units on hand ({days_of_supply:0.0} days) "
-        "against a safety stock of {safety_stock}.",
+        "against a safety stock of {safety_stock} units.",
     ),
     STOCKOUT_RISK: (
         STOCKOUT_REORDER,
@@ -45,7 +45,7 @@ STOCK_RULES = {
     LOW_STOCK: (PLAN_REORDER, "Order {product_name} within 5 days: stock lasts {days_of_supply:0.0} days."),
     REORDER_NOW: (
         REORDER_POINT_REACHED,
-        "Replenish {product_name}: {current_stock} units on hand against a reorder point of {reorder_point}.",
+        "Replenish {product_name}: {current_stock} units on hand against a reorder point of {reorder_point} units.",
     ),
 }
 
@@ -89,7 +89,7 @@ def stock_findings(risk: DataFrame, tiers: Sequence[str] = tuple(STOCK_RULES)) -
 def vendor_findings(scorecard: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """An action for every vendor under the on-time target."""
     advice = (
-        "Review {vendor_name} ({country}) or line up a second source: {on_time_rate_pct:0.0}% on time, "
+        "Review {vendor_name} ({country}) or line up a second source: {on_time_rate_pct:0.0%} on time, "
         f"{{gap:0.0}} points short of the {thresholds.on_time_target:.1f}% target, {{late_deliveries}} deliveries late."
     )
     flagged = underperforming_vendors(scorecard, thresholds)
@@ -99,8 +99,8 @@ def vendor_findings(scorecard: DataFrame, thresholds: Thresholds = DEFAULT_THRES
 def fill_findings(fill: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """An action for every product under the fill target."""
     advice = (
-        "Check deliveries and safety stock of {product_name}: {fill_rate_pct:0.0}% of demand filled, "
-        "{backorder_count} backorders."
+        "Check deliveries and safety stock of {product_name}: {fill_rate_pct:0.0%} of demand filled, "
+        "{backorder_count} line(s) backordered."
     )
     flagged = low_fill_products(fill, thresholds)
     return _findings(flagged, _verdict(IMPROVE_FILL_RATE, advice), "product", "fill_rate_pct", "backorder_count")

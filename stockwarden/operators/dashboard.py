@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.config import DEFAULT_THRESHOLDS, Thresholds
-from stockwarden.functions.labels import number_text
+from stockwarden.functions.labels import one_decimal
 from stockwarden.operators.fulfillment import fill_target_status
 from stockwarden.operators.inventory import risk_distribution
 from stockwarden.operators.joins import union_all, union_entities
@@ -18,10 +18,6 @@ VENDOR_BAND_CUTS = (45, 60)
 ORDER_BAND_CUTS = (12, 10)
 
 
-def _label(column: str, unit: str) -> Column:
-    return F.concat(number_text(column), F.lit(unit)).alias("label")
-
-
 def inventory_health(risk: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One bar per product: days of supply and tier, with the stockout and low-stock lines."""
     return risk.select(
@@ -29,7 +25,7 @@ def inventory_health(risk: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLD
         F.col("product_name").alias("name"),
         F.col("days_of_supply").alias("value"),
         F.col("risk_level").alias("status"),
-        _label("days_of_supply", "d"),
+        one_decimal("days_of_supply", "d").alias("label"),
         F.lit(float(thresholds.stockout_days)).alias("target"),
         F.lit(float(thresholds.low_stock_days)).alias("second_target"),
     )
@@ -53,7 +49,7 @@ def dashboard_panels(
     vendor_bars = _rate_bars(vendors, "vendor", "on_time_rate_pct", thresholds.on_time_target)
     charts = {
         "inventory": inventory_health(risk, thresholds),
-        "vendors": vendor_bars.select("*", _label("value", "%")),
+        "vendors": vendor_bars.withColumn("label", one_decimal("value", "%")),
         "fill": _rate_bars(products, "product", "fill_rate_pct", thresholds.fill_target),
     }
     bars = union_entities([chart.withColumn("panel", F.lit(panel)) for panel, chart in charts.items()])

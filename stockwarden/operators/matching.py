@@ -60,44 +60,57 @@ def duplicate_vendors(vendors: DataFrame) -> DataFrame:
     )
 
 
-def similar_vendors(orders: DataFrame, vendors: DataFrame, min_similarity: float = 0.4) -> DataFrame:
-    """All pairs of vendors whose delivered product ranges have at least the given Jaccard similarity.
+def _suffices(overlap: str, size: str, other_size: str, similarity: Fraction) -> str:
+    """SQL for whether two ranges with this overlap reach the Jaccard similarity, in whole numbers."""
+    top, bottom = similarity.as_integer_ratio()
+    return f"{overlap} * {top + bottom} >= ({size} + {other_size}) * {top}"
 
-    Candidates come from prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near
-    Duplicate Detection", 2008). With each range sorted rarest product first, two similar ranges must meet
-    early in both, so a product that nearly every vendor sells brings no pairs together on its own.
-    """
-    if not 0 < min_similarity <= 1:
-        raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")
-    top, bottom = Fraction(min_similarity).limit_denominator(10_000).as_integer_ratio()
 
-    def suffices(overlap: str, size: str, other_size: str) -> str:
-        return f"({overlap}) * {top + bottom} >= ({size} + {other_size}) * {top}"
+def _shareable_products(ranges: DataFrame) -> DataFrame:
+    """Each vendor's products that others sell too, with the `size` of its whole range.
 
-    ranges = materialize(listed_in(supplies(orders), vendors, "vendor_id").select("vendor_id", "product_id"))
+    `remaining` counts the product and all commoner ones in the range, which is the most that an overlap
+    can hold if this is its rarest product.
+    """
     sellers = ranges.groupBy("product_id").agg(F.count("*").alias("sellers")).where("sellers > 1")
     sizes = ranges.groupBy("vendor_id").agg(F.count("*").alias("size"))
-    # `remaining` counts a product and all commoner ones in its range: the most that an overlap starting there can hold.
     sized = lookup(lookup(ranges, sellers, ["product_id"]), sizes, ["vendor_id"])
-    commonest_first = ["-sellers", "product_id"]
-    shareable = materialize(scan(sized, ["vendor_id"], commonest_first, totals={"remaining": "1"}).drop("sellers"))
-    smaller = shareable.where(suffices("remaining", "size", "size"))
-    larger = shareable.where(suffices("remaining", "size", "remaining")).selectExpr(
+    return scan(sized, ["vendor_id"], ["-sellers", "product_id"], totals={"remaining": "1"}).drop("sellers")
+
+
+def _candidate_pairs(shareable: DataFrame, similarity: Fraction) -> DataFrame:
+    """Pairs, smaller range first, that meet at a product after which enough of both ranges remains."""
+    smaller = shareable.where(_suffices("remaining", "size", "size", similarity))
+    larger = shareable.where(_suffices("remaining", "size", "remaining", similarity)).selectExpr(
         "product_id", "vendor_id AS other_id", "size AS other_size", "remaining AS other_remaining"
     )
-    candidates = (
+    return (
         tiled_join(smaller, larger, ["product_id"])
         .where("size < other_size OR (size = other_size AND vendor_id < other_id)")
-        .where(suffices("least(remaining, other_remaining)", "size", "other_size"))
+        .where(_suffices("least(remaining, other_remaining)", "size", "other_size", similarity))
         .select("vendor_id", "other_id", "size", "other_size")
         .distinct()
     )
+
+
+def similar_vendors(orders: DataFrame, vendors: DataFrame, min_similarity: float = 0.4) -> DataFrame:
+    """The pairs of vendors whose delivered product ranges have at least the given Jaccard similarity.
+
+    Candidates come from prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near
+    Duplicate Detection", 2008). With each range sorted rarest product first, two similar ranges must meet
+    early in both, so a product that nearly every vendor sells brings no pairs together on its own.
+    """
+    if not 0 < min_similarity <= 1:
+        raise ValueError(f"min_similarity must be above 0 and at most 1, got {min_similarity}")
+    similarity = Fraction(min_similarity).limit_denominator(10_000)
+    ranges = materialize(listed_in(supplies(orders), vendors, "vendor_id").select("vendor_id", "product_id"))
+    shareable = materialize(_shareable_products(ranges))
     return (
-        tiled_join(candidates, shareable.select("vendor_id", "product_id"), ["vendor_id"])
+        tiled_join(_candidate_pairs(shareable, similarity), shareable.select("vendor_id", "product_id"), ["vendor_id"])
         .join(shareable.selectExpr("vendor_id AS other_id", "product_id"), ["other_id", "product_id"])
         .groupBy("vendor_id", "other_id", "size", "other_size")
         .agg(F.count("*").alias("shared_products"))
-        .where(suffices("shared_products", "size", "other_size"))
+        .where(_suffices("shared_products", "size", "other_size", similarity))
         .selectExpr(
             "least(vendor_id, other_id) AS vendor_id",
             "greatest(vendor_id, other_id) AS other_vendor_id",

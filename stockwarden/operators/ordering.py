@@ -20,7 +20,7 @@ from stockwarden.session import SHUFFLE_PARTITIONS, checkpoint, materialize
 
 # The session setting for the number of rows below which a group is not worth cutting.
 MIN_BLOCK_ROWS = "spark.stockwarden.minBlockRows"
-_DEFAULT_MIN_BLOCK_ROWS = "20000"
+_DEFAULT_MIN_BLOCK_ROWS = "1000"
 _BLOCKS_PER_PARTITION = 4
 _MAX_BLOCKS = 4096
 _SAMPLES_PER_BLOCK = 32
@@ -91,7 +91,9 @@ def scan(
     rows = materialize(rows)
     group, place = _packed(keys or ["0"]), _packed(order)
     located = rows.selectExpr("*", f"{group} AS _group", f"struct({group} AS group, {place} AS place) AS _point")
-    cuts = _Cuts.sample(located, rows.count())
+    # Without keys the one group is the whole table, which is cut however small it is.
+    min_block_rows = int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS, _DEFAULT_MIN_BLOCK_ROWS)) if keys else 1
+    cuts = _Cuts.sample(located, min_block_rows)
     if cuts is None:
         return rows.selectExpr("*", *_walk(keys, order, totals, before, after))
 
@@ -153,11 +155,13 @@ class _Cuts:
     in_large_group: Column
 
     @classmethod
-    def sample(cls, rows: DataFrame, size: int) -> "_Cuts | None":
-        """Pick values of `_point` about a block apart within each `_group`; None if no group is that large."""
-        settings = rows.sparkSession.conf
-        blocks = min(_BLOCKS_PER_PARTITION * int(settings.get(SHUFFLE_PARTITIONS)), _MAX_BLOCKS)
-        block_rows = max(math.ceil(size / blocks), int(settings.get(MIN_BLOCK_ROWS, _DEFAULT_MIN_BLOCK_ROWS)))
+    def sample(cls, rows: DataFrame, min_block_rows: int) -> "_Cuts | None":
+        """Pick values of `_point` about a block apart within each `_group`; None if no group is that large.
+
+        The sample and the cuts fetched from it are sized by the number of blocks, which is capped.
+        """
+        size, partitions = rows.count(), int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+        block_rows = max(math.ceil(size / min(_BLOCKS_PER_PARTITION * partitions, _MAX_BLOCKS)), min_block_rows)
         if size <= block_rows:
             return None
         stride = min(_SAMPLES_PER_BLOCK, block_rows)

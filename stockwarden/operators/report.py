@@ -65,7 +65,7 @@ def summary_section(summary: DataFrame) -> DataFrame:
     """One entry with the five headline figures."""
     template = (
         "{critical_count} products critical or near stockout | {low_count} low or due for reorder | "
-        "{vendor_flags} vendors under target | mean fill rate {avg_fill_rate_pct:0.0}% | {action_count} actions"
+        "{vendor_flags} vendors under target | mean fill rate {avg_fill_rate_pct:0.0%} | {action_count} actions"
     )
     return _entries(summary, Section.SUMMARY, template)
 
@@ -85,7 +85,7 @@ def vendor_section(scorecard: DataFrame, thresholds: Thresholds = DEFAULT_THRESH
     """An entry for every vendor, passing or not."""
     marked = vendor_target_status(scorecard, thresholds).withColumn("mark", F.expr("IF(meets_target, 'pass', 'fail')"))
     template = (
-        "{mark} | {vendor_name} ({country}) | {on_time_rate_pct:0.0}% on time, "
+        "{mark} | {vendor_name} ({country}) | {on_time_rate_pct:0.0%} on time, "
         f"target {thresholds.on_time_target:.1f}% | "
         "mean delay {avg_days_late:0.0} days | {late_deliveries} of {delivered_orders} deliveries late"
     )
@@ -101,7 +101,7 @@ def late_orders_section(late: DataFrame, thresholds: Thresholds = DEFAULT_THRESH
 
 def fulfillment_section(fill: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """An entry for every product under the fill target."""
-    template = "{product_name} | {fill_rate_pct:0.0}% filled | {backorder_count} backorders"
+    template = "{product_name} | {fill_rate_pct:0.0%} filled | backorders: {backorder_count}"
     low = low_fill_products(fill, thresholds)
     return _entries(low, Section.FULFILLMENT, template, entity_id="product_id", metric="fill_rate_pct")
 

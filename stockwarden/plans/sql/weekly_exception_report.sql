@@ -3,8 +3,8 @@ WITH entries (section_no, entry_no, entity_id, text) AS (
     UNION ALL
     SELECT 1, 1, NULL, format(
         '{} products critical or near stockout | {} low or due for reorder | {} vendors under target | '
-            || 'mean fill rate {}% | {} actions',
-        critical_count, low_count, vendor_flags, coalesce(printf('%.1f', avg_fill_rate_pct), 'n/a'), action_count
+            || 'mean fill rate {} | {} actions',
+        critical_count, low_count, vendor_flags, coalesce(printf('%.1f%%', avg_fill_rate_pct), 'n/a'), action_count
     )
     FROM $executive_summary
     UNION ALL
@@ -18,9 +18,9 @@ WITH entries (section_no, entry_no, entity_id, text) AS (
     WHERE risk_level != 'OK'
     UNION ALL
     SELECT 3, row_no, vendor_id::VARCHAR, format(
-        '{} | {} ({}) | {}% on time, target 85.0% | mean delay {} days | {} of {} deliveries late',
+        '{} | {} ({}) | {} on time, target 85.0% | mean delay {} days | {} of {} deliveries late',
         if(on_time_rate_pct >= 85, 'pass', 'fail'), coalesce(vendor_name, 'n/a'), coalesce(country, 'n/a'),
-        coalesce(printf('%.1f', on_time_rate_pct), 'n/a'), coalesce(printf('%.1f', avg_days_late), 'n/a'),
+        coalesce(printf('%.1f%%', on_time_rate_pct), 'n/a'), coalesce(printf('%.1f', avg_days_late), 'n/a'),
         late_deliveries, delivered_orders
     )
     FROM $vendor_performance
@@ -32,7 +32,7 @@ WITH entries (section_no, entry_no, entity_id, text) AS (
     FROM $top_late_orders
     UNION ALL
     SELECT 5, row_number() OVER (ORDER BY row_no), product_id::VARCHAR, format(
-        '{} | {:.1f}% filled | {} backorders', coalesce(product_name, 'n/a'), fill_rate_pct, backorder_count
+        '{} | {:.1f}% filled | backorders: {}', coalesce(product_name, 'n/a'), fill_rate_pct, backorder_count
     )
     FROM $fulfillment_rate
     WHERE fill_rate_pct < 90

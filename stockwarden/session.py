@@ -68,13 +68,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Write `rows` to a scratch table in the shared folder, which lasts until the application ends.
 
     Unlike a checkpoint, a table tells the planner its true size and can be read column by column.
     That suits the state of iterative jobs, whose size estimates would otherwise compound.
     """
-    spark = rows.sparkSession
+    spark = read_with or rows.sparkSession
     scratch = files.ScratchFolder(spark, shared_folder(spark))
     if (scope := _scoped_scratch.get()) is not None:
         scope.append(scratch)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from stockwarden.session import SHUFFLE_PARTITIONS, scratch_scope
+from stockwarden.session import SHUFFLE_PARTITIONS, materialize, scratch_scope
 from stockwarden.sources import files
 from stockwarden.sources.keyed_table import KeyedTable
 from stockwarden.sources.schemas import ddl
@@ -106,10 +106,9 @@ class StreamJob(ABC):
         return KeyedTable(self.spark, self.path(name), schema, keys)
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        """Compute `rows` once for the rest of this batch, replacing what the last batch staged.
+        """Compute `rows` once for the rest of this batch.
 
         Spark must see a stateful batch consumed whole, even if the version turns out to be written already.
-        Reading it back also brings adaptive execution, which is off inside a stateful query.
+        Reading it back in the job's own session also brings adaptive execution, which a stateful query lacks.
         """
-        rows.write.mode("overwrite").parquet(self.path("staged"))
-        return self.spark.read.schema(rows.schema).parquet(self.path("staged"))
+        return materialize(rows, read_with=self.spark)

@@ -104,6 +104,7 @@ class ReceiptMatching(StreamJob):
         return union_all([notices.select(*self._NOTICE), receipts.select(*self._RECEIPT)])
 
     def apply(self, batch: DataFrame, version: int) -> None:
+        batch = self.stage(batch)
         self.receipts.append_unseen(version, batch.where("movement_id IS NOT NULL"))
         known = self.table.find(batch.select("po_id"), before=version)
         candidates = union_all([known, batch.where("update_id IS NOT NULL")]).select(*self._NOTICE)
