@@ -43,7 +43,7 @@ def _ask(options: DataFrame) -> DataFrame:
 
 def _grant(requests: DataFrame) -> DataFrame:
     """Let each vendor accept requests, most urgent product first, until its room is used up."""
-    queued = scan(requests, ["vendor_id"], ["urgency", "product_id"], totals={"queue": "asked"})
+    queued = scan(materialize(requests), ["vendor_id"], ["urgency", "product_id"], totals={"queue": "asked"})
     granted = F.expr("greatest(least(asked, room - (queue - asked)), 0)")
     return queued.withColumn("granted", granted).drop("asked", "queue")
 

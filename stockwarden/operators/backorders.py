@@ -12,6 +12,7 @@ from stockwarden.functions.supply import URGENT_TIERS, days_late, is_backorder,
 from stockwarden.operators.joins import lookup, union_all
 from stockwarden.operators.ordering import number_rows, scan
 from stockwarden.operators.replenishment import inbound_orders
+from stockwarden.session import materialize
 
 _HARM = ("line_count", "backorder_count", "units_short")
 
@@ -82,13 +83,13 @@ def backorder_allocation(lines: DataFrame, orders: DataFrame) -> DataFrame:
         "product_id", "quantity_ordered AS units", "struct(expected_delivery, po_id) AS shipment", "true AS is_supply"
     )
     queues = scan(
-        union_all([waiting, supply]),
+        materialize(union_all([waiting, supply])),
         ["product_id", "is_supply"],
         ["waiting_since", "order_id", "shipment"],
         totals={"reach": "units"},
     )
     merged = scan(
-        queues.drop("waiting_since"),
+        materialize(queues.drop("waiting_since")),
         ["product_id"],
         ["reach", "is_supply"],
         before={"supplied": "IF(is_supply, reach, NULL)"},

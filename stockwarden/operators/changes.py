@@ -14,6 +14,7 @@ from stockwarden.functions.supply import is_delivered, is_late, misses, on_time_
 from stockwarden.operators.joins import listed_in, union_all
 from stockwarden.operators.ordering import latest_per_key, scan
 from stockwarden.operators.purchasing import with_days_late
+from stockwarden.session import materialize
 
 UPDATE_ORDER = ("changed_at", "update_id")
 TALLIES = ("orders", "delivered", "late")
@@ -56,7 +57,7 @@ def newer_states(book: DataFrame, updates: DataFrame) -> DataFrame:
 def _states(orders: DataFrame, updates: DataFrame, columns: list[str], *feed_columns: str) -> DataFrame:
     """Stored rows and distinct updates together. A stored row has no `changed_at`, so it sorts first."""
     changes = updates.select("po_id", *UPDATE_ORDER, *columns, *feed_columns).distinct()
-    return union_all([changes, orders.select("po_id", *columns)])
+    return materialize(union_all([changes, orders.select("po_id", *columns)]))
 
 
 def version_history(orders: DataFrame, updates: DataFrame) -> DataFrame:

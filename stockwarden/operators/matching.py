@@ -74,7 +74,7 @@ def _shareable_products(ranges: DataFrame) -> DataFrame:
     """
     sellers = ranges.groupBy("product_id").agg(F.count("*").alias("sellers")).where("sellers > 1")
     sizes = ranges.groupBy("vendor_id").agg(F.count("*").alias("size"))
-    sized = lookup(lookup(ranges, sellers, ["product_id"]), sizes, ["vendor_id"])
+    sized = materialize(lookup(lookup(ranges, sellers, ["product_id"]), sizes, ["vendor_id"]))
     return scan(sized, ["vendor_id"], ["-sellers", "product_id"], totals={"remaining": "1"}).drop("sellers")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stockwarden.session import SHUFFLE_PARTITIONS, checkpoint, materialize
+from stockwarden.session import SHUFFLE_PARTITIONS, checkpoint
 
 # The session setting for the number of rows below which a group is not worth cutting.
 MIN_BLOCK_ROWS = "spark.stockwarden.minBlockRows"
@@ -86,9 +86,10 @@ def scan(
     `totals` adds running sums up to and including the row, with null as 0. `before` adds the nearest
     non-null value among earlier rows, and `after` the nearest among later rows. `order` holds SQL
     expressions that sort ascending, nulls first.
+
+    `rows` are shuffled once but read several times, so materialize them if they come from a join or aggregate.
     """
     totals, before, after = totals or {}, before or {}, after or {}
-    rows = materialize(rows)
     group, place = _packed(keys or ["0"]), _packed(order)
     located = rows.selectExpr("*", f"{group} AS _group", f"struct({group} AS group, {place} AS place) AS _point")
     # Without keys the one group is the whole table, which is cut however small it is.

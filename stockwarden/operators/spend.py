@@ -12,7 +12,7 @@ from stockwarden.functions.supply import MONEY_TOTAL, has_positive_amounts, is_d
 from stockwarden.operators.joins import listed_in, lookup
 from stockwarden.operators.ordering import scan
 from stockwarden.operators.vendors import delivery_counts
-from stockwarden.session import checkpoint
+from stockwarden.session import checkpoint, materialize
 
 TRAITS = ("country", "category", "due_month", "rushed")
 
@@ -33,15 +33,11 @@ def abc_classes(
     )
     tiers = risk.select("product_id", "risk_level")
     catalog = products.join(spent, "product_id", "left").join(tiers, "product_id", "left")
-    ranked = scan(
-        catalog.select("product_id", or_zero("spend").cast(MONEY_TOTAL).alias("spend"), "risk_level"),
-        [],
-        ["-spend", "product_id"],
-        totals={"spend_rank": "1", "cumulative": "spend"},
-    )
+    catalog = materialize(catalog.select("product_id", or_zero("spend").cast(MONEY_TOTAL).alias("spend"), "risk_level"))
+    ranked = scan(catalog, [], ["-spend", "product_id"], totals={"spend_rank": "1", "cumulative": "spend"})
     earlier, whole = F.expr("cumulative - spend"), F.col("whole")
     abc_class = F.when(earlier < whole * _exact(a_share), "A").when(earlier < whole * _exact(b_share), "B")
-    return ranked.withColumn("whole", ranked.agg(F.sum("spend")).scalar()).select(
+    return ranked.withColumn("whole", catalog.agg(F.sum("spend")).scalar()).select(
         "product_id",
         "spend",
         "spend_rank",
@@ -96,10 +92,10 @@ def price_variance(orders: DataFrame, vendors: DataFrame, suspect_factor: int =
         .where("product_id IS NOT NULL")
         .select("product_id", "vendor_id", "unit_cost", "quantity_ordered")
     )
-    histogram = prices.groupBy("product_id", "unit_cost").agg(F.count("*").alias("orders"))
+    histogram = materialize(prices.groupBy("product_id", "unit_cost").agg(F.count("*").alias("orders")))
     reached = scan(histogram, ["product_id"], ["unit_cost"], totals={"reached": "orders"})
     medians = (
-        lookup(reached, prices.groupBy("product_id").count(), ["product_id"])
+        lookup(reached, histogram.groupBy("product_id").agg(F.sum("orders").alias("count")), ["product_id"])
         .where("2 * (reached - orders) < count AND count <= 2 * reached")
         .selectExpr("product_id", "unit_cost AS median_cost")
     )

@@ -10,6 +10,7 @@ from stockwarden.functions.numbers import or_zero, percent
 from stockwarden.functions.supply import days_of_supply, is_delivered, is_late
 from stockwarden.operators.joins import listed_in, lookup, union_all
 from stockwarden.operators.ordering import latest_per_key, scan
+from stockwarden.session import materialize
 
 SHELF = ["product_id", "warehouse_id"]
 MOVEMENT_ORDER = ["moved_at", "movement_id"]
@@ -95,8 +96,9 @@ def count_variances(counts: DataFrame, movements: DataFrame) -> DataFrame:
     moved = unique_movements(movements, "warehouse_id", "moved_at").withColumnRenamed("moved_at", "happened_at")
     # A movement has no count_id, so it sorts before a count at the same instant and is included in that count.
     order = ["happened_at", "count_id"]
-    timeline = scan(union_all([counted, moved]), SHELF, [*order, "movement_id"], totals={"moved": "quantity"})
-    at_counts = timeline.where("count_id IS NOT NULL").select(*counted.columns, "moved")
+    events = materialize(union_all([counted, moved]))
+    timeline = scan(events, SHELF, [*order, "movement_id"], totals={"moved": "quantity"})
+    at_counts = materialize(timeline.where("count_id IS NOT NULL").select(*counted.columns, "moved"))
     return (
         scan(at_counts, SHELF, order, before={"previous": "struct(count_id, counted_units, moved)"})
         .where("previous IS NOT NULL")
@@ -120,11 +122,10 @@ def stockout_episodes(counts: DataFrame, movements: DataFrame, first_day: date)
         *SHELF, start.alias("moved_at"), F.col("counted_units").alias("quantity"), F.lit(1).alias("is_opening")
     )
     moved = unique_movements(movements.where(F.col("moved_at") >= start), "warehouse_id", "moved_at")
-    ledger = scan(
-        union_all([openings, moved]), SHELF, MOVEMENT_ORDER, totals={"balance": "quantity", "opened": "is_opening"}
-    )
+    entries = materialize(union_all([openings, moved]))
+    ledger = scan(entries, SHELF, MOVEMENT_ORDER, totals={"balance": "quantity", "opened": "is_opening"})
     # Only the steps into, within and out of a stockout go on to be numbered.
-    steps = (
+    steps = materialize(
         ledger.withColumn("was_out", F.expr("is_opening IS NULL AND balance - quantity <= 0"))
         .where("opened = 1 AND (was_out OR balance <= 0)")
         .selectExpr(*SHELF, *MOVEMENT_ORDER, "balance", "int(NOT was_out) AS begins")
@@ -148,7 +149,7 @@ def safety_stock_alerts(movements: DataFrame) -> DataFrame:
     """
     newest_first = ["-unix_micros(moved_at)", "~movement_id"]
     return (
-        scan(movements, ["product_id"], newest_first, totals={"from_here_on": "quantity"})
+        scan(materialize(movements), ["product_id"], newest_first, totals={"from_here_on": "quantity"})
         .withColumn("balance", F.expr("closing - from_here_on + quantity"))
         .where("(balance <= safety_stock) != (balance - quantity <= safety_stock)")
         .selectExpr(
