@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
@@ -99,6 +100,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     function, save, show = options.pop("function"), options.pop("save"), options.pop("show")
     if "thresholds" in inspect.signature(function).parameters:
         options["thresholds"] = Thresholds(**{limit.name: options.pop(limit.name) for limit in fields(Thresholds)})
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("stockwarden").setLevel(logging.INFO)
     try:
         result = function(build_session(), **options)
     except SourceError as error:

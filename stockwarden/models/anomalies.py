@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stockwarden.functions.supply import has_positive_amounts
 from stockwarden.operators.joins import lookup
 from stockwarden.operators.ordering import number_rows
-from stockwarden.session import materialize_measured
+from stockwarden.session import materialize, measure
 
 # The spread, in natural logarithms, that a product is assumed to have until its own orders say otherwise.
 _USUAL_SPREADS = {"unit_cost": 0.25, "quantity_ordered": 0.4}
@@ -46,7 +46,8 @@ def _flag_highest(scored: DataFrame, one_in: int) -> DataFrame:
     A sketch gives a score that is surely low enough, so only the few rows above it have to be sorted.
     """
     safely_below = max(1 - 1 / one_in - 2 / _SKETCH_ACCURACY, 0.0)
-    scored, measured = materialize_measured(
+    scored = materialize(scored)
+    measured = measure(
         scored, size=F.count("*"), floor=F.percentile_approx("anomaly_score", safely_below, _SKETCH_ACCURACY)
     )
     position = F.expr("struct(-anomaly_score AS lack, po_id)")

@@ -1,12 +1,16 @@
 """How much of the delay is the vendor's doing, and how much comes with the product."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.numbers import or_zero, total
 from stockwarden.operators.joins import lookup
 from stockwarden.operators.network import by_subject, delivery_links
-from stockwarden.session import materialize_measured
+from stockwarden.session import StepTable, materialize, measure
+
+log = logging.getLogger(__name__)
 
 _MAX_STEPS = 500
 
@@ -19,7 +23,8 @@ def delay_attribution(orders: DataFrame, penalty: float = 10.0, tolerance_days:
     """
     if penalty <= 0:
         raise ValueError(f"penalty must be positive, got {penalty}")
-    links, overall = materialize_measured(delivery_links(orders), mean=F.expr("sum(days) / sum(orders)"))
+    links = materialize(delivery_links(orders))
+    overall = measure(links, mean=F.expr("sum(days) / sum(orders)"))
     links = links.withColumn("excess", F.col("days") - F.col("orders") * (overall["mean"] or 0.0))
     vendors = _vendor_effects(links, penalty, tolerance_days)
     products = (
@@ -76,17 +81,20 @@ def _vendor_effects(links: DataFrame, penalty: float, tolerance: float) -> DataF
     """Solve the vendor equations by conjugate gradients, scaled by the diagonal.
 
     This is the form of Chronopoulos and Gear (1989), which takes both inner products of a step at once,
-    so they can be measured while the step's table is written.
+    so one pass over the step's table measures both.
     """
     state = _vendor_equations(links, penalty).selectExpr("*", "0D AS effect", "0D AS direction", "0D AS pull")
     last_size = length = None
+    stored = StepTable()
     for _ in range(_MAX_STEPS):
-        state, sums = materialize_measured(
-            _with_response(state.withColumn("nudge", F.expr("residual / diagonal")), links, penalty),
+        state = stored.replace(_with_response(state.withColumn("nudge", F.expr("residual / diagonal")), links, penalty))
+        sums = measure(
+            state,
             size=total(F.expr("residual * nudge")),
             curvature=total(F.expr("response * nudge")),
             error_bound=or_zero(F.expr("max(abs(residual) / margin)")),
         )
+        log.info("Delay effects are within %.4f days", sums["error_bound"])
         if sums["error_bound"] <= tolerance:
             return state
         carry = sums["size"] / last_size if last_size else 0.0

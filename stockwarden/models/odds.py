@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.numbers import total
 from stockwarden.operators.joins import lookup
-from stockwarden.session import materialize, materialize_measured
-from stockwarden.sources.sinks import write_tables
-from stockwarden.sources.tables import table_path
+from stockwarden.session import materialize, measure
+from stockwarden.sources import files
+from stockwarden.sources.sinks import write_table, write_tables
+from stockwarden.sources.tables import SourceError, table_path
 
 # Steps per unit to which features are rounded for fitting. They should vary on a scale of about 1.
 _GRID_STEPS = 4
@@ -50,9 +51,8 @@ class OddsModel:
         examples = examples.withColumn("label", F.col(label).cast("double"))
         # The optimiser passes over its input many times, so it gets counts on a grid, not the rows.
         on_grid = (F.expr(f"rint({name} * {_GRID_STEPS}) / {_GRID_STEPS} AS {name}") for name in features)
-        cells, seen = materialize_measured(
-            examples.groupBy("label", *on_grid).count(), rows=total("count"), positive=total(F.expr("label * count"))
-        )
+        cells = materialize(examples.groupBy("label", *on_grid).count())
+        seen = measure(cells, rows=total("count"), positive=total(F.expr("label * count")))
         if 0 < seen["positive"] < seen["rows"]:
             regression = LogisticRegression(weightCol="count", regParam=1 / seen["rows"], tol=1e-4)
             fitted = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
@@ -75,18 +75,27 @@ class OddsModel:
         return joined.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias(name))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model as tables in `folder`, replacing an earlier one."""
+        """Write the model as tables in `folder`, replacing an earlier one.
+
+        The terms are emptied first and written last, so a stop cannot leave a mix of two models to be loaded.
+        """
         terms = spark.range(1, numPartitions=1).select(
             F.lit(self.intercept).alias("intercept"),
             F.lit(list(self.weights)).cast("array<string>").alias("features"),
             F.lit(list(self.weights.values())).cast("array<double>").alias("weights"),
             F.lit(list(self.effects)).cast("array<string>").alias("ids"),
         )
-        write_tables(folder, terms=terms, **{f"{key}_effects": effect for key, effect in self.effects.items()})
+        if files.exists(spark, table_path(folder, "terms")):
+            write_table(terms.limit(0), folder, "terms")
+        write_tables(folder, **{f"{key}_effects": effect for key, effect in self.effects.items()})
+        write_table(terms, folder, "terms")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "OddsModel":
         """Read a model that `save` wrote."""
-        terms = spark.read.parquet(table_path(folder, "terms")).first()
+        path = table_path(folder, "terms")
+        terms = spark.read.parquet(path).first() if files.is_complete(spark, path) else None
+        if terms is None:
+            raise SourceError(f"There is no complete model in {folder}")
         effects = {key: spark.read.parquet(table_path(folder, f"{key}_effects")) for key in terms.ids}
         return cls(terms.intercept, dict(zip(terms.features, terms.weights)), effects)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.supply import is_delivered, is_late
 from stockwarden.operators.joins import listed_in
-from stockwarden.session import materialize_measured
+from stockwarden.session import materialize, measure
 
 _AXES = ("late_share", "mean_days_late", "ln(delivered_orders)")
 
@@ -30,8 +30,9 @@ def vendor_segments(
         )
         .where(F.col("delivered_orders") >= min_deliveries)
     )
-    records, scale = materialize_measured(
-        listed_in(records, vendors, "vendor_id"),
+    records = materialize(listed_in(records, vendors, "vendor_id"))
+    scale = measure(
+        records,
         means=F.array(*(F.expr(f"avg({axis})") for axis in _AXES)),
         deviations=F.array(*(F.expr(f"stddev_pop({axis})") for axis in _AXES)),
     )

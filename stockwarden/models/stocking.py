@@ -45,12 +45,13 @@ def tune_batch(
 ) -> pd.DataFrame:
     """Bisect for the lowest whole reorder point whose expected fill reaches `target`, for many products at once."""
     in_lead, with_next_week = _demand_within(weekly, lead_weeks), _demand_within(weekly, lead_weeks + 1)
-    mean_week, lot = weekly.mean(axis=1), lot[:, None]
+    mean_week = weekly.mean(axis=1)
 
     def overrun(demand: np.ndarray, point: np.ndarray) -> np.ndarray:
-        beyond = np.maximum(demand - point[:, None], 0)
-        within_lot = np.minimum(beyond, lot)
-        return (within_lot * (beyond - within_lot / 2) / lot).mean(axis=1)
+        beyond = demand - point[:, None]
+        within_lot = np.minimum(np.maximum(beyond, 0), lot[:, None])
+        area = np.einsum("ps,ps->p", within_lot, beyond) - np.einsum("ps,ps->p", within_lot, within_lot) / 2
+        return area / (lot * demand.shape[1])
 
     def fill(point: np.ndarray) -> np.ndarray:
         return 1 - (overrun(with_next_week, point) - overrun(in_lead, point)) / np.where(mean_week > 0, mean_week, 1)

@@ -1,5 +1,7 @@
 """Split reorders over vendors: cheap and punctual ones get most, none gets everything or too much."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,9 @@ from stockwarden.functions.supply import TIERS, has_positive_amounts, is_deliver
 from stockwarden.operators.joins import listed_in, lookup, union_all
 from stockwarden.operators.ordering import scan
 from stockwarden.operators.replenishment import inbound_orders
-from stockwarden.session import materialize, materialize_measured
+from stockwarden.session import StepTable, materialize
+
+log = logging.getLogger(__name__)
 
 _PAIR = ["product_id", "vendor_id"]
 
@@ -88,11 +92,12 @@ def allocate_reorders(
     ).where("room > 0")
 
     # Every pass fills at least one vendor or places everything asked, and leaves fewer options.
-    passes = []
+    passes, state = [], StepTable()
     while True:
         passes.append(materialize(_grant(_ask(options))))
-        options, left = materialize_measured(_still_open(passes[-1]), options=F.count("*"))
-        if left["options"] == 0:
+        log.info("Reorder allocation: pass %d done", len(passes))
+        options = state.replace(_still_open(passes[-1]))
+        if options.isEmpty():
             break
 
     placed = (

@@ -4,15 +4,17 @@ An update carries the whole order after the change. Updates take effect by `chan
 `update_id`, never by when they arrive, so late and resent updates do no harm.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.config import DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.functions.labels import ascii_lower
 from stockwarden.functions.numbers import or_zero
-from stockwarden.functions.supply import is_delivered, is_late, misses, on_time_rate
+from stockwarden.functions.supply import is_delivered, is_late, meets, misses, on_time_rate
 from stockwarden.operators.joins import listed_in, union_all
-from stockwarden.operators.ordering import latest_per_key, scan
+from stockwarden.operators.ordering import earliest_per_key, latest_per_key, scan
 from stockwarden.operators.purchasing import with_days_late
 from stockwarden.session import materialize
 
@@ -50,7 +52,7 @@ def newer_states(book: DataFrame, updates: DataFrame) -> DataFrame:
         .join(held, "po_id", "left")
         .where(F.isnull("held_since") | (F.struct(*UPDATE_ORDER) > F.col("held_since")))
         .withColumn("origin", F.expr("IF(held_origin IN ('kept', 'updated'), 'updated', 'inserted')"))
-        .select(*book.columns)
+        .drop("held_origin", "held_since")
     )
 
 
@@ -102,6 +104,38 @@ def reschedule_reasons(orders: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def first_promise_scorecard(
+    orders: DataFrame,
+    updates: DataFrame,
+    vendors: DataFrame,
+    first_day: date,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Per vendor, the deliveries from `first_day` on, judged by the last promised date and by the first.
+
+    A vendor is `masked` if it meets the target only because it moved its dates.
+    """
+    states = union_all([orders, updates.where("NOT is_delete")]).where("expected_delivery IS NOT NULL")
+    promises = states.selectExpr("po_id", *UPDATE_ORDER, "expected_delivery AS first_promise")
+    grace, target = thresholds.vendor_grace_days, thresholds.on_time_target
+    broke_first = F.datediff("actual_delivery", "first_promise") > grace
+    per_vendor = (
+        apply_updates(orders, updates)
+        .where(is_delivered() & (F.col("actual_delivery") >= first_day) & F.isnotnull("expected_delivery"))
+        .join(earliest_per_key(promises, ["po_id"], UPDATE_ORDER), "po_id")
+        .groupBy("vendor_id")
+        .agg(
+            F.count("*").alias("delivered_orders"),
+            F.expr("count_if(expected_delivery > first_promise) AS pushed_orders"),
+            on_time_rate(F.count("*"), F.count_if(is_late(grace))).alias("on_time_rate_pct"),
+            on_time_rate(F.count("*"), F.count_if(broke_first)).alias("first_promise_rate_pct"),
+        )
+    )
+    return listed_in(per_vendor, vendors, "vendor_id").withColumn(
+        "masked", meets("on_time_rate_pct", target) & misses("first_promise_rate_pct", target)
+    )
+
+
 def vendor_tallies(orders: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, weight: str = "1") -> DataFrame:
     """Each vendor's `orders`, `delivered` and `late`, with every order counted `weight` times."""
     counted = {

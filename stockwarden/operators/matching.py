@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.labels import ascii_lower
 from stockwarden.operators.joins import listed_in, lookup, tiled_join
+from stockwarden.operators.network import connected_components
 from stockwarden.operators.ordering import scan
 from stockwarden.operators.sourcing import supplies
 from stockwarden.session import materialize
@@ -27,14 +28,18 @@ def _near_spellings(spellings: DataFrame) -> DataFrame:
     return replaced.select("spelling", "other_spelling").union(shortened.select("spelling", "other_spelling"))
 
 
-def duplicate_vendors(vendors: DataFrame) -> DataFrame:
-    """Pairs of vendors in one country whose names, reduced to letters and digits, differ by at most one edit."""
-    named = materialize(
+def _with_folded_name(vendors: DataFrame) -> DataFrame:
+    """The vendors that can be compared, with their name reduced to lower-case letters and digits."""
+    return (
         vendors.select("vendor_id", "country", "vendor_name")
         .withColumn("folded", ascii_lower(F.regexp_replace("vendor_name", "[^A-Za-z0-9]", "")))
         .where("country IS NOT NULL AND folded != ''")
-        .withColumn("spelling", F.xxhash64("country", "folded"))
     )
+
+
+def duplicate_vendors(vendors: DataFrame) -> DataFrame:
+    """Pairs of vendors in one country whose names, reduced to letters and digits, differ by at most one edit."""
+    named = materialize(_with_folded_name(vendors).withColumn("spelling", F.xxhash64("country", "folded")))
     # Spellings are compared once each, however many vendors share them, and travel as hashes.
     spellings = named.groupBy("spelling", "country", "folded").count()
     repeated = spellings.where("count > 1").selectExpr("spelling", "spelling AS other_spelling")
@@ -60,6 +65,19 @@ def duplicate_vendors(vendors: DataFrame) -> DataFrame:
     )
 
 
+def repeated_firms(vendors: DataFrame) -> DataFrame:
+    """Each vendor that has a duplicate, with `firm_id`, the lowest id that a chain of duplicates leads to.
+
+    Only the first vendor of each spelling is compared with others, so equal names are never paired up.
+    """
+    named, spelling = _with_folded_name(vendors), ["country", "folded"]
+    firsts = materialize(named.groupBy(*spelling).agg(F.min("vendor_id").alias("low")))
+    equal = lookup(named, firsts, spelling).selectExpr("vendor_id AS high", "low").where("high > low")
+    near = duplicate_vendors(firsts.selectExpr("low AS vendor_id", "country", "folded AS vendor_name"))
+    roots = connected_components(materialize(equal.union(near.select("other_vendor_id", "vendor_id"))))
+    return roots.selectExpr("explode(array(high, low)) AS vendor_id", "low AS firm_id").distinct()
+
+
 def _suffices(overlap: str, size: str, other_size: str, similarity: Fraction) -> str:
     """SQL for whether two ranges with this overlap reach the Jaccard similarity, in whole numbers."""
     top, bottom = similarity.as_integer_ratio()

@@ -1,5 +1,7 @@
 """The supply network: vendors linked by the products they share."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,9 @@ from stockwarden.functions.numbers import total
 from stockwarden.functions.supply import is_delivered, is_late
 from stockwarden.operators.joins import listed_in, lookup, union_entities
 from stockwarden.operators.sourcing import supplies
-from stockwarden.session import materialize, materialize_measured
+from stockwarden.session import StepTable, materialize, measure
+
+log = logging.getLogger(__name__)
 
 _STEPS_PER_PLAN = 3
 
@@ -39,6 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     et al., "Connected Components in MapReduce and Beyond" (2014), so a chain of any length collapses in
     few steps. Each step is a minimum per node and a join, and no node's neighbours are ever gathered.
     """
+    state = StepTable()
     while True:
         # Large star: move each edge's lower end on to that node's own lowest neighbour.
         lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
@@ -49,13 +54,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         # Small star: keep one lower neighbour per node, and attach its other lower neighbours to that one.
         lowest = lifted.groupBy("high").agg(F.min("low").alias("lowest"))
-        edges, step = materialize_measured(
+        edges = state.replace(
             lookup(lifted, lowest, ["high"]).selectExpr(
                 "IF(low = lowest, high, low) AS high", "lowest AS low", "lifts > 0 OR low != lowest AS moved"
-            ),
-            moves=F.count_if("moved"),
+            )
         )
-        if step["moves"] == 0:
+        moves = measure(edges, moves=F.count_if("moved"))["moves"]
+        log.info("Connected components: %d edges moved", moves)
+        if moves == 0:
             return edges.drop("moved")
 
 
@@ -92,9 +98,10 @@ def supply_risk_spread(orders: DataFrame, steps: int = 10, own_weight: float = 0
     own = F.expr("sum(late) / sum(orders)")
     blended = own_weight * own + (1 - own_weight) * F.expr("sum(orders * spread_risk) / sum(orders)")
     vendors = links.groupBy("vendor_id").agg(own.alias("direct_risk"), own.alias("spread_risk"))
+    state = StepTable()
     for step in range(1, steps + 1):
         scored = lookup(links, product_scores(vendors), ["product_id"])
         vendors = scored.groupBy("vendor_id").agg(own.alias("direct_risk"), blended.alias("spread_risk"))
         if step % _STEPS_PER_PLAN == 0 or step == steps:
-            vendors = materialize(vendors)
+            vendors = state.replace(vendors)
     return by_subject(vendors, product_scores(vendors))

@@ -13,6 +13,7 @@ from stockwarden.session import materialize
 
 # Two orders that agree in all of these were most likely entered twice.
 _ORDER_IDENTITY = ["product_id", "vendor_id", "order_date", "quantity_ordered", "unit_cost"]
+_AS_NUMBER = {"int": "{}", "bigint": "{}", "date": "unix_date({})", "timestamp": "unix_micros({})"}
 
 
 def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
@@ -23,20 +24,48 @@ def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> Da
     return union_all([names, *rows]).groupBy(label).agg(F.count("found").alias("row_count"))
 
 
-def profile_table(table: DataFrame, name: str) -> DataFrame:
-    """Rows, nulls and the exact number of distinct values of each column, from one scan."""
-    columns = ", ".join(
-        f"struct({column!r} AS column_name, count(`{column}`) AS filled, count(DISTINCT `{column}`) AS distinct_count)"
-        for column in table.columns
+def _cell(column_no: int, column: str, kind: str) -> str:
+    """SQL for a value in a form that all columns share: a whole number where the type allows it, otherwise text."""
+    number = _AS_NUMBER.get(kind, "NULL").format(f"`{column}`")
+    # Adding zero turns -0.0 into 0.0, which is the same value but other text.
+    text = "NULL" if kind in _AS_NUMBER else f"`{column}` + 0" if kind == "double" else f"`{column}`"
+    return f"struct({column_no} AS column_no, bigint({number}) AS number, string({text}) AS text)"
+
+
+def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows, nulls and the exact number of distinct values of every column, from one scan of each table.
+
+    Each value travels as a narrow cell. Several `count(DISTINCT)` would copy a full-width row per column.
+    """
+    columns = [(name, column) for name, table in tables.items() for column in table.columns]
+
+    def cells(name: str) -> DataFrame:
+        values = (_cell(columns.index((name, column)), column, kind) for column, kind in tables[name].dtypes)
+        return tables[name].selectExpr(f"inline(array({', '.join(values)}))")
+
+    is_null = F.isnull("number") & F.isnull("text")
+    figures = (
+        union_all(map(cells, tables))
+        .groupBy("column_no", "number", "text")
+        .count()
+        .groupBy("column_no")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+        )
     )
+    listed = F.posexplode(F.lit([list(names) for names in columns])).alias("column_no", "names")
     return (
-        table.selectExpr("count(*) AS row_count", f"array({columns}) AS columns")
-        .select(F.lit(name).alias("table_name"), "row_count", F.inline("columns"))
+        figures.sparkSession.range(1, numPartitions=1)
+        .select(listed)
+        .join(figures, "column_no", "left")
+        .fillna(0)
         .selectExpr(
-            "table_name",
-            "column_name",
+            "names[0] AS table_name",
+            "names[1] AS column_name",
             "row_count",
-            "row_count - filled AS null_count",
+            "null_count",
             "distinct_count",
             "distinct_count = row_count AS is_unique",
         )

@@ -2,12 +2,21 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockwarden.config import DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.functions.dates import during, utc_day, utc_midnight
-from stockwarden.functions.numbers import or_zero, total
-from stockwarden.functions.supply import has_positive_amounts, is_delivered, is_in_transit, lead_days, order_value
+from stockwarden.functions.numbers import or_zero, scaled_ratio, total
+from stockwarden.functions.supply import (
+    TIERS,
+    has_positive_amounts,
+    is_delivered,
+    is_in_transit,
+    lead_days,
+    order_value,
+    risk_level,
+)
 from stockwarden.operators.inventory import flagged_inventory
 from stockwarden.operators.ordering import latest_per_key
 
@@ -17,12 +26,18 @@ def inbound_orders(orders: DataFrame) -> DataFrame:
     return orders.where(is_in_transit()).where("quantity_ordered > 0")
 
 
+def _demand_lines(lines: DataFrame, first_day: date, weeks: int) -> DataFrame:
+    if weeks < 1:
+        raise ValueError(f"weeks must be at least 1, got {weeks}")
+    requests = lines.where("quantity_requested > 0 AND product_id IS NOT NULL")
+    return requests.where(during("ordered_at", first_day, first_day + timedelta(weeks=weeks)))
+
+
 def weekly_demand(lines: DataFrame, first_day: date, weeks: int) -> DataFrame:
     """Requested `units` per product and `week_no`, counted from 0 at `first_day`. Empty weeks have no row."""
     week_no = F.floor(F.datediff(utc_day("ordered_at"), F.lit(first_day)) / 7).cast("int")
     return (
-        lines.where("quantity_requested > 0 AND product_id IS NOT NULL")
-        .where(during("ordered_at", first_day, first_day + timedelta(weeks=weeks)))
+        _demand_lines(lines, first_day, weeks)
         .groupBy("product_id", week_no.alias("week_no"))
         .agg(F.sum("quantity_requested").alias("units"))
     )
@@ -33,6 +48,41 @@ def history_start(today: date, weeks: int) -> date:
     return today - timedelta(days=today.weekday(), weeks=weeks)
 
 
+def recent_demand(lines: DataFrame, today: date, weeks: int, *keys: str) -> DataFrame:
+    """Requested `units` per combination of `keys` in the last `weeks` whole weeks before `today`."""
+    recent = _demand_lines(lines, history_start(today, weeks), weeks)
+    return recent.groupBy(*keys).agg(F.sum("quantity_requested").alias("units"))
+
+
+def recheck_weekly_demand(
+    risk: DataFrame, lines: DataFrame, today: date, weeks: int = 13, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Products that would be in another risk tier if demand came from recent orders, not from the planner.
+
+    The risk is `understated` if the tier by observed demand is the more urgent one.
+    """
+
+    def calm(level: str) -> Column:
+        return F.array_position(F.lit(list(TIERS)), F.col(level))
+
+    return (
+        risk.join(recent_demand(lines, today, weeks, "product_id"), "product_id", "left")
+        .withColumn("observed_days", scaled_ratio(7 * weeks, "current_stock", "units"))
+        .withColumn("observed_level", risk_level(thresholds.stockout_days, thresholds.low_stock_days, "observed_days"))
+        .where("observed_level != risk_level")
+        .select(
+            "product_id",
+            "weekly_demand_avg",
+            "days_of_supply",
+            "risk_level",
+            scaled_ratio(1, or_zero("units"), F.lit(weeks)).alias("observed_demand"),
+            "observed_days",
+            "observed_level",
+            (calm("observed_level") < calm("risk_level")).alias("understated"),
+        )
+    )
+
+
 def inbound_cover(risk: DataFrame, orders: DataFrame, today: date) -> DataFrame:
     """For each flagged product, whether its next open order is due before the stock runs out."""
     due = F.col("expected_delivery")
@@ -106,16 +156,13 @@ def projected_stock(inventory: DataFrame, orders: DataFrame, today: date, weeks:
         raise ValueError(f"weeks must be at least 1, got {weeks}")
     due = F.col("expected_delivery")
     due_week = F.ceil(F.datediff(due, F.lit(today)) / 7).cast("int")
+    per_week = (F.expr(f"sum(IF(week_no = {week}, quantity_ordered, 0))") for week in range(1, weeks + 1))
     arrivals = (
         inbound_orders(orders)
         .where((due > today) & (due <= today + timedelta(weeks=weeks)))
         .withColumn("week_no", due_week)
         .groupBy("product_id")
-        .agg(
-            F.array(*(F.expr(f"sum(IF(week_no = {week}, quantity_ordered, 0))") for week in range(1, weeks + 1))).alias(
-                "arrivals"
-            )
-        )
+        .agg(F.array(*per_week).alias("arrivals"))
     )
     return (
         inventory.dropna(subset=["current_stock", "weekly_demand_avg"])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockwarden.config import DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.functions.supply import is_delivered
 from stockwarden.operators.joins import listed_in, lookup
-from stockwarden.session import materialize, materialize_measured
+from stockwarden.session import materialize
 
 
 def supplies(orders: DataFrame) -> DataFrame:
@@ -79,8 +79,8 @@ def backup_vendor_shortlist(
     """
     rated = materialize(_rated_supplies(orders, products, scorecard))
     reliable = F.col("on_time_rate_pct") >= thresholds.on_time_target
-    exposed, exposure = materialize_measured(rated.where(~reliable).select("product_id").distinct(), size=F.count("*"))
-    offers = materialize(listed_in(rated.where(reliable), exposed, "product_id").select("vendor_id", "product_id"))
+    exposed = rated.where(~reliable).select("product_id").distinct()
+    offers = materialize(lookup(rated.where(reliable), exposed, ["product_id"]).select("vendor_id", "product_id"))
 
     picks, open_offers = [], offers
     while len(picks) < max_picks:
@@ -98,5 +98,5 @@ def backup_vendor_shortlist(
         .groupBy("pick_no", "vendor_id")
         .agg(F.count("*").alias("new_products"))
         .withColumn("covered_products", F.sum("new_products").over(Window.orderBy("pick_no")))
-        .withColumn("exposed_products", F.lit(exposure["size"]).cast("bigint"))
+        .withColumn("exposed_products", exposed.agg(F.count("*")).scalar())
     )

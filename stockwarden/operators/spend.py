@@ -54,9 +54,7 @@ def spend_cube(
 
     `rolled_up` adds 4, 2 and 1 for country, category and quarter being summed over.
     """
-    dimensions = ("country", "category", "quarter_start")
     value = order_value(as_type=MONEY_TOTAL)
-    # The cube copies each input row eight times, so it is fed totals per vendor rather than orders.
     per_vendor = (
         orders.where(is_delivered())
         .join(products, "product_id")
@@ -67,17 +65,28 @@ def spend_cube(
             F.sum(F.when(is_late(thresholds.late_days), value)).alias("late_spend"),
         )
     )
+    # A cube copies each row once per subtotal. A vendor has one country, so four subtotals per vendor are
+    # enough, and counting those rows counts distinct vendors.
+    vendor = ["vendor_id", "country"]
+    subtotals = [[*vendor, *kept] for kept in (["category", "quarter_start"], ["category"], ["quarter_start"], [])]
+    sums = (F.sum(name).alias(name) for name in ("orders", "spend", "late_spend"))
     return (
         per_vendor.join(vendors, "vendor_id")
-        .cube(*dimensions)
+        .groupingSets(subtotals, *subtotals[0])
+        .agg(F.grouping_id().alias("subtotal"), *sums)
+        .withColumn("worldwide", F.explode(F.lit([False, True])))
+        .groupBy(
+            F.expr("int(subtotal) + IF(worldwide, 4, 0) AS rolled_up"),
+            F.expr("IF(worldwide, NULL, country) AS country"),
+            "category",
+            "quarter_start",
+        )
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
             F.sum("orders").alias("order_count"),
-            F.countDistinct("vendor_id").alias("vendor_count"),
+            F.count("*").alias("vendor_count"),
             total("spend").cast(MONEY_TOTAL).alias("spend"),
             total("late_spend").cast(MONEY_TOTAL).alias("late_spend"),
         )
-        .select("rolled_up", *dimensions, "order_count", "vendor_count", "spend", "late_spend")
     )
 
 

@@ -1,11 +1,14 @@
 """The vendor scorecard, and the views of a vendor's delivery record that reviews need."""
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.config import DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.functions.dates import month_start
-from stockwarden.functions.supply import is_delivered, is_late, lead_days, meets, on_time_rate
+from stockwarden.functions.numbers import total
+from stockwarden.functions.supply import is_delivered, is_late, lead_days, meets, misses, on_time_rate
 from stockwarden.operators.joins import listed_in
 from stockwarden.operators.ordering import number_rows, scan
 
@@ -59,6 +62,47 @@ def vendor_target_status(scorecard: DataFrame, thresholds: Thresholds = DEFAULT_
     return scorecard.withColumn("meets_target", meets("on_time_rate_pct", thresholds.on_time_target))
 
 
+def flag_confidence(
+    scorecard: DataFrame, confidence: float = 0.95, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """The range in which each vendor's true on-time rate lies, and whether that settles the target question.
+
+    One late delivery in three puts a vendor under the target but proves little. The range is the Wilson
+    score interval, which stays sound for few deliveries and for rates of 0 and 100.
+    """
+    if not 0 < confidence < 1:
+        raise ValueError(f"confidence must lie between 0 and 1, got {confidence}")
+    z = NormalDist().inv_cdf((1 + confidence) / 2)
+    delivered, late = F.col("delivered_orders").cast("double"), F.col("late_deliveries")
+    centre = 100 * (delivered - late + z**2 / 2) / (delivered + z**2)
+    margin = 100 * z * F.sqrt((delivered - late) * late / delivered + z**2 / 4) / (delivered + z**2)
+    low, high, target = centre - margin, centre + margin, thresholds.on_time_target
+    return scorecard.where("delivered_orders > 0").select(
+        "vendor_id",
+        "delivered_orders",
+        "on_time_rate_pct",
+        F.greatest(low, F.lit(0.0)).alias("low_pct"),
+        F.least(high, F.lit(100.0)).alias("high_pct"),
+        F.when(high < target, "under target").when(low >= target, "meets target").otherwise("unsure").alias("verdict"),
+    )
+
+
+def firm_scorecard(firms: DataFrame, orders: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """The scorecard per `firm_id`, over all the vendors that `firms` assigns to it."""
+    records = delivery_counts(orders, "vendor_id", grace_days=thresholds.vendor_grace_days)
+    return (
+        firms.join(records, "vendor_id", "left")
+        .groupBy("firm_id")
+        .agg(
+            F.count("*").alias("registrations"),
+            F.count_if(misses(on_time_rate(), thresholds.on_time_target)).alias("flagged_registrations"),
+            total("delivered_orders").alias("delivered_orders"),
+            total("late_deliveries").alias("late_deliveries"),
+        )
+        .withColumns({"on_time_rate_pct": on_time_rate(), "flagged": misses(on_time_rate(), thresholds.on_time_target)})
+    )
+
+
 def monthly_trend(orders: DataFrame, vendors: DataFrame, trailing_months: int = 3) -> DataFrame:
     """On-time rate per vendor and month, pooled over the trailing months, and its change on the month before."""
     months = delivery_counts(

@@ -5,10 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.functions.dates import during, utc_midnight
-from stockwarden.functions.numbers import or_zero, percent
+from stockwarden.config import DEFAULT_THRESHOLDS, Thresholds
+from stockwarden.functions.dates import during, utc_day, utc_midnight
+from stockwarden.functions.numbers import or_zero, percent, total
 from stockwarden.functions.supply import days_of_supply, is_delivered, is_late
-from stockwarden.operators.joins import listed_in, lookup, union_all
+from stockwarden.operators.joins import listed_in, union_all
 from stockwarden.operators.ordering import latest_per_key, scan
 from stockwarden.session import materialize
 
@@ -91,26 +92,37 @@ def reconcile_counts(counts: DataFrame, inventory: DataFrame, products: DataFram
 
 
 def count_variances(counts: DataFrame, movements: DataFrame) -> DataFrame:
-    """Units lost or gained between consecutive counts of a shelf that the ledger does not explain."""
+    """Units lost or gained between consecutive counts of a shelf that the ledger does not explain.
+
+    Counts and movements share one timeline. The events that follow a count are the movements up to the
+    next count and that count itself, so grouping by the count before gives each result row.
+    """
     counted = counts.where("counted_units IS NOT NULL").withColumnRenamed("counted_at", "happened_at")
     moved = unique_movements(movements, "warehouse_id", "moved_at").withColumnRenamed("moved_at", "happened_at")
     # A movement has no count_id, so it sorts before a count at the same instant and is included in that count.
-    order = ["happened_at", "count_id"]
-    events = materialize(union_all([counted, moved]))
-    timeline = scan(events, SHELF, [*order, "movement_id"], totals={"moved": "quantity"})
-    at_counts = materialize(timeline.where("count_id IS NOT NULL").select(*counted.columns, "moved"))
+    timeline = scan(
+        materialize(union_all([counted, moved])),
+        SHELF,
+        ["happened_at", "count_id", "movement_id"],
+        before={"previous_count_id": "count_id", "previous_units": "counted_units"},
+    )
     return (
-        scan(at_counts, SHELF, order, before={"previous": "struct(count_id, counted_units, moved)"})
-        .where("previous IS NOT NULL")
-        .withColumn("net_movement", F.expr("moved - previous.moved"))
+        timeline.where("previous_count_id IS NOT NULL")
+        .groupBy(*SHELF, "previous_count_id", "previous_units")
+        .agg(
+            F.max("count_id").alias("count_id"),
+            F.max("counted_units").alias("counted_units"),
+            total("quantity").alias("net_movement"),
+        )
+        .where("count_id IS NOT NULL")
         .selectExpr(
             "count_id",
             *SHELF,
-            "previous.count_id AS previous_count_id",
+            "previous_count_id",
             "net_movement",
-            "previous.counted_units + net_movement AS expected_units",
+            "previous_units + net_movement AS expected_units",
             "counted_units",
-            "counted_units - previous.counted_units - net_movement AS unexplained_units",
+            "counted_units - previous_units - net_movement AS unexplained_units",
         )
     )
 
@@ -190,23 +202,34 @@ def on_time_in_full(orders: DataFrame, movements: DataFrame, vendors: DataFrame,
     return listed_in(per_vendor, vendors, "vendor_id")
 
 
-def transfer_candidates(counts: DataFrame, warehouses: DataFrame) -> DataFrame:
-    """For each empty shelf, the warehouse best placed to send stock: same territory first, then most units."""
-    shelves = latest_counts(counts).join(warehouses.select("warehouse_id", "territory"), "warehouse_id")
-    # Donors sort by most units and then by lowest id, so the least is the best.
-    per_territory = (
-        shelves.where("counted_units > 0")
-        .groupBy("product_id", "territory")
-        .agg(F.count("*").alias("donors"), F.expr("min(struct(-counted_units AS lack, warehouse_id)) AS nearby"))
+def tier_outcomes(
+    risk: DataFrame, movements: DataFrame, book_date: date, weeks: int, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """For each risk tier of `book_date`, how many of its products really ran out in the `weeks` after it.
+
+    A product runs out on the first day that it ends with no stock. One that began with none is `already_out`,
+    and takes no part in the other figures. Soon means within the stockout limit. Unknown stock is left out.
+    """
+    first_day = book_date + timedelta(days=1)
+    in_period = movements.where(during("moved_at", first_day, first_day + timedelta(weeks=weeks)))
+    stocked = risk.where("current_stock IS NOT NULL").select("product_id", "risk_level", "current_stock")
+    daily = (
+        unique_movements(in_period, "moved_at")
+        .groupBy("product_id", F.datediff(utc_day("moved_at"), F.lit(book_date)).alias("day_no"))
+        .agg(F.sum("quantity").alias("net"))
     )
-    per_product = per_territory.groupBy("product_id").agg(
-        F.sum("donors").alias("donors"), F.min("nearby").alias("best")
+    # The window sees one row per day of a product, however many movements it has.
+    per_product = (
+        stocked.join(daily, "product_id", "left")
+        .withColumn("balance", F.expr("current_stock + sum(net) OVER (PARTITION BY product_id ORDER BY day_no)"))
+        .groupBy("product_id", "risk_level", F.expr("current_stock > 0 AS had_stock"))
+        .agg(F.expr("min(IF(current_stock > 0 AND balance <= 0, day_no, NULL)) AS days"))
     )
-    empty = lookup(shelves.where("counted_units <= 0"), per_product, ["product_id"], "left")
-    return lookup(empty, per_territory.drop("donors"), ["product_id", "territory"], "left").selectExpr(
-        *SHELF,
-        "coalesce(donors, 0) AS donor_count",
-        "coalesce(nearby, best).warehouse_id AS donor_warehouse_id",
-        "-coalesce(nearby, best).lack AS donor_units",
-        "IF(best IS NULL, NULL, nearby IS NOT NULL) AS same_territory",
+    return per_product.groupBy("risk_level").agg(
+        F.count("*").alias("product_count"),
+        F.count_if(~F.col("had_stock")).alias("already_out"),
+        F.count_if(F.col("days") <= thresholds.stockout_days).alias("ran_out_soon"),
+        F.count("days").alias("ran_out"),
+        percent(F.count("days"), F.count_if("had_stock")).alias("ran_out_pct"),
+        F.avg("days").alias("mean_days_to_stockout"),
     )

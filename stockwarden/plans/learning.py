@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.config import DEFAULT_REPORT_DATE, DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.models import anomalies, attribution, backorders, delivery, demand, segments, stocking
+from stockwarden.models.accuracy import accuracy_by_band
 from stockwarden.models.odds import OddsModel
 from stockwarden.session import materialize, new_folder
 from stockwarden.sources.tables import load_table, load_tables
@@ -38,6 +39,20 @@ def score_late_deliveries(spark: SparkSession, source: str, model: str, since: d
     return delivery.score_lateness(OddsModel.load(spark, model), *_orders_and_vendors(spark, source), since)
 
 
+def late_delivery_accuracy(
+    spark: SparkSession, source: str, model: str | None = None, since: date = DELIVERY_CUTOFF
+) -> DataFrame:
+    """How well lateness was predicted for the orders from `since` on, to tell when to train again.
+
+    Without a saved `model`, one is first trained on the earlier orders.
+    """
+    if model:
+        scored = score_late_deliveries(spark, source, model, since)
+    else:
+        scored = late_delivery_model(spark, source, cutoff=since)
+    return accuracy_by_band(scored, "was_late", "late_probability")
+
+
 def backorder_risk_model(
     spark: SparkSession, source: str, out: str | None = None, cutoff: date = BACKORDER_CUTOFF
 ) -> DataFrame:
@@ -53,6 +68,20 @@ def score_backorder_risk(spark: SparkSession, source: str, model: str, since: da
     return backorders.score_backorders(OddsModel.load(spark, model), _backorder_cases(spark, source), since)
 
 
+def backorder_risk_accuracy(
+    spark: SparkSession, source: str, model: str | None = None, since: date = BACKORDER_CUTOFF
+) -> DataFrame:
+    """How well backorders were predicted for the customer orders from `since` on, to tell when to train again.
+
+    Without a saved `model`, one is first trained on the earlier orders.
+    """
+    if model:
+        scored = score_backorder_risk(spark, source, model, since)
+    else:
+        scored = backorder_risk_model(spark, source, cutoff=since)
+    return accuracy_by_band(scored, "backordered", "backorder_probability")
+
+
 def arrival_forecast(spark: SparkSession, source: str, cutoff: date = DELIVERY_CUTOFF) -> DataFrame:
     """A likely arrival date, and one met nine times in ten, for every purchase order from `cutoff` on."""
     return delivery.arrival_forecast(*_orders_and_vendors(spark, source), cutoff)

@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.operators import quality
-from stockwarden.operators.joins import union_all
 from stockwarden.session import concurrently, new_folder
 from stockwarden.sources.schemas import CORE_TABLES
 from stockwarden.sources.sinks import write_table, write_tables
 from stockwarden.sources.tables import load_tables
 
 
+def _core_tables(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    return dict(zip(CORE_TABLES, load_tables(spark, source, *CORE_TABLES)))
+
+
 def table_counts(spark: SparkSession, source: str) -> DataFrame:
     """Check that the five core tables have their columns, and count their rows."""
-    return quality.row_counts(dict(zip(CORE_TABLES, load_tables(spark, source, *CORE_TABLES))))
+    return quality.row_counts(_core_tables(spark, source))
 
 
 def table_profile(spark: SparkSession, source: str) -> DataFrame:
     """Rows, nulls and distinct values for every column of the five core tables."""
-    return union_all(map(quality.profile_table, load_tables(spark, source, *CORE_TABLES), CORE_TABLES))
+    return quality.profile_tables(_core_tables(spark, source))
 
 
 def orphan_keys(spark: SparkSession, source: str) -> DataFrame:

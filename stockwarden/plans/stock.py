@@ -54,6 +54,18 @@ def recheck_days_of_supply(spark: SparkSession, source: str, thresholds: Thresho
     return inventory.recheck_days_of_supply(*load_risk(spark, source, thresholds), thresholds)
 
 
+def recheck_weekly_demand(
+    spark: SparkSession,
+    source: str,
+    report_date: date = DEFAULT_REPORT_DATE,
+    weeks: int = 13,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Products whose risk tier changes when recent orders replace the planner's weekly demand."""
+    risk, lines = load_risk(spark, source, thresholds, "customer_orders")
+    return replenishment.recheck_weekly_demand(risk, lines, report_date, weeks, thresholds)
+
+
 def emergency_reorders(spark: SparkSession, source: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The actions for products at or below their safety stock."""
     return actions.stock_findings(*load_risk(spark, source, thresholds), [CRITICAL])

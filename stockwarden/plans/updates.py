@@ -1,6 +1,7 @@
 """Jobs that keep stored tables up to date, and queries on what changed between two runs."""
 
 from datetime import date, timedelta
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from stockwarden.operators.inventory import inventory_risk
 from stockwarden.operators.joins import union_entities
 from stockwarden.operators.vendors import vendor_performance
 from stockwarden.operators.warehouses import roll_forward
-from stockwarden.session import new_folder
+from stockwarden.session import concurrently, new_folder
 from stockwarden.sources import files
 from stockwarden.sources.keyed_table import KeyedTable
 from stockwarden.sources.sinks import write_table
@@ -30,18 +31,24 @@ def arrival_batches(feed: DataFrame, batches: int) -> list[DataFrame]:
     return [feed.where(~earlier & now) for earlier, now in pairwise([F.lit(False), *arrived_by, F.lit(True)])]
 
 
-def merge_po_updates(spark: SparkSession, source: str, out: str | None = None, batches: int = 3) -> DataFrame:
+def merge_po_updates(
+    spark: SparkSession, source: str, out: str | None = None, batches: int = 3, since: date | None = None
+) -> DataFrame:
     """Merge the change feed, batch by batch, into an order book that starts as a copy of `purchase_orders`.
 
     Each batch writes only the orders it changes and becomes visible as a whole. A later run on the same
-    `out` continues that book, and updates it has already seen change nothing.
+    `out` continues that book, and updates it has already seen change nothing. Such a run can skip the
+    updates received before the day `since`.
     """
     orders, updates = load_tables(spark, source, "purchase_orders", "po_updates")
+    if since:
+        updates = updates.where(F.col("received_at") >= utc_midnight(since))
     start = changes.order_book(orders)
     book = KeyedTable(spark, files.child(out or new_folder(spark, "orders"), "order_book"), start.schema, ["po_id"])
-    book.seed(start)
-    for batch in arrival_batches(updates, batches):
-        book.commit(book.next_version(), changes.newer_states(book.find(batch.select("po_id")), batch))
+    _, parts = concurrently(spark, partial(book.seed, start), partial(arrival_batches, updates, batches))
+    for batch in parts:
+        held = book.find(batch.select("po_id").distinct(), columns=["origin", *changes.UPDATE_ORDER])
+        book.commit(book.next_version(), changes.newer_states(held, batch))
     return book.read().where("NOT is_delete").select(*orders.columns, "origin")
 
 
@@ -56,6 +63,17 @@ def reschedule_reasons(spark: SparkSession, source: str) -> DataFrame:
     return changes.reschedule_reasons(*load_tables(spark, source, "purchase_orders", "po_updates"))
 
 
+def first_promise_scorecard(
+    spark: SparkSession,
+    source: str,
+    report_date: date = DEFAULT_REPORT_DATE,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """On-time rates of the deliveries after `report_date` by the date first promised, beside the usual ones."""
+    tables = load_tables(spark, source, "purchase_orders", "po_updates", "vendor_profiles")
+    return changes.first_promise_scorecard(*tables, report_date + timedelta(days=1), thresholds)
+
+
 def refresh_vendor_scorecard(
     spark: SparkSession, source: str, out: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:

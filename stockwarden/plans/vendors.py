@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.config import DEFAULT_THRESHOLDS, Thresholds
-from stockwarden.operators import actions, estimates, vendors
+from stockwarden.operators import actions, estimates, matching, vendors
 from stockwarden.sources.tables import load_tables
 
 SCORECARD_VIEW = "vendor_performance"
@@ -61,6 +61,19 @@ def vendor_evaluations(spark: SparkSession, source: str, thresholds: Thresholds
     return actions.vendor_findings(_scorecard(spark, source, thresholds), thresholds)
 
 
+def vendor_flag_confidence(
+    spark: SparkSession, source: str, confidence: float = 0.95, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Which vendors are surely under or over the on-time target, and which have too few deliveries to tell."""
+    return vendors.flag_confidence(_scorecard(spark, source, thresholds), confidence, thresholds)
+
+
+def merged_vendor_scorecard(spark: SparkSession, source: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """The scorecard of each firm that is registered more than once, over all its registrations."""
+    orders, profiles = _orders_and_vendors(spark, source)
+    return vendors.firm_scorecard(matching.repeated_firms(profiles), orders, thresholds)
+
+
 def vendor_monthly_trend(spark: SparkSession, source: str) -> DataFrame:
     """Each vendor's on-time rate month by month, to spot decline."""
     return vendors.monthly_trend(*_orders_and_vendors(spark, source))

@@ -4,9 +4,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockwarden.config import DEFAULT_REPORT_DATE
-from stockwarden.operators import warehouses
+from stockwarden.config import DEFAULT_REPORT_DATE, DEFAULT_THRESHOLDS, Thresholds
+from stockwarden.operators import transfers, warehouses
 from stockwarden.operators.changes import apply_updates
+from stockwarden.plans.stock import load_risk
 from stockwarden.session import new_folder
 from stockwarden.sources import files
 from stockwarden.sources.sinks import write_table
@@ -61,4 +62,28 @@ def vendor_on_time_in_full(spark: SparkSession, source: str, report_date: date =
 
 def transfer_candidates(spark: SparkSession, source: str) -> DataFrame:
     """For each empty shelf, the warehouse best placed to send stock instead of reordering."""
-    return warehouses.transfer_candidates(*load_tables(spark, source, "stock_counts", "warehouses"))
+    return transfers.transfer_candidates(*load_tables(spark, source, "stock_counts", "warehouses"))
+
+
+def transfer_plan(
+    spark: SparkSession,
+    source: str,
+    report_date: date = DEFAULT_REPORT_DATE,
+    weeks: int = 13,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """The units to move between warehouses so that each covers its own demand, without draining another."""
+    tables = load_tables(spark, source, "stock_counts", "customer_orders")
+    return transfers.transfer_plan(*tables, report_date, weeks, thresholds)
+
+
+def risk_tier_outcomes(
+    spark: SparkSession,
+    source: str,
+    report_date: date = DEFAULT_REPORT_DATE,
+    weeks: int = 8,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """How many products of each risk tier really ran out afterwards, to see whether the tiers warn in time."""
+    risk, movements = load_risk(spark, source, thresholds, "stock_movements")
+    return warehouses.tier_outcomes(risk, movements, report_date, weeks, thresholds)

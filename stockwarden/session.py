@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -68,18 +68,36 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _write_scratch(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, files.ScratchFolder]:
+    scratch = files.ScratchFolder(spark, shared_folder(spark))
+    if (scope := _scoped_scratch.get()) is not None:
+        scope.append(scratch)
+    rows.write.mode("append").parquet(scratch.location)
+    return spark.read.schema(rows.schema).parquet(scratch.location), scratch
+
+
 def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Write `rows` to a scratch table in the shared folder, which lasts until the application ends.
 
     Unlike a checkpoint, a table tells the planner its true size and can be read column by column.
-    That suits the state of iterative jobs, whose size estimates would otherwise compound.
     """
-    spark = read_with or rows.sparkSession
-    scratch = files.ScratchFolder(spark, shared_folder(spark))
-    if (scope := _scoped_scratch.get()) is not None:
-        scope.append(scratch)
-    rows.write.mode("append").parquet(scratch.location)
-    return spark.read.schema(rows.schema).parquet(scratch.location)
+    table, _ = _write_scratch(rows, read_with or rows.sparkSession)
+    return table
+
+
+class StepTable:
+    """The state of an iterative job. Only the latest step is kept, so scratch space does not grow with the steps."""
+
+    def __init__(self) -> None:
+        self._scratch: files.ScratchFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows`, which may come from the step before. That step cannot be read afterwards."""
+        table, scratch = _write_scratch(rows, rows.sparkSession)
+        if self._scratch:
+            self._scratch.remove()
+        self._scratch = scratch
+        return table
 
 
 @contextmanager
@@ -95,10 +113,9 @@ def scratch_scope() -> Iterator[None]:
             scratch.remove()
 
 
-def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
-    """Materialize `rows`, and fetch a few whole-table aggregates of what was written."""
-    table = materialize(rows)
-    return table, table.agg(*(value.alias(name) for name, value in measures.items())).first().asDict()
+def measure(rows: DataFrame, /, **aggregates: Column) -> dict:
+    """Fetch a few whole-table aggregates by name."""
+    return rows.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
@@ -106,5 +123,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     if len(steps) <= 1:
         return [step() for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in running]

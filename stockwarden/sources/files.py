@@ -1,5 +1,6 @@
 """The few file-system questions that Spark's readers do not answer, on any Hadoop-compatible store."""
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,10 +37,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, child(folder, _COMPLETE_MARKER))
 
 
-def size_in_bytes(spark: SparkSession, folder: str) -> int:
-    """The size of all files under `folder`."""
+def data_file_count(spark: SparkSession, folder: str) -> int:
+    """The number of files under `folder`, apart from the marker of a finished write."""
     system, path = _locate(spark, folder)
-    return system.getContentSummary(path).getLength()
+    return system.getContentSummary(path).getFileCount() - is_complete(spark, folder)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
@@ -50,6 +51,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def date_in_name_order(spark: SparkSession, folder: str) -> None:
+    """Give the files in `folder` modification times that rise with their names, on stores that allow it."""
+    system, path = _locate(spark, folder)
+    parts = sorted((status.getPath() for status in system.listStatus(path)), key=str, reverse=True)
+    now = int(time.time())
+    for age, part in enumerate(parts):
+        system.setTimes(part, 1000 * (now - age), -1)
+
+
 class ScratchFolder:
     """A new, uniquely named folder inside `parent`. It is removed when the application ends, if not before."""
 

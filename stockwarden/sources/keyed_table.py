@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,15 +42,22 @@ class KeyedTable:
         if self.next_version() == 0:
             self._write(rows.withColumn("_live", F.lit(True)), 0, "snapshot")
 
-    def commit(self, version: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Record a version. A key in both frames is upserted; a version that exists is left as it is."""
-        changes = upserts.select(*self._columns, F.lit(True).alias("_live"))
+    def commit(
+        self, version: int, rows: DataFrame, deletes: DataFrame | None = None, keep: Column | bool = True
+    ) -> DataFrame:
+        """Record a version, unless it exists, and return its upserts as read back.
+
+        `rows` are upserted where `keep` holds and deleted where it does not. The keys of `deletes` are
+        deleted too, unless they are upserted.
+        """
+        changes = rows.select(*self._columns, F.lit(keep).alias("_live"))
         if deletes is not None:
             removals = deletes.select(*self._keys, F.lit(False).alias("_live"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._write(changes, version, "changes")
+        path = self._write(changes, version, "changes")
         if version > 0 and version % self._snapshot_every == 0:
             self._write(self.read(before=version + 1).withColumn("_live", F.lit(True)), version, "snapshot")
+        return self._scan([path]).where("_live").select(*self._columns)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The whole table, now or as it stood before a version."""
@@ -60,21 +67,24 @@ class KeyedTable:
         if not changed:
             return self._scan(snapshot).select(*self._columns)
         changes = self._scan(changed)
-        current = self._newest(changes)
+        current = self._newest(changes, self._columns)
         if not snapshot:
             return current
         return self._scan(snapshot).join(changes, self._keys, "left_anti").select(*self._columns).union(current)
 
-    def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that match a row of `wanted`, which has some or all of the key columns.
+    def find(self, wanted: DataFrame, before: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+        """The rows that match `wanted`, which holds distinct values of some or all of the key columns.
 
-        They are picked out before versions are merged, so only the matches are shuffled.
+        They are picked out before versions are merged, so only the matches are shuffled. Naming `columns`
+        besides the keys spares reading the others.
         """
         rows = self._scan([path for _, _, path in self._folders(before)])
-        return self._newest(rows.join(wanted.distinct(), wanted.columns, "left_semi"))
+        matches = rows.join(wanted, wanted.columns, "left_semi")
+        return self._newest(matches, self._columns if columns is None else [*self._keys, *columns])
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self._keys, ["_version", "_live"]).where("_live").select(*self._columns)
+    def _newest(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        age = ["_version", "_live"]
+        return latest_per_key(rows.select(*columns, *age), self._keys, age).where("_live").select(*columns)
 
     def _folders(self, before: int | None = None) -> list[tuple[int, str, str]]:
         """(version, kind, path) of the complete folders back to the newest snapshot, newest first."""
@@ -91,8 +101,9 @@ class KeyedTable:
         rows = self._spark.read.schema(self._stored_schema).parquet(*paths)
         return rows if paths else rows.limit(0)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
         path = files.child(self.folder, f"{version:010d}-{kind}")
         if not files.is_complete(self._spark, path):
             stored = rows.withColumn("_version", F.lit(version)).to(self._stored_schema)
             stored.write.mode("overwrite").options(**files.MARK_COMPLETE).parquet(path)
+        return path

@@ -1,5 +1,6 @@
 """Publish results. Each output has its own name inside the destination; nothing else there is touched."""
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -9,12 +10,15 @@ from stockwarden.session import concurrently
 from stockwarden.sources import files
 from stockwarden.sources.tables import table_path
 
+log = logging.getLogger(__name__)
+
 
 def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table `name` in `folder` and return it as read back."""
     path = table_path(folder, name)
     writer = rows.write.mode("overwrite").options(partitionOverwriteMode="static", **files.MARK_COMPLETE)
     writer.partitionBy(*partition_by).parquet(path)
+    log.info("Published %s", path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition_by else written
 
@@ -42,4 +46,5 @@ def write_text(lines: DataFrame, order: Sequence[str], folder: str, name: str) -
     """
     path = files.child(folder, f"{name}.txt")
     lines.orderBy(*order).select("text").write.mode("overwrite").text(path)
+    log.info("Published %s", path)
     return path

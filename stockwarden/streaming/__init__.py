@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep exception tables current while the feeds arrive.
 
-Rows in these feeds can be a month late and still have to count, so no job sets a watermark. Results
-do not depend on arrival order or batch size.
+Rows in these feeds can be a month late and still have to count, so no job sets a watermark unless it
+is asked to. Results do not depend on arrival order or batch size.
 
 The `sql` folder restates each job's final table in DuckDB SQL, which the tests compare it with.
 """

@@ -1,5 +1,7 @@
 """Live service figures from the stream of customer order lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,14 +11,18 @@ from stockwarden.functions.numbers import percent, total
 from stockwarden.functions.supply import is_backorder, misses, units_short
 from stockwarden.operators.fulfillment import fill_totals
 from stockwarden.operators.joins import listed_in, union_all
+from stockwarden.session import concurrently
+from stockwarden.sources.schemas import SCHEMAS
 from stockwarden.streaming.job import StreamJob
-from stockwarden.streaming.journal import Journal
+from stockwarden.streaming.journal import Journal, day_span
+
+_QUANTITIES = ("quantity_requested", "quantity_fulfilled")
 
 
 class FillRates(StreamJob):
     """Every known product's running fill rate. The state store holds one row of sums per product."""
 
-    feeds = ("customer_orders",)
+    feeds = {"customer_orders": ("order_id", "product_id", *_QUANTITIES, "fulfillment_status")}
     output_mode = "update"
 
     def __init__(
@@ -43,9 +49,11 @@ class FillAlerts(StreamJob):
     """Alerts for products under the fill target in windows of several weeks, one starting every Monday.
 
     An alert that later lines disprove is withdrawn. The state store holds sums per product and window.
+    By default a line counts however late it is, so that state is kept for good. With `close_after_days`, a
+    watermark makes a window final, and frees its state, once lines that much newer than its end have come.
     """
 
-    feeds = ("customer_orders",)
+    feeds = {"customer_orders": ("product_id", "ordered_at", *_QUANTITIES)}
     output_mode = "update"
 
     def __init__(
@@ -54,11 +62,13 @@ class FillAlerts(StreamJob):
         out: str,
         window_weeks: int = 4,
         min_lines: int = 5,
+        close_after_days: int | None = None,
         thresholds: Thresholds = DEFAULT_THRESHOLDS,
     ) -> None:
         super().__init__(spark, out)
         self.window_weeks = window_weeks
         self.min_lines = min_lines
+        self.close_after_days = close_after_days
         self.thresholds = thresholds
         self.table = self.keyed_table(
             "fill_alerts",
@@ -68,11 +78,13 @@ class FillAlerts(StreamJob):
         )
 
     def transform(self, lines: DataFrame) -> DataFrame:
+        if self.close_after_days is not None:
+            lines = lines.withWatermark("ordered_at", f"{self.close_after_days} days")
         # Windows are counted from the epoch, a Thursday; four days on is Monday 00:00 UTC.
         window = F.window("ordered_at", f"{self.window_weeks} weeks", "1 week", startTime="4 days")
         requested, fulfilled = F.sum("quantity_requested"), F.sum("quantity_fulfilled")
         return (
-            lines.dropna(subset=["product_id", "ordered_at", "quantity_requested", "quantity_fulfilled"])
+            lines.dropna()
             .groupBy("product_id", window)
             .agg(
                 F.count("*").alias("line_count"),
@@ -87,14 +99,15 @@ class FillAlerts(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         windows = self.stage(batch.where(F.col("line_count") >= self.min_lines))
         alerting = (F.col("units_requested") > 0) & misses("fill_rate_pct", self.thresholds.fill_target)
-        withdrawn = self.table.find(windows.where(~alerting).select("product_id", "window_start"), before=version)
-        self.table.commit(version, windows.where(alerting), withdrawn)
+        healthy = windows.where(~alerting).select("product_id", "window_start")
+        withdrawn = self.table.find(healthy, before=version, columns=[])
+        self.table.commit(version, windows.where(alerting), deletes=withdrawn)
 
 
 class DailyService(StreamJob):
     """Fill figures per warehouse and day. Resent lines count once; undated or very late ones are set aside."""
 
-    feeds = ("customer_orders",)
+    feeds = {"customer_orders": tuple(SCHEMAS["customer_orders"])}
     _KEYS = ("warehouse_id", "order_day")
     _SUMS = ("line_count", "units_requested", "units_fulfilled", "backorder_count")
 
@@ -102,8 +115,8 @@ class DailyService(StreamJob):
         super().__init__(spark, out)
         self.warehouses = warehouses
         self.max_delay_hours = max_delay_hours
-        self.seen = Journal(spark, self.path("seen_lines"), "customer_orders", "received_at")
-        self.set_aside = Journal(spark, self.path("set_aside_lines"), "customer_orders", "received_at")
+        columns = self.feeds["customer_orders"]
+        self.seen = Journal(spark, self.path("seen_lines"), "customer_orders", "received_at", columns)
         self.table = self.keyed_table(
             "daily_service",
             "warehouse_id bigint, order_day date, territory string, line_count bigint, units_requested bigint, "
@@ -115,25 +128,36 @@ class DailyService(StreamJob):
         return lines
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        lines = self.seen.append_unseen(version, batch)
+        days = day_span(batch, "received_at")
+        if days is None:
+            return
+        lines = self.seen.append_unseen(version, batch, days)
         delay = F.unix_micros("received_at") - F.unix_micros("ordered_at")
         timely = F.coalesce(delay <= self.max_delay_hours * MICROS_PER_HOUR, F.lit(False))
-        self.set_aside.append(version, lines.where(~timely))
+        concurrently(
+            self.spark,
+            partial(self._add, lines.where(timely), version),
+            partial(self._set_aside, lines.where(~timely), version),
+        )
 
-        added = self.stage(
-            lines.where(timely)
-            .groupBy("warehouse_id", utc_day("ordered_at").alias("order_day"))
-            .agg(
-                F.count("*").alias("line_count"),
-                F.sum("quantity_requested").alias("units_requested"),
-                F.sum("quantity_fulfilled").alias("units_fulfilled"),
-                F.count_if(is_backorder()).alias("backorder_count"),
-            )
+    def _set_aside(self, lines: DataFrame, version: int) -> None:
+        lines.write.mode("overwrite").parquet(self.path(f"set_aside_lines/version={version}"))
+
+    def _add(self, lines: DataFrame, version: int) -> None:
+        added = lines.select(
+            "warehouse_id",
+            utc_day("ordered_at").alias("order_day"),
+            F.lit(1).alias("line_count"),
+            F.col("quantity_requested").alias("units_requested"),
+            F.col("quantity_fulfilled").alias("units_fulfilled"),
+            is_backorder().cast("int").alias("backorder_count"),
+            F.lit(True).alias("changed"),
         )
         days = (
-            union_all([added, self.table.find(added.select(*self._KEYS), before=version)])
+            union_all([added, self.table.read(before=version)])
             .groupBy(*self._KEYS)
-            .agg(*(total(name).alias(name) for name in self._SUMS))
+            .agg(*(total(name).alias(name) for name in self._SUMS), F.max("changed").alias("changed"))
+            .where("changed")
             .withColumn("fill_rate_pct", percent("units_fulfilled", "units_requested"))
         )
         self.table.commit(version, days.join(self.warehouses, "warehouse_id"))
@@ -145,7 +169,7 @@ class BackorderBursts(StreamJob):
     A late line can join two bursts into one. Lone backorders are stored too, since they may yet grow.
     """
 
-    feeds = ("customer_orders",)
+    feeds = {"customer_orders": ("product_id", "ordered_at", *_QUANTITIES, "fulfillment_status")}
 
     def __init__(self, spark: SparkSession, out: str, gap_hours: int = 168, min_lines: int = 2) -> None:
         super().__init__(spark, out)
@@ -173,21 +197,24 @@ class BackorderBursts(StreamJob):
         )
         in_time_order = Window.partitionBy("product_id").orderBy("first_at", "period")
         reached = F.max("last_at").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
-        begins = F.unix_micros("first_at") - F.unix_micros(reached) > self.gap_micros
+        gap = F.unix_micros("first_at") - F.unix_micros(reached)
+        burst = Window.partitionBy("product_id", "burst_no")
+        # The first row of a burst takes its totals, and the stored bursts that it swallows are deleted.
         changed = (
-            union_all([pieces, self.table.find(pieces.select("product_id"), before=version)])
-            .withColumn("begins", begins)
+            union_all([pieces, self.table.find(pieces.select("product_id").distinct(), before=version)])
+            .withColumn("begins", F.coalesce(gap > self.gap_micros, F.lit(True)))
             .withColumn("burst_no", F.count_if("begins").over(in_time_order))
-            .withColumn("new_pieces", F.count("period").over(Window.partitionBy("product_id", "burst_no")))
-            .where("new_pieces > 0")
-        )
-        merged = changed.groupBy("product_id", "burst_no").agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("line_count").alias("line_count"),
-            F.sum("units_short").alias("units_short"),
+            .withColumns(
+                {
+                    "new_pieces": F.count("period").over(burst),
+                    "last_at": F.max("last_at").over(burst),
+                    "line_count": F.sum("line_count").over(burst),
+                    "units_short": F.sum("units_short").over(burst),
+                }
+            )
+            .where("new_pieces > 0 AND (begins OR period IS NULL)")
         )
-        self.table.commit(version, merged, deletes=changed.where("period IS NULL"))
+        self.table.commit(version, changed, keep=F.col("begins"))
 
     def result(self) -> DataFrame:
         return self.table.read().where(F.col("line_count") >= self.min_lines)

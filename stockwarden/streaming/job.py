@@ -1,5 +1,6 @@
 """What all streaming jobs share: reading a feed, and applying each micro-batch exactly once."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -12,15 +13,17 @@ from stockwarden.sources import files
 from stockwarden.sources.keyed_table import KeyedTable
 from stockwarden.sources.schemas import ddl
 
+log = logging.getLogger(__name__)
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, bytes_per_batch: int | None = None) -> DataFrame:
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in `folder`, oldest first, in the declared schema of `table`."""
     # By default Spark ignores a file that is a week older than the newest it has seen.
     reader = spark.readStream.schema(ddl(table)).option("maxFileAge", "3650d")
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
@@ -59,7 +62,8 @@ class StreamJob(ABC):
     version, so nothing is lost or doubled. To resume, make the job again with the same `out`.
     """
 
-    feeds: tuple[str, ...]
+    # The tables that the job follows, each with the columns that it needs.
+    feeds: Mapping[str, Sequence[str]]
     output_mode = "append"
     table: KeyedTable
 
@@ -82,8 +86,9 @@ class StreamJob(ABC):
     def start(self, *feeds: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every `interval`, or without one, work off what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        needed = (feed.select(*columns) for feed, columns in zip(feeds, self.feeds.values(), strict=True))
         writer = (
-            self.transform(*feeds)
+            self.transform(*needed)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.path("checkpoint"))
             .foreachBatch(self._run_batch)
@@ -96,6 +101,7 @@ class StreamJob(ABC):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             self.apply(batch, batch_id + 1)
+        log.info("Applied batch %d to %s", batch_id, self.table.folder)
 
     def path(self, name: str) -> str:
         """Where the job keeps `name`."""

@@ -2,59 +2,66 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.functions.dates import utc_day
 from stockwarden.sources import files
-from stockwarden.sources.schemas import SCHEMAS, ddl
+from stockwarden.sources.schemas import ddl
 
 
-def day_span(rows: DataFrame, instant: str, margin_days: int = 0) -> tuple[date, date] | None:
-    """The first and last UTC day of a timestamp column, widened by a margin; None if there are no rows."""
+class Days(NamedTuple):
+    """A range of UTC days, both ends included."""
+
+    first: date
+    last: date
+
+
+def day_span(rows: DataFrame, instant: str, margin_days: int = 0) -> Days | None:
+    """The days that a timestamp column covers, widened by a margin; None if there are no rows."""
     first, last = rows.agg(F.min(utc_day(instant)), F.max(utc_day(instant))).first()
     margin = timedelta(days=margin_days)
-    return first and (first - margin, last + margin)
+    return first and Days(max(first, date.min + margin) - margin, min(last, date.max - margin) + margin)
 
 
 class Journal:
-    """Rows of the feed `table`, one folder per version, each row stamped with the day of `instant`.
+    """Some `columns` of the feed `table`, each row stamped with the day of `instant`.
 
     Deduplicating in the state store without a watermark would keep every row ever seen on the executors.
-    Here history stays in Parquet, and a batch reads only the row groups of the days it touches.
+    Here history stays in Parquet, with each version filed under the last day it covers. A batch opens
+    only the folders that reach its own days, so its cost follows how late its rows are, not the job's age.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, table: str, instant: str, columns: Sequence[str] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, folder: str, table: str, instant: str, columns: Sequence[str]) -> None:
         self._spark = spark
         self._folder = folder
         self._instant = instant
-        self._columns = list(columns or SCHEMAS[table])
-        self._schema = f"{ddl(table, self._columns)}, day date, version long"
+        self._columns = list(columns)
+        self._schema = f"{ddl(table, columns)}, day date, last_day date, version long"
 
-    def read(self, before: int, days: tuple[date, date] | None) -> DataFrame:
+    def read(self, before: int, days: Days) -> DataFrame:
         """The rows recorded before a version whose instant falls within `days`."""
+        names = files.child_names(self._spark, self._folder)
+        recent = [files.child(self._folder, name) for name in names if name >= f"last_day={days.first}"]
         reader = self._spark.read.schema(self._schema)
-        if days is None or not files.exists(self._spark, self._folder):
-            return reader.parquet().limit(0).select(*self._columns)
-        wanted = (F.col("version") < before) & F.col("day").between(*days)
-        return reader.parquet(self._folder).where(wanted).select(*self._columns)
-
-    def append(self, version: int, rows: DataFrame) -> DataFrame:
-        """Record `rows` as a version, replacing an earlier attempt at it, and return them as read back."""
-        path = files.child(self._folder, f"version={version}")
-        rows.select(*self._columns, utc_day(self._instant).alias("day")).write.mode("overwrite").parquet(path)
-        return self._spark.read.schema(self._schema).parquet(path).select(*self._columns)
-
-    def append_unseen(self, version: int, rows: DataFrame) -> DataFrame:
-        """Record and return one copy of each row that no earlier version holds. Null equals null."""
-        seen = self.read(version, day_span(rows, self._instant)).withColumn("seen", F.lit(True))
+        rows = reader.option("basePath", self._folder).parquet(*recent) if recent else reader.parquet().limit(0)
+        return rows.where((F.col("version") < before) & F.col("day").between(*days)).select(*self._columns)
+
+    def append_unseen(self, version: int, rows: DataFrame, days: Days) -> DataFrame:
+        """Record and return one copy of each row that no earlier version holds. Null equals null.
+
+        `days` is the `day_span` of the rows. An earlier attempt at the same version is replaced.
+        """
+        seen = self.read(version, days).withColumn("seen", F.lit(True))
         unseen = (
             seen.unionByName(rows.select(*self._columns), allowMissingColumns=True)
             .groupBy(*self._columns)
             .agg(F.count("seen").alias("seen"))
             .where("seen = 0")
+            .select(*self._columns, utc_day(self._instant).alias("day"))
         )
-        return self.append(version, unseen)
+        path = files.child(self._folder, f"last_day={days.last}/version={version}")
+        unseen.write.mode("overwrite").parquet(path)
+        return self._spark.read.schema(unseen.schema).parquet(path).drop("day")

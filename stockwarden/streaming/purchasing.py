@@ -12,16 +12,19 @@ from stockwarden.config import DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.functions.dates import week_start
 from stockwarden.functions.numbers import scaled_ratio
 from stockwarden.functions.supply import is_delivered, is_late, meets, on_time_rate
-from stockwarden.operators.changes import latest_updates
+from stockwarden.operators.changes import UPDATE_ORDER, latest_updates
 from stockwarden.operators.joins import listed_in, union_all
 from stockwarden.operators.purchasing import late_orders
+from stockwarden.session import concurrently
 from stockwarden.streaming.job import StreamJob
 
+_DELIVERY = ("po_id", *UPDATE_ORDER, "is_delete", "vendor_id", "status", "expected_delivery", "actual_delivery")
+
 
 class LateOrderWatchlist(StreamJob):
     """The late and in-transit orders, starting from the stored `orders` and following every change."""
 
-    feeds = ("po_updates",)
+    feeds = {"po_updates": (*_DELIVERY, "product_id", "order_date", "quantity_ordered", "unit_cost")}
     output_mode = "update"
 
     def __init__(
@@ -66,7 +69,7 @@ class WeeklyVendorScorecard(StreamJob):
     The job remembers what each order last counted for, so a batch adjusts only the weeks it touches.
     """
 
-    feeds = ("po_updates",)
+    feeds = {"po_updates": _DELIVERY}
     output_mode = "update"
     _KEYS = ("vendor_id", "week_start")
     _SUMS = ("delivered_orders", "late_deliveries", "total_days_late")
@@ -88,7 +91,7 @@ class WeeklyVendorScorecard(StreamJob):
         )
 
     def transform(self, updates: DataFrame) -> DataFrame:
-        return latest_updates(updates.drop("product_id", "order_date", "quantity_ordered", "unit_cost"))
+        return latest_updates(updates)
 
     def _contribution(self, deliveries: DataFrame, sign: int) -> DataFrame:
         counts = (F.lit(1), is_late(self.thresholds.vendor_grace_days).cast("int"), F.col("days_late"))
@@ -96,15 +99,17 @@ class WeeklyVendorScorecard(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         changed = self.stage(batch)
-        taken_back = self.counted.find(changed.select("po_id"), before=version)
         delivered = changed.where(is_delivered()).where("NOT is_delete AND days_late IS NOT NULL")
         dated = delivered.withColumn("week_start", week_start("actual_delivery"))
-        counted = listed_in(dated, self.vendors, "vendor_id")
-        self.counted.commit(version, counted, deletes=taken_back)
+        counted, taken_back = concurrently(
+            self.spark,
+            lambda: self.counted.commit(version, listed_in(dated, self.vendors, "vendor_id"), deletes=changed),
+            lambda: self.stage(self.counted.find(changed.select("po_id"), before=version)),
+        )
 
         change = union_all([self._contribution(counted, 1), self._contribution(taken_back, -1)])
         weeks = (
-            union_all([change, self.table.find(change.select(*self._KEYS), before=version)])
+            union_all([change, self.table.find(change.select(*self._KEYS).distinct(), before=version)])
             .groupBy(*self._KEYS)
             .agg(*(F.sum(name).alias(name) for name in self._SUMS))
             .withColumns(
@@ -115,7 +120,7 @@ class WeeklyVendorScorecard(StreamJob):
                 }
             )
         )
-        self.table.commit(version, weeks.where("delivered_orders > 0"), deletes=weeks.where("delivered_orders = 0"))
+        self.table.commit(version, weeks, keep=F.col("delivered_orders") > 0)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("total_days_late")

@@ -21,23 +21,29 @@ from stockwarden.streaming.purchasing import LateOrderWatchlist, WeeklyVendorSco
 from stockwarden.streaming.warehouses import ReceiptMatching, SafetyStockAlerts
 
 DEFAULT_BATCHES = 3
+_MIN_ROWS_PER_TASK = 100_000
 
 
-def _open_feed(job: StreamJob, source: str, table: str, batches: int) -> DataFrame:
-    """Stream a table that is a folder in place.
+def _lay_out(rows: DataFrame, folder: str, batches: int) -> None:
+    """Copy `rows`, unchanged and in their stored order, to enough files for `batches` parallel batches."""
+    spark = rows.sparkSession
+    per_batch = math.ceil(rows.count() / batches)
+    tasks = min(spark.sparkContext.defaultParallelism, max(per_batch // _MIN_ROWS_PER_TASK, 1))
+    writer = rows.write.mode("overwrite").options(**files.MARK_COMPLETE)
+    writer.option("maxRecordsPerFile", math.ceil(per_batch / tasks)).parquet(folder)
+    files.date_in_name_order(spark, folder)
 
-    A single file or a catalog table cannot be followed, so its rows are first laid out once, unchanged
-    and in their stored order, as a folder of several files.
-    """
+
+def _open_feed(job: StreamJob, source: str, table: str, batches: int) -> DataFrame:
+    """Stream a folder in place. A single file or a catalog table cannot be followed, and is replayed from a copy."""
     spark = job.spark
     rows = load_table(spark, source, table)
     folder = table_path(source, table)
     if in_catalog(source) or not files.is_folder(spark, folder):
         folder = job.path(f"replayed_{table}")
         if not files.is_complete(spark, folder):
-            writer = rows.write.mode("overwrite").options(**files.MARK_COMPLETE)
-            writer.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    return read_feed(spark, folder, table, math.ceil(files.size_in_bytes(spark, folder) / batches))
+            _lay_out(rows.select(*job.feeds[table]), folder, batches)
+    return read_feed(spark, folder, table, math.ceil(files.data_file_count(spark, folder) / batches))
 
 
 def catch_up(job: StreamJob, source: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
@@ -66,10 +72,15 @@ def stream_fill_alerts(
     source: str,
     out: str | None = None,
     batches: int = DEFAULT_BATCHES,
+    close_after_days: int | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Alert when a product's fill rate over a sliding four weeks is under target."""
-    return catch_up(FillAlerts(spark, out or new_folder(spark, "fill_alerts"), thresholds=thresholds), source, batches)
+    """Alert when a product's fill rate over a sliding four weeks is under target.
+
+    Windows stay open for late lines unless `close_after_days` says when they become final.
+    """
+    out = out or new_folder(spark, "fill_alerts")
+    return catch_up(FillAlerts(spark, out, close_after_days=close_after_days, thresholds=thresholds), source, batches)
 
 
 def stream_daily_service(

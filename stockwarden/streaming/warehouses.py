@@ -2,17 +2,20 @@
 
 import math
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.functions.dates import MICROS_PER_HOUR, utc_midnight
 from stockwarden.functions.supply import is_delivered
+from stockwarden.operators.changes import UPDATE_ORDER
 from stockwarden.operators.joins import lookup, union_all
 from stockwarden.operators.ordering import earliest_per_key
 from stockwarden.operators.warehouses import safety_stock_alerts
+from stockwarden.session import concurrently
 from stockwarden.streaming.job import StreamJob
-from stockwarden.streaming.journal import Journal, day_span
+from stockwarden.streaming.journal import Days, Journal, day_span
 
 
 class SafetyStockAlerts(StreamJob):
@@ -22,7 +25,7 @@ class SafetyStockAlerts(StreamJob):
     its earliest new movement on, and replaces the alerts of that stretch; older history is not read.
     """
 
-    feeds = ("stock_movements",)
+    feeds = {"stock_movements": ("movement_id", "product_id", "quantity", "moved_at")}
 
     def __init__(
         self, spark: SparkSession, out: str, inventory: DataFrame, products: DataFrame, book_date: date
@@ -31,9 +34,11 @@ class SafetyStockAlerts(StreamJob):
         self.first_day = book_date + timedelta(days=1)
         stock = inventory.join(products, "product_id")
         self.stock = stock.select("product_id", "current_stock", "safety_stock").dropna()
-        columns = ["movement_id", "product_id", "quantity", "moved_at"]
+        columns = self.feeds["stock_movements"]
         self.ledger = Journal(spark, self.path("ledger"), "stock_movements", "moved_at", columns)
-        self.balances = self.keyed_table("balances", "product_id bigint, closing bigint", ["product_id"])
+        self.balances = self.keyed_table(
+            "balances", "product_id bigint, closing bigint, safety_stock bigint, since timestamp", ["product_id"]
+        )
         self.table = self.keyed_table(
             "safety_stock_alerts",
             "movement_id bigint, product_id bigint, moved_at timestamp, alert string, balance bigint, "
@@ -46,25 +51,26 @@ class SafetyStockAlerts(StreamJob):
         return usable.where(F.col("moved_at") >= utc_midnight(self.first_day))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        arrived = self.ledger.append_unseen(version, batch)
-        days = day_span(arrived, "moved_at")
+        days = day_span(batch, "moved_at")
         if days is None:
             return
-        touched = self.stage(
+        arrived = self.ledger.append_unseen(version, batch, days)
+        held = self.balances.find(arrived.select("product_id").distinct(), before=version, columns=["closing"])
+        touched = self.balances.commit(
+            version,
             arrived.groupBy("product_id")
             .agg(F.min("moved_at").alias("since"), F.sum("quantity").alias("added"))
             .join(self.stock, "product_id")
-            .join(self.balances.find(arrived.select("product_id"), before=version), "product_id", "left")
-            .selectExpr("product_id", "since", "safety_stock", "coalesce(closing, current_stock) + added AS closing")
+            .join(held, "product_id", "left")
+            .withColumn("closing", F.expr("coalesce(closing, current_stock) + added")),
         )
-        self.balances.commit(version, touched)
 
         def affected(rows: DataFrame, *columns: str) -> DataFrame:
             stretches = touched.select("product_id", "since", *columns)
             return lookup(rows, stretches, ["product_id"]).where("moved_at >= since").drop("since")
 
-        replayed = affected(self.ledger.read(version + 1, (days[0], date.max)), "safety_stock", "closing")
-        outdated = affected(self.table.find(touched.select("product_id"), before=version))
+        replayed = affected(self.ledger.read(version + 1, Days(days.first, date.max)), "safety_stock", "closing")
+        outdated = affected(self.table.find(touched.select("product_id"), before=version, columns=["moved_at"]))
         self.table.commit(version, safety_stock_alerts(replayed), deletes=outdated)
 
 
@@ -75,9 +81,10 @@ class ReceiptMatching(StreamJob):
     stream-to-stream join could not take back. A batch matches again every order it mentions.
     """
 
-    feeds = ("po_updates", "stock_movements")
     _NOTICE = ("po_id", "vendor_id", "noticed_at", "update_id", "quantity_ordered")
     _RECEIPT = ("po_id", "movement_id", "quantity", "moved_at")
+    _UPDATE = ("po_id", *UPDATE_ORDER, "is_delete", "status", "actual_delivery", "vendor_id", "quantity_ordered")
+    feeds = {"po_updates": _UPDATE, "stock_movements": (*_RECEIPT, "kind")}
 
     def __init__(
         self, spark: SparkSession, out: str, book_date: date, hours_before: int = 24, hours_after: int = 72
@@ -103,15 +110,27 @@ class ReceiptMatching(StreamJob):
         receipts = movements.where("kind = 'receipt'").dropna(subset=["po_id", "quantity"])
         return union_all([notices.select(*self._NOTICE), receipts.select(*self._RECEIPT)])
 
-    def apply(self, batch: DataFrame, version: int) -> None:
-        batch = self.stage(batch)
-        self.receipts.append_unseen(version, batch.where("movement_id IS NOT NULL"))
-        known = self.table.find(batch.select("po_id"), before=version)
+    def _record_receipts(self, batch: DataFrame, version: int) -> None:
+        receipts = batch.where("movement_id IS NOT NULL")
+        if days := day_span(receipts, "moved_at"):
+            self.receipts.append_unseen(version, receipts, days)
+
+    def _first_notices(self, batch: DataFrame, version: int) -> tuple[DataFrame, Days | None]:
+        """The notice of every order that the batch mentions, and the days on which their receipts can lie."""
+        known = self.table.find(batch.select("po_id").distinct(), before=version)
         candidates = union_all([known, batch.where("update_id IS NOT NULL")]).select(*self._NOTICE)
         notices = self.stage(earliest_per_key(candidates, ["po_id"], ["noticed_at", "update_id"]))
+        return notices, day_span(notices, "noticed_at", math.ceil(max(self.hours_before, self.hours_after) / 24))
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        batch = self.stage(batch)
+        _, (notices, days) = concurrently(
+            self.spark, partial(self._record_receipts, batch, version), partial(self._first_notices, batch, version)
+        )
+        if days is None:
+            return
 
-        margin_days = math.ceil(max(self.hours_before, self.hours_after) / 24)
-        nearby = self.receipts.read(version + 1, day_span(notices, "noticed_at", margin_days))
+        nearby = self.receipts.read(version + 1, days)
         offset = F.unix_micros("moved_at") - F.unix_micros("noticed_at")
         received = (
             lookup(nearby, notices, ["po_id"])

@@ -89,6 +89,14 @@ def test_merge_continues_from_an_earlier_run_and_ignores_repeats(spark, awkward_
         assert_matches_definition(merged, "merge_po_updates", awkward_source)
 
 
+def test_merge_can_skip_the_updates_of_earlier_runs(spark, awkward_source, make_source, out):
+    tables, since = awkward_tables(), date(2026, 5, 1)
+    earlier = [update for update in tables["po_updates"] if update["received_at"].date() < since]
+    updates.merge_po_updates(spark, make_source(**tables | {"po_updates": earlier}), out, batches=1)
+    merged = updates.merge_po_updates(spark, awkward_source, out, batches=1, since=since)
+    assert_matches_definition(merged, "merge_po_updates", awkward_source)
+
+
 def test_scorecard_refresh_follows_a_growing_feed_and_ignores_repeats(spark, awkward_source, make_source, out):
     updates.refresh_vendor_scorecard(spark, with_first_updates(make_source, 200), out)
     for _ in range(2):

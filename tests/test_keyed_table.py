@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from stockwarden.sources.keyed_table import KeyedTable
 from tests.support import rows_of
@@ -38,6 +39,13 @@ def test_every_version_can_be_read_across_snapshots(table, rows, out):
     assert folders_read == {"0000000003-snapshot", "0000000004-changes"}
 
 
+def test_one_frame_can_both_upsert_and_delete(table, rows):
+    table.seed(rows(0, 3, "'seed'"))
+    assert rows_of(table.commit(1, rows(1, 3, "'new'"), keep=F.col("key") == 2)) == [(2, "new")]
+    assert sorted(rows_of(table.read())) == [(0, "seed"), (2, "new")]
+    assert rows_of(table.find(rows(1, 9, "''").select("key"), columns=[])) == [(2,)]
+
+
 def test_repeating_a_version_or_the_seed_changes_nothing(table, rows):
     table.seed(rows(0, 1, "'seed'"))
     table.commit(1, rows(1, 2, "string(NULL)"))

@@ -6,13 +6,16 @@ from datetime import date, datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stockwarden.functions.dates import utc_midnight
 from stockwarden.models import backorders, delivery, demand
+from stockwarden.models.accuracy import RANKING_STEPS, accuracy_by_band
+from stockwarden.models.odds import OddsModel
 from stockwarden.models.stocking import tune_batch, tune_stocking_policy
 from stockwarden.plans import learning
-from stockwarden.sources.tables import load_tables
+from stockwarden.sources.tables import SourceError, load_tables
 from tests.support import assert_same_rows, duck, rows_of
 
 
@@ -21,6 +24,17 @@ def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
+def assert_accuracy_matches(bands, outcomes: pd.Series, chances: pd.Series) -> None:
+    steps = np.floor(chances * RANKING_STEPS)
+    cases = pd.DataFrame({"hit": outcomes, "chance": chances})
+    area, base_rate = area_under_roc(outcomes, steps), outcomes.mean()
+    expected = [
+        (int(band), len(rows), rows.chance.mean(), rows.hit.mean(), rows.hit.mean() / base_rate, area)
+        for band, rows in cases.groupby((steps.rank(method="min") - 1) * 10 // len(steps) + 1)
+    ]
+    assert_same_rows(rows_of(bands), expected)
+
+
 def overwritten(rows, where, **values):
     return rows.withColumns({name: F.when(where, F.lit(new)).otherwise(F.col(name)) for name, new in values.items()})
 
@@ -31,6 +45,28 @@ def test_lateness_model_ranks_well_is_calibrated_and_can_be_reloaded(spark, samp
     assert area_under_roc(known.was_late, known.late_probability) >= 0.62
     assert known.late_probability.mean() == pytest.approx(known.was_late.mean(), abs=0.05)
     assert_same_rows(rows_of(learning.score_late_deliveries(spark, sample_source, out)), rows_of(scored))
+    bands = learning.late_delivery_accuracy(spark, sample_source)
+    assert_accuracy_matches(bands, known.was_late, known.late_probability)
+
+
+def test_model_whose_saving_was_stopped_is_refused(spark, out):
+    effects = spark.range(3).selectExpr("id AS vendor_id", "0.5D AS vendor_id_effect")
+    OddsModel(1.0, {}, {"vendor_id": effects}).save(spark, out)
+    assert OddsModel.load(spark, out).intercept == 1.0
+    broken = effects.withColumn("vendor_id_effect", F.expr("IF(vendor_id = 2, raise_error('lost executor'), 0D)"))
+    with pytest.raises(PySparkException, match="lost executor"):
+        OddsModel(2.0, {}, {"vendor_id": broken}).save(spark, out)
+    with pytest.raises(SourceError, match="no complete model"):
+        OddsModel.load(spark, out)
+
+
+def test_accuracy_handles_ties_certainties_and_unknown_outcomes(spark):
+    scored = spark.range(500).selectExpr("IF(id % 9 = 0, NULL, id % 7 > id % 5) AS hit", "id % 7 / 6 AS chance")
+    known = scored.dropna().toPandas()
+    assert_accuracy_matches(accuracy_by_band(scored, "hit", "chance"), known.hit, known.chance)
+    never = accuracy_by_band(scored.where("NOT hit"), "hit", "chance", bands=1)
+    assert rows_of(never, "observed_rate", "lift", "area_under_roc") == [(0.0, None, None)]
+    assert rows_of(accuracy_by_band(scored.where("hit IS NULL"), "hit", "chance")) == []
 
 
 def test_arrival_dates_beat_the_promised_date(spark, sample_source):
@@ -78,6 +114,8 @@ def test_backorder_model_ranks_well_is_calibrated_and_can_be_reloaded(spark, sam
     assert area_under_roc(cases.backordered, cases.backorder_probability) >= 0.6
     assert cases.backorder_probability.mean() == pytest.approx(cases.backordered.mean(), abs=0.02)
     assert_same_rows(rows_of(learning.score_backorder_risk(spark, sample_source, out)), rows_of(scored))
+    bands = learning.backorder_risk_accuracy(spark, sample_source, out)
+    assert_accuracy_matches(bands, cases.backordered, cases.backorder_probability)
 
 
 def test_backorder_features_use_nothing_that_happened_later(spark, sample_source):

@@ -130,8 +130,8 @@ def test_mean_fill_rate_is_unweighted_and_halves_go_to_even(spark, make_source,
 def test_product_can_have_two_actions_and_missing_values_are_shown(spark, make_source):
     source = make_source(products=[(1, None, None, 10)], inventory=[(1, 5)], customer_orders=[(1, 1, 10, 5)])
     assert rows_of(weekly.recommendations(spark, source), "action") == [
-        ("Order n/a today: 5 units on hand (n/a days) against a safety stock of 10.",),
-        ("Check deliveries and safety stock of n/a: 50.0% of demand filled, 0 backorders.",),
+        ("Order n/a today: 5 units on hand (n/a days) against a safety stock of 10 units.",),
+        ("Check deliveries and safety stock of n/a: 50.0% of demand filled, 0 line(s) backordered.",),
     ]
 
 

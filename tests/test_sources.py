@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from stockwarden.plans import loading, quality, weekly
-from stockwarden.session import materialize, scratch_scope, shared_folder
+from stockwarden.session import StepTable, concurrently, materialize, scratch_scope, shared_folder
 from stockwarden.sources import files
 from stockwarden.sources.ingest import EXPORT_FORMATS
 from stockwarden.sources.schemas import CORE_TABLES, SCHEMAS
@@ -107,11 +107,19 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
 def test_scope_removes_only_the_scratch_tables_made_inside_it(spark):
     outside = materialize(spark.range(3))
     with scratch_scope():
-        (part, *_) = materialize(outside).inputFiles()
-    assert not files.exists(spark, part)
+        inside = [materialize(outside), *concurrently(spark, *[lambda: materialize(outside)] * 2)]
+    assert not any(files.exists(spark, table.inputFiles()[0]) for table in inside)
     assert outside.count() == 3
 
 
+def test_step_table_keeps_only_its_latest_step(spark):
+    state = StepTable()
+    first = state.replace(spark.range(3))
+    second = state.replace(first.selectExpr("id + 1 AS id"))
+    assert sorted(rows_of(second)) == [(1,), (2,), (3,)]
+    assert not files.exists(spark, first.inputFiles()[0])
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

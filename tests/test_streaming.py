@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from stockwarden.cli import commands
 from stockwarden.sources.keyed_table import KeyedTable
 from stockwarden.streaming import runs
+from stockwarden.streaming.journal import Journal, day_span
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_definition, rows_of, session_with, side_by_side, write_rows
 
@@ -49,9 +50,10 @@ def interrupted_runs(request, spark, tmp_path_factory):
     commit, stopping = KeyedTable.commit, set()
 
     def commit_and_stop(table, *args, **kwargs):
-        commit(table, *args, **kwargs)
+        upserts = commit(table, *args, **kwargs)
         if str(Path(table.folder).parent) in stopping:
             raise RuntimeError("stopped after a write")
+        return upserts
 
     def run(name: str) -> None:
         land, out = partial(land_rows, root / name / "source"), str(root / name / "out")
@@ -85,6 +87,26 @@ def test_single_file_is_replayed_in_several_batches_and_only_once(small_spark, a
         assert len(list(Path(out, "fill_rates").glob("*-changes"))) == 4
 
 
+def test_single_file_is_replayed_in_its_stored_order(small_spark, make_source, out):
+    source = make_source(products=[(at,) for at in range(6)], customer_orders=[(1, at, 1, 1) for at in range(6)])
+    runs.stream_fill_rates(small_spark, source, out)
+    versions = small_spark.read.parquet(f"{out}/fill_rates/*-changes").orderBy("product_id")
+    assert [version for (version,) in rows_of(versions, "_version")] == [1, 1, 2, 2, 3, 3]
+
+
+def test_journal_opens_only_the_versions_that_reach_the_days_asked_for(small_spark, out):
+    journal = Journal(small_spark, out, "stock_movements", "moved_at", ["movement_id", "moved_at"])
+
+    def moved(first: int, end: int):
+        return small_spark.range(first, end).selectExpr("id AS movement_id", "timestamp(id * 86400) AS moved_at")
+
+    for version, (rows, unseen) in enumerate([(moved(0, 3), 3), (moved(2, 6), 3), (moved(0, 8), 2)], start=1):
+        assert journal.append_unseen(version, rows, day_span(rows, "moved_at")).count() == unseen
+    recent = journal.read(4, day_span(moved(5, 9), "moved_at"))
+    assert sorted(rows_of(recent, "movement_id")) == [(5,), (6,), (7,)]
+    assert {Path(part).parent.name for part in recent.inputFiles()} == {"version=2", "version=3"}
+
+
 def test_local_session_without_a_partition_count_gets_one_per_core(small_spark, land, out):
     small_spark.conf.unset("spark.sql.shuffle.partitions")
     runs.stream_fill_alerts(small_spark, land(customer_orders=[line(0)]), out)
@@ -107,9 +129,17 @@ def test_alert_is_withdrawn_when_later_lines_disprove_it(small_spark, land, out)
     assert rows_of(runs.stream_fill_alerts(small_spark, source, out)) == []
 
 
+def test_closed_windows_keep_their_alerts_and_ignore_later_lines(small_spark, land, out):
+    source = land(customer_orders=[line(0, fulfilled=8)] * 5 + [line(70)])
+    assert len(rows_of(runs.stream_fill_alerts(small_spark, source, out, close_after_days=30))) == 4
+    land(customer_orders=[line(0, fulfilled=10)] * 5 + [line(70)] * 4)
+    alerts = runs.stream_fill_alerts(small_spark, source, out, close_after_days=30)
+    assert sorted(rows_of(alerts, "fill_rate_pct")) == [(0.0,)] * 4 + [(80.0,)] * 4
+
+
 def test_very_late_line_is_set_aside_once(small_spark, land, out):
     lines = [line(0, received=timedelta(hours=72)), line(0, received=timedelta(hours=72, microseconds=1))]
     land(warehouses=[(1, "Quay", "Coast")], customer_orders=lines)
     source = land(customer_orders=lines)
     assert rows_of(runs.stream_daily_service(small_spark, source, out), "line_count") == [(1,)]
-    assert rows_of(small_spark.read.parquet(f"{out}/set_aside_lines").drop("day", "version")) == lines[1:]
+    assert rows_of(small_spark.read.parquet(f"{out}/set_aside_lines").drop("version")) == lines[1:]
