@@ -51,6 +51,13 @@ def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not (name and equals):
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return name, value
+
+
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, kind = _flag(parameter.name), parameter.annotation
     if kind is Thresholds:
@@ -90,6 +97,7 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help=f"also write the whole result as FOLDER/{name}.parquet")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: %(default)s)")
+        command.add_argument("--conf", type=_setting, action="append", metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
@@ -98,12 +106,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     function, save, show = options.pop("function"), options.pop("save"), options.pop("show")
+    settings = dict(options.pop("conf") or [])
     if "thresholds" in inspect.signature(function).parameters:
         options["thresholds"] = Thresholds(**{limit.name: options.pop(limit.name) for limit in fields(Thresholds)})
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("stockwarden").setLevel(logging.INFO)
     try:
-        result = function(build_session(), **options)
+        result = function(build_session(settings=settings), **options)
     except SourceError as error:
         parser.exit(1, f"stockwarden: {error}\n")
     if save:

@@ -77,11 +77,15 @@ def allocate_reorders(
     """
     needs = materialize(plan.where("order_quantity > 0").select("product_id", "risk_level", "order_quantity"))
     purchases = orders.where(is_delivered() & has_positive_amounts())
-    prices = purchases.groupBy(*_PAIR).agg(F.percentile_approx("unit_cost", 0.5, 1000).alias("unit_cost"))
+    prices = (
+        lookup(purchases, needs, ["product_id"])
+        .groupBy(*needs.columns, "vendor_id")
+        .agg(F.percentile_approx("unit_cost", 0.5, 1000).alias("unit_cost"))
+    )
     room = listed_in(_vendor_room(purchases, orders, capacity_months), vendors, "vendor_id")
     cost = F.col("unit_cost") * (1 + F.col("late_share") * lateness_cost)
     options = materialize(
-        lookup(lookup(prices, needs, ["product_id"]), room, ["vendor_id"]).withColumns(
+        lookup(prices, room, ["vendor_id"]).withColumns(
             {
                 "appeal": cost ** -float(price_focus),
                 "urgency": F.array_position(F.lit(list(TIERS)), F.col("risk_level")),

@@ -1,4 +1,4 @@
-"""One-pass estimates. Tasks exchange fixed-size sketches, so the shuffle does not grow with the data."""
+"""One-pass estimates. Each group is summed up in fixed-size sketches, however many rows it has."""
 
 import math
 

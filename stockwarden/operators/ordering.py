@@ -106,16 +106,16 @@ def scan(
     # The same walk over the blocks of a group gives what each block inherits from the others.
     inherited = ({f"_outer_{name}": name for name in columns} for columns in (totals, before, after))
     carried = (
-        cuts.with_block(located.where(cuts.in_large_group))
-        .groupBy("_group", "_block")
+        cuts.with_block(located.where(cuts.may_be_large))
+        .groupBy("_block")
         .agg(*map(F.expr, summaries))
-        .selectExpr("_group", "_block", *_walk(["_group"], ["_block"], *inherited, through="1 PRECEDING"))
+        .withColumn("_group", cuts.group_at(F.expr("int(_block div 2)")))
+        .selectExpr("_block", *_walk(["_group"], ["_block"], *inherited, through="1 PRECEDING"))
     )
     return (
         cuts.with_block(located)
         .selectExpr(*rows.columns, "_block", *_walk([*keys, "_block"], order, totals, before, after))
-        .withColumn("_group", F.expr(group))
-        .join(F.broadcast(carried), ["_block", "_group"], "left")
+        .join(F.broadcast(carried), "_block", "left")
         .selectExpr(
             *rows.columns,
             *(f"{name} + coalesce(_outer_{name}, 0) AS {name}" for name in totals),
@@ -153,7 +153,7 @@ class _Cuts:
 
     points: Column
     count: int
-    in_large_group: Column
+    may_be_large: Column
 
     @classmethod
     def sample(cls, rows: DataFrame, min_block_rows: int) -> "_Cuts | None":
@@ -180,11 +180,19 @@ class _Cuts:
         large_groups = ", ".join(map(str, sorted({cut.group_hash for cut in picked})))
         return cls(F.sort_array(points), len(picked), F.expr(f"hash(_group) IN ({large_groups})"))
 
+    def group_at(self, cut_no: Column) -> Column:
+        """The group in which a cut lies; null beyond the first and last cut."""
+        return F.get(self.points, cut_no)["group"]
+
     def with_block(self, rows: DataFrame) -> DataFrame:
-        """Add `_block`: in a large group the number of cuts up to the row, by binary search, and otherwise null."""
-        block = F.col("_block")
-        rows = rows.withColumn("_block", F.when(self.in_large_group, 0))
+        """Add `_block`: 2n + 1 from cut n on, 2n before a group's first cut n, and null in a group without cuts."""
+        passed = F.col("_passed")
+        # The cuts' fields are all nullable. Matching that type once spares a cast in every comparison.
+        point = F.col("_point").cast(rows.schema["_point"].dataType.toNullable())
+        rows = rows.withColumns({"_point": F.when(self.may_be_large, point), "_passed": F.when(self.may_be_large, 0)})
+        # A binary search, one column per step, counts the cuts up to each row.
         for step in (2**bit for bit in reversed(range(self.count.bit_length()))):
-            passed = F.get(self.points, block + (step - 1)) <= F.col("_point")
-            rows = rows.withColumn("_block", block + F.when(passed, step).otherwise(0))
-        return rows
+            reached = F.get(self.points, passed + (step - 1)) <= F.col("_point")
+            rows = rows.withColumn("_passed", passed + F.when(reached, step).otherwise(0))
+        follows_cut, precedes_cut = (self.group_at(cut_no) == F.col("_group") for cut_no in (passed - 1, passed))
+        return rows.withColumn("_block", F.when(follows_cut, 2 * passed - 1).when(precedes_cut, 2 * passed))

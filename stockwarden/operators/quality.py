@@ -1,6 +1,7 @@
 """Data quality: what is in the tables, what the analyses would drop, and what would mislead them."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from stockwarden.functions.dates import month_start, utc_day
 from stockwarden.functions.numbers import total
 from stockwarden.functions.supply import CANCELLED, DELIVERED, IN_TRANSIT, days_late, has_positive_amounts, is_delivered
-from stockwarden.operators.joins import union_all
-from stockwarden.session import materialize
+from stockwarden.operators.joins import lookup, union_all
+from stockwarden.session import concurrently, materialize
 
 # Two orders that agree in all of these were most likely entered twice.
 _ORDER_IDENTITY = ["product_id", "vendor_id", "order_date", "quantity_ordered", "unit_cost"]
@@ -101,25 +102,37 @@ def _fails(requirement: Column) -> Column:
     return ~requirement.eqNullSafe(True)
 
 
-def _with_unlisted(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the column `name`: whether a row's `key` is null or missing from `table`.
+def _missing_ids(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The values of `key` that `table` lacks. They are usually so few that Spark joins them without a shuffle."""
+    return materialize(unmatched_ids(rows, table, key).select(key))
 
-    The missing ids are listed first. They are usually few, and Spark then marks the rows without a shuffle.
-    """
-    missing = materialize(unmatched_ids(rows, table, key).selectExpr(key, f"true AS {name}"))
-    return rows.join(missing, key, "left").selectExpr(*rows.columns, f"{key} IS NULL OR {name} IS TRUE AS {name}")
 
+def _with_unlisted(rows: DataFrame, missing_ids: DataFrame, name: str) -> DataFrame:
+    """Add the column `name`: whether a row's id is null or among the missing ones."""
+    (key,) = missing_ids.columns
+    marked = lookup(rows, missing_ids.withColumn(name, F.lit(True)), [key], "left")
+    return marked.selectExpr(*rows.columns, f"{key} IS NULL OR {name} IS TRUE AS {name}")
 
-def check_purchase_orders(orders: DataFrame, products: DataFrame, vendors: DataFrame) -> DataFrame:
-    """Every order with `checks`, the names of the checks it fails; empty for a sound order."""
-    first_entries = materialize(
+
+def _first_of_double_entries(orders: DataFrame) -> DataFrame:
+    return materialize(
         orders.dropna(subset=_ORDER_IDENTITY)
         .groupBy(*_ORDER_IDENTITY)
         .agg(F.min("po_id").alias("first_po_id"), F.count("*").alias("entries"))
         .where("entries > 1")
     )
-    context = _with_unlisted(orders, products, "product_id", "unknown_product")
-    context = _with_unlisted(context, vendors, "vendor_id", "unknown_vendor")
+
+
+def check_purchase_orders(orders: DataFrame, products: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Every order with `checks`, the names of the checks it fails; empty for a sound order."""
+    missing_products, missing_vendors, first_entries = concurrently(
+        orders.sparkSession,
+        partial(_missing_ids, orders, products, "product_id"),
+        partial(_missing_ids, orders, vendors, "vendor_id"),
+        partial(_first_of_double_entries, orders),
+    )
+    context = _with_unlisted(orders, missing_products, "unknown_product")
+    context = _with_unlisted(context, missing_vendors, "unknown_vendor")
     context = context.join(first_entries, _ORDER_IDENTITY, "left")
     failures = {
         "unknown_product": F.col("unknown_product"),
@@ -158,7 +171,8 @@ def split_order_lines(lines: DataFrame, products: DataFrame) -> tuple[DataFrame,
         END
         """
     )
-    judged = _with_unlisted(lines, products, "product_id", "unlisted").select(*lines.columns, reason.alias("reason"))
+    marked = _with_unlisted(lines, _missing_ids(lines, products, "product_id"), "unlisted")
+    judged = marked.select(*lines.columns, reason.alias("reason"))
     kept = judged.where("reason IS NULL").drop("reason").distinct().select("*", _order_month())
     return kept, judged.where("reason IS NOT NULL").distinct()
 

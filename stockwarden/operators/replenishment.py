@@ -155,37 +155,31 @@ def projected_stock(inventory: DataFrame, orders: DataFrame, today: date, weeks:
     if weeks < 1:
         raise ValueError(f"weeks must be at least 1, got {weeks}")
     due = F.col("expected_delivery")
-    due_week = F.ceil(F.datediff(due, F.lit(today)) / 7).cast("int")
-    per_week = (F.expr(f"sum(IF(week_no = {week}, quantity_ordered, 0))") for week in range(1, weeks + 1))
+    coming = range(1, weeks + 1)
     arrivals = (
         inbound_orders(orders)
         .where((due > today) & (due <= today + timedelta(weeks=weeks)))
-        .withColumn("week_no", due_week)
+        .withColumn("week_no", F.ceil(F.datediff(due, F.lit(today)) / 7))
         .groupBy("product_id")
-        .agg(F.array(*per_week).alias("arrivals"))
+        .agg(*(F.expr(f"sum(IF(week_no = {week}, quantity_ordered, 0)) AS due_{week}") for week in coming))
     )
-    return (
+    balances = (
         inventory.dropna(subset=["current_stock", "weekly_demand_avg"])
+        .selectExpr("product_id", "current_stock AS net_0", "greatest(ceil(weekly_demand_avg), 0) AS demand")
         .join(arrivals, "product_id", "left")
-        .selectExpr(
-            "product_id",
-            "greatest(current_stock, 0) AS stock",
-            "greatest(ceil(weekly_demand_avg), 0) AS demand",
-            f"coalesce(arrivals, array_repeat(0L, {weeks})) AS arrivals",
-        )
-        .selectExpr("*", "posexplode(arrivals) AS (weeks_past, arriving)")
-        .withColumn(
-            "opening",
-            F.expr("aggregate(slice(arrivals, 1, weeks_past), stock, (held, new) -> greatest(held + new - demand, 0))"),
-        )
-        .select(
-            "product_id",
-            F.expr("weeks_past + 1 AS week_no"),
-            F.date_add(F.lit(today), F.expr("7 * (weeks_past + 1)")).alias("week_end"),
-            "arriving",
-            F.expr("greatest(opening + arriving - demand, 0) AS closing_stock"),
-            F.expr("greatest(demand - opening - arriving, 0) AS unmet_demand"),
-        )
+    )
+    # A week's net balance is its closing stock if positive, and its unmet demand if negative.
+    for week in coming:
+        net = F.expr(f"greatest(net_{week - 1}, 0) + coalesce(due_{week}, 0) - demand")
+        balances = balances.withColumn(f"net_{week}", net)
+    by_week = ", ".join(f"{week}, due_{week}, net_{week}" for week in coming)
+    return balances.selectExpr("product_id", f"stack({weeks}, {by_week}) AS (week_no, due, net)").select(
+        "product_id",
+        "week_no",
+        F.date_add(F.lit(today), F.expr("7 * week_no")).alias("week_end"),
+        or_zero("due").alias("arriving"),
+        F.expr("greatest(net, 0) AS closing_stock"),
+        F.expr("greatest(-net, 0) AS unmet_demand"),
     )
 
 

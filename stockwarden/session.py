@@ -26,6 +26,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, this timestamp type has statistics that time filters can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # One micro-batch or iteration can need more generated classes than the default 100, and would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

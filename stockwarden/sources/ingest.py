@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stockwarden.operators.ordering import number_rows
 from stockwarden.sources import files
 from stockwarden.sources.extracts import FIELDS, complete_columns
-from stockwarden.sources.schemas import ALTERNATIVE_TYPES, SCHEMAS
+from stockwarden.sources.schemas import ALTERNATIVE_TYPES, SCHEMAS, TABLE_ALIASES
 from stockwarden.sources.tables import SourceError
 
 # Text formats are read as strings and cast afterwards, so that a bad value stops the load.
@@ -35,6 +35,13 @@ def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _find_export(spark: SparkSession, folder: str, table: str, file_format: str) -> str:
+    for name in filter(None, (table, TABLE_ALIASES.get(table))):
+        if files.exists(spark, path := files.child(folder, f"{name}.{file_format}")):
+            return path
+    raise SourceError(f"Export {table}.{file_format} is missing from {folder}")
+
+
 def read_export(spark: SparkSession, folder: str, table: str, file_format: str, text_ids: bool = False) -> DataFrame:
     """Read `folder/TABLE.FORMAT`, an export of one core table from another system, in the declared schema.
 
@@ -43,7 +50,7 @@ def read_export(spark: SparkSession, folder: str, table: str, file_format: str,
     """
     if file_format not in EXPORT_FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; choose from {sorted(EXPORT_FORMATS)}")
-    path = files.child(folder, f"{table}.{file_format}")
+    path = _find_export(spark, folder, table, file_format)
     rows = spark.read.format(file_format).options(**EXPORT_FORMATS[file_format]).load(path)
     sent = {name.lower() for name in rows.columns}
     missing = [name for name in FIELDS[table] if name not in sent | _OPTIONAL_FIELDS]

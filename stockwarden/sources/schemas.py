@@ -86,6 +86,9 @@ SCHEMAS: dict[str, dict[str, str]] = {
 # The tables behind the weekly report.
 CORE_TABLES = ("products", "vendor_profiles", "inventory", "purchase_orders", "customer_orders")
 
+# Other names by which exports and SQL may know a table.
+TABLE_ALIASES = {"vendor_profiles": "vendors"}
+
 # A column stored in its alternative type keeps it: ids are opaque, and average demand may be fractional.
 ALTERNATIVE_TYPES = {"product_id": "string", "vendor_id": "string", "order_id": "string", "weekly_demand_avg": "double"}
 

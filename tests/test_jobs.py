@@ -148,6 +148,14 @@ def test_command_line_saves_a_query_result(spark, awkward_source, out):
     assert set(rows_of(saved, "risk_level")) == {("OK",), ("LOW STOCK",)}
 
 
+def test_command_line_passes_spark_settings_on(spark, empty_source, capsys):
+    cli.main(["table-counts", "--source", empty_source, "--conf", "spark.example.label=a=b"])
+    assert spark.conf.get("spark.example.label") == "a=b"
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["table-counts", "--source", empty_source, "--conf", "spark.example.label"])
+    assert "expected KEY=VALUE" in capsys.readouterr().err
+
+
 def test_command_line_reports_a_missing_table(spark, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         cli.main(["table-counts", "--source", str(tmp_path)])

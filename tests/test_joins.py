@@ -3,6 +3,7 @@
 import pytest
 
 from stockwarden.operators.joins import lookup, tiled_join, union_entities
+from stockwarden.operators.quality import split_order_lines
 from tests.support import assert_same_rows, final_plan, rows_of
 
 
@@ -17,16 +18,29 @@ def test_lookup_never_matches_null_keys(facts, how):
     assert_same_rows(rows_of(lookup(facts, sizes, ["key"], how)), rows_of(facts.join(sizes, "key", how)))
 
 
-def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(harsh_spark, facts):
+@pytest.fixture
+def low_skew_limits(harsh_spark):
+    """Let adaptive execution see skew in tiny tables, but not add a shuffle of its own to resolve it."""
     harsh_spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     harsh_spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     harsh_spark.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     harsh_spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+
+
+def test_lookup_lets_spark_split_a_hot_key_between_two_aggregates(low_skew_limits, facts):
     sizes = facts.groupBy("key").count()
     assert "skew=true" in final_plan(lookup(facts, sizes, ["key"]).groupBy("key").sum("id", "count"))
     assert "skew=true" not in final_plan(facts.join(sizes, "key").groupBy("key").sum("id", "count"))
 
 
+def test_cleaning_order_lines_splits_a_hot_product(low_skew_limits, harsh_spark, facts):
+    lines = facts.toDF("order_id", "product_id").selectExpr(
+        "*", "now() AS ordered_at", "1 AS quantity_requested", "1 AS quantity_fulfilled"
+    )
+    kept, _ = split_order_lines(lines, harsh_spark.range(500).toDF("product_id"))
+    assert "skew=true" in final_plan(kept)
+
+
 def test_tiled_join_gives_every_match_once(harsh_spark):
     left = harsh_spark.range(90).selectExpr("IF(id < 60, 1, nullif(id, 89)) AS key", "id AS left_id")
     right = left.withColumnRenamed("left_id", "right_id")

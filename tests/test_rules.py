@@ -162,3 +162,10 @@ def test_delay_is_null_until_delivered(spark, make_source, floor_at_zero, early)
 def test_ranked_analyses_come_back_in_rank_order(harsh_spark, awkward_source, query):
     numbers = [number for (number,) in rows_of(query(harsh_spark, awkward_source), "row_no")]
     assert numbers == list(range(1, len(numbers) + 1))
+
+
+def test_projection_loses_unmet_demand_over_any_horizon(spark, make_source):
+    due = order("due in week 3", "In Transit", expected_delivery=date(2026, 5, 7), quantity_ordered=1005)
+    source = make_source(inventory=[(1, 15, 10)], purchase_orders=[due])
+    weeks = rows_of(stock.projected_stock(spark, source, weeks=104).orderBy("week_no"), "closing_stock", "unmet_demand")
+    assert weeks == [(5, 0), (0, 5), *((units, 0) for units in range(995, 0, -10)), (0, 5), (0, 10)]

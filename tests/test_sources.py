@@ -74,7 +74,7 @@ def test_minimal_export_with_text_ids_runs_the_whole_week(spark, tmp_path, out):
     # The exports are made up for the test.
     exports = {
         "products": "product_id,product_name,category,safety_stock,reorder_point\nP-1,Lamp,Home,400,800",
-        "vendor_profiles": "vendor_name,vendor_id,country\nAlder,V-1,Northland",
+        "vendors": "vendor_name,vendor_id,country\nAlder,V-1,Northland",
         "inventory": "product_id,current_stock,weekly_demand_avg\nP-1,94,161",
         "purchase_orders": "po_id,product_id,vendor_id,order_date,expected_delivery,actual_delivery,"
         "quantity_ordered,unit_cost,status\nPO-1,P-1,V-1,2026-01-01,2026-01-10,2026-01-15,3,2.50,Delivered",
@@ -89,6 +89,12 @@ def test_minimal_export_with_text_ids_runs_the_whole_week(spark, tmp_path, out):
     assert rows_of(actions.orderBy("action_no"), "entity_id", "metric") == [("P-1", 4.1), ("V-1", 0.0), ("P-1", 50.0)]
 
 
+def test_missing_export_stops_the_load_before_any_write(spark, tmp_path, out):
+    with pytest.raises(SourceError, match="products.csv is missing"):
+        loading.ingest_tables(spark, str(tmp_path), out)
+    assert not Path(out).exists()
+
+
 def test_extract_files_keep_their_order_across_splits(harsh_spark, tmp_path, out):
     harsh_spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
     earlier = [f"1,{units},7" for units in range(400)]
