@@ -32,6 +32,17 @@ from stockwarden.streaming import runs
 
 _PLANS = (weekly, loading, stock, vendors, purchasing, customers, sourcing, warehouses, quality, updates, learning)
 
+# The options that several commands share.
+_MEANINGS = {
+    "report_date": "the day that the stored tables describe, as YYYY-MM-DD",
+    "analyst": "who the report says prepared it",
+    "weeks": "length of the period in weeks",
+    "batches": "number of batches in which to work off the feed",
+    "cutoff": "first day to predict, as YYYY-MM-DD; earlier history is learned from",
+    "since": "first day to include, as YYYY-MM-DD",
+    "model": "folder of a saved model",
+}
+
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
     """Every public function that takes `(spark, source)` and returns a DataFrame, by name."""
@@ -81,7 +92,7 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
             nargs=None if get_origin(kind) in (None, UnionType) else "+",
             required=required,
             default=None if required else parameter.default,
-            help=None if required else "default: %(default)s",
+            help=_MEANINGS.get(parameter.name, "") + ("" if required else " (default: %(default)s)"),
         )
 
 

@@ -13,9 +13,10 @@ from stockwarden.operators import actions, dashboard, fulfillment, inventory, kp
 from stockwarden.operators.joins import union_all
 from stockwarden.operators.quality import row_counts
 from stockwarden.session import checkpoint, concurrently, new_folder
+from stockwarden.sources import files
 from stockwarden.sources.schemas import CORE_TABLES
 from stockwarden.sources.sinks import build_tables, write_table, write_tables, write_text
-from stockwarden.sources.tables import load_tables
+from stockwarden.sources.tables import SourceError, load_tables, table_path
 
 REPORT = "weekly_exception_report"
 MANIFEST = "run_manifest"
@@ -111,6 +112,19 @@ def weekly_run(
     return write_table(counts.withColumn("report_date", F.lit(report_date)), out, MANIFEST)
 
 
+def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table of the weekly run in `folder`. Raises `SourceError` unless that run has finished."""
+    manifest = table_path(folder, MANIFEST)
+    if not files.is_complete(spark, manifest) or spark.read.parquet(manifest).isEmpty():
+        raise SourceError(f"There is no finished weekly run in {folder}")
+    return spark.read.parquet(table_path(folder, name))
+
+
+def compare_runs(spark: SparkSession, source: str, previous: str) -> DataFrame:
+    """Which actions of the weekly run in `source` are new, worse, better or resolved since the run in `previous`."""
+    return actions.action_changes(*(read_output(spark, folder, "recommendations") for folder in (previous, source)))
+
+
 def weekly_exception_report(
     spark: SparkSession,
     source: str,

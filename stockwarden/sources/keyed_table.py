@@ -18,7 +18,7 @@ class KeyedTable:
 
     Each version writes only its changed rows, and readers take the newest row of each key. A folder
     counts once Spark has marked it complete, so a stop in mid-write leaves the last version readable.
-    Every `snapshot_every` versions the whole table is written out, which bounds the folders a read
+    After `snapshot_every` versions the whole table is written out, which bounds the folders a read
     must merge. Folders older than the newest snapshot but one are no longer read and can be expired.
     """
 
@@ -55,7 +55,7 @@ class KeyedTable:
             removals = deletes.select(*self._keys, F.lit(False).alias("_live"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         path = self._write(changes, version, "changes")
-        if version > 0 and version % self._snapshot_every == 0:
+        if sum(kind == "changes" for _, kind, _ in self._folders(before=version + 1)) >= self._snapshot_every:
             self._write(self.read(before=version + 1).withColumn("_live", F.lit(True)), version, "snapshot")
         return self._scan([path]).where("_live").select(*self._columns)
 

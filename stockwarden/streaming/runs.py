@@ -43,7 +43,7 @@ def _open_feed(job: StreamJob, source: str, table: str, batches: int) -> DataFra
         folder = job.path(f"replayed_{table}")
         if not files.is_complete(spark, folder):
             _lay_out(rows.select(*job.feeds[table]), folder, batches)
-    return read_feed(spark, folder, table, math.ceil(files.data_file_count(spark, folder) / batches))
+    return read_feed(spark, folder, table, max(round(files.data_file_count(spark, folder) / batches), 1))
 
 
 def catch_up(job: StreamJob, source: str, batches: int = DEFAULT_BATCHES) -> DataFrame:

@@ -34,6 +34,8 @@ def test_weekly_run_repairs_a_stopped_run_and_leaves_nothing_over(
         patch.setattr(dashboard, "dashboard_panels", stop)
         weekly.weekly_run(spark, awkward_source, out)
     assert spark.read.parquet(f"{out}/run_manifest.parquet").count() == 0
+    with pytest.raises(SourceError, match="no finished weekly run"):
+        weekly.read_output(spark, out, "recommendations")
 
     manifest = weekly.weekly_run(harsh_spark, awkward_source, out)
     for (name,) in rows_of(manifest, "output_name"):
@@ -48,6 +50,24 @@ def test_weekly_run_repairs_a_stopped_run_and_leaves_nothing_over(
     assert [line for line in printed if line in set(texts)] == texts
 
 
+def test_two_published_runs_are_compared_action_by_action(spark, make_source, out):
+    def run(week: str, inventory: list, **tables) -> str:
+        products = [(product, "Lamp", None, 10, 50) for product in range(1, 5)]
+        weekly.weekly_run(spark, make_source(products=products, inventory=inventory, **tables), f"{out}/{week}")
+        return f"{out}/{week}"
+
+    short = [(1, 1, 10, 5)]
+    previous = run("first", [(1, 5), (2, 40), (3, 40), (4, 99)], customer_orders=short)
+    latest = run("second", [(1, 40), (2, 5), (3, 99), (4, 40)], customer_orders=short)
+    assert sorted(rows_of(weekly.compare_runs(spark, latest, previous), "subject", "entity_id", "outcome")) == [
+        ("fill", 1, "open"),
+        ("stock", 1, "eased"),
+        ("stock", 2, "escalated"),
+        ("stock", 3, "resolved"),
+        ("stock", 4, "new"),
+    ]
+
+
 def test_weekly_run_writes_nothing_if_a_column_is_missing(spark, make_source, out):
     source = make_source()
     pq.write_table(pa.table({"order_id": [1]}), f"{source}/customer_orders.parquet")

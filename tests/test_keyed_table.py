@@ -39,6 +39,13 @@ def test_every_version_can_be_read_across_snapshots(table, rows, out):
     assert folders_read == {"0000000003-snapshot", "0000000004-changes"}
 
 
+def test_skipped_version_numbers_do_not_put_off_the_snapshot(table, rows):
+    for version in (1, 2, 4):
+        table.commit(version, rows(version, version + 1, "'new'"))
+    assert sorted(rows_of(table.read(), "key")) == [(1,), (2,), (4,)]
+    assert {Path(part).parent.name for part in table.read().inputFiles()} == {"0000000004-snapshot"}
+
+
 def test_one_frame_can_both_upsert_and_delete(table, rows):
     table.seed(rows(0, 3, "'seed'"))
     assert rows_of(table.commit(1, rows(1, 3, "'new'"), keep=F.col("key") == 2)) == [(2, "new")]
