@@ -2,6 +2,7 @@
 
 import time
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -51,6 +52,19 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file."""
+    system, path = _locate(spark, location)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full URI of `location`, for code that does not know Spark's default file system."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def date_in_name_order(spark: SparkSession, folder: str) -> None:
     """Give the files in `folder` modification times that rise with their names, on stores that allow it."""
     system, path = _locate(spark, folder)

@@ -46,19 +46,27 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     )
 
 
-def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Open one table, raising `SourceError` at once if it or a declared column is missing."""
+def catalog_name(source: str, name: str) -> str:
+    """What Spark's catalog calls the table `name` of a catalog source."""
+    database = source.removeprefix(CATALOG_PREFIX)
+    return f"{database}.{name}" if database else name
+
+
+def open_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Open any table of a source as it is stored, raising `SourceError` at once if it is missing."""
     try:
         if in_catalog(source):
-            database = source.removeprefix(CATALOG_PREFIX)
-            rows = spark.table(f"{database}.{name}" if database else name)
-        else:
-            rows = spark.read.parquet(table_path(source, name))
+            return spark.table(catalog_name(source, name))
+        return spark.read.parquet(table_path(source, name))
     except AnalysisException as error:
         if error.getCondition() in _NOT_FOUND:
             raise SourceError(f"Table {name} is missing from {source}") from error
         raise
-    return conform(rows, name)
+
+
+def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Open one of the declared tables, raising `SourceError` at once if it or a declared column is missing."""
+    return conform(open_table(spark, source, name), name)
 
 
 def load_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
