@@ -1,15 +1,23 @@
 """Joins and unions that stay balanced when one key holds much of a table.
 
-None of these forces a broadcast: Spark chooses one when it finds a side small, and shuffles otherwise.
+A side is broadcast only once it has been counted and found small. Beyond that, the same join shuffles.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockwarden.session import SHUFFLE_PARTITIONS
+from stockwarden.session import SHUFFLE_PARTITIONS, materialize
+
+# The session setting for the most rows of ids or digests that are broadcast to spare a large table its shuffle.
+MAX_BROADCAST_KEYS = "spark.stockwarden.maxBroadcastKeys"
+_DEFAULT_MAX_BROADCAST_KEYS = "500000"
+# Key types that survive being written as text and read again, in any time zone.
+_RANGED_TYPES = ("int", "bigint", "string", "date")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,11 +47,65 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle and nothing
     downstream relies on the join's partitioning. An aggregate on the join key, before or after, breaks
     that. Joining on the key's hash as well gives the join a partitioning of its own and restores it.
+    Equal values of different types hash differently, so such keys are left to the join's own coercion.
     """
-    left, right = (side.withColumn("_hash", F.hash(*keys)) for side in (rows, table))
+    alike = [key for key in keys if rows.select(key).dtypes == table.select(key).dtypes]
+    if not alike:
+        return rows.join(table, list(keys), how)
+    left, right = (side.withColumn("_hash", F.hash(*alike)) for side in (rows, table))
     return left.join(right, [*keys, "_hash"], how).drop("_hash")
 
 
+def are_few(keys: DataFrame, count: int | None = None) -> bool:
+    """Whether narrow stored rows are few enough to broadcast. They are counted unless a bound is given."""
+    limit = int(keys.sparkSession.conf.get(MAX_BROADCAST_KEYS, _DEFAULT_MAX_BROADCAST_KEYS))
+    return (keys.count() if count is None else count) <= limit
+
+
+def broadcast_if_few(keys: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark rows for broadcast if they `are_few`. Otherwise their join shuffles."""
+    return F.broadcast(keys) if are_few(keys, count) else keys
+
+
+def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that agree with a row of `wanted` in all its columns, picked out as early as possible.
+
+    The range of each column goes down to the scan, which skips what lies outside it in sorted files.
+    Few keys are broadcast, so that `rows` are not shuffled at all. `wanted` is read twice.
+    """
+    ranged = {key: kind for key, kind in wanted.dtypes if kind in _RANGED_TYPES and (key, kind) in rows.dtypes}
+    ends = (F.array(F.min(key), F.max(key)).cast("array<string>") for key in ranged)
+    count, *ranges = wanted.agg(F.count("*"), *ends).first()
+    for (key, kind), (least, greatest) in zip(ranged.items(), ranges):
+        rows = rows.where(F.col(key).between(F.lit(least).cast(kind), F.lit(greatest).cast(kind)))
+    keys = F.broadcast(wanted) if are_few(wanted, count) else wanted.distinct()
+    return rows.join(keys, wanted.columns, "left_semi").select(*rows.columns)
+
+
+@contextmanager
+def laid_out(rows: DataFrame, key: str, part_rows: int = 1_000_000) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Shuffle stored `rows` by `key` once, and give a function that joins a table with one row per key to them.
+
+    Within the block only those tables move. A key with more than half of `part_rows` is salted over several
+    partitions, so at most two keys per partition are salted and their list is safe to broadcast. The
+    partitions are cached, and one that is lost with its executor is read again from the stored rows.
+    """
+    parts, salt_rows = max(math.ceil(rows.count() / part_rows), 2), max(part_rows // 2, 1)
+    crowded = rows.groupBy(key).agg(F.ceil(F.count("*") / salt_rows).alias("_salts")).where("_salts > 1")
+    crowded = None if crowded.isEmpty() else F.broadcast(materialize(crowded))
+    salts, keys = F.coalesce("_salts", F.lit(1)), [key] if crowded is None else [key, "_salt"]
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side if crowded is None else side.join(crowded, key, "left").withColumn("_salt", salt).drop("_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts)).repartition(parts, *keys)
+    placed = dealt.sortWithinPartitions(*keys).persist()
+    try:
+        yield lambda table: placed.join(salted(table, F.explode(F.sequence(F.lit(0), salts - 1))), keys).drop("_salt")
+    finally:
+        placed.unpersist()
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1000) -> DataFrame:
     """An inner join for keys that repeat on both sides, with each key's output spread over tasks.
 

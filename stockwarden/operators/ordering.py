@@ -22,7 +22,7 @@ from stockwarden.session import SHUFFLE_PARTITIONS, checkpoint
 MIN_BLOCK_ROWS = "spark.stockwarden.minBlockRows"
 _DEFAULT_MIN_BLOCK_ROWS = "1000"
 _BLOCKS_PER_PARTITION = 4
-_MAX_BLOCKS = 4096
+_MAX_BLOCKS = 32_768
 _SAMPLES_PER_BLOCK = 32
 _WHOLE_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 

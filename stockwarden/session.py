@@ -3,10 +3,11 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,7 +45,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by `spark.checkpoint.dir`.
 
-    Only a local session without that setting falls back on a temporary folder.
+    Only a local session without that setting falls back on a temporary folder, which ends with it.
     """
     context = spark.sparkContext
     with _folder_lock:
@@ -53,7 +54,7 @@ def shared_folder(spark: SparkSession) -> str:
         if folder is None:
             if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            folder = tempfile.mkdtemp(prefix="stockwarden-")
+            folder = files.ScratchFolder(spark, Path(tempfile.gettempdir()).resolve().as_uri()).location
         if active is None:
             context.setCheckpointDir(folder)
     return folder
@@ -70,20 +71,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _write_scratch(rows: DataFrame, spark: SparkSession) -> tuple[DataFrame, files.ScratchFolder]:
+def _write_scratch(
+    rows: DataFrame, spark: SparkSession, partition_by: Sequence[str] = ()
+) -> tuple[DataFrame, files.ScratchFolder]:
     scratch = files.ScratchFolder(spark, shared_folder(spark))
     if (scope := _scoped_scratch.get()) is not None:
         scope.append(scratch)
-    rows.write.mode("append").parquet(scratch.location)
+    rows.write.mode("append").partitionBy(*partition_by).parquet(scratch.location)
     return spark.read.schema(rows.schema).parquet(scratch.location), scratch
 
 
-def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, read_with: SparkSession | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` to a scratch table in the shared folder, which lasts until the application ends.
 
     Unlike a checkpoint, a table tells the planner its true size and can be read column by column.
     """
-    table, _ = _write_scratch(rows, read_with or rows.sparkSession)
+    table, _ = _write_scratch(rows, read_with or rows.sparkSession, partition_by)
     return table
 
 

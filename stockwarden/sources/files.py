@@ -44,6 +44,12 @@ def data_file_count(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(path).getFileCount() - is_complete(spark, folder)
 
 
+def byte_count(spark: SparkSession, folder: str) -> int:
+    """The size of all files under `folder`."""
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside `folder`; none if it does not exist."""
     system, path = _locate(spark, folder)
@@ -74,16 +80,25 @@ def date_in_name_order(spark: SparkSession, folder: str) -> None:
         system.setTimes(part, 1000 * (now - age), -1)
 
 
-class ScratchFolder:
-    """A new, uniquely named folder inside `parent`. It is removed when the application ends, if not before."""
+class OwnFolder:
+    """A folder that this application made. No other kind of folder is ever removed."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.location = child(parent, f"scratch-{uuid.uuid4().hex}")
-        self._system, self._path = _locate(spark, self.location)
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.location = location
+        self._system, self._path = _locate(spark, location)
+        if self._system.exists(self._path):
+            raise FileExistsError(location)
         self._system.mkdirs(self._path)
-        self._system.deleteOnExit(self._path)
 
     def remove(self) -> None:
         """Remove the folder now."""
         self._system.delete(self._path, True)
         self._system.cancelDeleteOnExit(self._path)
+
+
+class ScratchFolder(OwnFolder):
+    """A new, uniquely named folder inside `parent`. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, child(parent, f"scratch-{uuid.uuid4().hex}"))
+        self._system.deleteOnExit(self._path)

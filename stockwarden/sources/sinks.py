@@ -25,6 +25,8 @@ def write_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[
 
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """Replace several tables side by side and return them as read back."""
+    if not tables:
+        return {}
     spark = next(iter(tables.values())).sparkSession
     written = concurrently(spark, *(partial(write_table, rows, folder, name) for name, rows in tables.items()))
     return dict(zip(tables, written))

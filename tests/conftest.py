@@ -5,7 +5,7 @@ import pytest
 
 from stockwarden import build_session
 from tests.awkward import awkward_tables
-from tests.support import HARSH_SETTINGS, session_with, write_source
+from tests.support import HARSH_SETTINGS, logged_work, session_with, write_source
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +30,8 @@ def harsh_spark(spark):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,6 +55,11 @@ def make_source(tmp_path_factory):
     return lambda **tables: write_source(tmp_path_factory.mktemp("source"), **tables)
 
 
+@pytest.fixture
+def work_of(spark, tmp_path_factory):
+    return lambda action: logged_work(spark, tmp_path_factory.mktemp("events"), action)
+
+
 @pytest.fixture
 def out(tmp_path) -> str:
     return str(tmp_path / "out")

@@ -1,11 +1,13 @@
 """Helpers to build small sources and to compare results."""
 
 import io
+import json
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.definitions import definition
+from stockwarden.operators.joins import MAX_BROADCAST_KEYS
 from stockwarden.operators.ordering import MIN_BLOCK_ROWS
 from stockwarden.sources.schemas import SCHEMAS
 
@@ -24,6 +27,7 @@ HARSH_SETTINGS = {
     "spark.sql.shuffle.partitions": "5",
     "spark.sql.windowExec.buffer.in.memory.threshold": "8",
     MIN_BLOCK_ROWS: "1",
+    MAX_BROADCAST_KEYS: "0",
     "spark.sql.session.timeZone": "America/Los_Angeles",
 }
 
@@ -126,3 +130,40 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan after adaptive execution has run it."""
     frame.collect()
     return planned(frame)
+
+
+class Work(NamedTuple):
+    """The rows that some Spark jobs read and shuffled, and the plans that they ran."""
+
+    read: int
+    shuffled: int
+    plans: list[str]
+
+    def scans(self, table: str) -> int:
+        """How often an input table was scanned."""
+        return sum(plan.count(f"/{table}.parquet]") for plan in self.plans)
+
+
+def logged_work(spark: SparkSession, folder: Path, action: Callable[[], object]) -> Work:
+    """Run `action` with Spark's event log written to `folder`, and add up what the log records."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = list(map(json.loads, (folder / "events").read_bytes().splitlines()))
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return Work(
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        [event["physicalPlanDescription"] for event in events if event["Event"].endswith("SQLExecutionStart")],
+    )
