@@ -20,8 +20,10 @@ DELIVERED = "Delivered"
 IN_TRANSIT = "In Transit"
 CANCELLED = "Cancelled"
 
-MONEY = "decimal(18,2)"
+# The value of any order that the tables can hold, and the narrower types of some published columns.
+EXACT_MONEY = "decimal(38,2)"
 MONEY_TOTAL = "decimal(28,2)"
+MONEY = "decimal(18,2)"
 
 
 def days_of_supply() -> Column:
@@ -77,9 +79,14 @@ def has_positive_amounts() -> Column:
     return F.expr("quantity_ordered > 0 AND unit_cost > 0")
 
 
-def order_value(quantity: str = "quantity_ordered", as_type: str = MONEY) -> Column:
-    """Quantity times `unit_cost` in whole cents; null if it is unknown or too large for the type."""
-    return F.round(F.col(quantity) * F.col("unit_cost"), 2).try_cast(as_type)
+def order_value(quantity: str = "quantity_ordered") -> Column:
+    """Quantity times `unit_cost` in whole cents, exact at any size; null only if either is unknown."""
+    return F.round(F.col(quantity) * F.col("unit_cost"), 2).cast(EXACT_MONEY)
+
+
+def published(amount: Column | str, as_type: str = MONEY) -> Column:
+    """An amount in the type of a published column; null if it does not fit. Rank and add up amounts before this."""
+    return as_column(amount).try_cast(as_type)
 
 
 def on_time_rate(delivered: Column | str = "delivered_orders", late: Column | str = "late_deliveries") -> Column:

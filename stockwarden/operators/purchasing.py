@@ -16,6 +16,7 @@ from stockwarden.functions.supply import (
     is_in_transit,
     late_or_open,
     order_value,
+    published,
 )
 from stockwarden.operators.joins import listed_in, lookup
 from stockwarden.operators.ordering import number_rows, top_rows
@@ -69,15 +70,16 @@ def top_late_orders(late: DataFrame, count: int = DEFAULT_THRESHOLDS.top_late) -
         "vendor_name",
         "status",
         "days_late",
-        "order_value",
+        published("order_value").alias("order_value"),
         delay.alias("delay_label"),
         money("order_value").alias("value_label"),
     )
 
 
 def top_value_orders(late: DataFrame, count: int = DEFAULT_THRESHOLDS.top_late) -> DataFrame:
-    """The late or open orders with the most money at stake."""
-    return top_rows(late, _highest_first("order_value"), count).select(
+    """The late or open orders with the most money at stake, ranked by their exact values."""
+    top = top_rows(late, _highest_first("order_value"), count).withColumn("order_value", published("order_value"))
+    return top.select(
         "row_no", "po_id", "product_name", "vendor_name", "status", "expected_delivery", "days_late", "order_value"
     )
 
@@ -87,7 +89,7 @@ def open_order_aging(orders: DataFrame, vendors: DataFrame, today: date) -> Data
     aged = orders.where(is_in_transit()).select(
         "vendor_id",
         F.datediff(F.lit(today), "expected_delivery").alias("age"),
-        order_value(as_type=MONEY_TOTAL).alias("value"),
+        order_value().alias("value"),
     )
     counts = aged.groupBy("vendor_id").agg(
         F.expr("count_if(age <= 0) AS not_due"),
@@ -96,7 +98,7 @@ def open_order_aging(orders: DataFrame, vendors: DataFrame, today: date) -> Data
         F.expr("count_if(age >= 15) AS overdue_15_up"),
         F.expr("count_if(age IS NULL) AS no_date"),
         F.expr("max(IF(age > 0, age, NULL)) AS oldest_days"),
-        total(F.expr("IF(age > 0, value, NULL)")).cast(MONEY_TOTAL).alias("overdue_value"),
+        published(total(F.expr("IF(age > 0, value, NULL)")), MONEY_TOTAL).alias("overdue_value"),
     )
     return vendors.select("vendor_id", "vendor_name").join(counts, "vendor_id")
 
@@ -107,16 +109,16 @@ def vendor_risk_exposure(orders: DataFrame, vendors: DataFrame, risk: DataFrame)
     per_product = (
         orders.where(is_in_transit())
         .groupBy("vendor_id", "product_id")
-        .agg(F.count("*").alias("orders"), F.sum(order_value(as_type=MONEY_TOTAL)).alias("value"))
+        .agg(F.count("*").alias("orders"), F.sum(order_value()).alias("value"))
     )
     per_vendor = (
         lookup(per_product, urgent, ["product_id"], "left")
         .groupBy("vendor_id")
         .agg(
             F.sum("orders").alias("open_orders"),
-            total("value").cast(MONEY_TOTAL).alias("open_value"),
+            published(total("value"), MONEY_TOTAL).alias("open_value"),
             F.count("urgent").alias("urgent_products"),
-            total(F.expr("IF(urgent, value, NULL)")).cast(MONEY_TOTAL).alias("urgent_value"),
+            published(total(F.expr("IF(urgent, value, NULL)")), MONEY_TOTAL).alias("urgent_value"),
         )
     )
     record = delivery_counts(orders, "vendor_id").selectExpr(

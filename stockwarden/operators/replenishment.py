@@ -15,6 +15,7 @@ from stockwarden.functions.supply import (
     is_in_transit,
     lead_days,
     order_value,
+    published,
     risk_level,
 )
 from stockwarden.operators.inventory import flagged_inventory
@@ -34,12 +35,12 @@ def _demand_lines(lines: DataFrame, first_day: date, weeks: int) -> DataFrame:
 
 
 def weekly_demand(lines: DataFrame, first_day: date, weeks: int) -> DataFrame:
-    """Requested `units` per product and `week_no`, counted from 0 at `first_day`. Empty weeks have no row."""
+    """Order `lines` and requested `units` per product and `week_no`, from 0 at `first_day`. Empty weeks have no row."""
     week_no = F.floor(F.datediff(utc_day("ordered_at"), F.lit(first_day)) / 7).cast("int")
     return (
         _demand_lines(lines, first_day, weeks)
         .groupBy("product_id", week_no.alias("week_no"))
-        .agg(F.sum("quantity_requested").alias("units"))
+        .agg(F.sum("quantity_requested").alias("units"), F.count("*").alias("lines"))
     )
 
 
@@ -146,7 +147,7 @@ def reorder_plan(risk: DataFrame, orders: DataFrame, vendors: DataFrame) -> Data
             or_zero("on_order").alias("on_order"),
             F.greatest(needed, F.lit(0)).alias("order_quantity"),
         )
-        .withColumn("order_value", order_value("order_quantity"))
+        .withColumn("order_value", published(order_value("order_quantity")))
     )
 
 

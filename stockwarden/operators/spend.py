@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 
 from stockwarden.config import DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.functions.numbers import or_zero, total
-from stockwarden.functions.supply import MONEY_TOTAL, has_positive_amounts, is_delivered, is_late, order_value
+from stockwarden.functions.supply import (
+    MONEY_TOTAL,
+    has_positive_amounts,
+    is_delivered,
+    is_late,
+    order_value,
+    published,
+)
 from stockwarden.operators.joins import listed_in, lookup
 from stockwarden.operators.ordering import scan
 from stockwarden.operators.vendors import delivery_counts
@@ -29,7 +36,7 @@ def abc_classes(
     spent = (
         orders.where(is_delivered() & has_positive_amounts())
         .groupBy("product_id")
-        .agg(F.sum(order_value(as_type=MONEY_TOTAL)).alias("spend"))
+        .agg(F.sum(order_value()).alias("spend"))
     )
     tiers = risk.select("product_id", "risk_level")
     catalog = products.join(spent, "product_id", "left").join(tiers, "product_id", "left")
@@ -54,7 +61,7 @@ def spend_cube(
 
     `rolled_up` adds 4, 2 and 1 for country, category and quarter being summed over.
     """
-    value = order_value(as_type=MONEY_TOTAL)
+    value = order_value()
     per_vendor = (
         orders.where(is_delivered())
         .join(products, "product_id")
@@ -84,8 +91,8 @@ def spend_cube(
         .agg(
             F.sum("orders").alias("order_count"),
             F.count("*").alias("vendor_count"),
-            total("spend").cast(MONEY_TOTAL).alias("spend"),
-            total("late_spend").cast(MONEY_TOTAL).alias("late_spend"),
+            published(total("spend"), MONEY_TOTAL).alias("spend"),
+            published(total("late_spend"), MONEY_TOTAL).alias("late_spend"),
         )
     )
 
