@@ -1,16 +1,29 @@
 """Upserts and deletes on plain Parquet, for the jobs that keep a table current."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockwarden.operators.joins import matching
 from stockwarden.operators.ordering import latest_per_key
 from stockwarden.sources import files
 
 _FOLDER_NAME = re.compile(r"(?P<version>[0-9]+)-(?P<kind>changes|snapshot)")
+# Versions are filed by the thousand, so that finding the newest does not list all the others.
+_VERSIONS_PER_SERIES = 1000
+# Rewriting the table waits until the changes are this share of it, or fill this many folders.
+_SNAPSHOT_SHARE = 0.25
+_MAX_CHANGE_FOLDERS = 256
+
+
+class _Folder(NamedTuple):
+    version: int
+    is_snapshot: bool
+    path: str
 
 
 class KeyedTable:
@@ -18,8 +31,11 @@ class KeyedTable:
 
     Each version writes only its changed rows, and readers take the newest row of each key. A folder
     counts once Spark has marked it complete, so a stop in mid-write leaves the last version readable.
-    After `snapshot_every` versions the whole table is written out, which bounds the folders a read
-    must merge. Folders older than the newest snapshot but one are no longer read and can be expired.
+    Files are sorted by `keys`, so name first the one in which a batch's rows lie closest, such as a week.
+
+    After `snapshot_every` versions or more the whole table is written out, which bounds the folders a
+    read must merge. Folders older than the newest snapshot but one are no longer read. Those that this
+    object wrote are then removed, and `expired` names the others.
     """
 
     def __init__(
@@ -32,15 +48,16 @@ class KeyedTable:
         fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).toNullable().fields
         self._columns = [field.name for field in fields]
         self._stored_schema = StructType(list(fields)).add("_version", "long").add("_live", "boolean")
+        self._written: dict[_Folder, files.OwnFolder] = {}
 
     def next_version(self) -> int:
         """The number after the newest complete version; 0 for a table that has none."""
-        return max((version for version, _, _ in self._folders()), default=-1) + 1
+        return next((folder.version + 1 for folder in self._complete_folders()), 0)
 
     def seed(self, rows: DataFrame) -> None:
         """Make `rows` version 0, unless the table already has content."""
         if self.next_version() == 0:
-            self._write(rows.withColumn("_live", F.lit(True)), 0, "snapshot")
+            self._write(rows.withColumn("_live", F.lit(True)), 0, is_snapshot=True)
 
     def commit(
         self, version: int, rows: DataFrame, deletes: DataFrame | None = None, keep: Column | bool = True
@@ -54,56 +71,80 @@ class KeyedTable:
         if deletes is not None:
             removals = deletes.select(*self._keys, F.lit(False).alias("_live"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        path = self._write(changes, version, "changes")
-        if sum(kind == "changes" for _, kind, _ in self._folders(before=version + 1)) >= self._snapshot_every:
-            self._write(self.read(before=version + 1).withColumn("_live", F.lit(True)), version, "snapshot")
-        return self._scan([path]).where("_live").select(*self._columns)
+        written = self._write(changes, version, is_snapshot=False)
+        if self._is_snapshot_due(in_use := self._folders(before=version + 1)):
+            whole = self.read(before=version + 1).repartitionByRange(*self._keys)
+            self._write(whole.withColumn("_live", F.lit(True)), version, is_snapshot=True)
+            for folder in [folder for folder in self._written if folder < in_use[-1]]:
+                self._written.pop(folder).remove()
+        return self._scan([written]).where("_live").select(*self._columns)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The whole table, now or as it stood before a version."""
+        """The whole table, now or as it stood before a version that has not expired."""
         folders = self._folders(before)
-        snapshot = [path for _, kind, path in folders if kind == "snapshot"]
-        changed = [path for _, kind, path in folders if kind == "changes"]
-        if not changed:
-            return self._scan(snapshot).select(*self._columns)
-        changes = self._scan(changed)
+        snapshot = self._scan([folder for folder in folders if folder.is_snapshot])
+        if all(folder.is_snapshot for folder in folders):
+            return snapshot.select(*self._columns)
+        changes = self._scan([folder for folder in folders if not folder.is_snapshot])
         current = self._newest(changes, self._columns)
-        if not snapshot:
-            return current
-        return self._scan(snapshot).join(changes, self._keys, "left_anti").select(*self._columns).union(current)
+        return snapshot.join(changes, self._keys, "left_anti").select(*self._columns).union(current)
 
     def find(self, wanted: DataFrame, before: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
-        """The rows that match `wanted`, which holds distinct values of some or all of the key columns.
+        """The rows that match `wanted`, a cheap frame with values of some or all of the key columns.
 
-        They are picked out before versions are merged, so only the matches are shuffled. Naming `columns`
-        besides the keys spares reading the others.
+        They are picked out in the scan, before versions are merged, so only the matches are shuffled.
+        Naming `columns` besides the keys spares reading the others.
         """
-        rows = self._scan([path for _, _, path in self._folders(before)])
-        matches = rows.join(wanted, wanted.columns, "left_semi")
+        folders = self._folders(before)
+        matches = matching(self._scan(folders), wanted) if folders else self._scan([])
         return self._newest(matches, self._columns if columns is None else [*self._keys, *columns])
 
+    def expired(self) -> list[str]:
+        """The folders that no reader needs any more, for a retention job to delete."""
+        folders = list(self._complete_folders())
+        snapshots = [at for at, folder in enumerate(folders) if folder.is_snapshot]
+        return [folder.path for folder in folders[snapshots[1] + 1 :]] if len(snapshots) > 1 else []
+
+    def _is_snapshot_due(self, in_use: Sequence[_Folder]) -> bool:
+        change_count = sum(not folder.is_snapshot for folder in in_use)
+        if change_count < self._snapshot_every:
+            return False
+        *newer, oldest = (files.byte_count(self._spark, folder.path) for folder in in_use)
+        return change_count >= _MAX_CHANGE_FOLDERS or sum(newer) >= _SNAPSHOT_SHARE * oldest
+
     def _newest(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         age = ["_version", "_live"]
         return latest_per_key(rows.select(*columns, *age), self._keys, age).where("_live").select(*columns)
 
-    def _folders(self, before: int | None = None) -> list[tuple[int, str, str]]:
-        """(version, kind, path) of the complete folders back to the newest snapshot, newest first."""
+    def _complete_folders(self) -> Iterator[_Folder]:
+        """Newest first, and listed only as far back as they are asked for."""
+        for series in filter(str.isdigit, reversed(files.child_names(self._spark, self.folder))):
+            for name in reversed(files.child_names(self._spark, files.child(self.folder, series))):
+                parts, path = _FOLDER_NAME.fullmatch(name), files.child(self.folder, f"{series}/{name}")
+                if parts and files.is_complete(self._spark, path):
+                    yield _Folder(int(parts["version"]), parts["kind"] == "snapshot", path)
+
+    def _folders(self, before: int | None = None) -> list[_Folder]:
+        """The folders that make up the table, from the newest back to a snapshot."""
         found = []
-        for name in reversed(files.child_names(self._spark, self.folder)):
-            parts, path = _FOLDER_NAME.fullmatch(name), files.child(self.folder, name)
-            if parts and (before is None or int(parts["version"]) < before) and files.is_complete(self._spark, path):
-                found.append((int(parts["version"]), parts["kind"], path))
-                if parts["kind"] == "snapshot":
+        for folder in self._complete_folders():
+            if before is None or folder.version < before:
+                found.append(folder)
+                if folder.is_snapshot:
                     break
         return found
 
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
-        rows = self._spark.read.schema(self._stored_schema).parquet(*paths)
-        return rows if paths else rows.limit(0)
+    def _scan(self, folders: Sequence[_Folder]) -> DataFrame:
+        rows = self._spark.read.schema(self._stored_schema).parquet(*(folder.path for folder in folders))
+        return rows if folders else rows.limit(0)
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> str:
-        path = files.child(self.folder, f"{version:010d}-{kind}")
-        if not files.is_complete(self._spark, path):
+    def _write(self, rows: DataFrame, version: int, is_snapshot: bool) -> _Folder:
+        name = f"{version // _VERSIONS_PER_SERIES:07d}/{version:010d}-{'snapshot' if is_snapshot else 'changes'}"
+        folder = _Folder(version, is_snapshot, files.child(self.folder, name))
+        if not files.exists(self._spark, folder.path):
+            self._written[folder] = files.OwnFolder(self._spark, folder.path)
+        if not files.is_complete(self._spark, folder.path):
             stored = rows.withColumn("_version", F.lit(version)).to(self._stored_schema)
-            stored.write.mode("overwrite").options(**files.MARK_COMPLETE).parquet(path)
-        return path
+            writer = stored.sortWithinPartitions(*self._keys).write.mode("overwrite")
+            writer.options(**files.MARK_COMPLETE).parquet(folder.path)
+        return folder

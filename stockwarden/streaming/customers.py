@@ -14,7 +14,7 @@ from stockwarden.operators.joins import listed_in, union_all
 from stockwarden.session import concurrently
 from stockwarden.sources.schemas import SCHEMAS
 from stockwarden.streaming.job import StreamJob
-from stockwarden.streaming.journal import Journal, day_span
+from stockwarden.streaming.journal import Journal, rows_per_day
 
 _QUANTITIES = ("quantity_requested", "quantity_fulfilled")
 
@@ -74,7 +74,7 @@ class FillAlerts(StreamJob):
             "fill_alerts",
             "product_id bigint, window_start date, line_count bigint, units_requested bigint, "
             "units_fulfilled bigint, fill_rate_pct double",
-            ["product_id", "window_start"],
+            ["window_start", "product_id"],
         )
 
     def transform(self, lines: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ class DailyService(StreamJob):
     """Fill figures per warehouse and day. Resent lines count once; undated or very late ones are set aside."""
 
     feeds = {"customer_orders": tuple(SCHEMAS["customer_orders"])}
-    _KEYS = ("warehouse_id", "order_day")
+    _KEYS = ("order_day", "warehouse_id")
     _SUMS = ("line_count", "units_requested", "units_fulfilled", "backorder_count")
 
     def __init__(self, spark: SparkSession, out: str, warehouses: DataFrame, max_delay_hours: int = 72) -> None:
@@ -128,8 +128,7 @@ class DailyService(StreamJob):
         return lines
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        days = day_span(batch, "received_at")
-        if days is None:
+        if not (days := rows_per_day(batch, "received_at")):
             return
         lines = self.seen.append_unseen(version, batch, days)
         delay = F.unix_micros("received_at") - F.unix_micros("ordered_at")

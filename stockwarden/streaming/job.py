@@ -16,12 +16,13 @@ from stockwarden.sources.schemas import ddl
 log = logging.getLogger(__name__)
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Spark skips a file that is more than this much older than the newest it has seen. No file can be.
+_ANY_FILE_AGE = f"{2**62}ms"
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files that land in `folder`, oldest first, in the declared schema of `table`."""
-    # By default Spark ignores a file that is a week older than the newest it has seen.
-    reader = spark.readStream.schema(ddl(table)).option("maxFileAge", "3650d")
+    """Stream the Parquet files that land in `folder`, whatever their dates, in the declared schema of `table`."""
+    reader = spark.readStream.schema(ddl(table)).option("maxFileAge", _ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -1,37 +1,33 @@
 """An append-only record of a feed's rows, which recognises resent rows however late they come."""
 
-from collections.abc import Sequence
-from datetime import date, timedelta
-from typing import NamedTuple
+from collections.abc import Container, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.functions.dates import utc_day
+from stockwarden.operators.joins import broadcast_if_few
 from stockwarden.sources import files
 from stockwarden.sources.schemas import ddl
 
+_DAY_FOLDER = "day_no="
 
-class Days(NamedTuple):
-    """A range of UTC days, both ends included."""
 
-    first: date
-    last: date
+def _day_no(instant: str) -> Column:
+    return F.unix_date(utc_day(instant)).alias("day_no")
 
 
-def day_span(rows: DataFrame, instant: str, margin_days: int = 0) -> Days | None:
-    """The days that a timestamp column covers, widened by a margin; None if there are no rows."""
-    first, last = rows.agg(F.min(utc_day(instant)), F.max(utc_day(instant))).first()
-    margin = timedelta(days=margin_days)
-    return first and Days(max(first, date.min + margin) - margin, min(last, date.max - margin) + margin)
+def rows_per_day(rows: DataFrame, instant: str) -> dict[int, int]:
+    """How many rows fall on each UTC day of a timestamp column. Days are numbered from 1970."""
+    return dict(rows.groupBy(_day_no(instant)).count().collect())
 
 
 class Journal:
-    """Some `columns` of the feed `table`, each row stamped with the day of `instant`.
+    """Some `columns` of the feed `table`, filed by the day of `instant`, which is never null.
 
     Deduplicating in the state store without a watermark would keep every row ever seen on the executors.
-    Here history stays in Parquet, with each version filed under the last day it covers. A batch opens
-    only the folders that reach its own days, so its cost follows how late its rows are, not the job's age.
+    Here history stays in Parquet. A batch opens only the days on which it has rows, and of those it
+    shuffles only the rows that it may repeat, so its cost follows its own size and not the job's age.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: str, instant: str, columns: Sequence[str]) -> None:
@@ -39,29 +35,33 @@ class Journal:
         self._folder = folder
         self._instant = instant
         self._columns = list(columns)
-        self._schema = f"{ddl(table, columns)}, day date, last_day date, version long"
+        self._schema = f"{ddl(table, columns)}, row_hash long, day_no int, version long"
 
-    def read(self, before: int, days: Days) -> DataFrame:
-        """The rows recorded before a version whose instant falls within `days`."""
-        names = files.child_names(self._spark, self._folder)
-        recent = [files.child(self._folder, name) for name in names if name >= f"last_day={days.first}"]
-        reader = self._spark.read.schema(self._schema)
-        rows = reader.option("basePath", self._folder).parquet(*recent) if recent else reader.parquet().limit(0)
-        return rows.where((F.col("version") < before) & F.col("day").between(*days)).select(*self._columns)
+    def read(self, before: int, days: Container[int]) -> DataFrame:
+        """The rows of some days that were recorded before a version."""
+        return self._open(days).where(F.col("version") < before).select(*self._columns)
 
-    def append_unseen(self, version: int, rows: DataFrame, days: Days) -> DataFrame:
+    def append_unseen(self, version: int, rows: DataFrame, days: dict[int, int]) -> DataFrame:
         """Record and return one copy of each row that no earlier version holds. Null equals null.
 
-        `days` is the `day_span` of the rows. An earlier attempt at the same version is replaced.
+        `days` is the `rows_per_day` of the rows. An earlier attempt at the same version is replaced.
         """
-        seen = self.read(version, days).withColumn("seen", F.lit(True))
+        sent = rows.select(*self._columns, F.xxhash64(*self._columns).alias("row_hash"))
+        hashes = broadcast_if_few(sent.select("row_hash").distinct(), sum(days.values()))
+        alike = self._open(days).where(F.col("version") < version).join(hashes, "row_hash", "left_semi")
         unseen = (
-            seen.unionByName(rows.select(*self._columns), allowMissingColumns=True)
-            .groupBy(*self._columns)
-            .agg(F.count("seen").alias("seen"))
+            alike.unionByName(sent, allowMissingColumns=True)
+            .groupBy(*sent.columns)
+            .agg(F.count("version").alias("seen"))
             .where("seen = 0")
-            .select(*self._columns, utc_day(self._instant).alias("day"))
+            .select(*sent.columns, _day_no(self._instant), F.lit(version).alias("version"))
         )
-        path = files.child(self._folder, f"last_day={days.last}/version={version}")
-        unseen.write.mode("overwrite").parquet(path)
-        return self._spark.read.schema(unseen.schema).parquet(path).drop("day")
+        writer = unseen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("day_no", "version").parquet(self._folder)
+        return self._open(days).where(F.col("version") == version).select(*self._columns)
+
+    def _open(self, days: Container[int]) -> DataFrame:
+        names = (name for name in files.child_names(self._spark, self._folder) if name.startswith(_DAY_FOLDER))
+        paths = [files.child(self._folder, name) for name in names if int(name.removeprefix(_DAY_FOLDER)) in days]
+        reader = self._spark.read.schema(self._schema)
+        return reader.option("basePath", self._folder).parquet(*paths) if paths else reader.parquet().limit(0)

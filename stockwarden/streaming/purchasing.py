@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockwarden.config import DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.functions.dates import week_start
 from stockwarden.functions.numbers import scaled_ratio
-from stockwarden.functions.supply import is_delivered, is_late, meets, on_time_rate
+from stockwarden.functions.supply import EXACT_MONEY, is_delivered, is_late, meets, on_time_rate, published
 from stockwarden.operators.changes import UPDATE_ORDER, latest_updates
 from stockwarden.operators.joins import listed_in, union_all
 from stockwarden.operators.purchasing import late_orders
@@ -44,7 +44,7 @@ class LateOrderWatchlist(StreamJob):
         self.table = self.keyed_table(
             "late_order_watchlist",
             "po_id string, product_name string, vendor_name string, status string, expected_delivery date, "
-            "days_late int, order_value decimal(18,2)",
+            f"days_late int, order_value {EXACT_MONEY}",
             ["po_id"],
         )
 
@@ -62,6 +62,9 @@ class LateOrderWatchlist(StreamJob):
         changed = self.stage(batch)
         self.table.commit(version, self._watched(changed.where("NOT is_delete")), deletes=changed)
 
+    def result(self) -> DataFrame:
+        return self.table.read().withColumn("order_value", published("order_value"))
+
 
 class WeeklyVendorScorecard(StreamJob):
     """On-time figures per vendor and delivery week. A corrected or deleted delivery is taken back.
@@ -71,7 +74,7 @@ class WeeklyVendorScorecard(StreamJob):
 
     feeds = {"po_updates": _DELIVERY}
     output_mode = "update"
-    _KEYS = ("vendor_id", "week_start")
+    _KEYS = ("week_start", "vendor_id")
     _SUMS = ("delivered_orders", "late_deliveries", "total_days_late")
 
     def __init__(
@@ -109,7 +112,7 @@ class WeeklyVendorScorecard(StreamJob):
 
         change = union_all([self._contribution(counted, 1), self._contribution(taken_back, -1)])
         weeks = (
-            union_all([change, self.table.find(change.select(*self._KEYS).distinct(), before=version)])
+            union_all([change, self.table.find(change.select(*self._KEYS), before=version)])
             .groupBy(*self._KEYS)
             .agg(*(F.sum(name).alias(name) for name in self._SUMS))
             .withColumns(

@@ -1,11 +1,10 @@
 """Run the streaming jobs over the feeds of a source, as functions of `(spark, source)`.
 
 Each works off everything that has arrived, in about `batches` micro-batches, and returns the job's
-table. Called again with the same `out` it resumes from its checkpoint and reads only new files, so a
+table. Called again with the same `out` it resumes from its checkpoint and takes in only new rows, so a
 scheduler can call it as often as the table should be fresh.
 """
 
-import math
 from datetime import date
 from functools import partial
 
@@ -13,45 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockwarden.config import DEFAULT_REPORT_DATE, DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.session import concurrently, new_folder
-from stockwarden.sources import files
-from stockwarden.sources.tables import in_catalog, load_table, load_tables, table_path
+from stockwarden.sources.tables import load_table, load_tables
 from stockwarden.streaming.customers import BackorderBursts, DailyService, FillAlerts, FillRates
-from stockwarden.streaming.job import StreamJob, read_feed
+from stockwarden.streaming.feeds import open_feed
+from stockwarden.streaming.job import StreamJob
 from stockwarden.streaming.purchasing import LateOrderWatchlist, WeeklyVendorScorecard
 from stockwarden.streaming.warehouses import ReceiptMatching, SafetyStockAlerts
 
 DEFAULT_BATCHES = 3
-_MIN_ROWS_PER_TASK = 100_000
-
-
-def _lay_out(rows: DataFrame, folder: str, batches: int) -> None:
-    """Copy `rows`, unchanged and in their stored order, to enough files for `batches` parallel batches."""
-    spark = rows.sparkSession
-    per_batch = math.ceil(rows.count() / batches)
-    tasks = min(spark.sparkContext.defaultParallelism, max(per_batch // _MIN_ROWS_PER_TASK, 1))
-    writer = rows.write.mode("overwrite").options(**files.MARK_COMPLETE)
-    writer.option("maxRecordsPerFile", math.ceil(per_batch / tasks)).parquet(folder)
-    files.date_in_name_order(spark, folder)
-
-
-def _open_feed(job: StreamJob, source: str, table: str, batches: int) -> DataFrame:
-    """Stream a folder in place. A single file or a catalog table cannot be followed, and is replayed from a copy."""
-    spark = job.spark
-    rows = load_table(spark, source, table)
-    folder = table_path(source, table)
-    if in_catalog(source) or not files.is_folder(spark, folder):
-        folder = job.path(f"replayed_{table}")
-        if not files.is_complete(spark, folder):
-            _lay_out(rows.select(*job.feeds[table]), folder, batches)
-    return read_feed(spark, folder, table, max(round(files.data_file_count(spark, folder) / batches), 1))
 
 
 def catch_up(job: StreamJob, source: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Run `job` until it has seen every row of its feeds in `source`, and return its table."""
     if batches < 1:
         raise ValueError(f"batches must be at least 1, got {batches}")
-    feeds = concurrently(job.spark, *(partial(_open_feed, job, source, table, batches) for table in job.feeds))
-    job.start(*feeds).awaitTermination()
+    openers = (
+        partial(open_feed, job.spark, source, table, columns, job.path(f"replayed_{table}"), batches)
+        for table, columns in job.feeds.items()
+    )
+    job.start(*concurrently(job.spark, *openers)).awaitTermination()
     return job.result()
 
 

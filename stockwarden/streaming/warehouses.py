@@ -1,6 +1,7 @@
 """Live checks on the stream of warehouse movements."""
 
 import math
+import sys
 from datetime import date, timedelta
 from functools import partial
 
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 from stockwarden.functions.dates import MICROS_PER_HOUR, utc_midnight
 from stockwarden.functions.supply import is_delivered
 from stockwarden.operators.changes import UPDATE_ORDER
-from stockwarden.operators.joins import lookup, union_all
+from stockwarden.operators.joins import broadcast_if_few, lookup, matching, union_all
 from stockwarden.operators.ordering import earliest_per_key
 from stockwarden.operators.warehouses import safety_stock_alerts
 from stockwarden.session import concurrently
 from stockwarden.streaming.job import StreamJob
-from stockwarden.streaming.journal import Days, Journal, day_span
+from stockwarden.streaming.journal import Journal, rows_per_day
 
 
 class SafetyStockAlerts(StreamJob):
@@ -51,11 +52,10 @@ class SafetyStockAlerts(StreamJob):
         return usable.where(F.col("moved_at") >= utc_midnight(self.first_day))
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        days = day_span(batch, "moved_at")
-        if days is None:
+        if not (days := rows_per_day(batch, "moved_at")):
             return
         arrived = self.ledger.append_unseen(version, batch, days)
-        held = self.balances.find(arrived.select("product_id").distinct(), before=version, columns=["closing"])
+        held = self.balances.find(arrived.select("product_id"), before=version, columns=["closing"])
         touched = self.balances.commit(
             version,
             arrived.groupBy("product_id")
@@ -66,10 +66,10 @@ class SafetyStockAlerts(StreamJob):
         )
 
         def affected(rows: DataFrame, *columns: str) -> DataFrame:
-            stretches = touched.select("product_id", "since", *columns)
+            stretches = broadcast_if_few(touched.select("product_id", "since", *columns), sum(days.values()))
             return lookup(rows, stretches, ["product_id"]).where("moved_at >= since").drop("since")
 
-        replayed = affected(self.ledger.read(version + 1, Days(days.first, date.max)), "safety_stock", "closing")
+        replayed = affected(self.ledger.read(version + 1, range(min(days), sys.maxsize)), "safety_stock", "closing")
         outdated = affected(self.table.find(touched.select("product_id"), before=version, columns=["moved_at"]))
         self.table.commit(version, safety_stock_alerts(replayed), deletes=outdated)
 
@@ -112,25 +112,26 @@ class ReceiptMatching(StreamJob):
 
     def _record_receipts(self, batch: DataFrame, version: int) -> None:
         receipts = batch.where("movement_id IS NOT NULL")
-        if days := day_span(receipts, "moved_at"):
+        if days := rows_per_day(receipts, "moved_at"):
             self.receipts.append_unseen(version, receipts, days)
 
-    def _first_notices(self, batch: DataFrame, version: int) -> tuple[DataFrame, Days | None]:
+    def _first_notices(self, batch: DataFrame, version: int) -> tuple[DataFrame, set[int]]:
         """The notice of every order that the batch mentions, and the days on which their receipts can lie."""
-        known = self.table.find(batch.select("po_id").distinct(), before=version)
+        known = self.table.find(batch.select("po_id"), before=version)
         candidates = union_all([known, batch.where("update_id IS NOT NULL")]).select(*self._NOTICE)
         notices = self.stage(earliest_per_key(candidates, ["po_id"], ["noticed_at", "update_id"]))
-        return notices, day_span(notices, "noticed_at", math.ceil(max(self.hours_before, self.hours_after) / 24))
+        shifts = range(-math.ceil(self.hours_before / 24), math.ceil(self.hours_after / 24) + 1)
+        return notices, {day + shift for day in rows_per_day(notices, "noticed_at") for shift in shifts}
 
     def apply(self, batch: DataFrame, version: int) -> None:
         batch = self.stage(batch)
         _, (notices, days) = concurrently(
             self.spark, partial(self._record_receipts, batch, version), partial(self._first_notices, batch, version)
         )
-        if days is None:
+        if not days:
             return
 
-        nearby = self.receipts.read(version + 1, days)
+        nearby = matching(self.receipts.read(version + 1, days), notices.select("po_id"))
         offset = F.unix_micros("moved_at") - F.unix_micros("noticed_at")
         received = (
             lookup(nearby, notices, ["po_id"])

@@ -73,7 +73,27 @@ def test_failed_write_leaves_the_last_version_readable(table, rows):
 def test_files_without_the_complete_marker_do_not_count(table, rows, out):
     table.seed(rows(0, 1, "'seed'"))
     unfinished = rows(0, 5, "'half'").selectExpr("*", "1L AS _version", "true AS _live").write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/0000000001-changes")
+    unfinished = unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unfinished.parquet(f"{out}/0000000/0000000001-changes")
     assert rows_of(table.read()) == [(0, "seed")]
     table.commit(1, rows(1, 2, "'whole'"))
     assert sorted(rows_of(table.read())) == [(0, "seed"), (1, "whole")]
+
+
+def test_only_own_old_versions_are_removed_and_the_others_are_named(spark, table, rows, out):
+    KeyedTable(spark, out, "key bigint, value string", ["key"]).seed(rows(0, 2, "'earlier run'"))
+    for version in range(997, 1003):
+        table.commit(version, rows(1, 2, f"'v{version}'"))
+    assert sorted(rows_of(table.read())) == [(0, "earlier run"), (1, "v1002")]
+    assert sorted(rows_of(table.read(before=1002))) == [(0, "earlier run"), (1, "v1001")]
+    assert sorted(path.name for path in Path(out, "0000000").iterdir()) == ["0000000000-snapshot", "0000000999-snapshot"]
+    assert table.expired() == [f"{out}/0000000/0000000000-snapshot"]
+
+
+def test_small_changes_neither_rewrite_nor_scan_a_large_table(table, rows, out, work_of):
+    table.seed(rows(0, 400_000, "md5(string(id))"))
+    for version in range(1, 5):
+        table.commit(version, rows(version, version + 1, "'new'"))
+    assert len(list(Path(out).glob("*/*-snapshot"))) == 1
+    work = work_of(lambda: table.find(rows(3, 6, "''").select("key")).collect())
+    assert work.read < 50_000 and work.shuffled < 50

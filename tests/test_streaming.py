@@ -1,5 +1,6 @@
 """Streaming jobs reach the same table whatever the arrival order, and across stops and restarts."""
 
+import os
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -9,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from stockwarden.cli import commands
 from stockwarden.sources.keyed_table import KeyedTable
+from stockwarden.sources.tables import SourceError, load_table
 from stockwarden.streaming import runs
-from stockwarden.streaming.journal import Journal, day_span
+from stockwarden.streaming.job import state_settings
+from stockwarden.streaming.journal import Journal, rows_per_day
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_definition, rows_of, session_with, side_by_side, write_rows
 
@@ -84,27 +87,98 @@ def test_single_file_is_replayed_in_several_batches_and_only_once(small_spark, a
     for _ in range(2):
         rates = runs.stream_fill_rates(small_spark, awkward_source, out, batches=4)
         assert_matches_definition(rates, "stream_fill_rates", awkward_source)
-        assert len(list(Path(out, "fill_rates").glob("*-changes"))) == 4
+        assert len(list(Path(out, "fill_rates").glob("*/*-changes"))) == 4
 
 
 def test_single_file_is_replayed_in_its_stored_order(small_spark, make_source, out):
     source = make_source(products=[(at,) for at in range(6)], customer_orders=[(1, at, 1, 1) for at in range(6)])
     runs.stream_fill_rates(small_spark, source, out)
-    versions = small_spark.read.parquet(f"{out}/fill_rates/*-changes").orderBy("product_id")
+    versions = small_spark.read.parquet(f"{out}/fill_rates/*/*-changes").orderBy("product_id")
     assert [version for (version,) in rows_of(versions, "_version")] == [1, 1, 2, 2, 3, 3]
 
 
-def test_journal_opens_only_the_versions_that_reach_the_days_asked_for(small_spark, out):
+def test_file_counts_however_old_its_date(small_spark, land, out):
+    source = land(products=[(1,)], customer_orders=[line(0)])
+    runs.stream_fill_rates(small_spark, source, out)
+    land(customer_orders=[line(1)])
+    os.utime(Path(source, "customer_orders.parquet", "1.parquet"), (0, 0))
+    assert rows_of(runs.stream_fill_rates(small_spark, source, out), "total_orders") == [(2,)]
+
+
+@pytest.mark.parametrize("kind", ["table", "view"])
+def test_catalog_feed_is_followed_as_it_grows(small_spark, make_source, tmp_path, out, kind):
+    stored, database = make_source(products=[(1,)], customer_orders=[line(0)]), f"growing_{kind}"
+    written = f"{database}.{'customer_orders' if kind == 'table' else 'all_lines'}"
+    small_spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path / 'database'}'")
+    load_table(small_spark, stored, "products").write.saveAsTable(f"{database}.products")
+    for count in (1, 2):
+        load_table(small_spark, stored, "customer_orders").write.mode("append").saveAsTable(written)
+        small_spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.customer_orders AS SELECT * FROM {written}")
+        assert rows_of(runs.stream_fill_rates(small_spark, f"catalog:{database}", out), "total_orders") == [(count,)]
+    assert Path(out, "replayed_customer_orders").exists() == (kind == "view")
+
+
+def test_replaced_single_file_may_gain_rows_but_not_lose_them(small_spark, make_source, out):
+    def counted(*fulfilled: int) -> list[tuple]:
+        write_rows(Path(source, "customer_orders.parquet"), "customer_orders", [line(0, units) for units in fulfilled])
+        return rows_of(runs.stream_fill_rates(small_spark, source, out), "total_orders")
+
+    source = make_source(products=[(1,)])
+    assert counted(0) == [(1,)]
+    assert counted(1, 0, 0, 1) == [(4,)]
+    with pytest.raises(SourceError, match="changed or removed"):
+        counted(0, 1, 1, 2, 3)
+
+
+def test_job_resumes_from_the_state_store_used_on_clusters(spark, land, out):
+    session = session_with(spark, TWO_PARTITIONS | state_settings("yarn", 2))
+    runs.stream_fill_rates(session, land(products=[(1,)], customer_orders=[line(0, fulfilled=10)]), out)
+    rates = runs.stream_fill_rates(session, land(customer_orders=[line(1, fulfilled=5)]), out)
+    assert rows_of(rates, "total_orders", "fill_rate_pct") == [(2, 75.0)]
+    assert list(Path(out, "checkpoint/state").rglob("*.changelog"))
+
+
+def test_journal_opens_only_the_days_asked_for(small_spark, out):
     journal = Journal(small_spark, out, "stock_movements", "moved_at", ["movement_id", "moved_at"])
 
-    def moved(first: int, end: int):
-        return small_spark.range(first, end).selectExpr("id AS movement_id", "timestamp(id * 86400) AS moved_at")
+    def moved(*days: int):
+        return small_spark.range(*days).selectExpr("id AS movement_id", "timestamp(id * 86400) AS moved_at")
+
+    for version, (rows, unseen) in enumerate([(moved(-1, 3), 4), (moved(2, 6), 3), (moved(-1, 8), 2)], start=1):
+        for _ in range(2):
+            assert journal.append_unseen(version, rows, rows_per_day(rows, "moved_at")).count() == unseen
+    far_apart = journal.read(4, rows_per_day(moved(-1, 20, 8), "moved_at"))
+    assert sorted(rows_of(far_apart, "movement_id")) == [(-1,), (7,)]
+    assert {Path(part).parents[1].name for part in far_apart.inputFiles()} == {"day_no=-1", "day_no=7"}
+
+
+def one_of_each_feed(number: int) -> dict:
+    """An order line, a delivery notice and a receipt, all of a product and order of their own, within 31 days."""
+    at = MONDAY + timedelta(days=number % 31)
+    facts = {"product_id": number, "po_id": f"PO-{number}", "warehouse_id": 1, "received_at": at}
+    notice = {"is_delete": False, "status": "Delivered", "actual_delivery": at.date(), "quantity_ordered": 5}
+    return {
+        "customer_orders": facts | {"order_id": number, "ordered_at": at},
+        "po_updates": facts | notice | {"update_id": number, "changed_at": at},
+        "stock_movements": facts | {"movement_id": number, "kind": "receipt", "quantity": 5, "moved_at": at},
+    }
+
+
+@pytest.mark.parametrize("name", ["stream_daily_service", "stream_safety_stock_alerts", "stream_receipt_matching"])
+def test_small_batch_shuffles_no_more_after_ten_times_the_history(spark, tmp_path, work_of, name):
+    session = session_with(spark, TWO_PARTITIONS | {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def shuffled(history: int) -> int:
+        def arrive(numbers: range) -> None:
+            land(**{feed: [one_of_each_feed(number)[feed] for number in numbers] for feed in FEEDS})
+            JOBS[name](session, source, str(tmp_path / f"out-{history}"), batches=1)
+
+        land = partial(land_rows, tmp_path / f"source-{history}")
+        source = land(warehouses=[(1,)], products=[(-1, "Lamp", None, 3)], inventory=[(-1, 0)])
+        arrive(range(history))
+        return work_of(partial(arrive, range(-31, 0, 30))).shuffled
 
-    for version, (rows, unseen) in enumerate([(moved(0, 3), 3), (moved(2, 6), 3), (moved(0, 8), 2)], start=1):
-        assert journal.append_unseen(version, rows, day_span(rows, "moved_at")).count() == unseen
-    recent = journal.read(4, day_span(moved(5, 9), "moved_at"))
-    assert sorted(rows_of(recent, "movement_id")) == [(5,), (6,), (7,)]
-    assert {Path(part).parent.name for part in recent.inputFiles()} == {"version=2", "version=3"}
+    assert shuffled(3100) <= shuffled(310) < 100
 
 
 def test_local_session_without_a_partition_count_gets_one_per_core(small_spark, land, out):
