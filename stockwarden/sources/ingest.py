@@ -1,5 +1,7 @@
 """Bring outside files into the declared schemas: raw extract files, and trusted exports of whole tables."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,16 +9,17 @@ from stockwarden.operators.ordering import number_rows
 from stockwarden.sources import files
 from stockwarden.sources.extracts import FIELDS, complete_columns
 from stockwarden.sources.schemas import ALTERNATIVE_TYPES, SCHEMAS, TABLE_ALIASES
-from stockwarden.sources.tables import SourceError
+from stockwarden.sources.tables import SourceError, exact_cast
 
 # Text formats are read as strings and cast afterwards, so that a bad value stops the load.
 EXPORT_FORMATS = {
     "csv": {"header": "true", "escape": '"', "enforceSchema": "false", "mode": "FAILFAST"},
-    "json": {"primitivesAsString": "true", "mode": "FAILFAST"},
+    "json": {"mode": "FAILFAST"},
     "orc": {},
     "parquet": {},
 }
 _OPTIONAL_FIELDS = {"lead_time_days", "reliability_score"}
+_LINES_PER_LOOK = 1000
 
 
 def read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,23 +45,49 @@ def _find_export(spark: SparkSession, folder: str, table: str, file_format: str)
     raise SourceError(f"Export {table}.{file_format} is missing from {folder}")
 
 
+def _json_fields(spark: SparkSession, path: str, wanted: Collection[str]) -> list[str]:
+    """How an export spells those of the `wanted` names that it has. The search stops once all are found."""
+    lines = spark.read.text(path).select(F.json_object_keys("value").alias("names"))
+    spelled: dict[str, str] = {}
+    while unseen := [name for name in wanted if name not in spelled]:
+        telling = lines.where(F.exists("names", lambda name: F.lower(name).isin(unseen))).take(_LINES_PER_LOOK)
+        spelled |= {name.lower(): name for line in telling for name in line.names if name.lower() in unseen}
+        if len(telling) < _LINES_PER_LOOK:
+            break
+    return list(spelled.values())
+
+
+def _open_export(spark: SparkSession, path: str, table: str, file_format: str) -> DataFrame:
+    reader = spark.read.format(file_format).options(**EXPORT_FORMATS[file_format])
+    if file_format == "json" and (names := _json_fields(spark, path, SCHEMAS[table])):
+        reader = reader.schema(", ".join(f"{name} string" for name in names))
+    return reader.load(path)
+
+
+def _loaded_type(rows: DataFrame, name: str, declared: str, text_ids: bool) -> str:
+    """A column's alternative type if ids are to be text or it holds a fraction, and otherwise the declared one."""
+    alternative = ALTERNATIVE_TYPES.get(name)
+    if alternative == "double":
+        is_whole = F.col(name).try_cast(declared).eqNullSafe(F.col(name).try_cast("double"))
+        return declared if rows.where(~is_whole).isEmpty() else alternative
+    return alternative if alternative and text_ids else declared
+
+
 def read_export(spark: SparkSession, folder: str, table: str, file_format: str, text_ids: bool = False) -> DataFrame:
     """Read `folder/TABLE.FORMAT`, an export of one core table from another system, in the declared schema.
 
     Columns are matched by name. `days_of_supply` and `days_late` are kept if the export has them and
-    derived if not. `text_ids` keeps ids such as `P-001` as text.
+    derived if not. `text_ids` keeps ids such as `P-001` as text. Weekly demand may be fractional; any
+    other value that its column's type cannot hold exactly stops the load.
     """
     if file_format not in EXPORT_FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; choose from {sorted(EXPORT_FORMATS)}")
     path = _find_export(spark, folder, table, file_format)
-    rows = spark.read.format(file_format).options(**EXPORT_FORMATS[file_format]).load(path)
-    sent = {name.lower() for name in rows.columns}
-    missing = [name for name in FIELDS[table] if name not in sent | _OPTIONAL_FIELDS]
+    rows = _open_export(spark, path, table, file_format)
+    sent = {name.lower(): kind for name, kind in rows.dtypes}
+    missing = [name for name in FIELDS[table] if name not in sent.keys() | _OPTIONAL_FIELDS]
     if missing:
         raise SourceError(f"Export {path} is missing the column(s): {', '.join(missing)}")
-    types = {
-        name: "string" if text_ids and ALTERNATIVE_TYPES.get(name) == "string" else kind
-        for name, kind in SCHEMAS[table].items()
-    }
-    typed = rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in types.items() if name in sent))
-    return complete_columns(typed, table).select(*types)
+    types = {name: _loaded_type(rows, name, kind, text_ids) for name, kind in SCHEMAS[table].items() if name in sent}
+    typed = rows.select(*(exact_cast(name, sent[name], kind) for name, kind in types.items()))
+    return complete_columns(typed, table).select(*SCHEMAS[table])

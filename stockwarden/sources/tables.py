@@ -7,7 +7,8 @@ Spark's catalog (plain `catalog:` for the current database and temporary views).
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwarden.session import concurrently
 from stockwarden.sources import files
@@ -15,10 +16,14 @@ from stockwarden.sources.schemas import ALTERNATIVE_TYPES, SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
 _NOT_FOUND = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+_EXACT_NUMBERS = ("int", "bigint", "decimal")
+# A cast may move a number by this share of it, which forgives the noise of binary fractions.
+_CAST_TOLERANCE = {"float": 1e-7}
+_DEFAULT_CAST_TOLERANCE = 1e-14
 
 
 class SourceError(ValueError):
-    """An input table, or one of its declared columns, is missing."""
+    """An input table cannot be used: it or one of its declared columns is missing, or a feed has lost rows."""
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,6 +36,20 @@ def in_catalog(source: str) -> bool:
     return str(source).startswith(CATALOG_PREFIX)
 
 
+def exact_cast(column: str, stored: str, declared: str) -> Column:
+    """A column of the type `stored` as `declared`. A value that would be lost, cut or rounded stops the job."""
+    value = F.col(column)
+    if stored == declared:
+        return value.alias(column)
+    cast = value.try_cast(declared)
+    is_lossy = value.isNotNull() & cast.isNull()
+    if declared.startswith(_EXACT_NUMBERS):
+        number, tolerance = value.try_cast("double"), _CAST_TOLERANCE.get(stored, _DEFAULT_CAST_TOLERANCE)
+        is_lossy |= F.abs(cast - number) > tolerance * F.abs(number)
+    refusal = F.raise_error(F.format_string(f"{column} holds %s, which is not a value of type {declared}", value))
+    return F.when(is_lossy, refusal).otherwise(cast).alias(column)
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Reduce `rows` to the declared columns of the table `name`, in their declared order and types."""
     declared = SCHEMAS[name]
@@ -40,10 +59,9 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
         raise SourceError(f"Table {name} is missing the column(s): {', '.join(missing)}")
     if rows.dtypes == list(declared.items()):
         return rows
-    kept = {column: kind for column, kind in ALTERNATIVE_TYPES.items() if stored.get(column) == kind}
-    return rows.selectExpr(
-        *(f"CAST({column} AS {kept.get(column, kind)}) AS {column}" for column, kind in declared.items())
-    )
+    widened = {column: "double" if kind.startswith(("float", "decimal")) else kind for column, kind in stored.items()}
+    kept = {column: kind for column, kind in ALTERNATIVE_TYPES.items() if widened.get(column) == kind}
+    return rows.select(*(exact_cast(name, stored[name], kept.get(name, kind)) for name, kind in declared.items()))
 
 
 def catalog_name(source: str, name: str) -> str:
@@ -69,6 +87,13 @@ def load_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return conform(open_table(spark, source, name), name)
 
 
+def has_table(spark: SparkSession, source: str, name: str) -> bool:
+    """Whether a source holds a table that a job can do without."""
+    if in_catalog(source):
+        return spark.catalog.tableExists(catalog_name(source, name))
+    return files.exists(spark, table_path(source, name))
+
+
 def load_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
     """Open several tables, listing their files side by side, and return them in the order named."""
     return concurrently(spark, *(partial(load_table, spark, source, name) for name in names))

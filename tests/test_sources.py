@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from stockwarden.plans import loading, quality, weekly
 from stockwarden.session import StepTable, concurrently, materialize, scratch_scope, shared_folder
 from stockwarden.sources import files
-from stockwarden.sources.ingest import EXPORT_FORMATS
+from stockwarden.sources.ingest import EXPORT_FORMATS, read_export
 from stockwarden.sources.schemas import CORE_TABLES, SCHEMAS
 from stockwarden.sources.tables import SourceError, load_table
 from tests.support import assert_matches_definition, assert_same_rows, rows_of
@@ -70,6 +71,26 @@ def test_exports_load_back_unchanged(spark, data_root, tmp_path, out, file_forma
         assert_same_rows(rows_of(load_table(spark, out, name)), rows_of(table))
 
 
+@pytest.mark.parametrize("file_format", EXPORT_FORMATS)
+def test_fractional_demand_survives_and_other_fractions_stop_the_load(spark, tmp_path, file_format):
+    def loaded(stock: str, demand: str) -> list[tuple]:
+        row = spark.sql(f"SELECT 1L AS product_id, {stock} AS Current_Stock, {demand} AS weekly_demand_avg")
+        row.write.save(str(tmp_path / f"inventory.{file_format}"), file_format, "overwrite", header=True)
+        return list(map(tuple, read_export(spark, str(tmp_path), "inventory", file_format).collect()))
+
+    assert loaded("10", "3.9D") == loaded("10", "3.9BD") == [(1, 10, 3.9, 17.9)]
+    assert repr(loaded("10", "4")) == "[(1, 10, 4, 17.5)]"
+    with pytest.raises(PySparkException, match="current_stock holds 10.5"):
+        loaded("10.5D", "4")
+
+
+def test_stored_fraction_is_not_cut_to_a_whole_number(spark, tmp_path):
+    stored = {"product_id": [1], "current_stock": [2.5], "weekly_demand_avg": [1], "days_of_supply": [1.0]}
+    pq.write_table(pa.table(stored), tmp_path / "inventory.parquet")
+    with pytest.raises(PySparkException, match="current_stock holds 2.5"):
+        load_table(spark, str(tmp_path), "inventory").collect()
+
+
 def test_minimal_export_with_text_ids_runs_the_whole_week(spark, tmp_path, out):
     # The exports are made up for the test.
     exports = {
