@@ -153,7 +153,7 @@ def vendor_tallies(orders: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLD
 def refreshed_tallies(
     tallies: DataFrame, orders: DataFrame, updates: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """New tallies for the vendors that the feed touches, given the `tallies` of the stored `orders`.
+    """Every vendor's tallies after the feed, given the `tallies` of the stored `orders`.
 
     Each changed order takes back what its stored row counted and adds what its winning update counts.
     """
@@ -161,13 +161,9 @@ def refreshed_tallies(
     signed = [
         orders.join(winners, "po_id", "left_semi").selectExpr("vendor_id", "status", "days_late", "-1 AS sign"),
         winners.where("NOT is_delete").selectExpr("vendor_id", "status", "days_late", "1 AS sign"),
-        # A vendor named only by superseded updates may have been changed by an earlier, shorter feed.
-        updates.selectExpr("vendor_id", "0 AS sign"),
     ]
-    change = vendor_tallies(union_all(signed), thresholds, "sign").alias("change")
-    return change.join(tallies.alias("held"), "vendor_id", "left").selectExpr(
-        "vendor_id", *(f"coalesce(held.{name}, 0) + change.{name} AS {name}" for name in TALLIES)
-    )
+    both = tallies.unionByName(vendor_tallies(union_all(signed), thresholds, "sign"))
+    return both.groupBy("vendor_id").agg(*(F.sum(name).alias(name) for name in TALLIES))
 
 
 def compare_tallies(

@@ -14,7 +14,7 @@ from stockwarden.operators.inventory import inventory_risk
 from stockwarden.operators.joins import union_entities
 from stockwarden.operators.vendors import vendor_performance
 from stockwarden.operators.warehouses import roll_forward
-from stockwarden.session import concurrently, new_folder
+from stockwarden.session import concurrently, materialize, new_folder
 from stockwarden.sources import files
 from stockwarden.sources.keyed_table import KeyedTable
 from stockwarden.sources.sinks import write_table
@@ -47,7 +47,7 @@ def merge_po_updates(
     book = KeyedTable(spark, files.child(out or new_folder(spark, "orders"), "order_book"), start.schema, ["po_id"])
     _, parts = concurrently(spark, partial(book.seed, start), partial(arrival_batches, updates, batches))
     for batch in parts:
-        held = book.find(batch.select("po_id").distinct(), columns=["origin", *changes.UPDATE_ORDER])
+        held = book.find(batch.select("po_id"), columns=["origin", *changes.UPDATE_ORDER])
         book.commit(book.next_version(), changes.newer_states(held, batch))
     return book.read().where("NOT is_delete").select(*orders.columns, "origin")
 
@@ -79,16 +79,18 @@ def refresh_vendor_scorecard(
 ) -> DataFrame:
     """Bring a stored scorecard up to date from the change feed, and show who crossed the on-time target.
 
-    The first run stores the tallies of `purchase_orders`. Every run then upserts the vendors that the
-    feed touches, always starting from those first tallies, so applying a feed twice changes nothing.
+    Every run stores the tallies of `purchase_orders` as they are now, adjusts the vendors that the feed
+    touches, and upserts those whose stored figures differ. So applying a feed twice changes nothing, and
+    a rerun equals a fresh run even if the orders or the thresholds have changed in between.
     """
     orders, updates, vendors = load_tables(spark, source, "purchase_orders", "po_updates", "vendor_profiles")
-    tallies = changes.vendor_tallies(orders, thresholds)
-    folder = files.child(out or new_folder(spark, "scorecard"), "vendor_tallies")
-    stored = KeyedTable(spark, folder, tallies.schema, ["vendor_id"])
-    stored.seed(tallies)
-    baseline = stored.read(before=1)
-    stored.commit(stored.next_version(), changes.refreshed_tallies(baseline, orders, updates, thresholds))
+    out = out or new_folder(spark, "scorecard")
+    baseline = write_table(changes.vendor_tallies(orders, thresholds), out, "old_vendor_tallies")
+    stored = KeyedTable(spark, files.child(out, "vendor_tallies"), baseline.schema, ["vendor_id"])
+    refreshed = changes.refreshed_tallies(baseline, orders, updates, thresholds)
+    _, current = concurrently(spark, partial(stored.seed, baseline), partial(materialize, refreshed))
+    held = stored.read()
+    stored.commit(stored.next_version(), current.subtract(held), deletes=held.join(current, "vendor_id", "left_anti"))
     return changes.compare_tallies(baseline, stored.read(), vendors, thresholds)
 
 
