@@ -11,8 +11,6 @@ from stockwarden.operators.joins import union_all, union_entities
 from stockwarden.operators.ordering import number_rows
 from stockwarden.operators.vendors import underperforming_vendors, vendor_target_status
 
-PANELS = ("inventory", "vendors", "fill", "tiers")
-
 # Where the red and the orange band end: on-time percentages for vendors, days late for orders.
 VENDOR_BAND_CUTS = (45, 60)
 ORDER_BAND_CUTS = (12, 10)

@@ -1,7 +1,6 @@
 """Data quality: what is in the tables, what the analyses would drop, and what would mislead them."""
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +8,8 @@ from pyspark.sql import functions as F
 from stockwarden.functions.dates import month_start, utc_day
 from stockwarden.functions.numbers import total
 from stockwarden.functions.supply import CANCELLED, DELIVERED, IN_TRANSIT, days_late, has_positive_amounts, is_delivered
-from stockwarden.operators.joins import lookup, union_all
-from stockwarden.session import concurrently, materialize
+from stockwarden.operators.joins import are_few, lookup, union_all
+from stockwarden.session import materialize
 
 # Two orders that agree in all of these were most likely entered twice.
 _ORDER_IDENTITY = ["product_id", "vendor_id", "order_date", "quantity_ordered", "unit_cost"]
@@ -102,16 +101,17 @@ def _fails(requirement: Column) -> Column:
     return ~requirement.eqNullSafe(True)
 
 
-def _missing_ids(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The values of `key` that `table` lacks. They are usually so few that Spark joins them without a shuffle."""
-    return materialize(unmatched_ids(rows, table, key).select(key))
+def _with_unlisted(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the column `name`: whether a row's `key` is null or missing from `table`.
 
-
-def _with_unlisted(rows: DataFrame, missing_ids: DataFrame, name: str) -> DataFrame:
-    """Add the column `name`: whether a row's id is null or among the missing ones."""
-    (key,) = missing_ids.columns
-    marked = lookup(rows, missing_ids.withColumn(name, F.lit(True)), [key], "left")
-    return marked.selectExpr(*rows.columns, f"{key} IS NULL OR {name} IS TRUE AS {name}")
+    A table too large to broadcast is compared with the ids of `rows` alone first. The missing ones are
+    usually so few that whole rows still need no shuffle.
+    """
+    if are_few(table):
+        listed = F.broadcast(table.select(key, F.lit(False).alias(name)))
+        return rows.join(listed, key, "left").selectExpr(*rows.columns, f"{name} IS NULL AS {name}")
+    missing = materialize(unmatched_ids(rows, table, key).select(key, F.lit(True).alias(name)))
+    return lookup(rows, missing, [key], "left").selectExpr(*rows.columns, f"{key} IS NULL OR {name} IS TRUE AS {name}")
 
 
 def _first_of_double_entries(orders: DataFrame) -> DataFrame:
@@ -125,15 +125,9 @@ def _first_of_double_entries(orders: DataFrame) -> DataFrame:
 
 def check_purchase_orders(orders: DataFrame, products: DataFrame, vendors: DataFrame) -> DataFrame:
     """Every order with `checks`, the names of the checks it fails; empty for a sound order."""
-    missing_products, missing_vendors, first_entries = concurrently(
-        orders.sparkSession,
-        partial(_missing_ids, orders, products, "product_id"),
-        partial(_missing_ids, orders, vendors, "vendor_id"),
-        partial(_first_of_double_entries, orders),
-    )
-    context = _with_unlisted(orders, missing_products, "unknown_product")
-    context = _with_unlisted(context, missing_vendors, "unknown_vendor")
-    context = context.join(first_entries, _ORDER_IDENTITY, "left")
+    context = _with_unlisted(orders, products, "product_id", "unknown_product")
+    context = _with_unlisted(context, vendors, "vendor_id", "unknown_vendor")
+    context = context.join(_first_of_double_entries(orders), _ORDER_IDENTITY, "left")
     failures = {
         "unknown_product": F.col("unknown_product"),
         "unknown_vendor": F.col("unknown_vendor"),
@@ -154,14 +148,9 @@ def failed_checks(checked: DataFrame) -> DataFrame:
     return checked.selectExpr("po_id", "explode(checks) AS check_name", "size(checks) AS failed_checks")
 
 
-def _order_month() -> Column:
-    return month_start(utc_day("ordered_at")).alias("month_start")
-
-
-def split_order_lines(lines: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The usable order lines with their month, and the unusable ones with a `reason`, each without resent copies."""
-    reason = F.expr(
-        """
+def check_order_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each distinct order line with the `copies` that were sent, its month, and a `reason` if it is unusable."""
+    reason = """
         CASE
             WHEN order_id IS NULL THEN 'missing order id'
             WHEN ordered_at IS NULL THEN 'missing order time'
@@ -169,30 +158,22 @@ def split_order_lines(lines: DataFrame, products: DataFrame) -> tuple[DataFrame,
             WHEN quantity_requested < 0 OR quantity_fulfilled < 0 THEN 'negative quantity'
             WHEN unlisted THEN 'unknown product'
         END
-        """
-    )
-    marked = _with_unlisted(lines, _missing_ids(lines, products, "product_id"), "unlisted")
-    judged = marked.select(*lines.columns, reason.alias("reason"))
-    kept = judged.where("reason IS NULL").drop("reason").distinct().select("*", _order_month())
-    return kept, judged.where("reason IS NOT NULL").distinct()
-
-
-def account_for_order_lines(lines: DataFrame, kept: DataFrame, quarantined: DataFrame) -> DataFrame:
-    """What became of each month's order lines. Those neither kept nor quarantined were repeats."""
-    outcomes = [
-        lines.select(_order_month(), F.lit(True).alias("sent")),
-        quarantined.select(_order_month(), F.lit(True).alias("quarantined")),
-        kept.selectExpr("month_start", "true AS kept", "quantity_requested", "quantity_fulfilled"),
-    ]
+    """
     return (
-        union_all(outcomes)
-        .groupBy("month_start")
-        .agg(
-            F.count("sent").alias("line_count"),
-            F.expr("count(sent) - count(quarantined) - count(kept) AS repeats"),
-            F.count("quarantined").alias("quarantined"),
-            F.count("kept").alias("kept"),
-            total("quantity_requested").alias("kept_requested"),
-            total("quantity_fulfilled").alias("kept_fulfilled"),
-        )
+        _with_unlisted(lines, products, "product_id", "unlisted")
+        .groupBy(*lines.columns, F.expr(reason).alias("reason"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("month_start", month_start(utc_day("ordered_at")))
+    )
+
+
+def account_for_order_lines(checked: DataFrame) -> DataFrame:
+    """What became of each month's order lines: they were repeats, quarantined or kept."""
+    return checked.groupBy("month_start").agg(
+        F.sum("copies").alias("line_count"),
+        F.expr("sum(copies - 1) AS repeats"),
+        F.count("reason").alias("quarantined"),
+        F.expr("count_if(reason IS NULL) AS kept"),
+        total(F.expr("IF(reason IS NULL, quantity_requested, 0)")).alias("kept_requested"),
+        total(F.expr("IF(reason IS NULL, quantity_fulfilled, 0)")).alias("kept_fulfilled"),
     )

@@ -1,11 +1,12 @@
 """Checks to run on the inputs before trusting a report, and jobs that publish cleaned copies."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stockwarden.operators import quality
-from stockwarden.session import concurrently, new_folder
+from stockwarden.session import new_folder
 from stockwarden.sources.schemas import CORE_TABLES
-from stockwarden.sources.sinks import write_table, write_tables
+from stockwarden.sources.sinks import write_table
 from stockwarden.sources.tables import load_tables
 
 
@@ -28,26 +29,29 @@ def orphan_keys(spark: SparkSession, source: str) -> DataFrame:
     return quality.orphan_keys(*load_tables(spark, source, *CORE_TABLES))
 
 
+def _write_apart(checked: DataFrame, is_sound: Column, out: str, name: str, *partition_by: str) -> DataFrame:
+    """Replace the tables `outcome=clean` and `outcome=quarantined` inside the table `name`, both in one pass."""
+    labelled = checked.withColumn("outcome", F.when(is_sound, "clean").otherwise("quarantined"))
+    return write_table(labelled, out, name, partition_by=["outcome", *partition_by])
+
+
 def validate_purchase_orders(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Write sound orders to a clean table and the rest to a quarantine, and list the checks that failed."""
+    """Write sound orders to a clean table and the rest to a quarantine, and list the checks that failed.
+
+    The two are the folders `outcome=clean` and `outcome=quarantined` of `checked_purchase_orders`.
+    """
     tables = load_tables(spark, source, "purchase_orders", "products", "vendor_profiles")
-    checked = quality.check_purchase_orders(*tables)
-    written = write_tables(
-        out or new_folder(spark, "validated_orders"),
-        clean_purchase_orders=checked.where("size(checks) = 0").drop("checks"),
-        quarantined_purchase_orders=checked.where("size(checks) > 0"),
-    )
-    return quality.failed_checks(written["quarantined_purchase_orders"])
+    checked, out = quality.check_purchase_orders(*tables), out or new_folder(spark, "validated_orders")
+    written = _write_apart(checked, F.size("checks") == 0, out, "checked_purchase_orders")
+    return quality.failed_checks(written.where("outcome = 'quarantined'"))
 
 
 def clean_customer_orders(spark: SparkSession, source: str, out: str | None = None) -> DataFrame:
-    """Write order lines by month without resent copies, quarantine the unusable, and account for every line."""
-    lines, products = load_tables(spark, source, "customer_orders", "products")
-    kept, quarantined = quality.split_order_lines(lines, products)
+    """Write order lines by month without resent copies, quarantine the unusable, and account for every line.
+
+    The two tables are the folders `outcome=clean` and `outcome=quarantined` of `checked_customer_orders`.
+    """
+    checked = quality.check_order_lines(*load_tables(spark, source, "customer_orders", "products"))
     out = out or new_folder(spark, "clean_order_lines")
-    written = concurrently(
-        spark,
-        lambda: write_table(kept, out, "clean_customer_orders", partition_by=["month_start"]),
-        lambda: write_table(quarantined, out, "quarantined_customer_orders"),
-    )
-    return quality.account_for_order_lines(lines, *written)
+    written = _write_apart(checked, F.isnull("reason"), out, "checked_customer_orders", "month_start")
+    return quality.account_for_order_lines(written)

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from stockwarden.config import DEFAULT_ANALYST, DEFAULT_REPORT_DATE, DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.operators import actions, dashboard, fulfillment, inventory, kpis, purchasing, report, vendors
-from stockwarden.operators.joins import union_all
 from stockwarden.operators.quality import row_counts
 from stockwarden.session import checkpoint, concurrently, new_folder
 from stockwarden.sources import files
 from stockwarden.sources.schemas import CORE_TABLES
-from stockwarden.sources.sinks import build_tables, write_table, write_tables, write_text
+from stockwarden.sources.sinks import build_tables, write_table, write_text
 from stockwarden.sources.tables import SourceError, load_tables, table_path
 
 REPORT = "weekly_exception_report"
@@ -175,11 +174,10 @@ def executive_summary(spark: SparkSession, source: str, thresholds: Thresholds =
 def dashboard_panels(
     spark: SparkSession, source: str, out: str | None = None, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Write one table for each of the four dashboard charts, and return their rows together."""
+    """Write a table for each of the four dashboard charts, as the folders `panel=NAME` of one, and return that."""
     risk, scorecard, _, fill = analyse(spark, source, thresholds)
     bars = dashboard.dashboard_panels(risk, scorecard, fill, thresholds)
-    panels = {f"{panel}_panel": bars.where(F.col("panel") == panel) for panel in dashboard.PANELS}
-    return union_all(write_tables(out or new_folder(spark, "dashboard"), **panels).values())
+    return write_table(bars, out or new_folder(spark, "dashboard"), "dashboard_charts", partition_by=["panel"])
 
 
 def threshold_sensitivity(spark: SparkSession, source: str, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from stockwarden import cli
+from stockwarden import Thresholds, cli
 from stockwarden.operators import dashboard
-from stockwarden.plans import quality, updates, warehouses, weekly
+from stockwarden.plans import loading, quality, updates, warehouses, weekly
 from stockwarden.sources.tables import SourceError, load_table
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_definition, assert_same_rows, rows_of
@@ -78,8 +78,10 @@ def test_weekly_run_writes_nothing_if_a_column_is_missing(spark, make_source, ou
 
 def test_validation_puts_every_order_in_exactly_one_table(spark, awkward_source, out):
     failed = {po_id for (po_id,) in rows_of(quality.validate_purchase_orders(spark, awkward_source, out), "po_id")}
-    clean = rows_of(spark.read.parquet(f"{out}/clean_purchase_orders.parquet"))
-    quarantined = rows_of(spark.read.parquet(f"{out}/quarantined_purchase_orders.parquet").drop("checks"))
+    clean, quarantined = (
+        rows_of(spark.read.parquet(f"{out}/checked_purchase_orders.parquet/outcome={outcome}").drop("checks"))
+        for outcome in ("clean", "quarantined")
+    )
     assert {row[0] for row in quarantined} == failed
     assert_same_rows(clean + quarantined, rows_of(load_table(spark, awkward_source, "purchase_orders")))
 
@@ -90,9 +92,23 @@ def test_cleaning_again_drops_months_that_are_gone(harsh_spark, sample_source, m
     line = (1, 1, 5, 5, "Fulfilled", 1, 1, datetime(2026, 3, 1), datetime(2026, 3, 2))
     source = make_source(products=[(1,)], customer_orders=[line, line, (1, 2, *line[2:])])
     assert rows_of(quality.clean_customer_orders(harsh_spark, source, out)) == [(date(2026, 3, 1), 3, 1, 1, 1, 5, 5)]
-    assert [path.name for path in Path(out).glob("clean_customer_orders.parquet/month*")] == ["month_start=2026-03-01"]
-    quarantine = harsh_spark.read.parquet(f"{out}/quarantined_customer_orders.parquet")
-    assert rows_of(quarantine, "reason") == [("unknown product",)]
+    checked = Path(out, "checked_customer_orders.parquet")
+    assert [path.name for path in checked.glob("outcome=clean/month*")] == ["month_start=2026-03-01"]
+    assert rows_of(harsh_spark.read.parquet(f"{checked}/outcome=quarantined"), "reason") == [("unknown product",)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [
+        (loading.load_extracts, "extract_lines", 1),
+        (loading.load_inventory, "extract_lines", 1),
+        (quality.clean_customer_orders, "customer_orders", 1),
+        # Double entries are sought first, on five columns.
+        (quality.validate_purchase_orders, "purchase_orders", 2),
+    ],
+)
+def test_input_is_judged_once_for_all_outputs(spark, awkward_source, out, work_of, job, table, scans):
+    assert work_of(lambda: job(spark, awkward_source, out).collect()).scans(table) == scans
 
 
 def test_arrival_batches_hold_every_row_once_and_in_order(spark, awkward_source):
@@ -124,6 +140,25 @@ def test_scorecard_refresh_follows_a_growing_feed_and_ignores_repeats(spark, awk
         assert_matches_definition(refreshed, "refresh_vendor_scorecard", awkward_source)
 
 
+def test_scorecard_refresh_equals_a_fresh_run_after_orders_or_grace_change(spark, make_source, out):
+    due = date(2026, 4, 20)
+    delivered = {"vendor_id": 1, "status": "Delivered", "expected_delivery": due}
+    punctual = delivered | {"po_id": "PO-1", "actual_delivery": due, "days_late": 0}
+    late = delivered | {"po_id": "PO-2", "actual_delivery": date(2026, 4, 22), "days_late": 2}
+    notice = late | {"update_id": 1, "is_delete": False, "changed_at": datetime(2026, 4, 22)}
+
+    def refreshed(*orders: dict, grace: int = 0) -> list[tuple]:
+        source = make_source(vendor_profiles=[(1,), (2,)], purchase_orders=list(orders), po_updates=[notice])
+        return sorted(rows_of(updates.refresh_vendor_scorecard(spark, source, out, Thresholds(vendor_grace_days=grace))))
+
+    assert refreshed(punctual, late | {"status": "In Transit"}, punctual | {"po_id": "PO-3", "vendor_id": 2}) == [
+        (1, 1, 0, 100.0, 2, 1, 50.0, "newly flagged"),
+        (2, 1, 0, 100.0, 1, 0, 100.0, "not flagged"),
+    ]
+    assert refreshed(punctual, late) == [(1, 2, 1, 50.0, 2, 1, 50.0, "still flagged")]
+    assert refreshed(punctual, late, grace=2) == [(1, 2, 0, 100.0, 2, 0, 100.0, "not flagged")]
+
+
 def test_rolling_forward_keeps_old_snapshots_and_applies_movements_once(spark, awkward_source, out):
     for _ in range(2):
         rolled = warehouses.roll_inventory_forward(spark, awkward_source, out)

@@ -2,8 +2,8 @@
 
 import pytest
 
-from stockwarden.operators.joins import lookup, tiled_join, union_entities
-from stockwarden.operators.quality import split_order_lines
+from stockwarden.operators.joins import MAX_BROADCAST_KEYS, laid_out, lookup, matching, tiled_join, union_entities
+from stockwarden.operators.quality import check_order_lines
 from tests.support import assert_same_rows, final_plan, rows_of
 
 
@@ -18,6 +18,37 @@ def test_lookup_never_matches_null_keys(facts, how):
     assert_same_rows(rows_of(lookup(facts, sizes, ["key"], how)), rows_of(facts.join(sizes, "key", how)))
 
 
+@pytest.mark.parametrize("kind", ["int", "string", "double", "decimal(20,2)"])
+@pytest.mark.parametrize("keys", [["key"], ["key", "part"]])
+def test_lookup_equals_a_plain_join_on_keys_of_different_types(harsh_spark, kind, keys):
+    rows = harsh_spark.range(100).selectExpr("id AS key", "id % 3 AS part")
+    table = rows.withColumn("key", rows.key.cast(kind)).selectExpr(*keys, "'found' AS mark")
+    joined = rows_of(lookup(rows, table, keys))
+    assert len(joined) == 100
+    assert_same_rows(joined, rows_of(rows.join(table, keys)))
+
+
+@pytest.mark.parametrize("limit", ["0", "100"])
+def test_matching_equals_a_semi_join(harsh_spark, limit):
+    harsh_spark.conf.set(MAX_BROADCAST_KEYS, limit)
+    rows = harsh_spark.range(-20, 20).selectExpr(
+        "id", "nullif(string(id), '3') AS name", "date_from_unix_date(int(id) * 50000) AS day", "timestamp(id) AS at"
+    )
+    wanted = rows.where("id % 3 = 0").union(rows.where("id = 6")).drop("id")
+    assert sorted(rows_of(matching(rows, wanted), "id")) == [(number,) for number in range(-18, 20, 3) if number != 3]
+    assert rows_of(matching(rows, wanted.limit(0)), "id") == []
+
+
+@pytest.mark.parametrize("part_rows", [4000, 100_000])
+def test_laid_out_rows_stay_in_place_and_a_hot_key_is_spread(facts, harsh_spark, work_of, part_rows):
+    scores = harsh_spark.range(900).selectExpr("id AS key", "2 * id AS score")
+    with laid_out(facts, "key", part_rows) as along:
+        assert sorted(rows_of(along(scores))) == sorted(rows_of(facts.join(scores, "key")))
+        assert work_of(along(scores).collect).shuffled < 1000
+        sizes = rows_of(along(scores).selectExpr("spark_partition_id() AS part").groupBy("part").count(), "count")
+    assert max(sizes)[0] <= 2.5 * part_rows
+
+
 @pytest.fixture
 def low_skew_limits(harsh_spark):
     """Let adaptive execution see skew in tiny tables, but not add a shuffle of its own to resolve it."""
@@ -37,8 +68,7 @@ def test_cleaning_order_lines_splits_a_hot_product(low_skew_limits, harsh_spark,
     lines = facts.toDF("order_id", "product_id").selectExpr(
         "*", "now() AS ordered_at", "1 AS quantity_requested", "1 AS quantity_fulfilled"
     )
-    kept, _ = split_order_lines(lines, harsh_spark.range(500).toDF("product_id"))
-    assert "skew=true" in final_plan(kept)
+    assert "skew=true" in final_plan(check_order_lines(lines, harsh_spark.range(500).toDF("product_id")))
 
 
 def test_tiled_join_gives_every_match_once(harsh_spark):
