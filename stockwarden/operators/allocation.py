@@ -1,6 +1,7 @@
-"""Split reorders over vendors: cheap and punctual ones get most, none gets everything or too much."""
+"""Split reorders over vendors: cheap and punctual ones get most, within a maximum share and their capacity."""
 
 import logging
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +17,12 @@ from stockwarden.session import StepTable, materialize
 log = logging.getLogger(__name__)
 
 _PAIR = ["product_id", "vendor_id"]
+# A product that is still short after so many passes asks by free capacity instead of by cost. That settles
+# it at once, where going on from the cheapest vendor to the next would take a pass for each.
+_PASSES_BY_COST = 3
 
 
-def _vendor_room(purchases: DataFrame, orders: DataFrame, capacity_months: float) -> DataFrame:
+def _vendor_room(purchases: DataFrame, orders: DataFrame, stated: DataFrame | None, months: float) -> DataFrame:
     """Each vendor's `late_share` and the `room` it has for more units."""
     late = F.count_if(is_late())
     record = (
@@ -28,20 +32,39 @@ def _vendor_room(purchases: DataFrame, orders: DataFrame, capacity_months: float
         .agg(F.expr("max(IF(month IS NULL, 0, units)) AS peak"), F.expr("sum(late) / sum(orders) AS late_share"))
     )
     backlog = inbound_orders(orders).groupBy("vendor_id").agg(F.sum("quantity_ordered").alias("backlog"))
-    room = F.greatest(F.floor(F.col("peak") * capacity_months) - or_zero("backlog"), F.lit(0))
-    return record.join(backlog, "vendor_id", "left").select("vendor_id", "late_share", room.alias("room"))
+    record, room = record.join(backlog, "vendor_id", "left"), F.floor(F.col("peak") * months) - or_zero("backlog")
+    if stated is not None:
+        record, room = record.join(stated, "vendor_id", "left"), F.coalesce("capacity_units", room)
+    return record.select("vendor_id", "late_share", F.greatest(room, F.lit(0)).alias("room"))
 
 
-def _ask(options: DataFrame) -> DataFrame:
-    """Divide what each product still needs over its options by `appeal`; the odd units go to the best."""
-    appeal = options.groupBy("product_id").agg(
-        F.sum("appeal").alias("all_appeal"), F.expr("min_by(vendor_id, struct(-appeal, vendor_id)) AS best")
+def _usual_prices(purchases: DataFrame, suspect_factor: float) -> DataFrame:
+    """Each vendor's median price for a product, or the product's own median where the two are too far apart."""
+    median = F.percentile_approx("unit_cost", 0.5, 1000)
+    own = purchases.groupBy(*_PAIR).agg(median.alias("own"))
+    general = purchases.groupBy("product_id").agg(median.alias("general"))
+    is_suspect = F.greatest("own", "general") >= F.least("own", "general") * suspect_factor
+    price = F.when(is_suspect, F.col("general")).otherwise(F.col("own"))
+    return lookup(own, general, ["product_id"]).select(*_PAIR, price.alias("unit_cost"))
+
+
+def _ask(options: DataFrame, weight: str) -> DataFrame:
+    """Divide what each product still needs over its options by `weight`; the odd units go to the best.
+
+    While any option has `allowance` left under the maximum share, only such options ask, and for no more.
+    """
+    best = F.expr(f"min_by(vendor_id, struct(allowance <= 0, -{weight}, vendor_id))")
+    per_product = options.groupBy("product_id").agg(
+        F.expr("bool_or(allowance > 0) AS is_capped"),
+        F.expr(f"coalesce(sum(IF(allowance > 0, {weight}, NULL)), sum({weight})) AS all_weight"),
+        best.alias("best"),
     )
-    whole_units = F.expr("floor(needed * (appeal / all_appeal))")
-    shares = lookup(options, appeal, ["product_id"]).withColumn("units", whole_units)
+    whole_units = F.expr(f"IF(is_capped AND allowance <= 0, 0, floor(needed * ({weight} / all_weight)))")
+    shares = lookup(options, per_product, ["product_id"]).withColumn("units", whole_units)
     dealt = shares.groupBy("product_id").agg(F.sum("units").alias("dealt"))
     return lookup(shares, dealt, ["product_id"]).selectExpr(
-        *options.columns, "units + IF(vendor_id = best, needed - dealt, 0) AS asked"
+        *options.columns,
+        "least(units + IF(vendor_id = best, needed - dealt, 0), IF(is_capped, greatest(allowance, 0), NULL)) AS asked",
     )
 
 
@@ -56,53 +79,57 @@ def _still_open(granted: DataFrame) -> DataFrame:
     """The options whose product still needs units and whose vendor still has room."""
     needed = granted.groupBy("product_id").agg(F.expr("max(needed) - sum(granted) AS needed")).where("needed > 0")
     room = granted.groupBy("vendor_id").agg(F.expr("max(room) - sum(granted) AS room")).where("room > 0")
-    return lookup(lookup(granted.drop("needed", "room", "granted"), needed, ["product_id"]), room, ["vendor_id"])
+    options = granted.withColumn("allowance", F.expr("allowance - granted")).drop("needed", "room", "granted")
+    return lookup(lookup(options, needed, ["product_id"]), room, ["vendor_id"])
 
 
 def allocate_reorders(
     plan: DataFrame,
     orders: DataFrame,
     vendors: DataFrame,
+    capacity: DataFrame | None = None,
     capacity_months: float = 2.0,
+    max_share: float = 0.6,
     lateness_cost: float = 0.5,
     price_focus: float = 6.0,
+    suspect_factor: float = 5.0,
 ) -> DataFrame:
     """Place the quantities of a reorder `plan` with the vendors that have delivered each product before.
 
-    A vendor's cost is its median price, raised by `lateness_cost` times its share of late deliveries.
-    Products ask vendors in proportion to cost ** -`price_focus`: 0 spreads evenly, and a high value
-    gives nearly all to the cheapest. A vendor may have `capacity_months` of its busiest month on order,
-    units in transit included. What a full vendor turns down is asked of the others, until nothing more
-    can be placed. Units left over get a row without a vendor, so each product's rows add up to its need.
+    A vendor's cost is its median price, raised by `lateness_cost` times its share of late deliveries. A
+    price `suspect_factor` times above or below the product's median is taken for a slip and replaced by
+    that median. Products ask vendors in proportion to cost ** -`price_focus`, so 0 spreads evenly.
+
+    No vendor gets more than `max_share` of a product, rounded up to a unit, while another with room is
+    under that share. A vendor's room is its `capacity_units` in `capacity`. If that states none, it is
+    `capacity_months` of its busiest month less the units in transit. What a full vendor turns down is
+    asked of the others. Units left over get a row without a vendor, so a product's rows add up to its need.
     """
+    if not 0 < max_share <= 1:
+        raise ValueError(f"max_share must be above 0 and at most 1, got {max_share}")
     needs = materialize(plan.where("order_quantity > 0").select("product_id", "risk_level", "order_quantity"))
     purchases = orders.where(is_delivered() & has_positive_amounts())
-    prices = (
-        lookup(purchases, needs, ["product_id"])
-        .groupBy(*needs.columns, "vendor_id")
-        .agg(F.percentile_approx("unit_cost", 0.5, 1000).alias("unit_cost"))
-    )
-    room = listed_in(_vendor_room(purchases, orders, capacity_months), vendors, "vendor_id")
+    prices = _usual_prices(lookup(purchases, needs.select("product_id"), ["product_id"]), suspect_factor)
+    room = listed_in(_vendor_room(purchases, orders, capacity, capacity_months), vendors, "vendor_id")
     cost = F.col("unit_cost") * (1 + F.col("late_share") * lateness_cost)
     options = materialize(
-        lookup(prices, room, ["vendor_id"]).withColumns(
+        lookup(lookup(prices, needs, ["product_id"]), room, ["vendor_id"]).withColumns(
             {
                 "appeal": cost ** -float(price_focus),
                 "urgency": F.array_position(F.lit(list(TIERS)), F.col("risk_level")),
                 "needed": F.col("order_quantity"),
+                "allowance": F.ceil(F.col("order_quantity") * Decimal(str(max_share))).cast("long"),
                 "vendor_room": F.col("room"),
             }
         )
     ).where("room > 0")
 
-    # Every pass fills at least one vendor or places everything asked, and leaves fewer options.
+    # In every pass a product is settled, or one of its vendors fills up or reaches the maximum share.
     passes, state = [], StepTable()
-    while True:
-        passes.append(materialize(_grant(_ask(options))))
+    while not passes or not options.isEmpty():
+        passes.append(materialize(_grant(_ask(options, "appeal" if len(passes) < _PASSES_BY_COST else "room"))))
         log.info("Reorder allocation: pass %d done", len(passes))
         options = state.replace(_still_open(passes[-1]))
-        if options.isEmpty():
-            break
 
     placed = (
         union_all(passes)

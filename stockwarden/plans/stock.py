@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwarden.config import DEFAULT_REPORT_DATE, DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.functions.supply import CRITICAL, LOW_STOCK, REORDER_NOW, STOCKOUT_RISK, URGENT_TIERS
 from stockwarden.operators import actions, allocation, dashboard, inventory, kpis, replenishment, spend
-from stockwarden.sources.tables import load_table, load_tables
+from stockwarden.sources.tables import has_table, load_table, load_tables
 
 
 def load_risk(spark: SparkSession, source: str, thresholds: Thresholds, *also: str) -> list[DataFrame]:
@@ -102,12 +102,20 @@ def reorder_plan(spark: SparkSession, source: str, thresholds: Thresholds = DEFA
 
 
 def allocate_reorders(
-    spark: SparkSession, source: str, capacity_months: float = 2.0, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    spark: SparkSession,
+    source: str,
+    capacity_months: float = 2.0,
+    max_share: float = 0.6,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """The needed reorders split over vendors by price, lateness and dependence, within each vendor's capacity."""
+    """The needed reorders split over vendors by price, lateness and dependence, within each vendor's capacity.
+
+    Capacity comes from the table `vendor_capacity` where that states it, and otherwise from past deliveries.
+    """
     risk, orders, vendors = load_risk(spark, source, thresholds, "purchase_orders", "vendor_profiles")
+    stated = load_table(spark, source, "vendor_capacity") if has_table(spark, source, "vendor_capacity") else None
     plan = replenishment.reorder_plan(risk, orders, vendors)
-    return allocation.allocate_reorders(plan, orders, vendors, capacity_months)
+    return allocation.allocate_reorders(plan, orders, vendors, stated, capacity_months, max_share)
 
 
 def projected_stock(

@@ -80,6 +80,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
         "counted_units": "bigint",
     },
     "warehouses": {"warehouse_id": "bigint", "warehouse_name": "string", "territory": "string"},
+    "vendor_capacity": {"vendor_id": "bigint", "capacity_units": "bigint"},
     "extract_lines": {"line_id": "bigint", "target": "string", "file_name": "string", "raw_line": "string"},
 }
 

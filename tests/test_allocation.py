@@ -1,5 +1,6 @@
 """Reorders are placed whole, within capacity, and with the better vendors first."""
 
+import logging
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -15,7 +16,7 @@ PURCHASES = """
     WHERE status = 'Delivered' AND quantity_ordered > 0 AND unit_cost > 0
 """
 ROOM = f"""
-    SELECT vendor_id, greatest(2 * max(units) - coalesce(max(backlog), 0), 0)
+    SELECT vendor_id, greatest(coalesce(max(capacity_units), 2 * max(units) - coalesce(max(backlog), 0)), 0)
     FROM (
         SELECT vendor_id, sum(if(actual_delivery IS NULL, 0, quantity_ordered)) AS units
         FROM ({PURCHASES}) GROUP BY vendor_id, date_trunc('month', actual_delivery)
@@ -24,6 +25,7 @@ ROOM = f"""
         SELECT vendor_id, sum(quantity_ordered) AS backlog
         FROM purchase_orders WHERE status = 'In Transit' AND quantity_ordered > 0 GROUP BY vendor_id
     ) USING (vendor_id)
+    LEFT JOIN vendor_capacity USING (vendor_id)
     GROUP BY vendor_id
 """
 
@@ -41,9 +43,10 @@ def test_units_stay_unplaced_only_when_all_their_vendors_are_full(spark, request
     room = dict(tables.execute(ROOM).fetchall())
     known_pairs = set(tables.sql(PURCHASES).select("product_id, vendor_id").fetchall())
 
-    per_product, per_vendor, unplaced = Counter(), Counter(), set()
+    per_pair, per_product, per_vendor, unplaced = Counter(), Counter(), Counter(), set()
     for product, vendor, units in rows_of(stock.allocate_reorders(spark, source), "product_id", "vendor_id", "units"):
         assert units > 0 and (vendor is None or (product, vendor) in known_pairs)
+        per_pair[product, vendor] += units
         per_product[product] += units
         per_vendor[vendor] += units
         unplaced |= {product} if vendor is None else set()
@@ -52,6 +55,11 @@ def test_units_stay_unplaced_only_when_all_their_vendors_are_full(spark, request
     assert all(per_vendor[vendor] <= limit for vendor, limit in room.items())
     assert all(per_vendor[vendor] == room[vendor] for product, vendor in known_pairs if product in unplaced)
 
+    beyond_share = {pair: per_pair[pair] + (-6 * per_product[pair[0]] // 10) for pair in known_pairs}
+    dependent = {product for (product, _), excess in beyond_share.items() if excess > 0}
+    passed_over = [vendor for (product, vendor), excess in beyond_share.items() if product in dependent and excess < 0]
+    assert all(per_vendor[vendor] == room[vendor] for vendor in passed_over)
+
 
 def test_cheap_and_punctual_vendors_get_more_but_not_everything(spark, make_source):
     source = make_source(
@@ -74,3 +82,35 @@ def test_scarce_capacity_goes_to_the_most_urgent_product(spark, make_source):
     )
     placed = set(rows_of(stock.allocate_reorders(spark, source), "product_id", "vendor_id", "units"))
     assert placed == {(2, 1, 80), (1, 1, 20), (1, None, 60)}
+
+
+@pytest.fixture
+def split(spark, make_source):
+    """How 1,000 units of one product are split over vendors with the given prices and stated capacities."""
+
+    def units(*prices: int, capacities: tuple = ()) -> dict:
+        source = make_source(
+            products=[(1, "Lamp", None, 10, 1000)],
+            inventory=[(1, 0, 0)],
+            vendor_profiles=[(vendor,) for vendor in range(len(prices))],
+            vendor_capacity=list(enumerate(capacities)),
+            purchase_orders=[delivery(1, vendor, 5000, price) for vendor, price in enumerate(prices)],
+        )
+        return dict(rows_of(stock.allocate_reorders(spark, source), "vendor_id", "units"))
+
+    return units
+
+
+def test_tenfold_price_slip_does_not_move_the_split(split):
+    assert split(10, 10, 1) == split(10, 100, 10) == {0: 334, 1: 333, 2: 333}
+
+
+def test_no_vendor_exceeds_the_maximum_share_while_another_has_room(split):
+    assert split(10, 20) == {0: 600, 1: 400}
+    assert split(10, 20, 20, capacities=(None, 150, -5)) == {0: 850, 1: 150}
+
+
+def test_many_small_vendors_do_not_take_a_pass_each(split, caplog):
+    with caplog.at_level(logging.INFO, "stockwarden"):
+        assert split(*range(20, 60), capacities=(25,) * 40) == dict.fromkeys(range(40), 25)
+    assert caplog.text.count("Reorder allocation") <= 5
