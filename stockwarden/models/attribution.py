@@ -1,12 +1,13 @@
 """How much of the delay is the vendor's doing, and how much comes with the product."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.functions.numbers import or_zero, total
-from stockwarden.operators.joins import lookup
+from stockwarden.operators.joins import laid_out
 from stockwarden.operators.network import by_subject, delivery_links
 from stockwarden.session import StepTable, materialize, measure
 
@@ -14,6 +15,9 @@ log = logging.getLogger(__name__)
 
 _MAX_STEPS = 500
 
+# Joins figures per vendor, or per product, to links that stay where they are.
+_Along = Callable[[DataFrame], DataFrame]
+
 
 def delay_attribution(orders: DataFrame, penalty: float = 10.0, tolerance_days: float = 0.005) -> DataFrame:
     """Split each delivery's delay, beyond the overall mean, into a vendor effect and a product effect.
@@ -26,22 +30,24 @@ def delay_attribution(orders: DataFrame, penalty: float = 10.0, tolerance_days:
     links = materialize(delivery_links(orders))
     overall = measure(links, mean=F.expr("sum(days) / sum(orders)"))
     links = links.withColumn("excess", F.col("days") - F.col("orders") * (overall["mean"] or 0.0))
-    vendors = _vendor_effects(links, penalty, tolerance_days)
-    products = (
-        lookup(links, vendors.select("vendor_id", "effect"), ["vendor_id"])
-        .groupBy("product_id")
-        .agg(
-            F.expr("sum(orders) AS order_count"),
-            F.expr("sum(days) / sum(orders) AS mean_days_late"),
-            (F.expr("sum(excess - orders * effect)") / (F.sum("orders") + penalty)).alias("effect_days"),
+    with laid_out(links, "vendor_id") as along_vendors, laid_out(links, "product_id") as along_products:
+        equations = _vendor_equations(links, along_products, penalty)
+        vendors = _vendor_effects(equations, along_vendors, along_products, penalty, tolerance_days)
+        products = materialize(
+            along_vendors(vendors.select("vendor_id", "effect"))
+            .groupBy("product_id")
+            .agg(
+                F.expr("sum(orders) AS order_count"),
+                F.expr("sum(days) / sum(orders) AS mean_days_late"),
+                (F.expr("sum(excess - orders * effect)") / (F.sum("orders") + penalty)).alias("effect_days"),
+            )
         )
-    )
     return by_subject(
         vendors.selectExpr("vendor_id", "order_count", "mean_days_late", "effect AS effect_days"), products
     )
 
 
-def _vendor_equations(links: DataFrame, penalty: float) -> DataFrame:
+def _vendor_equations(links: DataFrame, along_products: _Along, penalty: float) -> DataFrame:
     """One linear equation per vendor, left once the product effects are expressed through the vendors'.
 
     `residual` starts as the right-hand side. `margin` is by how much `diagonal` exceeds the rest of the
@@ -51,7 +57,7 @@ def _vendor_equations(links: DataFrame, penalty: float) -> DataFrame:
         (F.sum("orders") + penalty).alias("product_weight"), F.sum("excess").alias("product_excess")
     )
     return (
-        lookup(links, products, ["product_id"])
+        along_products(products)
         .groupBy("vendor_id")
         .agg(
             F.expr("sum(orders) AS order_count"),
@@ -63,31 +69,32 @@ def _vendor_equations(links: DataFrame, penalty: float) -> DataFrame:
     )
 
 
-def _with_response(state: DataFrame, links: DataFrame, penalty: float) -> DataFrame:
+def _with_response(state: DataFrame, along_vendors: _Along, along_products: _Along, penalty: float) -> DataFrame:
     """Add `response`, the equations' matrix times the column `nudge`: two joins and two sums over the links."""
     absorbed = (
-        lookup(links, state.select("vendor_id", "nudge"), ["vendor_id"])
+        along_vendors(state.select("vendor_id", "nudge"))
         .groupBy("product_id")
         .agg((F.expr("sum(orders * nudge)") / (F.sum("orders") + penalty)).alias("absorbed"))
     )
-    per_vendor = (
-        lookup(links, absorbed, ["product_id"]).groupBy("vendor_id").agg(F.expr("sum(orders * absorbed) AS absorbed"))
-    )
+    per_vendor = along_products(absorbed).groupBy("vendor_id").agg(F.expr("sum(orders * absorbed) AS absorbed"))
     response = (F.col("order_count") + penalty) * F.col("nudge") - F.col("absorbed")
     return state.join(per_vendor, "vendor_id").withColumn("response", response).drop("absorbed")
 
 
-def _vendor_effects(links: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def _vendor_effects(
+    equations: DataFrame, along_vendors: _Along, along_products: _Along, penalty: float, tolerance: float
+) -> DataFrame:
     """Solve the vendor equations by conjugate gradients, scaled by the diagonal.
 
     This is the form of Chronopoulos and Gear (1989), which takes both inner products of a step at once,
     so one pass over the step's table measures both.
     """
-    state = _vendor_equations(links, penalty).selectExpr("*", "0D AS effect", "0D AS direction", "0D AS pull")
+    state = equations.selectExpr("*", "0D AS effect", "0D AS direction", "0D AS pull")
     last_size = length = None
     stored = StepTable()
     for _ in range(_MAX_STEPS):
-        state = stored.replace(_with_response(state.withColumn("nudge", F.expr("residual / diagonal")), links, penalty))
+        nudged = state.withColumn("nudge", F.expr("residual / diagonal"))
+        state = stored.replace(_with_response(nudged, along_vendors, along_products, penalty))
         sums = measure(
             state,
             size=total(F.expr("residual * nudge")),

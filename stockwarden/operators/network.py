@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.numbers import total
 from stockwarden.functions.supply import is_delivered, is_late
-from stockwarden.operators.joins import listed_in, lookup, union_entities
+from stockwarden.operators.joins import laid_out, listed_in, lookup, union_entities
 from stockwarden.operators.sourcing import supplies
 from stockwarden.session import StepTable, materialize, measure
 
@@ -36,33 +36,31 @@ def by_subject(vendors: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _unsettled_nodes(edges: DataFrame) -> int:
+    """How many nodes have a lower neighbour and some other edge too. With none, every component is a star."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    return ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS moves")).where("moves").count()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Given edges (`high`, `low`) with `high > low`, link each node to the lowest node of its component.
+    """Given stored edges (`high`, `low`) with `high > low`, link each node to the lowest node of its component.
 
     The lowest node itself gets no row. This alternates the large-star and small-star steps of Kiveris
     et al., "Connected Components in MapReduce and Beyond" (2014), so a chain of any length collapses in
     few steps. Each step is a minimum per node and a join, and no node's neighbours are ever gathered.
     """
     state = StepTable()
-    while True:
+    while unsettled := _unsettled_nodes(edges):
+        log.info("Connected components: %d nodes are unsettled", unsettled)
         # Large star: move each edge's lower end on to that node's own lowest neighbour.
         lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-        lifted = (
-            lookup(edges, lowest, ["low"], "left")
-            .groupBy("high", F.coalesce("lowest", "low").alias("low"))
-            .agg(F.count("lowest").alias("lifts"))
-        )
+        lifted = lookup(edges, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low").distinct()
         # Small star: keep one lower neighbour per node, and attach its other lower neighbours to that one.
         lowest = lifted.groupBy("high").agg(F.min("low").alias("lowest"))
         edges = state.replace(
-            lookup(lifted, lowest, ["high"]).selectExpr(
-                "IF(low = lowest, high, low) AS high", "lowest AS low", "lifts > 0 OR low != lowest AS moved"
-            )
+            lookup(lifted, lowest, ["high"]).selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
         )
-        moves = measure(edges, moves=F.count_if("moved"))["moves"]
-        log.info("Connected components: %d edges moved", moves)
-        if moves == 0:
-            return edges.drop("moved")
+    return edges
 
 
 def supply_clusters(orders: DataFrame, vendors: DataFrame, products: DataFrame) -> DataFrame:
@@ -86,22 +84,19 @@ def supply_risk_spread(orders: DataFrame, steps: int = 10, own_weight: float = 0
     """Exposure to unreliable supply, before and after lateness has spread through shared products.
 
     A product scores the mean of its vendors, weighted by orders. In each step a vendor keeps
-    `own_weight` of its own late share and takes the rest from the mean of its products.
+    `own_weight` of its own late share and takes the rest from the mean of its products. The links stay
+    where they are laid out, once by vendor and once by product, and only the scores move.
     """
     links = materialize(delivery_links(orders))
-
-    def product_scores(vendor_scores: DataFrame) -> DataFrame:
-        scored = lookup(links, vendor_scores, ["vendor_id"])
-        means = (f"sum(orders * {name}) / sum(orders) AS {name}" for name in ("direct_risk", "spread_risk"))
-        return scored.groupBy("product_id").agg(*map(F.expr, means))
-
     own = F.expr("sum(late) / sum(orders)")
+    means = [F.expr(f"sum(orders * {name}) / sum(orders) AS {name}") for name in ("direct_risk", "spread_risk")]
     blended = own_weight * own + (1 - own_weight) * F.expr("sum(orders * spread_risk) / sum(orders)")
     vendors = links.groupBy("vendor_id").agg(own.alias("direct_risk"), own.alias("spread_risk"))
     state = StepTable()
-    for step in range(1, steps + 1):
-        scored = lookup(links, product_scores(vendors), ["product_id"])
-        vendors = scored.groupBy("vendor_id").agg(own.alias("direct_risk"), blended.alias("spread_risk"))
-        if step % _STEPS_PER_PLAN == 0 or step == steps:
-            vendors = state.replace(vendors)
-    return by_subject(vendors, product_scores(vendors))
+    with laid_out(links, "vendor_id") as along_vendors, laid_out(links, "product_id") as along_products:
+        for step in range(1, steps + 1):
+            scored = along_products(along_vendors(vendors).groupBy("product_id").agg(*means))
+            vendors = scored.groupBy("vendor_id").agg(own.alias("direct_risk"), blended.alias("spread_risk"))
+            if step % _STEPS_PER_PLAN == 0 or step == steps:
+                vendors = state.replace(vendors)
+        return by_subject(vendors, materialize(along_vendors(vendors).groupBy("product_id").agg(*means)))
