@@ -60,7 +60,8 @@ def transfer_plan(
     At its own demand of the last `weeks`, a shelf is topped up to last until the stockout limit, and gives
     away only what it holds beyond the low-stock limit. The largest needs are met first, from the largest
     surpluses. Both queues are laid along one axis of cumulative units, on which each stretch between two
-    ends is a transfer, so warehouses are never paired up.
+    ends is a transfer, so warehouses are never paired up. A shelf that was never counted neither gives nor
+    takes, even if it has demand, since its stock is unknown.
     """
     shelves = materialize(_imbalances(counts, lines, book_date, weeks, thresholds))
     queues = scan(shelves, ["product_id", "is_donor"], ["-units", "warehouse_id"], totals={"reach": "units"})
