@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockwarden.llm.perfect_hash import PerfectHash, as_keys
-from stockwarden.llm.runtime import broadcast_if_few, id_and_text, part_count, store, supply_workers, text_or_empty
+from stockwarden.llm.runtime import id_and_text, part_count, store, supply_workers, text_or_empty
 from stockwarden.llm.words import WHITESPACE, utf8
-from stockwarden.operators.joins import lookup
+from stockwarden.operators.joins import broadcast_if_few, lookup
 from stockwarden.session import measure
 
 SHARD_KEYS = 250_000

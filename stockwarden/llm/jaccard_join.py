@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from stockwarden.llm.runtime import broadcast_if_few, part_count, store
+from stockwarden.llm.runtime import part_count, store
 from stockwarden.llm.shingles import shingle_profiles
-from stockwarden.operators.joins import lookup, tiled_join
+from stockwarden.operators.joins import broadcast_if_few, lookup, tiled_join
 from stockwarden.operators.network import connected_components
 from stockwarden.session import measure
 

@@ -20,9 +20,6 @@ from stockwarden.llm.words import SLICE_BYTES, slices
 from stockwarden.session import SHUFFLE_PARTITIONS, materialize, shared_folder
 from stockwarden.sources import files
 
-# The session setting for the most rows of ids or digests that are broadcast instead of shuffling texts.
-MAX_BROADCAST_KEYS = "spark.stockwarden.maxBroadcastKeys"
-_DEFAULT_MAX_BROADCAST_KEYS = "500000"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SAMPLE_STEPS = 2**40
 _ROWS_PER_LOT = 256
@@ -66,12 +63,6 @@ def store(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
-def broadcast_if_few(keys: DataFrame) -> DataFrame:
-    """Mark stored rows of fixed width for broadcast if their count allows it. Otherwise their join shuffles."""
-    limit = int(keys.sparkSession.conf.get(MAX_BROADCAST_KEYS, _DEFAULT_MAX_BROADCAST_KEYS))
-    return F.broadcast(keys) if keys.count() <= limit else keys
-
-
 def part_count(spark: SparkSession, size: int | None, part_size: int) -> int:
     """How many parts keep each within `part_size`; never fewer than the session's shuffle partitions."""
     return max(math.ceil((size or 0) / part_size), int(spark.conf.get(SHUFFLE_PARTITIONS)))

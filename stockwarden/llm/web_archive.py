@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockwarden.llm.runtime import broadcast_if_few, store, text_or_empty
+from stockwarden.llm.runtime import store, text_or_empty
 from stockwarden.llm.warc_source import read_warc, write_warc
-from stockwarden.operators.joins import lookup
+from stockwarden.operators.joins import broadcast_if_few, lookup
 
 _PAGE_ID_FIELD = "Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
