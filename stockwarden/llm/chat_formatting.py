@@ -115,15 +115,17 @@ def format_conversations(
     task nor a rendering of every prefix. Each is rendered after the `lead_turns` turns before it. Their
     texts join up to the whole rendering unless the template looks further back or `rewrites_history`.
 
-    Rows are ordered by turn with null last, and ties by role and then text. Repeated rows are repeated
-    turns. A null role or text is empty, rows without an id are one conversation, and no rows give no rows.
+    Rows are ordered by turn with null last. Ties go by how role and text begin, and then by their hash.
+    Repeated rows are repeated turns, and texts of any length are rendered whole. A null role or text is
+    empty, rows without an id are one conversation, and no rows give no rows.
     """
     if not 0 < lead_turns <= segment_turns:
         raise ValueError("lead_turns must be from 1 to segment_turns.")
     rows = turns.select(
         F.col("conv_id").cast("long"), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
     )
-    order = ["turn IS NULL", "turn", "role", "text"]
+    # Long conversations are cut at sampled values of this key, so it must stay short however long a text is.
+    order = ["turn IS NULL", "turn", "left(role, 32)", "left(text, 32)", "xxhash64(role, text)"]
     numbered = scan(rows, ["conv_id"], order, totals={"place": "1"}, after={"has_next": "true"})
     own = F.expr(f"(place - 1) div {segment_turns}")
     leads_on = F.expr(f"has_next AND (place - 1) % {segment_turns} >= {segment_turns - lead_turns}")

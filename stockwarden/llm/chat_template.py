@@ -7,6 +7,7 @@ reference such as `&#60;`, so no text can end a turn or pose as another speaker.
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
 
 # This template's markers, those of other common templates, and the start of an escape.
 CONTROL_STRINGS = ("<s>", "</s>", "<|", "|>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "&#")
@@ -26,9 +27,15 @@ def unescape(text: str) -> str:
     return _ESCAPE.sub(lambda found: chr(int(found[1])), text)
 
 
+@lru_cache(maxsize=256)
+def _tagged_turn(role: str, content: str) -> str:
+    """A turn is rendered again in every longer prefix of its conversation, so the latest are remembered."""
+    return f"<|{escape(role)}|>\n{escape(content)}</s>\n"
+
+
 def tagged_template(messages: Sequence[Mapping[str, str]]) -> str:
     """Render messages, each with a `role` and a `content`."""
-    return "<s>" + "".join(f"<|{escape(turn['role'])}|>\n{escape(turn['content'])}</s>\n" for turn in messages)
+    return "<s>" + "".join(_tagged_turn(turn["role"], turn["content"]) for turn in messages)
 
 
 def parse_tagged(text: str) -> Iterator[tuple[str, str]]:
