@@ -25,7 +25,6 @@ _CAPACITY_PRECISION = 1e-5
 class Placement(NamedTuple):
     """The groups with ranks `first_rank` to `last_rank`, all of one size, go to one shard."""
 
-    group_size: int
     first_rank: int
     last_rank: int
     shard: int
@@ -42,7 +41,7 @@ def best_fit_decreasing(histogram: Sequence[tuple[int, int]], capacity: int) ->
         while waiting:
             free, shard = shards.pop_ceiling((size, 0)) or (max(capacity, size), opened)
             taken = min(waiting, free // size)
-            plan.append(Placement(size, rank, rank + taken - 1, shard))
+            plan.append(Placement(rank, rank + taken - 1, shard))
             shards.add((free - taken * size, shard))
             opened, rank, waiting = max(opened, shard + 1), rank + taken, waiting - taken
     return plan
@@ -87,6 +86,24 @@ def _group_key(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256)).alias("group_key")
 
 
+def _placed(ranked: DataFrame, plan: list[Placement]) -> DataFrame:
+    """Each ranked group's shard. Ranks meet steps in as many stretches as there are steps, so each meets few.
+
+    A step ends a size or at least halves a shard's free space. That makes one per size and at most 64 per
+    shard, which bounds the broadcast.
+    """
+    layout = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
+    steps = ranked.sparkSession.createDataFrame(pa.Table.from_pylist([step._asdict() for step in plan], layout))
+    width = plan[-1].last_rank // len(plan) if plan else 1
+    steps = steps.withColumn("stretch", F.expr(f"explode(sequence(first_rank div {width}, last_rank div {width}))"))
+    return (
+        ranked.withColumn("stretch", F.expr(f"rank div {width}"))
+        .join(F.broadcast(steps), "stretch")
+        .where("rank BETWEEN first_rank AND last_rank")
+        .selectExpr("group_key", "rank", "int(shard) AS shard")
+    )
+
+
 def assign_shards(
     docs: DataFrame, *, capacity: int | None = None, shard_count: int | None = None, row_overhead: int = 8
 ) -> DataFrame:
@@ -114,12 +131,7 @@ def assign_shards(
     ranked = number_rows(groups, [F.desc("group_size"), "group_key"], "rank")
     histogram = [tuple(row) for row in ranked.groupBy("group_size").count().collect()]
     plan = best_fit_decreasing(histogram, capacity) if capacity else tightest_packing(histogram, shard_count)
-
-    # A step ends a size or at least halves a shard's free space, so there are at most 64 per shard and one per size.
-    layout = pa.schema(dict.fromkeys(Placement._fields, pa.int64()))
-    steps = docs.sparkSession.createDataFrame(pa.Table.from_pylist([step._asdict() for step in plan], layout))
-    placed = ranked.join(F.broadcast(steps), "group_size").where("rank BETWEEN first_rank AND last_rank")
-    sharded = lookup(rows, placed.selectExpr("group_key", "rank", "int(shard) AS shard"), ["group_key"])
+    sharded = lookup(rows, _placed(ranked, plan), ["group_key"])
     numbered = number_rows(sharded, ["rank", "doc_id"], "place", restart="shard")
     return numbered.selectExpr(*rows.columns, "shard", "place - 1 AS slot")
 
