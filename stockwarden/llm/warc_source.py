@@ -101,10 +101,13 @@ def _block_columns(block: bytes, content_type: str | None) -> dict:
 
 
 class WarcReader(ds.DataSourceReader):
-    """Reads a file, or the `.warc` and `.warc.gz` files under a folder, in partitions of about `partition_bytes`."""
+    """Reads a file, or the `.warc` and `.warc.gz` files under a folder.
 
-    def __init__(self, location: str, columns: Sequence[str], partition_bytes: int) -> None:
-        self._location, self._partition_bytes = location, partition_bytes
+    Files share a partition up to `partition_bytes`, or up to less if that is needed for `min_partitions`.
+    """
+
+    def __init__(self, location: str, columns: Sequence[str], partition_bytes: int, min_partitions: int = 1) -> None:
+        self._location, self._partition_bytes, self._min_partitions = location, partition_bytes, min_partitions
         self._schema = pa.schema([_COLUMNS.field(name) for name in columns])
         self._predicates: list[tuple[str, ds.Filter]] = []
 
@@ -119,9 +122,10 @@ class WarcReader(ds.DataSourceReader):
             listed = system.get_file_info(FileSelector(path, recursive=True))
             visible = (entry for entry in listed if entry.is_file and not entry.base_name.startswith(("_", ".")))
             found = sorted((entry for entry in visible if entry.path.endswith(_SUFFIXES)), key=lambda entry: entry.path)
+        limit = min(self._partition_bytes, sum(entry.size for entry in found) / self._min_partitions)
         planned, size = [[]], 0
         for entry in found:
-            if size and size + entry.size > self._partition_bytes:
+            if size and size + entry.size > limit:
                 planned.append([])
                 size = 0
             planned[-1].append(entry.path)
@@ -202,7 +206,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
 
 
 class WarcDataSource(ds.DataSource):
-    """Options: `path`, `partition_bytes` for reading, and `file_bytes` and `compression_level` for writing."""
+    """Options: `partition_bytes` and `min_partitions` to read, `file_bytes` and `compression_level` to write."""
 
     @classmethod
     def name(cls) -> str:
@@ -212,7 +216,8 @@ class WarcDataSource(ds.DataSource):
         return from_arrow_schema(_COLUMNS)
 
     def reader(self, schema: StructType) -> WarcReader:
-        return WarcReader(self.options["path"], schema.names, int(self.options.get("partition_bytes", 128 << 20)))
+        partition_bytes, least = self.options.get("partition_bytes", 128 << 20), self.options.get("min_partitions", 1)
+        return WarcReader(self.options["path"], schema.names, int(partition_bytes), int(least))
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -239,7 +244,8 @@ def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(_CO
     """
     register_warc(spark)
     schema = from_arrow_schema(pa.schema([_COLUMNS.field(name) for name in columns]))
-    return spark.read.format("warc").schema(schema).options(**options).load(files.qualified(spark, path))
+    reader = spark.read.format("warc").schema(schema).option("min_partitions", spark.sparkContext.defaultParallelism)
+    return reader.options(**options).load(files.qualified(spark, path))
 
 
 def write_warc(rows: DataFrame, path: str, **options) -> None:

@@ -103,10 +103,12 @@ def test_files_are_planned_into_partitions_by_size(tmp_path):
         (tmp_path / f"{name}.warc").write_bytes(bytes(size))
     planned = WarcReader(tmp_path.as_uri(), ["file"], partition_bytes=100).partitions()
     assert [[Path(path).stem for path in partition.value] for partition in planned] == [["a", "b"], ["c"], ["d"]]
+    assert len(WarcReader(tmp_path.as_uri(), ["file"], partition_bytes=1000, min_partitions=8).partitions()) == 4
 
 
 def test_only_the_accepted_attempt_of_a_task_is_seen(spark, tmp_path):
-    rows = frame(spark, [("resource", "<1>", "2026-01-01T00:00:00Z")], "record_type string, record_id string, date string")
+    columns = "record_type string, record_id string, date string"
+    rows = frame(spark, [("resource", "<1>", "2026-01-01T00:00:00Z")], columns)
     writer = WarcWriter(tmp_path.as_uri(), 1 << 20, 1)
     _, aborted, accepted = (writer.write(iter(rows.toArrow().to_batches())) for _ in range(3))
     writer.abort([aborted, None])
