@@ -3,6 +3,9 @@
 Reading plans partitions of whole files. Predicates on the header columns are pushed down, and tested
 as soon as a record's header is parsed. The block of an unwanted record is never decoded, and neither
 is any block if the schema asks only for header columns.
+
+Spark 4.1 keeps the predicates pushed into a Python source with the loaded frame, and applies them to
+other queries on that frame too. Pushdown is therefore an option, which `read_warc` uses safely.
 """
 
 import io
@@ -17,8 +20,9 @@ from itertools import chain
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -106,12 +110,17 @@ class WarcReader(ds.DataSourceReader):
     Files share a partition up to `partition_bytes`, or up to less if that is needed for `min_partitions`.
     """
 
-    def __init__(self, location: str, columns: Sequence[str], partition_bytes: int, min_partitions: int = 1) -> None:
+    def __init__(
+        self, location: str, columns: Sequence[str], partition_bytes: int, min_partitions: int, push_down: bool
+    ) -> None:
         self._location, self._partition_bytes, self._min_partitions = location, partition_bytes, min_partitions
+        self._push_down = push_down
         self._schema = pa.schema([_COLUMNS.field(name) for name in columns])
         self._predicates: list[tuple[str, ds.Filter]] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
+        if not self._push_down:
+            return filters
         self._predicates = [(column, predicate) for predicate in filters if (column := _tested_column(predicate))]
         return [predicate for predicate in filters if not _tested_column(predicate)]
 
@@ -206,7 +215,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
 
 
 class WarcDataSource(ds.DataSource):
-    """Options: `partition_bytes` and `min_partitions` to read, `file_bytes` and `compression_level` to write."""
+    """Reads with `partition_bytes`, `min_partitions` and `push_down`; writes with `file_bytes`, `compression_level`."""
 
     @classmethod
     def name(cls) -> str:
@@ -217,7 +226,8 @@ class WarcDataSource(ds.DataSource):
 
     def reader(self, schema: StructType) -> WarcReader:
         partition_bytes, least = self.options.get("partition_bytes", 128 << 20), self.options.get("min_partitions", 1)
-        return WarcReader(self.options["path"], schema.names, int(partition_bytes), int(least))
+        push_down = self.options.get("push_down", "false").lower() == "true"
+        return WarcReader(self.options["path"], schema.names, int(partition_bytes), int(least), push_down)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -235,17 +245,25 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, columns: Sequence[str] = tuple(_COLUMNS.names), **options) -> DataFrame:
-    """The given columns of all records under `path`. A field that a record lacks is null.
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = tuple(_COLUMNS.names),
+    where: Column | str | None = None,
+    **options,
+) -> DataFrame:
+    """The given columns of the records under `path` that meet `where`, whose tests of headers are pushed down.
 
-    `other_fields` maps the remaining field names, in lower case, to their values. The block of an HTTP
-    record is split into `http_head` and `payload`; any other block is all payload. A folder without
-    archives gives no rows, and a damaged archive stops the job with an error that names it.
+    A field that a record lacks is null. `other_fields` maps the remaining field names, in lower case, to
+    their values. The block of an HTTP record is split into `http_head` and `payload`; any other block is
+    all payload. A folder without archives gives no rows, and a damaged archive stops the job by name.
     """
     register_warc(spark)
     schema = from_arrow_schema(pa.schema([_COLUMNS.field(name) for name in columns]))
     reader = spark.read.format("warc").schema(schema).option("min_partitions", spark.sparkContext.defaultParallelism)
-    return reader.options(**options).load(files.qualified(spark, path))
+    rows = reader.options(push_down=where is not None, **options).load(files.qualified(spark, path))
+    # No later predicate can pass a non-deterministic one, so every query on the result pushes the same.
+    return rows if where is None else rows.where(where).where(F.monotonically_increasing_id() >= 0)
 
 
 def write_warc(rows: DataFrame, path: str, **options) -> None:

@@ -65,11 +65,10 @@ def archive_pages(
 
 
 def _captures(spark: SparkSession, path: str, record_type: str, *columns: str) -> DataFrame:
-    rows = read_warc(spark, path, ["record_type", "target_uri", "other_fields", *columns])
+    of_type = F.col("record_type") == record_type
+    rows = read_warc(spark, path, ["record_type", "target_uri", "other_fields", *columns], where=of_type)
     page_id = F.col("other_fields")[_PAGE_ID_FIELD.lower()].cast("long").alias("page_id")
-    return rows.where(F.col("record_type") == record_type).select(
-        page_id, F.col("target_uri").alias("url"), "record_type", *columns
-    )
+    return rows.select(page_id, F.col("target_uri").alias("url"), "record_type", *columns)
 
 
 def read_pages(spark: SparkSession, path: str, **content: Column) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -21,7 +22,7 @@ def record(kind: str, name: str, block: bytes = b"", **fields: str) -> bytes:
 
 
 def read_directly(folder: Path, columns: list[str], *predicates: ds.Filter) -> list[tuple]:
-    reader = WarcReader(folder.as_uri(), columns, 1 << 20)
+    reader = WarcReader(folder.as_uri(), columns, 1 << 20, min_partitions=1, push_down=True)
     assert reader.pushFilters(list(predicates)) == []
     batches = (batch for partition in reader.partitions() for batch in reader.read(partition))
     return [tuple(row.values()) for batch in batches for row in batch.to_pylist()]
@@ -59,7 +60,7 @@ def test_pushed_predicates_select_what_spark_would(spark, tmp_path):
     kinds = [(kind, uri) for kind in ("request", "response") for uri in uris]
     content = [record(kind, f"<{number}>", b"x" * number, **uri) for number, (kind, uri) in enumerate(kinds)]
     (tmp_path / "a.warc").write_bytes(b"".join(content))
-    archive = read_warc(spark, str(tmp_path), ["record_id", "record_type", "target_uri", "content_length"])
+    archive = partial(read_warc, spark, str(tmp_path), ["record_id", "record_type", "target_uri", "content_length"])
     for predicate, numbers in {
         "record_type = 'response' AND content_length >= 4": [4, 5],
         "NOT target_uri LIKE 'https%'": [0, 3],
@@ -67,14 +68,22 @@ def test_pushed_predicates_select_what_spark_would(spark, tmp_path):
         "target_uri IS NULL OR content_length < 1": [0, 2, 5],
         "true": range(6),
     }.items():
-        assert sorted(rows_of(archive.where(predicate), "record_id")) == [(f"<{number}>",) for number in numbers]
+        assert sorted(rows_of(archive(where=predicate), "record_id")) == [(f"<{number}>",) for number in numbers]
+
+
+@pytest.mark.parametrize("where", [None, "content_length = 0"])
+def test_filter_of_one_query_does_not_leak_into_another(spark, tmp_path, where):
+    (tmp_path / "a.warc").write_bytes(record("request", "<1>") + record("response", "<2>"))
+    archive = read_warc(spark, str(tmp_path), where=where)
+    both = archive.where("record_type = 'request'").union(archive.where("record_type = 'response'"))
+    assert rows_of(both, "record_id") == rows_of(archive, "record_id") == [("<1>",), ("<2>",)]
 
 
 def test_unwanted_payload_is_never_decoded(spark, tmp_path):
     # The request's checksum is corrupted on purpose, so inflating it to its end fails.
     damaged = gzip_member(record("request", "<1>", random.Random(0).randbytes(100_000)), 1)[:-8] + bytes(8)
     (tmp_path / "a.warc.gz").write_bytes(damaged + gzip_member(record("response", "<2>", b"fine"), 1))
-    assert rows_of(read_warc(spark, str(tmp_path)).where("record_type = 'response'"), "payload") == [(b"fine",)]
+    assert rows_of(read_warc(spark, str(tmp_path), where="record_type = 'response'"), "payload") == [(b"fine",)]
     assert read_directly(tmp_path, ["record_id"]) == [("<1>",), ("<2>",)]
     with pytest.raises(WarcError, match="a.warc.gz"):
         read_directly(tmp_path, ["payload"])
@@ -101,9 +110,10 @@ def test_truncated_archive_is_an_error(tmp_path, pack, column):
 def test_files_are_planned_into_partitions_by_size(tmp_path):
     for name, size in {"a": 60, "b": 40, "c": 500, "d": 1}.items():
         (tmp_path / f"{name}.warc").write_bytes(bytes(size))
-    planned = WarcReader(tmp_path.as_uri(), ["file"], partition_bytes=100).partitions()
+    reader = partial(WarcReader, tmp_path.as_uri(), ["file"], push_down=False)
+    planned = reader(partition_bytes=100, min_partitions=1).partitions()
     assert [[Path(path).stem for path in partition.value] for partition in planned] == [["a", "b"], ["c"], ["d"]]
-    assert len(WarcReader(tmp_path.as_uri(), ["file"], partition_bytes=1000, min_partitions=8).partitions()) == 4
+    assert len(reader(partition_bytes=1000, min_partitions=8).partitions()) == 4
 
 
 def test_only_the_accepted_attempt_of_a_task_is_seen(spark, tmp_path):
