@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f", "!!! ... 123", "x", "Ünï ÇÖDÉ 🙂 漢字   é", "a\x00b", "y" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "!!! ... 123", "x", "Ünï ÇÖDÉ 🙂 漢字\u00a0\u2003 e\u0301", "a\x00b", "y" * 70_000]
 # Names that the operators use for their own results and working columns.
 CLASHING_NAMES = ("doc", "row", "overlap", "digest", "size", "shard", "block", "score", "kept", "spans", "place", "a.b")
 

@@ -18,7 +18,7 @@ from tests.support import rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
-HOSTILE = st.lists(st.sampled_from([*CONTROL_STRINGS, *"<|>&\n", "60;", "0"]), max_size=6).map("".join)
+HOSTILE = st.lists(st.sampled_from([*CONTROL_STRINGS, *"<|>&\n", "60;", "\ue0000\ue001"]), max_size=6).map("".join)
 CHAT = [
     {"role": role, "content": content}
     for role, content in [("user", "hi"), ("assistant", "hmm|hi"), ("user", " more "), ("assistant", "well|no")]

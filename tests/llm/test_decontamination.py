@@ -52,7 +52,7 @@ def test_overlap_equals_brute_force_in_one_pass_or_several(spark, part_bytes):
     rng = random.Random(0)
     passages = [prose(rng, length) for length in (1, 3, 9, 10, 11, 30, 40)]
     items = [(5 * number, " ".join(words)) for number, words in enumerate(passages)]
-    items += [(100, items[5][1].upper()), (100, "çÖdÉ"), (None, "漢字  "), (7, None), (8, "?!"), items[3]]
+    items += [(100, items[5][1].upper()), (100, "çÖdÉ"), (None, "漢字\u00a0\u2003"), (7, None), (8, "?!"), items[3]]
 
     def document() -> str:
         parts = [rng.choice([*passages, prose(rng, 9)])[rng.randrange(3) : rng.randint(8, 40)] for _ in range(4)]

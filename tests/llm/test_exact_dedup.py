@@ -18,7 +18,7 @@ ROWS = [
     (2, "a\t\n\v\f\rb"),
     (3, "ab"),
     (4, "A b"),
-    (5, "a b"),
+    (5, "a\u00a0b"),
     (7, "tie "),
     (6, " tie"),
     (None, "t ie"),

@@ -18,7 +18,7 @@ from stockwarden.llm.tokenizing import Encoder
 from tests.llm.corpus import ODD_TEXTS, frame, in_any_order, table_rows
 from tests.support import planned, rows_of
 
-FRAGMENTS = [*"  \n\t\r\x1c\x85  　.,!?'aZ7é漢🙂", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\r\x1c\x85\u00a0\u2003\u3000.,!?'aZ7é漢🙂", "'s", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=8)
 
 

@@ -84,7 +84,7 @@ def test_odd_rows_all_reach_the_written_shards(spark, out):
     rows = [*enumerate(ODD_TEXTS), (None, "x"), (4, "x")]
     docs = frame(spark, rows)
     assignment = assign_shards(docs, capacity=64)
-    assert sorted(bytes_per_shard(assignment).values()) == [11, 57, 59, 70_008]
+    assert sorted(bytes_per_shard(assignment).values()) == [11, 27 + 16 + 14, 42 + 19, 70_008]
     assert rows_of(assignment.where("doc_id = 0"), "size", "text_crc32") == [(8, 0)]
     write_shards(docs, assignment, out)
     written = rows_of(spark.read.parquet(out), "doc_id", "text")

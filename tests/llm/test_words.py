@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from stockwarden.llm.words import ALPHANUMERIC_OR_NOT_ASCII, NOT_WHITESPACE, Words, slices
 
-TEXTS = st.lists(st.none() | st.text("aAbé🙂  \n\v.-1\x00", max_size=40), max_size=6)
+TEXTS = st.lists(st.none() | st.text("aAbé🙂\u00a0 \n\v.-1\x00", max_size=40), max_size=6)
 SPLITTERS = [(NOT_WHITESPACE, rb"[^\x20\x09-\x0D]+"), (ALPHANUMERIC_OR_NOT_ASCII, rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")]
 
 
