@@ -1,47 +1,39 @@
 """How well predicted probabilities matched what happened, to decide whether a model can be trusted."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Probabilities are ranked in this many steps. Those within one step count as tied.
-RANKING_STEPS = 10_000
+from stockwarden.functions.numbers import total
+from stockwarden.operators.ordering import scan
+from stockwarden.session import materialize, measure
 
 
 def accuracy_by_band(scored: DataFrame, outcome: str, probability: str, bands: int = 10) -> DataFrame:
     """Predicted against observed rates in `bands` of about equal size, from the lowest predictions up.
 
-    Rows whose boolean `outcome` is still unknown are left out. `lift` is a band's observed rate over that
-    of all rows. `area_under_roc`, the same in every band, is the chance that a row with the outcome was
-    ranked above one without it.
+    Rows whose boolean `outcome` is still unknown are left out, and equal predictions share a band. `lift`
+    is a band's observed rate over that of all rows. `area_under_roc`, the same in every band, is the exact
+    chance that a row with the outcome was ranked above one without it, a tie counting half.
     """
     if bands < 1:
         raise ValueError(f"bands must be at least 1, got {bands}")
-    histogram = (
+    ties = materialize(
         scored.dropna(subset=outcome)
-        .groupBy(F.floor(F.col(probability) * RANKING_STEPS).alias("step"))
-        .agg(F.count("*").alias("cases"), F.count_if(outcome).alias("hits"), F.sum(probability).alias("expected"))
+        .groupBy(F.col(probability).alias("chance"))
+        .agg(F.count("*").alias("cases"), F.count_if(outcome).alias("hits"))
     )
-    # These windows see one row per step, however many rows were scored.
-    so_far, overall = Window.orderBy("step"), Window.partitionBy()
-    cases, hits = F.col("cases"), F.col("hits").cast("double")
-    others = cases - hits
-    outranked = F.sum(others).over(so_far) - others / 2
-    steps = histogram.withColumns(
-        {
-            "band": (F.floor((F.sum(cases).over(so_far) - cases) * bands / F.sum(cases).over(overall)) + 1).cast("int"),
-            "area": F.try_divide(hits * outranked, F.sum(hits).over(overall) * F.sum(others).over(overall)),
-            "base_rate": F.sum(hits).over(overall) / F.sum(cases).over(overall),
-        }
-    ).withColumn("area_under_roc", F.sum("area").over(overall))
-    observed = F.sum(hits) / F.sum(cases)
+    cases, hits = measure(ties, cases=total("cases"), hits=total("hits")).values()
     return (
-        steps.groupBy("band")
+        scan(ties, [], ["chance"], totals={"cases_so_far": "cases", "others_so_far": "cases - hits"})
+        .groupBy(F.expr(f"int((cases_so_far - cases) * {bands} div {max(cases, 1)}) + 1").alias("band"))
         .agg(
-            F.sum(cases).alias("cases"),
-            (F.sum("expected") / F.sum(cases)).alias("predicted_rate"),
-            observed.alias("observed_rate"),
-            F.try_divide(observed, F.max("base_rate")).alias("lift"),
-            F.max("area_under_roc").alias("area_under_roc"),
+            F.sum("cases").alias("cases"),
+            F.expr("sum(chance * cases) / sum(cases) AS predicted_rate"),
+            F.expr("sum(hits) / sum(cases) AS observed_rate"),
+            F.expr("sum(hits * (others_so_far - (cases - hits) / 2)) AS outranked"),
         )
+        .withColumn("lift", F.try_divide(F.col("observed_rate") * cases, F.lit(hits)))
+        .withColumn("area_under_roc", F.try_divide(F.expr("sum(outranked) OVER ()"), F.lit(hits * float(cases - hits))))
+        .drop("outranked")
         .orderBy("band")
     )

@@ -5,45 +5,58 @@ A case is one product within one order; its time is that of its first line.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.functions.dates import utc_day
 from stockwarden.functions.supply import is_backorder
-from stockwarden.models.odds import OddsModel, feature_columns
-from stockwarden.operators.joins import lookup
+from stockwarden.models.odds import DEFAULT_FEATURE_LIMIT, OddsModel, feature_columns
+from stockwarden.operators.joins import lookup, union_all
 
-# An order overdue for longer than this is more likely forgotten than awaited.
-_AWAITED_DAYS = 21
+# The first and last day overdue of each age of order. The model learns what each is worth, since a very
+# old order may mean a long outage or may just have been forgotten.
+_AGES = {"just": (1, 7), "long": (8, 21), "stale": (22, None)}
 
 # Each feature is 0 when it is unknown.
 _FEATURES = {
     "order_size": "ln(quantity / 40)",
     "reserve_strain": "ln(try_divide(quantity, safety_stock + 1D))",
     "reserve_share": "ln(try_divide(safety_stock + 1D, reorder_point + 1D) / 0.25)",
-    "just_overdue": "int(days_overdue <= 7)",
-    "long_overdue": "int(days_overdue > 7)",
-    "overdue_cover": "ln(1 + least(try_divide(overdue_units, reorder_point + 1D), 10)) * int(overdue_units > 0)",
+    "just_overdue": "int(just_orders > 0)",
+    "long_overdue": "int(long_orders > 0 AND just_orders = 0)",
+    "stale_overdue": "int(stale_orders > 0)",
+    "overdue_cover": "ln(1 + try_divide(just_units + long_units, reorder_point + 1D))",
+    "stale_cover": "ln(1 + try_divide(stale_units, reorder_point + 1D))",
 }
 _EFFECT_SPREADS = {"warehouse_id": 0.3, "product_id": 0.5}
 
 
-def _overdue_supply(orders: DataFrame) -> DataFrame:
-    """Per product and day, the purchase orders that were past due and had not come by that morning.
+def _overdue_supply(orders: DataFrame, days: DataFrame) -> DataFrame:
+    """For some products and `days`, the orders and units of each age that were past due and had not come.
 
+    An order adds itself when it reaches an age and takes itself off when it leaves it, so a running sum
+    gives the state on any day. The window sees one row per product and day, however many orders there are.
     Only dates are used. An order's status is today's, and would tell of a cancellation before it happened.
     """
-    first = F.expr("greatest(date_add(expected_delivery, 1), date_add(order_date, 1))")
-    last = F.least("actual_delivery", F.date_add("expected_delivery", _AWAITED_DAYS))
+    steps = []
+    for age, (youngest, oldest) in _AGES.items():
+        first = F.greatest(F.date_add("expected_delivery", youngest), F.date_add("order_date", 1))
+        end = F.date_add(F.least("actual_delivery", F.date_add("expected_delivery", F.lit(oldest).cast("int"))), 1)
+        for day, sign in ((first, 1), (end, -1)):
+            happens = F.when(end.isNull() | (first < end), day)
+            steps.append(F.struct(happens.alias("day"), F.lit(age).alias("age"), F.lit(sign).alias("sign")))
+    dated = orders.dropna(subset=["product_id", "order_date", "expected_delivery"])
+    events = dated.select("product_id", "quantity_ordered", F.inline(F.array(*steps))).where("day IS NOT NULL")
+    amounts = {"orders": "sign", "units": "sign * greatest(quantity_ordered, 0)"}
+    changes = {f"{age}_{kind}": f"sum(IF(age = '{age}', {amounts[kind]}, 0))" for age in _AGES for kind in amounts}
+    so_far = Window.partitionBy("product_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        orders.dropna(subset=["product_id", "order_date", "expected_delivery"])
-        .where(first <= last)
-        .withColumn("day", F.explode(F.sequence(first, last)))
+        union_all([events, days.withColumn("wanted", F.lit(True))])
         .groupBy("product_id", "day")
-        .agg(
-            F.min(F.datediff("day", "expected_delivery")).alias("days_overdue"),
-            F.sum("quantity_ordered").alias("overdue_units"),
-        )
+        .agg(F.max("wanted").alias("wanted"), *(F.expr(change).alias(name) for name, change in changes.items()))
+        .withColumns({name: F.sum(name).over(so_far) for name in changes})
+        .where("wanted")
+        .where(" OR ".join(f"{age}_orders > 0" for age in _AGES))
     )
 
 
@@ -59,14 +72,15 @@ def cases(lines: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame
             (F.count_if(is_backorder()) > 0).alias("backordered"),
         )
     )
-    overdue = _overdue_supply(orders)
+    overdue = _overdue_supply(orders, lines.select("product_id", utc_day("ordered_at").alias("day")).dropna())
     context = lookup(grouped.join(products, "product_id", "left"), overdue, ["product_id", "day"], "left")
     return context.select("order_id", "product_id", "warehouse_id", "day", "backordered", *feature_columns(_FEATURES))
 
 
-def train_backorders(all_cases: DataFrame, cutoff: date) -> OddsModel:
+def train_backorders(all_cases: DataFrame, cutoff: date, feature_limit: float = DEFAULT_FEATURE_LIMIT) -> OddsModel:
     """Learn the chance of a backorder from the cases before `cutoff`."""
-    return OddsModel.fit(all_cases.where(F.col("day") < cutoff), "backordered", list(_FEATURES), _EFFECT_SPREADS)
+    history = all_cases.where(F.col("day") < cutoff)
+    return OddsModel.fit(history, "backordered", list(_FEATURES), _EFFECT_SPREADS, feature_limit)
 
 
 def score_backorders(model: OddsModel, all_cases: DataFrame, since: date) -> DataFrame:

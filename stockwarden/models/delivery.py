@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.labels import ascii_lower
 from stockwarden.functions.supply import days_late, is_delivered, lead_days
-from stockwarden.models.odds import OddsModel, feature_columns
+from stockwarden.models.odds import DEFAULT_FEATURE_LIMIT, OddsModel, feature_columns
 from stockwarden.session import materialize
 
 # Each feature is 0 when it is unknown, so it is centred on a typical value.
@@ -35,11 +35,13 @@ def _was_late() -> Column:
     return F.when(is_delivered(), F.col("days_late") > 0)
 
 
-def train_lateness(orders: DataFrame, vendors: DataFrame, cutoff: date) -> OddsModel:
+def train_lateness(
+    orders: DataFrame, vendors: DataFrame, cutoff: date, feature_limit: float = DEFAULT_FEATURE_LIMIT
+) -> OddsModel:
     """Learn the chance of a late delivery from the delivered orders placed before `cutoff`."""
     history = orders.where(F.col("order_date") < cutoff).withColumn("was_late", _was_late()).dropna(subset="was_late")
     examples = materialize(order_features(history, vendors).select("was_late", *_FEATURES, *_EFFECT_SPREADS))
-    return OddsModel.fit(examples, "was_late", list(_FEATURES), _EFFECT_SPREADS)
+    return OddsModel.fit(examples, "was_late", list(_FEATURES), _EFFECT_SPREADS, feature_limit)
 
 
 def score_lateness(model: OddsModel, orders: DataFrame, vendors: DataFrame, since: date) -> DataFrame:

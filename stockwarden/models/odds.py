@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -16,17 +16,16 @@ from stockwarden.sources import files
 from stockwarden.sources.sinks import write_table, write_tables
 from stockwarden.sources.tables import SourceError, table_path
 
-# Steps per unit to which features are rounded for fitting. They should vary on a scale of about 1.
-_GRID_STEPS = 4
-_FEATURE_LIMIT = 8
+DEFAULT_FEATURE_LIMIT = 8.0
 
 
 def feature_columns(formulas: Mapping[str, str]) -> list[Column]:
-    """Named SQL formulas as features: 0 where unknown, and clipped so that a wild input cannot dominate."""
-    return [
-        F.expr(f"least(greatest(coalesce(double({formula}), 0), -{_FEATURE_LIMIT}), {_FEATURE_LIMIT}) AS {name}")
-        for name, formula in formulas.items()
-    ]
+    """Named SQL formulas as features, which are 0 where unknown. They should vary on a scale of about 1."""
+    return [F.expr(f"coalesce(double({formula}), 0) AS {name}") for name, formula in formulas.items()]
+
+
+def _limited(feature: str, limit: float) -> Column:
+    return F.least(F.greatest(feature, F.lit(-limit)), F.lit(limit))
 
 
 @dataclass(frozen=True)
@@ -36,39 +35,48 @@ class OddsModel:
     The weights come from logistic regression. Each id's effect is then one Newton step on what is still
     unexplained, shrunk towards 0 when the id has few rows; an id that training never saw has none.
     Effects are plain aggregates, where one-hot columns would need a weight vector as long as the catalog.
+    In fitting and in scoring alike, a feature counts for at most `feature_limit` either way, so that one
+    mistyped amount cannot dominate. Infinity switches that off.
     """
 
     intercept: float
     weights: Mapping[str, float]
     effects: Mapping[str, DataFrame]
+    feature_limit: float = DEFAULT_FEATURE_LIMIT
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str, features: Sequence[str], spreads: Mapping[str, float]) -> "OddsModel":
+    def fit(
+        cls,
+        examples: DataFrame,
+        label: str,
+        features: Sequence[str],
+        spreads: Mapping[str, float],
+        feature_limit: float = DEFAULT_FEATURE_LIMIT,
+    ) -> "OddsModel":
         """Learn the boolean `label`. `spreads` gives, for each id column, how far its effects typically lie from 0.
 
         `examples` are read once for the weights and once for each id, so pass them stored.
         """
         examples = examples.withColumn("label", F.col(label).cast("double"))
-        # The optimiser passes over its input many times, so it gets counts on a grid, not the rows.
-        on_grid = (F.expr(f"rint({name} * {_GRID_STEPS}) / {_GRID_STEPS} AS {name}") for name in features)
-        cells = materialize(examples.groupBy("label", *on_grid).count())
-        seen = measure(cells, rows=total("count"), positive=total(F.expr("label * count")))
+        seen = measure(examples, rows=F.count("*"), positive=total("label"))
         if 0 < seen["positive"] < seen["rows"]:
-            regression = LogisticRegression(weightCol="count", regParam=1 / seen["rows"], tol=1e-4)
-            fitted = regression.fit(cells.withColumn("features", array_to_vector(F.array(*features))))
-            model = cls(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())), {})
+            vectors = array_to_vector(F.array(*(_limited(name, feature_limit) for name in features)))
+            regression = LogisticRegression(regParam=1 / seen["rows"], tol=1e-4)
+            fitted = regression.fit(examples.select("label", vectors.alias("features")))
+            intercept, weights = fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist()))
         else:
-            model = cls(math.log((seen["positive"] + 0.5) / (seen["rows"] - seen["positive"] + 0.5)), {}, {})
+            intercept, weights = math.log((seen["positive"] + 0.5) / (seen["rows"] - seen["positive"] + 0.5)), {}
+        model = cls(intercept, weights, {}, feature_limit)
         for key, spread in spreads.items():
             step = F.expr("sum(label - probability)") / (F.expr("sum(probability * (1 - probability))") + spread**-2)
             effect = materialize(model.score(examples).groupBy(key).agg(step.alias(f"{key}_effect")))
-            model = cls(model.intercept, model.weights, {**model.effects, key: effect})
+            model = replace(model, effects={**model.effects, key: effect})
         return model
 
     def score(self, rows: DataFrame, name: str = "probability") -> DataFrame:
         """Add the predicted probability to rows that have the features and ids."""
-        log_odds = sum((F.col(feature) * weight for feature, weight in self.weights.items()), F.lit(self.intercept))
-        joined = rows
+        terms = (_limited(feature, self.feature_limit) * weight for feature, weight in self.weights.items())
+        log_odds, joined = sum(terms, F.lit(self.intercept)), rows
         for key, effect in self.effects.items():
             joined = lookup(joined, effect, [key], "left")
             log_odds += F.expr(f"coalesce({key}_effect, 0)")
@@ -84,6 +92,7 @@ class OddsModel:
             F.lit(list(self.weights)).cast("array<string>").alias("features"),
             F.lit(list(self.weights.values())).cast("array<double>").alias("weights"),
             F.lit(list(self.effects)).cast("array<string>").alias("ids"),
+            F.lit(float(self.feature_limit)).alias("feature_limit"),
         )
         if files.exists(spark, table_path(folder, "terms")):
             write_table(terms.limit(0), folder, "terms")
@@ -98,4 +107,4 @@ class OddsModel:
         if terms is None:
             raise SourceError(f"There is no complete model in {folder}")
         effects = {key: spark.read.parquet(table_path(folder, f"{key}_effects")) for key in terms.ids}
-        return cls(terms.intercept, dict(zip(terms.features, terms.weights)), effects)
+        return cls(terms.intercept, dict(zip(terms.features, terms.weights)), effects, terms.feature_limit)
