@@ -1,73 +1,115 @@
-"""The lowest reorder point that reaches the fill target, from each product's own history.
+"""The lowest reorder point that reaches the fill target in the coming weeks, and a trial of it on past ones.
 
-The policy: once a week, if stock on hand and on order is at or below the reorder point, order the usual
-lot. After ordering, that position lies evenly between the reorder point and one lot above it, and a
-week's shortage is what the demand of the lead time plus that week takes beyond it, less what the lead
-time's demand had already taken (Hadley and Whitin, "Analysis of Inventory Systems", 1963). No shape of
-demand is assumed: every past week is tried as the start of every typical lead time.
+Spark sums demand by product and week, seasons by category, and deliveries into lead time histograms.
+Each product is then one short row for the vectorised arithmetic of `reorder_points`.
 """
 
 import sys
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockwarden.config import DEFAULT_THRESHOLDS, Thresholds
+from stockwarden.functions.labels import ascii_lower
 from stockwarden.functions.supply import is_delivered, lead_days
+from stockwarden.models import reorder_points
+from stockwarden.models.reorder_points import CATEGORY_SPREADS, Leads, Outlook, fit_seasons, try_points, tune_points
+from stockwarden.operators.joins import lookup
 from stockwarden.operators.replenishment import history_start, weekly_demand
+from stockwarden.session import concurrently, materialize, measure
 
 # The solver travels with its tasks, so executors need NumPy and pandas but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(reorder_points)
 
-# Lead times are represented by these quantiles, each as likely as the others.
-_LEAD_LEVELS = [0.1, 0.3, 0.5, 0.7, 0.9]
 # What is assumed, in weeks, where no delivery tells of a lead time or a lot size.
 _FALLBACK_WEEKS = 4
+# A product weighs as much as this many order lines at most in its category's season.
+_MAX_SEASON_WEIGHT = 100
 # Products solved at a time, few enough for their scenarios to stay in the processor's cache.
 _PRODUCTS_IN_CACHE = 128
+_TUNED = (
+    "weekly_demand double, tuned_safety_stock long, tuned_reorder_point long, "
+    "tuned_fill_pct double, current_fill_pct double"
+)
 
 
-def _demand_within(weekly: np.ndarray, lead_weeks: np.ndarray) -> np.ndarray:
-    """Per product, the demand over each lead time from each starting week, with history taken as a cycle."""
-    products, weeks = weekly.shape
-    reached = np.concatenate([np.zeros((products, 1)), weekly.cumsum(axis=1)], axis=1)
-    laps, end = np.divmod((lead_weeks[:, :, None] + np.arange(weeks)).reshape(products, -1), weeks)
-    at_start = np.tile(reached[:, :-1], lead_weeks.shape[1])
-    return laps * reached[:, -1:] + np.take_along_axis(reached, end, axis=1) - at_start
-
-
-def tune_batch(
-    weekly: np.ndarray, lead_weeks: np.ndarray, lot: np.ndarray, current_point: np.ndarray, target: float
-) -> pd.DataFrame:
-    """Bisect for the lowest whole reorder point whose expected fill reaches `target`, for many products at once."""
-    in_lead, with_next_week = _demand_within(weekly, lead_weeks), _demand_within(weekly, lead_weeks + 1)
-    mean_week = weekly.mean(axis=1)
-
-    def overrun(demand: np.ndarray, point: np.ndarray) -> np.ndarray:
-        beyond = demand - point[:, None]
-        within_lot = np.minimum(np.maximum(beyond, 0), lot[:, None])
-        area = np.einsum("ps,ps->p", within_lot, beyond) - np.einsum("ps,ps->p", within_lot, within_lot) / 2
-        return area / (lot * demand.shape[1])
-
-    def fill(point: np.ndarray) -> np.ndarray:
-        return 1 - (overrun(with_next_week, point) - overrun(in_lead, point)) / np.where(mean_week > 0, mean_week, 1)
-
-    too_low, enough = np.full(len(weekly), -1.0), np.ceil(with_next_week.max(axis=1))
-    for _ in range(int(enough.max() + 1).bit_length()):
-        middle = np.ceil((too_low + enough) / 2)
-        reaches = fill(middle) >= target
-        too_low, enough = np.where(reaches, too_low, middle), np.where(reaches, middle, enough)
-    return pd.DataFrame(
-        {
-            "tuned_safety_stock": np.ceil(np.maximum(enough - in_lead.mean(axis=1), 0)).astype("int64"),
-            "tuned_reorder_point": enough.astype("int64"),
-            "tuned_fill_pct": 100 * fill(enough),
-            "current_fill_pct": 100 * np.maximum(fill(current_point), 0),
-        }
+def _sum_of(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
+def _as_leads(histograms: pd.Series) -> Leads:
+    product = np.repeat(np.arange(len(histograms)), histograms.map(len) // 2)
+    days, deliveries = np.concatenate(histograms.to_list()).reshape(-1, 2).T
+    return Leads(product, days / 7, deliveries / np.bincount(product, deliveries)[product])
+
+
+def _with_supply(rows: DataFrame, orders: DataFrame, last_day: date) -> DataFrame:
+    """Add `usual_lot` and `leads`: for each lead time in whole weeks, its mean days and its deliveries, end to end.
+
+    A product without deliveries up to `last_day` takes the lead times of all products.
+    """
+    deliveries = orders.where(is_delivered() & (lead_days() >= 0) & (F.col("actual_delivery") <= last_day))
+
+    def histogram(*keys: str) -> DataFrame:
+        bars = deliveries.groupBy(*keys, F.rint(lead_days() / 7))
+        counted = bars.agg(F.array(F.avg(lead_days()), F.count("*")).alias("bar"))
+        return counted.groupBy(*keys).agg(F.expr("nullif(flatten(sort_array(collect_list(bar))), array()) AS leads"))
+
+    lots = deliveries.where("quantity_ordered > 0").groupBy("product_id")
+    return (
+        rows.join(histogram("product_id"), "product_id", "left")
+        .join(lots.agg(F.percentile_approx("quantity_ordered", 0.5, 1000).alias("usual_lot")), "product_id", "left")
+        .withColumn("leads", F.coalesce("leads", histogram().scalar(), F.lit([7.0 * _FALLBACK_WEEKS, 1.0])))
+    )
+
+
+def _policies(history: DataFrame, weeks: int, horizon: int, drift: float, target: float) -> DataFrame:
+    """The policies for the `horizon` weeks that follow the first `weeks` of `history`, from those alone."""
+
+    @F.pandas_udf("array<double>")
+    def season(lines: pd.Series) -> pd.Series:
+        flat = np.zeros((len(lines), len(CATEGORY_SPREADS)))
+        return pd.Series(list(fit_seasons(np.stack(lines), flat, CATEGORY_SPREADS)[0]))
+
+    def tune_some(rows: pd.DataFrame) -> pd.DataFrame:
+        outlook = Outlook.learn(np.stack(rows.units), np.stack(rows.lines), np.stack(rows.season), horizon, drift)
+        lots, points = rows.lot_size.to_numpy(float), rows.reorder_point.to_numpy(float)
+        return tune_points(outlook, _as_leads(rows.leads), lots, points, target)
+
+    @F.pandas_udf(_TUNED)
+    def tune(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.concat(tune_some(rows[at:][:_PRODUCTS_IN_CACHE]) for at in range(0, len(rows), _PRODUCTS_IN_CACHE))
+
+    known = history.withColumns({name: F.slice(name, 1, weeks) for name in ("units", "lines")})
+    known = known.withColumn("line_count", _sum_of("lines"))
+    seasons = (
+        known.select("category", "line_count", F.posexplode("lines").alias("week_no", "count"))
+        .groupBy("category", "week_no")
+        .agg(F.expr(f"sum(count / greatest(line_count / {_MAX_SEASON_WEIGHT}, 1)) AS count"))
+        .groupBy("category")
+        .agg(F.expr("sort_array(collect_list(struct(week_no, count))).count AS lines"))
+        .select("category", season("lines").alias("season"))
+    )
+    planned = F.greatest("weekly_demand_avg", F.lit(0.0))
+    has_history = F.col("line_count") > 0
+    return (
+        lookup(known, seasons, ["category"])
+        .withColumns(
+            {
+                "basis": F.when(has_history, "order history").when(planned > 0, "planner").otherwise("no demand"),
+                "units": F.when(has_history, F.col("units")).otherwise(F.array_repeat(planned, weeks)),
+                "lines": F.when(has_history, F.col("lines")).otherwise(F.array_repeat(F.lit(1.0), weeks)),
+            }
+        )
+        .withColumn("fallback_lot", F.greatest(F.ceil(_sum_of("units") * _FALLBACK_WEEKS / weeks), F.lit(1)))
+        .withColumn("lot_size", F.coalesce("usual_lot", "fallback_lot"))
+        .withColumn("tuned", tune(F.struct("units", "lines", "season", "leads", "lot_size", "reorder_point")))
+        .select("product_id", "basis", "lot_size", "leads", "tuned.*")
     )
 
 
@@ -78,52 +120,67 @@ def tune_stocking_policy(
     lines: DataFrame,
     today: date,
     weeks: int = 52,
+    horizon_weeks: int = 13,
+    drift: float = 0.2,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Every product's tuned safety stock and reorder point, and the fill rate to expect now and after tuning.
+    """Every product's safety stock and reorder point for the next `horizon_weeks`, from the last `weeks`.
 
-    Safety stock is the part of the reorder point above mean lead time demand. `basis` says whether demand
-    comes from order history or, lacking that, from the planner's figure.
+    They allow for the season, for all lead times seen, and for forecast error: that of a short history, and
+    a typical relative `drift` of demand that no history shows. Safety stock is the part of the reorder
+    point above mean lead time demand. `basis` says whether demand comes from order history or, lacking
+    that, from the planner's figure. `tuned_fill_pct` and `current_fill_pct` are expectations.
+
+    The `held_out_*` columns are evidence. The tuning is done again without the last `horizon_weeks`, or
+    without the later half of a short history. Its points and the current ones are then tried on the
+    `held_out_units` that were really ordered in those weeks, giving a fill rate and a mean stock for each.
+    If the tuned rate, weighted by those units, stays under the target, raise `drift`.
     """
-    target = thresholds.fill_target / 100
-
-    @F.pandas_udf("tuned_safety_stock long, tuned_reorder_point long, tuned_fill_pct double, current_fill_pct double")
-    def tune(weekly: pd.Series, leads: pd.Series, lot: pd.Series, point: pd.Series) -> pd.DataFrame:
-        lead_weeks = np.rint(np.stack(leads) / 7).astype("int64")
-        inputs = (np.stack(weekly), lead_weeks, lot.to_numpy(float), point.to_numpy(float))
-        slices = (slice(at, at + _PRODUCTS_IN_CACHE) for at in range(0, len(weekly), _PRODUCTS_IN_CACHE))
-        return pd.concat(tune_batch(*(values[part] for values in inputs), target) for part in slices)
-
-    demand = (
-        weekly_demand(lines, history_start(today, weeks), weeks)
-        .groupBy("product_id")
-        .agg(F.expr(f"array({', '.join(f'sum(IF(week_no = {week}, units, 0D))' for week in range(weeks))}) AS sold"))
+    if horizon_weeks < 1:
+        raise ValueError(f"horizon_weeks must be at least 1, got {horizon_weeks}")
+    demand = materialize(weekly_demand(lines, history_start(today, weeks), weeks))
+    # Weeks before the first order of any product are missing history, not a low season.
+    week_numbers = range(measure(demand, first=F.min("week_no"))["first"] or 0, weeks)
+    held_out = min(horizon_weeks, len(week_numbers) // 2)
+    by_week = demand.groupBy("product_id").agg(
+        F.expr("map_from_entries(collect_list(struct(week_no, struct(units, lines)))) AS sold")
+    )
+
+    def weekly(name: str) -> Column:
+        return F.transform(F.lit(list(week_numbers)), lambda week: F.nvl(F.col("sold")[week][name], F.lit(0.0)))
+
+    history = materialize(
+        products.join(inventory, "product_id", "left")
+        .join(by_week, "product_id", "left")
+        .withColumn("category", F.coalesce(ascii_lower(F.trim("category")), F.lit("")))
+        .withColumns({name: weekly(name) for name in ("units", "lines")})
+        .select("product_id", "category", "safety_stock", "reorder_point", "weekly_demand_avg", "units", "lines")
     )
-    deliveries = orders.where(is_delivered() & (lead_days() >= 0) & (F.col("actual_delivery") <= today))
-    leads = F.percentile_approx(lead_days(), _LEAD_LEVELS, 1000)
-    supply = deliveries.groupBy("product_id").agg(
-        leads.alias("own_leads"),
-        F.expr("percentile_approx(quantity_ordered, 0.5, 1000) FILTER (WHERE quantity_ordered > 0) AS usual_lot"),
+
+    def tuned_without(last_weeks: int, last_day: date) -> DataFrame:
+        learned, horizon = len(week_numbers) - last_weeks, last_weeks or horizon_weeks
+        supplied = _with_supply(history, orders, last_day)
+        return materialize(_policies(supplied, learned, horizon, drift, thresholds.fill_target / 100))
+
+    @F.pandas_udf("units double, fill_pct double, stock double")
+    def tried(units: pd.Series, leads: pd.Series, lot: pd.Series, point: pd.Series) -> pd.DataFrame:
+        return try_points(np.stack(units), _as_leads(leads), lot.to_numpy(float), point.to_numpy(float), held_out)
+
+    latest, earlier = concurrently(
+        products.sparkSession,
+        lambda: tuned_without(0, today),
+        lambda: tuned_without(held_out, history_start(today, held_out) - timedelta(days=1)),
     )
-    fallback_leads = F.lit([7 * _FALLBACK_WEEKS] * len(_LEAD_LEVELS))
+    points = {"tuned": "earlier_point", "current": "reorder_point"}
     return (
-        products.join(inventory, "product_id", "left")
-        .join(demand, "product_id", "left")
-        .join(supply, "product_id", "left")
-        .withColumn("weekly", F.expr(f"coalesce(sold, array_repeat(greatest(weekly_demand_avg, 0D), {weeks}))"))
-        .withColumn("weekly_demand", F.expr(f"aggregate(weekly, 0D, (sum, units) -> sum + units) / {weeks}"))
-        .withColumn("leads", F.coalesce("own_leads", deliveries.agg(leads).scalar(), fallback_leads))
-        .withColumn("lot_size", F.expr(f"coalesce(usual_lot, greatest(ceil({_FALLBACK_WEEKS} * weekly_demand), 1))"))
-        .withColumn("tuned", tune("weekly", "leads", "lot_size", "reorder_point"))
+        history.join(latest, "product_id")
+        .join(earlier.selectExpr("product_id", "tuned_reorder_point AS earlier_point"), "product_id")
+        .withColumns({policy: tried("units", "leads", "lot_size", point) for policy, point in points.items()})
         .selectExpr(
-            "product_id",
-            "CASE WHEN sold IS NOT NULL THEN 'order history' WHEN weekly_demand > 0 THEN 'planner' "
-            "ELSE 'no demand' END AS basis",
-            "weekly_demand",
-            f"leads[{len(_LEAD_LEVELS) // 2}] AS median_lead_days",
-            "lot_size",
+            *latest.drop("leads").columns,
             "safety_stock",
             "reorder_point",
-            "tuned.*",
+            "tuned.units AS held_out_units",
+            *(f"{policy}.{name} AS held_out_{policy}_{name}" for name in ("fill_pct", "stock") for policy in points),
         )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockwarden.config import DEFAULT_REPORT_DATE, DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.models import anomalies, attribution, backorders, delivery, demand, segments, stocking
 from stockwarden.models.accuracy import accuracy_by_band
-from stockwarden.models.odds import OddsModel
+from stockwarden.models.odds import DEFAULT_FEATURE_LIMIT, OddsModel
 from stockwarden.session import materialize, new_folder
 from stockwarden.sources.tables import load_table, load_tables
 
@@ -25,11 +25,15 @@ def _backorder_cases(spark: SparkSession, source: str) -> DataFrame:
 
 
 def late_delivery_model(
-    spark: SparkSession, source: str, out: str | None = None, cutoff: date = DELIVERY_CUTOFF
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    cutoff: date = DELIVERY_CUTOFF,
+    feature_limit: float = DEFAULT_FEATURE_LIMIT,
 ) -> DataFrame:
     """Learn which purchase orders come late, save the model in `out`, and score the orders from `cutoff` on."""
     orders, vendors = _orders_and_vendors(spark, source)
-    model = delivery.train_lateness(orders, vendors, cutoff)
+    model = delivery.train_lateness(orders, vendors, cutoff, feature_limit)
     model.save(spark, out or new_folder(spark, "late_delivery_model"))
     return delivery.score_lateness(model, orders, vendors, cutoff)
 
@@ -54,11 +58,15 @@ def late_delivery_accuracy(
 
 
 def backorder_risk_model(
-    spark: SparkSession, source: str, out: str | None = None, cutoff: date = BACKORDER_CUTOFF
+    spark: SparkSession,
+    source: str,
+    out: str | None = None,
+    cutoff: date = BACKORDER_CUTOFF,
+    feature_limit: float = DEFAULT_FEATURE_LIMIT,
 ) -> DataFrame:
     """Learn which customer orders get backordered, save the model in `out`, and score those from `cutoff` on."""
     cases = materialize(_backorder_cases(spark, source))
-    model = backorders.train_backorders(cases, cutoff)
+    model = backorders.train_backorders(cases, cutoff, feature_limit)
     model.save(spark, out or new_folder(spark, "backorder_risk_model"))
     return backorders.score_backorders(model, cases, cutoff)
 
@@ -111,8 +119,12 @@ def tune_stocking_policy(
     spark: SparkSession,
     source: str,
     report_date: date = DEFAULT_REPORT_DATE,
+    horizon_weeks: int = 13,
+    drift: float = 0.2,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """The safety stock and reorder point per product that reach the fill target with the least stock."""
+    """The least safety stock and reorder point per product that reach the fill target in the coming weeks."""
     tables = load_tables(spark, source, "products", "inventory", "purchase_orders", "customer_orders")
-    return stocking.tune_stocking_policy(*tables, report_date, thresholds=thresholds)
+    return stocking.tune_stocking_policy(
+        *tables, report_date, horizon_weeks=horizon_weeks, drift=drift, thresholds=thresholds
+    )

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from stockwarden.functions.dates import utc_midnight
 from stockwarden.models import backorders, delivery, demand
-from stockwarden.models.accuracy import RANKING_STEPS, accuracy_by_band
+from stockwarden.models.accuracy import accuracy_by_band
 from stockwarden.models.odds import OddsModel
-from stockwarden.models.stocking import tune_batch, tune_stocking_policy
+from stockwarden.models.reorder_points import Leads, Outlook, try_points, tune_points
+from stockwarden.models.stocking import tune_stocking_policy
 from stockwarden.plans import learning
 from stockwarden.sources.tables import SourceError, load_tables
 from tests.support import assert_same_rows, duck, rows_of
@@ -25,12 +26,11 @@ def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
 
 
 def assert_accuracy_matches(bands, outcomes: pd.Series, chances: pd.Series) -> None:
-    steps = np.floor(chances * RANKING_STEPS)
     cases = pd.DataFrame({"hit": outcomes, "chance": chances})
-    area, base_rate = area_under_roc(outcomes, steps), outcomes.mean()
+    area, base_rate = area_under_roc(outcomes, chances), outcomes.mean()
     expected = [
         (int(band), len(rows), rows.chance.mean(), rows.hit.mean(), rows.hit.mean() / base_rate, area)
-        for band, rows in cases.groupby((steps.rank(method="min") - 1) * 10 // len(steps) + 1)
+        for band, rows in cases.groupby((chances.rank(method="min") - 1) * 10 // len(chances) + 1)
     ]
     assert_same_rows(rows_of(bands), expected)
 
@@ -69,6 +69,30 @@ def test_accuracy_handles_ties_certainties_and_unknown_outcomes(spark):
     assert rows_of(accuracy_by_band(scored.where("hit IS NULL"), "hit", "chance")) == []
 
 
+def test_accuracy_tells_nearly_equal_predictions_apart(harsh_spark):
+    scored = harsh_spark.range(200).selectExpr("id >= 150 AS hit", "0.5D + id * 1e-12 AS chance")
+    assert rows_of(accuracy_by_band(scored, "hit", "chance", 2), "lift", "area_under_roc") == [(0.0, 1.0), (2.0, 1.0)]
+
+
+def test_weights_are_fitted_on_exact_features_within_the_saved_limit(spark, out):
+    examples = spark.range(2000).selectExpr("id % 10 < 2 + 6 * (id div 1000) AS hit", "id div 1000 / 100 AS slight")
+    OddsModel.fit(examples, "hit", ["slight"], {}, feature_limit=0.01).save(spark, out)
+    scored = OddsModel.load(spark, out).score(spark.sql("SELECT explode(array(0D, 0.01D, 50D)) AS slight"))
+    assert [chance for _, chance in rows_of(scored)] == pytest.approx([0.2, 0.8, 0.8], abs=0.01)
+
+
+def test_overdue_order_counts_for_as_long_as_it_is_awaited(spark, make_source):
+    due, days = datetime(2026, 1, 10), [0, 1, 7, 8, 21, 22, 400, 401]
+    order = {"po_id": "PO-1", "product_id": 1, "order_date": date(2026, 1, 1), "expected_delivery": due.date()}
+    source = make_source(
+        purchase_orders=[order | {"actual_delivery": due.date() + timedelta(days=400)}],
+        customer_orders=[{"order_id": day, "product_id": 1, "ordered_at": due + timedelta(days=day)} for day in days],
+    )
+    cases = backorders.cases(*load_tables(spark, source, "customer_orders", "products", "purchase_orders"))
+    ages = rows_of(cases.orderBy("order_id"), "just_overdue", "long_overdue", "stale_overdue")
+    assert ages == [(0, 0, 0), (1, 0, 0), (1, 0, 0), (0, 1, 0), (0, 1, 0), (0, 0, 1), (0, 0, 1), (0, 0, 0)]
+
+
 def test_arrival_dates_beat_the_promised_date(spark, sample_source):
     arrived = duck(sample_source).sql(
         "SELECT po_id, actual_delivery FROM purchase_orders "
@@ -260,14 +284,50 @@ def replayed_fill(weekly, lead_weeks: int, lot: int, reorder_point: int) -> tupl
 
 def test_tuned_point_is_the_lowest_that_reaches_the_target():
     dice = np.random.default_rng(1)
-    weekly = dice.poisson(2, (30, 52)) * dice.integers(0, 40, (30, 1)).astype(float)
-    leads, lots = dice.integers(0, 70, (30, 3)), dice.integers(1, 300, 30).astype(float)
-    tuned = tune_batch(weekly, leads, lots, np.zeros(30), 0.9)
-    one_less = tune_batch(weekly, leads, lots, tuned.tuned_reorder_point.to_numpy() - 1.0, 0.9)
+    lines = dice.poisson(2, (30, 52)).astype(float)
+    outlook = Outlook.learn(lines * dice.integers(0, 40, (30, 1)), lines, np.zeros((30, 4)), 13, 0.2)
+    leads = Leads(np.repeat(np.arange(30), 3), dice.uniform(0, 70, 90), np.full(90, 1 / 3))
+    lots = dice.integers(1, 300, 30).astype(float)
+    tuned = tune_points(outlook, leads, lots, np.zeros(30), 0.9)
+    one_less = tune_points(outlook, leads, lots, tuned.tuned_reorder_point.to_numpy() - 1.0, 0.9)
     assert (tuned.tuned_fill_pct >= 90).all()
     assert (one_less.current_fill_pct[tuned.tuned_reorder_point > 0] < 90).all()
 
 
+def test_rare_long_lead_time_raises_the_reorder_point():
+    lines = np.full((2, 52), 50.0)
+    leads = Leads(np.array([0, 1, 1]), np.array([2.0, 2.0, 12.0]), np.array([1, 0.95, 0.05]))
+    outlook = Outlook.learn(2 * lines, lines, np.zeros((2, 4)), 13, 0.2)
+    usual, with_tail = tune_points(outlook, leads, np.full(2, 100.0), np.zeros(2), 0.98).tuned_reorder_point
+    assert usual < 500 < 1000 < with_tail
+
+
+def test_coming_season_is_foreseen():
+    rates = 100 * np.exp(0.6 * np.sin(2 * np.pi * np.arange(65) / 52))[None]
+    outlook = Outlook.learn(rates[:, :52], rates[:, :52], np.zeros((1, 4)), 13, 0)
+    assert outlook.pace[0] * rates[0, :52].mean() == pytest.approx(rates[0, 52:].mean(), rel=0.1)
+
+
+def test_trial_of_a_policy_equals_its_replay_week_by_week():
+    dice = np.random.default_rng(3)
+    weekly, lead_weeks = dice.poisson(2, (20, 30)) * 9.0, dice.integers(0, 8, 20)
+    lots, points = dice.integers(10, 90, 20).astype(float), dice.integers(0, 150, 20).astype(float)
+    tried = try_points(weekly, Leads(np.arange(20), lead_weeks, np.ones(20)), lots, points, 20)
+    for at, (lead, *policy) in enumerate(zip(lead_weeks, lots, points)):
+        whole, first_lead = (replayed_fill(weekly[at, 10:end], lead, *policy) for end in (30, 10 + lead))
+        served, demanded = np.subtract(whole, first_lead)
+        assert (tried.units[at], tried.fill_pct[at]) == pytest.approx((demanded, 100 * served / demanded))
+
+
+def test_tuned_policy_reaches_the_target_on_held_out_weeks_of_the_sample(spark, data_root):
+    policies = learning.tune_stocking_policy(spark, str(data_root / "sf0.1")).toPandas().dropna()
+    tuned, current = (
+        np.average(policies[f"held_out_{policy}_fill_pct"], weights=policies.held_out_units)
+        for policy in ("tuned", "current")
+    )
+    assert current < 90 <= tuned <= 93
+
+
 def test_tuned_policy_reaches_the_target_on_later_demand(spark, make_source):
     dice, first_day = np.random.default_rng(2), datetime(2025, 4, 14)
     weekly = dice.poisson(3, (40, 52 + 300)) * 10
