@@ -3,10 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import date
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -44,11 +44,11 @@ _MEANINGS = {
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that takes `(spark, source)` and returns a DataFrame, by name."""
+def commands(modules: Sequence[ModuleType] = (*_PLANS, runs)) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of `modules` that takes `(spark, source)` and returns a DataFrame, by name."""
     return {
         name: function
-        for module in (*_PLANS, runs)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -96,13 +96,18 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="stockwarden", description="Supply-chain exception analytics on Spark.")
+def build_parser(
+    offered: Mapping[str, Callable[..., DataFrame]] | None = None,
+    program: str = "stockwarden",
+    purpose: str = "Supply-chain exception analytics on Spark.",
+) -> argparse.ArgumentParser:
+    """The parser for the `offered` commands, by default the supply-chain ones."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     subparsers = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for name, function in commands().items():
+    for name, function in (offered or commands()).items():
         about = inspect.getdoc(function)
-        command = subparsers.add_parser(name.replace("_", "-"), help=about.splitlines()[0], description=about)
+        summary = about.splitlines()[0].replace("%", "%%")
+        command = subparsers.add_parser(name.replace("_", "-"), help=summary, description=about)
         command.set_defaults(function=function)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             _add_option(command, parameter)
@@ -112,9 +117,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Run one command and print the start of its result."""
-    parser = build_parser()
+    parser = parser or build_parser()
     options = vars(parser.parse_args(argv))
     function, save, show = options.pop("function"), options.pop("save"), options.pop("show")
     settings = dict(options.pop("conf") or [])
