@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage is a function of a session, the documents that the stage before it kept, and the folder of
-tables. All but the last return those documents' own columns.
+tables. All but the last return those documents' own columns, extra ones included and unchanged. Every
+stage reads whole texts of any length, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,32 +13,49 @@ from stockwarden.llm.jaccard_join import drop_near_duplicates
 from stockwarden.llm.language_id import keep_identified, train_language_filters
 from stockwarden.llm.packing import pack_documents, piece_listing
 from stockwarden.llm.queries import is_held_out
-from stockwarden.session import StepTable
+from stockwarden.session import scratch_scope, shared_folder
+from stockwarden.sources.files import ScratchFolder
+from stockwarden.sources.sinks import write_table
 from stockwarden.sources.tables import open_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are unlike every language learned from the labelled rows."""
+    """Drop texts that are null, have no letter, or are unlike every language learned from the labelled rows.
+
+    A row is judged by its text alone, also a repeated one or one without an id or a label.
+    """
     return keep_identified(docs, train_language_filters(docs.where(~is_held_out())))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of the texts that differ only in white space: the longest, and then the smallest id."""
+    """Keep one row of the texts that differ only in white space: the longest, and then the smallest id.
+
+    A null text is empty, a null id comes last, and a repeated row stays once.
+    """
     return drop_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of linked documents. Rows without words or an id link with none and stay."""
+    """Keep the smallest id of each group of linked documents.
+
+    Rows without words or an id link with none and stay. Rows that share an id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document with a benchmark passage, as the text around a question may give away its answer."""
+    """Drop every document with a benchmark passage, as the text around a question may give away its answer.
+
+    Null and empty texts stay. A row is judged by its text alone, also a repeated one or one without an id.
+    """
     return decontaminate(docs, open_table(spark, sf_dir, "benchmark"), max_coverage=0)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence. A null text is empty."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A null text is empty. Every row is packed, also a repeated one or one without an id.
+    """
     return piece_listing(pack_documents(docs))
 
 
@@ -51,8 +69,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
-    docs, latest = open_table(spark, sf_dir, "documents"), StepTable()
-    for _, stage in STAGES:
-        docs = latest.replace(stage(spark, docs, sf_dir))
+    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again.
+
+    Once a result is written, the stage's scratch tables and the result before it are freed. The last
+    result lasts until the application ends, so write it elsewhere to keep it.
+    """
+    docs, previous = open_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        folder = ScratchFolder(spark, shared_folder(spark))
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), folder.location, name)
+        if previous:
+            previous.remove()
+        previous = folder
     return docs

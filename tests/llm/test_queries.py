@@ -1,8 +1,9 @@
-"""The queries that SQL can state return what it states."""
+"""The queries that SQL can state return what it states, and queries run from the command line."""
 
 import pytest
 
 from stockwarden.llm import definitions, queries
+from stockwarden.llm.__main__ import main
 from tests.support import assert_same_rows, duck, rows_of
 
 
@@ -20,3 +21,11 @@ def test_query_matches_its_statement(spark, sample_source, query, statement):
     result, expected = query(spark, sample_source), duck(sample_source).execute(statement)
     assert result.columns == [column[0] for column in expected.description]
     assert_same_rows(rows_of(result), expected.fetchall())
+
+
+def test_command_line_lists_the_queries_and_saves_a_result(spark, data_root, out, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        main(["--help"])
+    assert "near-duplicates" in capsys.readouterr().out
+    main(["document-shards", "--source", str(data_root / "sf0.001"), "--shard-count", "2", "--save", out])
+    assert set(rows_of(spark.read.parquet(f"{out}/document_shards.parquet"), "shard")) == {(0,), (1,)}
