@@ -73,13 +73,16 @@ class JaccardJoin:
         """A row for each group and prefix shingle that some other set has in its prefix too.
 
         If a shingle is the first that two sets share, only it and those after it can overlap. That gives
-        its `reach`, the largest size of a partner, which combines the length and position filters.
+        its `reach`, the largest size of a partner, which combines the length and position filters. Its
+        position counts the shingles that no other document has, which come first and are not listed.
         """
         leaders = self._members.where("id = group").select("id", "group", "members")
         percent = self._min_percent
+        unlisted = F.expr(f"{100 - percent} * size div 100 + 1 - cardinality(prefix)").alias("unlisted")
         postings = (
             self._described.join(leaders, "id")
-            .select("group", "members", "size", F.posexplode("prefix").alias("position", "shingle"))
+            .select("group", "members", "size", unlisted, F.posexplode("prefix").alias("place", "shingle"))
+            .selectExpr("group", "members", "size", "shingle", "unlisted + place AS position")
             .withColumn("reach", F.expr(f"(100 * size - {100 + percent}L * position) div {percent}"))
         )
         lists = postings.groupBy("shingle").agg(

@@ -67,20 +67,40 @@ def test_exactly_three_quarters_links_and_one_row_of_each_group_stays(spark):
     assert in_any_order(rows_of(kept, "doc_id")) == [(1,), (3,), (4,), (None,)]
 
 
-def test_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    rng, verified, compared = random.Random(3), JaccardJoin._verified, []
-    original = prose(rng, 200)
-    edits = [(doc_id, rng.randrange(200)) for doc_id in range(1500)]
-    rows = [(doc_id, " ".join([*original[:at], f"edit{doc_id}", *original[at + 1 :]])) for doc_id, at in edits]
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each call for verification."""
+    verified, counts = JaccardJoin._verified, []
 
     def count_and_verify(join, pairs):
-        compared.append(pairs.count())
+        counts.append(pairs.count())
         return verified(join, pairs)
 
     monkeypatch.setattr(JaccardJoin, "_verified", count_and_verify)
+    return counts
+
+
+def edited_copies(edits: list[int]) -> list[tuple]:
+    """Copies of one text of 200 words, each with so many words replaced by one of its own."""
+    rng = random.Random(3)
+    original, places = prose(rng, 200), [rng.sample(range(200), count) for count in edits]
+    return [
+        (doc_id, " ".join(f"edit{doc_id}" if at in edited else word for at, word in enumerate(original)))
+        for doc_id, edited in enumerate(places)
+    ]
+
+
+def test_large_family_of_near_copies_is_not_compared_pair_by_pair(spark, compared):
+    rows = edited_copies([1] * 1500)
     assert set(rows_of(JaccardJoin(frame(spark, rows)).components(), "component_id")) == {(0,)}
     assert sum(compared) <= 3 * len(rows)
 
 
+def test_copies_just_too_altered_to_link_are_not_compared_with_their_whole_family(spark, compared):
+    rows = edited_copies([doc_id % 12 for doc_id in range(360)])
+    assert_same_rows(rows_of(JaccardJoin(frame(spark, rows)).components()), brute_force(rows, 5, 75)[0])
+    assert sum(compared) <= 3 * len(rows)
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(JaccardJoin(frame(spark, [])).components()) == []
