@@ -6,20 +6,21 @@ punctuation and spacing hide nothing. The automaton goes to the documents, which
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from stockwarden.llm.runtime import store, supply_workers, text_or_empty
 from stockwarden.llm.suffix_automaton import SuffixAutomaton
+from stockwarden.llm.window_screen import WindowScreen
 from stockwarden.llm.words import ALPHANUMERIC_OR_NOT_ASCII, Words, mix, slices
 from stockwarden.operators.ordering import scan
-from stockwarden.session import StepTable
+from stockwarden.session import StepTable, measure
 
 _SPAN = pa.struct({"first_word": pa.int64(), "end_word": pa.int64(), "start": pa.int64(), "end": pa.int64()})
 _OVERLAP = pa.struct(
@@ -32,6 +33,11 @@ _OVERLAP = pa.struct(
     }
 )
 _PAIR_SLOT_BITS = 23
+_ITEM_BYTES = "octet_length(item_id) + octet_length(text) + 1"
+
+
+def _words(texts: pa.Array) -> Words:
+    return Words.of(texts, ALPHANUMERIC_OR_NOT_ASCII)
 
 
 @dataclass
@@ -81,7 +87,7 @@ class BenchmarkMatcher:
     """The automaton of some test items, with a vectorised screen that spares it text that cannot hold a window."""
 
     def __init__(self, item_ids: list[str], texts: pa.Array, window: int) -> None:
-        words = Words.of(texts, ALPHANUMERIC_OR_NOT_ASCII)
+        words = _words(texts)
         hashes, lengths = words.hashes(), np.diff(words.bounds)
         numbers, vocabulary = pd.factorize(hashes)
         self._item_ids, self._vocabulary = item_ids, pd.Index(vocabulary)
@@ -105,7 +111,7 @@ class BenchmarkMatcher:
 
     def overlaps(self, texts: pa.Array, earlier: list[dict | None]) -> list[dict]:
         """Each text's overlap with these items, added to its `earlier` overlap with others."""
-        words = Words.of(texts, ALPHANUMERIC_OR_NOT_ASCII)
+        words = _words(texts)
         hashes = words.hashes()
         numbers = self._vocabulary.get_indexer(hashes)
         findings = [_Findings.resumed(overlap) for overlap in earlier]
@@ -124,45 +130,64 @@ class BenchmarkMatcher:
         found.item_ids.update(self._item_ids[item] for window in windows for item in self._automaton.owners(window))
 
 
-def _matchers(benchmark: DataFrame, window: int, part_bytes: int) -> Iterator[Broadcast]:
-    """A broadcast matcher for each part of the benchmark. A part is under `part_bytes` apart from its last item."""
-    items = benchmark.select(text_or_empty("item_id").alias("item_id"), text_or_empty().alias("text"))
-    size = "octet_length(item_id) + octet_length(text) + 1"
-    if (items.agg(F.sum(F.expr(size))).first()[0] or 0) <= part_bytes:
-        parts = [items]
-    else:
-        running = scan(store(items.distinct()), [], ["item_id", "sha2(text, 256)"], totals={"through": size})
-        numbered = store(running.withColumn("part", F.expr(f"(through - ({size})) div {part_bytes}")))
-        numbers = sorted(row.part for row in numbered.select("part").distinct().collect())
-        parts = [numbered.where(F.col("part") == number) for number in numbers]
-    for part in parts:
-        table = part.toArrow()
-        matcher = BenchmarkMatcher(table["item_id"].to_pylist(), table["text"].combine_chunks(), window)
-        yield benchmark.sparkSession.sparkContext.broadcast(matcher)
+def _parts(items: DataFrame, part_bytes: int) -> list[DataFrame]:
+    """The items in parts that are under `part_bytes` apart from their last item."""
+    running = scan(store(items.distinct()), [], ["item_id", "sha2(text, 256)"], totals={"through": _ITEM_BYTES})
+    numbered = store(running.withColumn("part", F.expr(f"(through - ({_ITEM_BYTES})) div {part_bytes}")))
+    numbers = sorted(row.part for row in numbered.select("part").distinct().collect())
+    return [numbered.where(F.col("part") == number) for number in numbers]
 
 
-def _add_overlap(matcher: Broadcast, text: Column, earlier: Column) -> Column:
+def _matched(rows: DataFrame, part: DataFrame, window: int) -> DataFrame:
+    """Add to each row's `overlap` what it shares with a part of the benchmark that is small enough to broadcast."""
+    items = part.toArrow()
+    matcher = BenchmarkMatcher(items["item_id"].to_pylist(), items["text"].combine_chunks(), window)
+    shared = rows.sparkSession.sparkContext.broadcast(matcher)
+
     @F.arrow_udf(from_arrow_type(_OVERLAP))
     def match_benchmark(texts: pa.Array, known: pa.Array) -> pa.Array:
-        parts = (matcher.value.overlaps(texts[rows], known[rows].to_pylist()) for rows in slices(texts))
-        return pa.array([overlap for part in parts for overlap in part], _OVERLAP)
+        found = (shared.value.overlaps(texts[some], known[some].to_pylist()) for some in slices(texts))
+        return pa.array(list(chain.from_iterable(found)), _OVERLAP)
 
     # Spark would otherwise run the function again for a filter on its result.
-    return match_benchmark.asNondeterministic()(text, earlier)
+    return rows.withColumn("overlap", match_benchmark.asNondeterministic()(text_or_empty("doc.text"), "overlap"))
+
+
+def _screened(rows: DataFrame, screen: WindowScreen) -> DataFrame:
+    """Give an empty `overlap` to the rows that the screen clears, and leave it null for the suspects."""
+    shared = rows.sparkSession.sparkContext.broadcast(screen)
+
+    def cleared(words: Words) -> Iterator[dict | None]:
+        for text_no, is_suspect in enumerate(shared.value.suspects(words)):
+            yield None if is_suspect else _Findings().overlap(words, text_no)
+
+    @F.arrow_udf(from_arrow_type(_OVERLAP))
+    def screen_benchmark(texts: pa.Array) -> pa.Array:
+        return pa.array([overlap for some in slices(texts) for overlap in cleared(_words(texts[some]))], _OVERLAP)
+
+    return rows.withColumn("overlap", screen_benchmark.asNondeterministic()(text_or_empty("doc.text")))
 
 
 def _with_overlap(docs: DataFrame, benchmark: DataFrame, window: int, part_bytes: int) -> DataFrame:
-    """Each input row as the struct `doc`, beside its `overlap`. Every part of the benchmark takes one pass."""
+    """Each input row as the struct `doc`, beside its `overlap`."""
     if window < 1:
         raise ValueError("window must be positive.")
     supply_workers(docs.sparkSession)
     rows = docs.select(F.struct("*").alias("doc"), F.lit(None).cast(from_arrow_type(_OVERLAP)).alias("overlap"))
-    passed = StepTable()
-    for number, matcher in enumerate(_matchers(benchmark, window, part_bytes)):
-        # Storing the rows between passes keeps one automaton at a time in a worker's memory.
-        rows = passed.replace(rows) if number else rows
-        rows = rows.withColumn("overlap", _add_overlap(matcher, text_or_empty("doc.text"), F.col("overlap")))
-    return rows
+    items = benchmark.select(text_or_empty("item_id").alias("item_id"), text_or_empty().alias("text"))
+    size = measure(items, size=F.sum(F.expr(_ITEM_BYTES)))["size"] or 0
+    if size <= part_bytes:
+        return _matched(rows, items, window)
+
+    parts, screen = _parts(items, part_bytes), WindowScreen(size, window)
+    for part in parts:
+        screen.add(_words(part.toArrow()["text"].combine_chunks()))
+    screened, passed = _screened(rows, screen), StepTable()
+    suspects = screened.where("overlap IS NULL")
+    for part in parts:
+        # Storing the suspects between passes keeps one automaton at a time in a worker's memory.
+        suspects = _matched(passed.replace(suspects), part, window)
+    return screened.where("overlap IS NOT NULL").union(suspects)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = 4 << 20) -> DataFrame:
@@ -175,7 +200,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 
     Every row gets a row, also a repeated one or one without an id. Null and empty texts have no words,
     in either table. Items that share an id are one item, and a null id reads as an empty one. An empty
-    benchmark hits nothing. One larger than `part_bytes` is matched in several passes, with equal results.
+    benchmark hits nothing. One larger than `part_bytes` gives equal results in another way: the corpus is
+    read twice through a Bloom filter, and only its few suspects meet the automaton of each part in turn.
     """
     marked = _with_overlap(docs.select("doc_id", "text"), benchmark, window, part_bytes)
     return marked.select("doc.doc_id", "overlap.*")

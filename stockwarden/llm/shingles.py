@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stockwarden.llm.runtime import id_and_text, part_count, supply_workers
-from stockwarden.llm.words import Words, bounds_of, mix, pieces, run_starts, slices, tally, utf8
+from stockwarden.llm.words import Words, bounds_of, mix, pieces, run_starts, slices, tally, utf8, window_hashes
 from stockwarden.session import measure
 
 _ROW_OVERHEAD_BYTES = 64
-_WORD_MULTIPLIER = 0x9E3779B97F4A7C15
 _PROFILE = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -40,27 +39,18 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
-def _window_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
-    """The hash of the `width` words from each word on, with zeros beyond the last word."""
-    padded, hashes = np.concatenate([word_hashes, np.zeros(width, np.uint64)]), word_hashes.copy()
-    for shift in range(1, width):
-        hashes *= _WORD_MULTIPLIER
-        hashes += padded[shift : shift + len(hashes)]
-    return mix(hashes)
-
-
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes. Fewer words than `width`, but not none, are one."""
     sets = []
     for rows in slices(texts):
         words = Words.of(texts[rows])
         word_hashes, bounds = mix(words.hashes()), words.bounds.tolist()
-        shingles = _window_hashes(word_hashes, width)
+        shingles = window_hashes(word_hashes, width)
         for first, end in zip(bounds, bounds[1:]):
             if end - first >= width:
                 sets.append(_distinct(shingles[first : end - width + 1]))
             else:
-                sets.append(_window_hashes(word_hashes[first:end], width)[:1])
+                sets.append(window_hashes(word_hashes[first:end], width)[:1])
     return sets
 
 

@@ -16,6 +16,7 @@ ALPHANUMERIC_OR_NOT_ASCII = bytes(byte >= 128 or bytes([byte]).isalnum() for byt
 
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONG_WORD_BYTES = 64
+_WORD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
@@ -57,6 +58,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def window_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """The hash of the `width` words from each word on, with zeros beyond the last word."""
+    padded, hashes = np.concatenate([word_hashes, np.zeros(width, np.uint64)]), word_hashes.copy()
+    for shift in range(1, width):
+        hashes *= _WORD_MULTIPLIER
+        hashes += padded[shift : shift + len(hashes)]
+    return mix(hashes)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets that bound consecutive runs of the given lengths."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -3,12 +3,15 @@
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockwarden.llm.decontamination import decontaminate, find_contamination
 from stockwarden.llm.suffix_automaton import SuffixAutomaton
+from stockwarden.llm.window_screen import WindowScreen
+from stockwarden.llm.words import Words
 from tests.llm.corpus import ODD_TEXTS, frame, in_any_order, prose
 from tests.support import planned, rows_of
 
@@ -43,7 +46,8 @@ def test_automaton_tracks_longest_matches_and_windows(items, words, window):
     for end, (state, length) in enumerate(automaton.matches(words), 1):
         suffixes = {tuple(words[start:end]) for start in range(end)}
         assert length == max(map(len, suffixes & phrases), default=0)
-        found = {(size, item) for key, size in automaton.windows_ending(state, length) for item in automaton.owners(key)}
+        ending = automaton.windows_ending(state, length)
+        found = {(size, item) for key, size in ending for item in automaton.owners(key)}
         assert found == {(len(hit), at) for at, item in enumerate(items) for hit in suffixes & windows_of(item, window)}
 
 
@@ -65,6 +69,17 @@ def test_overlap_equals_brute_force_in_one_pass_or_several(spark, part_bytes):
     assert in_any_order(rows_of(found, "doc_id", "n_words", "n_hit", "item_ids")) == in_any_order(expected)
 
 
+def test_screen_clears_clean_texts_and_none_with_a_window():
+    rng = random.Random(1)
+    items = [prose(rng, rng.randint(6, 30)) for _ in range(300)]
+    spelled = pa.array(map(" ".join, items))
+    screen = WindowScreen(spelled.nbytes, 10)
+    screen.add(Words.of(spelled))
+    leaky = [" ".join(prose(rng, rng.randrange(3)) + item[-10:] + prose(rng, rng.randrange(3))) for item in items]
+    assert screen.suspects(Words.of(pa.array(leaky))).all()
+    assert screen.suspects(Words.of(pa.array([None, *(" ".join(prose(rng, 200)) for _ in range(300))]))).sum() <= 6
+
+
 def test_spans_are_cut_out_and_mostly_copied_documents_dropped(spark):
     benchmark = frame(spark, [(1, "one two three four")], ITEMS)
     rows = [(1, "🙂é ONE, two; three! a b c d e two three four"), (2, "one two three x"), (3, "one two"), (None, None)]
