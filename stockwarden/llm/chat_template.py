@@ -1,8 +1,8 @@
 """The default chat template, and the parser that reverses it.
 
 A conversation begins with `<s>`, and each turn is `<|role|>`, a line break, the text, `</s>` and a line
-break. Inside roles and texts, the first character of every control string becomes a character
-reference such as `&#60;`, so no text can end a turn or pose as another speaker.
+break. Inside roles and texts, the first character of every control string becomes a numbered
+escape such as `&#60;`, so no text can end a turn or pose as another speaker.
 """
 
 import re

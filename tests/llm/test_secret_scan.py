@@ -45,7 +45,8 @@ def model(spark, sample_source):
 
 def test_pattern_spans_equal_brute_force_on_odd_rows(spark):
     rng = random.Random(0)
-    bits = ["token", "API_KEY", "Paſswd", "secret'", " ", "=", ": ", '"', "🙂", "AKIA", "Z9" * 4, "0af" * 4, "abcde", "\n"]
+    bits = ["token", "API_KEY", "Paſswd", "secret'", " ", "=", ": ", '"', "🙂"]
+    bits += ["AKIA", "Z9" * 4, "0af" * 4, "abcde", "\n"]
     texts = [
         *ODD_TEXTS,
         "token=token = swallowed by the short match before it",

@@ -55,7 +55,8 @@ def test_tree_stays_balanced_and_finds_ceilings():
 @settings(deadline=None, database=None)
 @given(SIZES, st.integers(1, 100))
 def test_histogram_packing_equals_placing_groups_one_by_one(sizes, capacity):
-    assert shard_of_each_rank(best_fit_decreasing(list(Counter(sizes).items()), capacity)) == one_by_one(sizes, capacity)
+    plan = best_fit_decreasing(list(Counter(sizes).items()), capacity)
+    assert shard_of_each_rank(plan) == one_by_one(sizes, capacity)
 
 
 @settings(deadline=None, database=None)
@@ -70,14 +71,17 @@ def test_sample_documents_fill_24_even_shards_with_copies_together(spark, sample
     sizes = bytes_per_shard(found)
     assert sorted(sizes) == list(range(24)) and max(sizes.values()) < 1.01 * min(sizes.values())
     assert sorted(rows_of(found, "doc_id", "size", "text_crc32", "law", "grown_shard")) == [
-        (doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()), "bytes", None) for doc_id, text in sorted(texts.items())
+        (doc_id, len(text.encode()) + 8, zlib.crc32(text.encode()), "bytes", None)
+        for doc_id, text in sorted(texts.items())
     ]
-    assert len({(texts[doc_id], shard) for doc_id, shard in rows_of(found, "doc_id", "shard")}) == len({*texts.values()})
+    homes = {(texts[doc_id], shard) for doc_id, shard in rows_of(found, "doc_id", "shard")}
+    assert len(homes) == len({*texts.values()})
 
 
 def test_hot_group_takes_one_shard_and_the_rest_stay_even(harsh_spark):
     rows = [(doc_id, "hot text" if doc_id < 300 else f"{doc_id:012}") for doc_id in range(600)]
-    assert bytes_per_shard(assign_shards(frame(harsh_spark, rows), shard_count=4)) == {0: 4800, 1: 2000, 2: 2000, 3: 2000}
+    assignment = assign_shards(frame(harsh_spark, rows), shard_count=4)
+    assert bytes_per_shard(assignment) == {0: 4800, 1: 2000, 2: 2000, 3: 2000}
 
 
 def test_odd_rows_all_reach_the_written_shards(spark, out):
