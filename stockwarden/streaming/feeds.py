@@ -50,8 +50,9 @@ def _copy_new_rows(rows: DataFrame, table: str, folder: str, batches: int) -> in
         return _lay_out(rows, following, batches)
     copied = spark.read.schema(rows.schema).parquet(*parts)
     signed = rows.withColumn("surplus", F.lit(1)).union(copied.withColumn("surplus", F.lit(-1)))
+    balance = signed.groupBy(*rows.columns).agg(F.sum("surplus").alias("surplus"))
     with scratch_scope():
-        changes = materialize(signed.groupBy(*rows.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0"))
+        changes = materialize(balance.where("surplus != 0"))
         if not changes.where("surplus < 0").isEmpty():
             raise SourceError(
                 f"Rows of {table} that this job has already counted were changed or removed. "

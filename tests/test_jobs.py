@@ -149,7 +149,8 @@ def test_scorecard_refresh_equals_a_fresh_run_after_orders_or_grace_change(spark
 
     def refreshed(*orders: dict, grace: int = 0) -> list[tuple]:
         source = make_source(vendor_profiles=[(1,), (2,)], purchase_orders=list(orders), po_updates=[notice])
-        return sorted(rows_of(updates.refresh_vendor_scorecard(spark, source, out, Thresholds(vendor_grace_days=grace))))
+        thresholds = Thresholds(vendor_grace_days=grace)
+        return sorted(rows_of(updates.refresh_vendor_scorecard(spark, source, out, thresholds)))
 
     assert refreshed(punctual, late | {"status": "In Transit"}, punctual | {"po_id": "PO-3", "vendor_id": 2}) == [
         (1, 1, 0, 100.0, 2, 1, 50.0, "newly flagged"),

@@ -86,7 +86,7 @@ def test_only_own_old_versions_are_removed_and_the_others_are_named(spark, table
         table.commit(version, rows(1, 2, f"'v{version}'"))
     assert sorted(rows_of(table.read())) == [(0, "earlier run"), (1, "v1002")]
     assert sorted(rows_of(table.read(before=1002))) == [(0, "earlier run"), (1, "v1001")]
-    assert sorted(path.name for path in Path(out, "0000000").iterdir()) == ["0000000000-snapshot", "0000000999-snapshot"]
+    assert {path.name for path in Path(out, "0000000").iterdir()} == {"0000000000-snapshot", "0000000999-snapshot"}
     assert table.expired() == [f"{out}/0000000/0000000000-snapshot"]
 
 
