@@ -121,10 +121,12 @@ class DigestIndex:
     def probe(self, prints: DataFrame, lane_rows: int) -> DataFrame:
         """Add the `winner` of the slot that holds each row's very digest, or null if none does.
 
-        The rows of a shard are dealt by id into lanes of about `lane_rows`, each with its own copy of
-        the shard, so the copies of one text are spread over as many tasks as they need.
+        The rows of a shard are dealt by id into lanes, each with its own copy of the shard, so the copies
+        of one text are spread over many tasks. A lane has about `lane_rows` at most, or twice an even share.
         """
         supply_workers(prints.sparkSession)
+        count = prints.count()
+        lane_rows = min(lane_rows, 2 * count // part_count(prints.sparkSession, count, lane_rows) + 1)
         routed = prints.withColumn("shard", _shard_of_digest(self.shard_count))
         loads = routed.groupBy("shard").agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
         lanes = broadcast_if_few(store(loads))
