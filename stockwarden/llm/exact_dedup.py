@@ -138,30 +138,44 @@ class DigestIndex:
         return paired.applyInArrow(_probe_shard, prints.withColumn("winner", F.col("doc")).schema.toNullable())
 
 
-def _texts_of(docs: DataFrame, wanted: DataFrame, key: str, name: str) -> DataFrame:
-    """The digest and the normalised text, as `name`, of the documents in the column `key` of `wanted`."""
-    ids = broadcast_if_few(store(wanted.select(key).distinct()))
-    texts = id_and_text(docs).select(F.struct(F.col("doc_id").alias("id")).alias(key), "text").join(ids, key)
-    return texts.select(key, _normalised(F.col("text")).alias(name)).withColumn("digest", _digest(F.col(name)))
+def _texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The normalised `text` of each wanted `doc`, with that document as `holder` if it `has_won` a slot."""
+    ids = broadcast_if_few(store(wanted.groupBy("doc").agg(F.bool_or("has_won").alias("has_won"))))
+    texts = id_and_text(docs).select(F.struct(F.col("doc_id").alias("id")).alias("doc"), "text").join(ids, "doc")
+    return texts.select(_normalised(F.col("text")).alias("text"), F.expr("IF(has_won, doc, NULL) AS holder"))
 
 
 def _byte_checked(probed: DataFrame, docs: DataFrame, history: DataFrame) -> DataFrame:
-    """Clear `winner` unless it is the document itself or `history` holds the same bytes under that id."""
-    repeats = probed.where("winner != doc").select("doc", "digest", "winner")
-    claims = _texts_of(docs, repeats, "doc", "own_text").join(broadcast_if_few(repeats), ["doc", "digest"])
+    """Clear `winner` unless it is the document itself or `history` holds the same bytes under that id.
+
+    Repeats and their winners are grouped by their bytes. Every task folds its own copies first, so a text
+    that makes up a third of the corpus travels once per task.
+    """
+    repeats = probed.where("winner != doc")
+    claimants = repeats.selectExpr("doc", "false AS has_won")
+    winners = repeats.selectExpr("winner AS doc", "true AS has_won")
+    if history is docs:
+        texts = _texts_of(docs, claimants.union(winners))
+    else:
+        texts = _texts_of(docs, claimants).union(_texts_of(history, winners))
     confirmed = (
-        lookup(claims, _texts_of(history, repeats, "winner", "winning_text"), ["winner", "digest"])
-        .where("own_text = winning_text")
-        .select("doc", "digest", F.lit(True).alias("confirmed"))
-        .distinct()
+        texts.groupBy("text")
+        .agg(F.collect_set("holder").alias("holders"))
+        .groupBy(_digest(F.col("text")).alias("digest"))
+        .agg(F.expr("IF(count(*) = 1, first(holders), raise_error('Two texts share a SHA-256 digest.')) AS holders"))
+        .selectExpr("explode(holders) AS winner", "digest", "false AS refuted")
     )
-    checked = probed.join(confirmed, ["doc", "digest"], "left")
-    return checked.withColumn("winner", F.expr("IF(confirmed OR winner = doc, winner, NULL)")).drop("confirmed")
+    claims = repeats.selectExpr("winner", "digest", "true AS refuted").union(confirmed)
+    refuted = store(claims.groupBy("winner", "digest").agg(F.bool_and("refuted").alias("refuted")).where("refuted"))
+    if refuted.isEmpty():
+        return probed
+    checked = lookup(probed, refuted, ["winner", "digest"], "left")
+    return checked.withColumn("winner", F.expr("IF(refuted AND winner != doc, NULL, winner)")).drop("refuted")
 
 
 def _decide(prints: DataFrame, docs: DataFrame, index: DigestIndex, history: DataFrame, shard_keys: int) -> DataFrame:
     """Each fingerprint with its `winner`, `group_size`, and whether it is `kept` and `in_history`."""
-    checked = store(_byte_checked(store(index.probe(prints, shard_keys)), docs, history))
+    checked = _byte_checked(store(index.probe(prints, shard_keys)), docs, history)
     members = checked.where("winner IS NOT NULL").withColumn("in_history", F.lit(True))
     nonmembers = checked.where("winner IS NULL").drop("winner").withColumn("in_history", F.lit(False))
     assigned = store(members.unionByName(lookup(nonmembers, _winners(nonmembers), ["digest"])))

@@ -4,7 +4,10 @@ import hashlib
 import random
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from stockwarden.llm import exact_dedup
 from stockwarden.llm.exact_dedup import DigestIndex, drop_duplicates, find_duplicates, find_repeats
 from stockwarden.llm.perfect_hash import PerfectHash, as_keys
 from stockwarden.operators.joins import MAX_BROADCAST_KEYS
@@ -84,5 +87,11 @@ def test_saved_history_wins_unless_its_text_has_changed_or_gone(spark, out):
     ]
 
 
+def test_different_texts_with_one_digest_are_never_merged(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "_digest", lambda text: F.unhex(F.sha2(F.length(text).cast("string"), 256)))
+    with pytest.raises(PySparkException, match="share a SHA-256 digest"):
+        find_duplicates(frame(spark, [(1, "one"), (2, "two")]))
+
+
 def test_no_rows_give_no_rows(spark):
     assert rows_of(find_duplicates(frame(spark, []))) == []
