@@ -95,13 +95,13 @@ def laid_out(rows: DataFrame, key: str, part_rows: int = 1_000_000) -> Iterator[
     crowded = None if crowded.isEmpty() else F.broadcast(materialize(crowded))
     salts, keys = F.coalesce("_salts", F.lit(1)), [key] if crowded is None else [key, "_salt"]
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side if crowded is None else side.join(crowded, key, "left").withColumn("_salt", salt).drop("_salts")
+    def dealt(side: DataFrame, salt: Column) -> DataFrame:
+        salted = side if crowded is None else side.join(crowded, key, "left").withColumn("_salt", salt)
+        return salted.drop("_salts").repartition(parts, *keys)
 
-    dealt = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts)).repartition(parts, *keys)
-    placed = dealt.sortWithinPartitions(*keys).persist()
+    placed = dealt(rows, F.pmod(F.xxhash64(*rows.columns), salts)).sortWithinPartitions(*keys).persist()
     try:
-        yield lambda table: placed.join(salted(table, F.explode(F.sequence(F.lit(0), salts - 1))), keys).drop("_salt")
+        yield lambda table: placed.join(dealt(table, F.explode(F.sequence(F.lit(0), salts - 1))), keys).drop("_salt")
     finally:
         placed.unpersist()
 

@@ -41,7 +41,7 @@ def test_matching_equals_a_semi_join(harsh_spark, limit):
 
 @pytest.mark.parametrize("part_rows", [4000, 100_000])
 def test_laid_out_rows_stay_in_place_and_a_hot_key_is_spread(facts, harsh_spark, work_of, part_rows):
-    scores = harsh_spark.range(900).selectExpr("id AS key", "2 * id AS score")
+    scores = harsh_spark.range(900).selectExpr("id AS key", "2 * id AS score").groupBy("key").sum("score")
     with laid_out(facts, "key", part_rows) as along:
         assert sorted(rows_of(along(scores))) == sorted(rows_of(facts.join(scores, "key")))
         assert work_of(along(scores).collect).shuffled < 1000

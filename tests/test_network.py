@@ -7,6 +7,8 @@ from statistics import fmean
 
 import pytest
 
+from stockwarden.models.attribution import delay_attribution
+from stockwarden.operators.network import supply_risk_spread
 from stockwarden.plans import sourcing
 from tests.support import assert_matches_definition, assert_same_rows, duck, rows_of
 
@@ -104,3 +106,12 @@ def test_duplicate_names_are_found_at_any_length_and_position(spark, make_source
     names += [long, long + "x", "x" + long, long + "y", long + "xy", long.upper()]
     source = make_source(vendor_profiles=[(at, name, "Northland") for at, name in enumerate(names)])
     assert_matches_definition(sourcing.duplicate_vendors(spark, source), "duplicate_vendors", source)
+
+
+@pytest.mark.parametrize("job", [supply_risk_spread, delay_attribution])
+def test_links_are_shuffled_once_to_form_them_and_once_per_side(harsh_spark, work_of, job):
+    links = 90_000
+    orders = harsh_spark.range(links).selectExpr(
+        "id % 300 AS vendor_id", "id div 300 AS product_id", "'Delivered' AS status", "pmod(hash(id), 7) AS days_late"
+    )
+    assert work_of(lambda: job(orders).collect()).shuffled < 3.5 * links
