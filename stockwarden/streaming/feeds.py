@@ -1,7 +1,6 @@
 """Open a table of a source as a stream, so that a resumed job sees exactly the rows that are new."""
 
 import math
-from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from stockwarden.session import materialize, scratch_scope
 from stockwarden.sources import files
 from stockwarden.sources.tables import SourceError, catalog_name, in_catalog, load_table, table_path
-from stockwarden.streaming.job import read_feed
+from stockwarden.streaming.job import StreamJob, read_feed
 
 _MIN_ROWS_PER_TASK = 100_000
 
@@ -64,19 +63,19 @@ def _copy_new_rows(rows: DataFrame, table: str, folder: str, batches: int) -> in
         return _lay_out(added, following, batches)
 
 
-def open_feed(
-    spark: SparkSession, source: str, table: str, columns: Sequence[str], copy_folder: str, batches: int
-) -> DataFrame:
-    """Stream a table in about `batches` batches.
+def open_feed(job: StreamJob, source: str, table: str, batches: int) -> DataFrame:
+    """Stream one of a job's feeds in about `batches` batches.
 
     A folder of Parquet files is followed in place, also behind a catalog table. Anything else, such as a
-    single file or a view, is followed through a copy of its `columns` in `copy_folder`. That takes a pass
+    single file or a view, is followed through a copy of the columns that the job needs. That takes a pass
     over all its rows in every run, and raises `SourceError` if rows that were copied have since gone.
     """
-    rows = load_table(spark, source, table)
-    if folder := _landing_folder(spark, source, table):
+    spark, copy = job.spark, job.path(f"replayed_{table}")
+    rows, has_copy = load_table(spark, source, table), files.exists(spark, copy)
+    if not has_copy and (folder := _landing_folder(spark, source, table)):
         waiting = files.data_file_count(spark, folder)
+    elif has_copy or not job.has_run():
+        waiting, folder = _copy_new_rows(rows.select(*job.feeds[table]), table, copy, batches), files.child(copy, "*")
     else:
-        waiting = _copy_new_rows(rows.select(*columns), table, copy_folder, batches)
-        folder = files.child(copy_folder, "*")
+        raise SourceError(f"{table} is no longer the folder of files that this job has followed.")
     return read_feed(spark, folder, table, max(round(waiting / batches), 1))

@@ -99,6 +99,10 @@ class StreamJob(ABC):
         with _where_unset(self.spark, state_settings(context.master, context.defaultParallelism)):
             return writer.start()
 
+    def has_run(self) -> bool:
+        """Whether `out` holds the checkpoint of an earlier start."""
+        return files.exists(self.spark, self.path("checkpoint"))
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             self.apply(batch, batch_id + 1)

@@ -26,11 +26,8 @@ def catch_up(job: StreamJob, source: str, batches: int = DEFAULT_BATCHES) -> Dat
     """Run `job` until it has seen every row of its feeds in `source`, and return its table."""
     if batches < 1:
         raise ValueError(f"batches must be at least 1, got {batches}")
-    openers = (
-        partial(open_feed, job.spark, source, table, columns, job.path(f"replayed_{table}"), batches)
-        for table, columns in job.feeds.items()
-    )
-    job.start(*concurrently(job.spark, *openers)).awaitTermination()
+    feeds = concurrently(job.spark, *(partial(open_feed, job, source, table, batches) for table in job.feeds))
+    job.start(*feeds).awaitTermination()
     return job.result()
 
 

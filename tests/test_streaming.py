@@ -130,6 +130,16 @@ def test_replaced_single_file_may_gain_rows_but_not_lose_them(small_spark, make_
         counted(0, 1, 1, 2, 3)
 
 
+def test_feed_that_changes_its_form_is_not_counted_twice(small_spark, make_source, land, out):
+    tables = {"products": [(1,)], "customer_orders": [line(0)]}
+    as_file, as_folder = make_source(**tables), land(**tables)
+    for source in (as_file, as_folder):
+        assert rows_of(runs.stream_fill_rates(small_spark, source, f"{out}/copied"), "total_orders") == [(1,)]
+    runs.stream_fill_rates(small_spark, as_folder, f"{out}/followed")
+    with pytest.raises(SourceError, match="no longer the folder"):
+        runs.stream_fill_rates(small_spark, as_file, f"{out}/followed")
+
+
 def test_job_resumes_from_the_state_store_used_on_clusters(spark, land, out):
     session = session_with(spark, TWO_PARTITIONS | state_settings("yarn", 2))
     runs.stream_fill_rates(session, land(products=[(1,)], customer_orders=[line(0, fulfilled=10)]), out)
