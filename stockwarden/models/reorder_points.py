@@ -133,10 +133,11 @@ def tune_points(
         middle = np.ceil((too_low + enough) / 2)
         reaches = fill(middle) >= target
         too_low, enough = np.where(reaches, too_low, middle), np.where(reaches, middle, enough)
+    forecast = outlook.pace * np.diff(outlook.reached).mean(axis=1).clip(min=0)
     return pd.DataFrame(
         {
-            "weekly_demand": per_week,
-            "tuned_safety_stock": np.ceil(np.maximum(enough - expected(in_lead.mean(axis=1)), 0)).astype("int64"),
+            "weekly_demand": forecast,
+            "tuned_safety_stock": np.ceil(np.maximum(enough - forecast * expected(lead_weeks), 0)).astype("int64"),
             "tuned_reorder_point": enough.astype("int64"),
             "tuned_fill_pct": 100 * fill(enough),
             "current_fill_pct": 100 * np.maximum(fill(current_point), 0),

@@ -17,6 +17,13 @@ from stockwarden.sources.schemas import ALTERNATIVE_TYPES, SCHEMAS
 CATALOG_PREFIX = "catalog:"
 _NOT_FOUND = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 _EXACT_NUMBERS = ("int", "bigint", "decimal")
+# The stored types that always fit each declared type. Their plain cast lets filters reach the files.
+_NARROWER = {
+    "int": ("tinyint", "smallint"),
+    "bigint": ("tinyint", "smallint", "int"),
+    "double": ("tinyint", "smallint", "int", "float"),
+    "timestamp": ("timestamp_ntz", "date"),
+}
 # A cast may move a number by this share of it, which forgives the noise of binary fractions.
 _CAST_TOLERANCE = {"float": 1e-7}
 _DEFAULT_CAST_TOLERANCE = 1e-14
@@ -39,8 +46,8 @@ def in_catalog(source: str) -> bool:
 def exact_cast(column: str, stored: str, declared: str) -> Column:
     """A column of the type `stored` as `declared`. A value that would be lost, cut or rounded stops the job."""
     value = F.col(column)
-    if stored == declared:
-        return value.alias(column)
+    if stored in (declared, *_NARROWER.get(declared, ())):
+        return value.cast(declared).alias(column)
     cast = value.try_cast(declared)
     is_lossy = value.isNotNull() & cast.isNull()
     if declared.startswith(_EXACT_NUMBERS):
