@@ -52,20 +52,28 @@ def _ask(options: DataFrame, weight: str) -> DataFrame:
     """Divide what each product still needs over its options by `weight`; the odd units go to the best.
 
     While any option has `allowance` left under the maximum share, only such options ask, and for no more.
+    If the allowances cannot cover the need anyway, all are used and the best is asked for the rest at once,
+    before a less urgent product takes that room.
     """
+    usable = "least(greatest(allowance, 0), room)"
     best = F.expr(f"min_by(vendor_id, struct(allowance <= 0, -{weight}, vendor_id))")
     per_product = options.groupBy("product_id").agg(
         F.expr("bool_or(allowance > 0) AS is_capped"),
         F.expr(f"coalesce(sum(IF(allowance > 0, {weight}, NULL)), sum({weight})) AS all_weight"),
+        F.expr(f"sum({usable}) AS all_usable"),
         best.alias("best"),
     )
     whole_units = F.expr(f"IF(is_capped AND allowance <= 0, 0, floor(needed * ({weight} / all_weight)))")
     shares = lookup(options, per_product, ["product_id"]).withColumn("units", whole_units)
     dealt = shares.groupBy("product_id").agg(F.sum("units").alias("dealt"))
-    return lookup(shares, dealt, ["product_id"]).selectExpr(
-        *options.columns,
-        "least(units + IF(vendor_id = best, needed - dealt, 0), IF(is_capped, greatest(allowance, 0), NULL)) AS asked",
-    )
+    asked = f"""
+        CASE
+            WHEN NOT is_capped THEN units + IF(vendor_id = best, needed - dealt, 0)
+            WHEN all_usable <= needed THEN {usable} + IF(vendor_id = best, needed - all_usable, 0)
+            ELSE least(units + IF(vendor_id = best, needed - dealt, 0), greatest(allowance, 0))
+        END
+    """
+    return lookup(shares, dealt, ["product_id"]).selectExpr(*options.columns, f"{asked} AS asked")
 
 
 def _grant(requests: DataFrame) -> DataFrame:
