@@ -116,10 +116,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     tiles = F.coalesce("_tiles", F.lit(1))
     dealt = lookup(right, crowded, keys, "left").withColumn("_tile", F.pmod(F.xxhash64(*right.columns), tiles))
     visiting = lookup(left, crowded, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    # Both sides are dealt explicitly, or a switch to a broadcast join would skip the shuffle that spreads them.
     spread = int(left.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    return (
-        visiting.drop("_tiles")
-        .repartition(spread, *keys, "_tile")
-        .join(dealt.drop("_tiles"), [*keys, "_tile"])
-        .drop("_tile")
-    )
+    visiting, dealt = (side.drop("_tiles").repartition(spread, *keys, "_tile") for side in (visiting, dealt))
+    return visiting.join(dealt, [*keys, "_tile"]).drop("_tile")
