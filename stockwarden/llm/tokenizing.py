@@ -13,7 +13,7 @@ from stockwarden.llm.words import WHITESPACE, bounds_of, pieces, utf8
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 500_000
+_MAX_REMEMBERED_WORDS = 200_000
 _MAX_REMEMBERED_BYTES = 32
 _WORDS_PER_CALL = 200
 # The first UTF-8 bytes of all white space beyond ASCII.
