@@ -22,6 +22,8 @@ from stockwarden.session import measure
 BLOCK_BYTES = 16 << 20
 
 _SHINGLE_BYTES = 8
+# A shingle's list or a group with more sets than this is dealt over several tasks.
+_TILE_ROWS = 100
 _LINK = pa.schema({"low": pa.int64(), "high": pa.int64(), "similarity": pa.float64()})
 
 
@@ -130,14 +132,14 @@ class JaccardJoin:
         sizes = listed.groupBy("shingle", "size").agg(F.max("reach").alias("best_reach"))
         visits = lookup(strays, sizes, ["shingle"]).where("size <= stray.reach AND stray.size <= best_reach")
         cell_pairs = (
-            tiled_join(visits, listed, ["shingle", "size"])
+            tiled_join(visits, listed, ["shingle", "size"], _TILE_ROWS)
             .where("stray.size <= reach AND (NOT is_stray OR stray.cell.cluster < cell.cluster)")
             .selectExpr("stray.cell AS first", "cell AS second")
             .distinct()
         )
         expanded = cell_pairs.join(members.select(cell.alias("first"), "id"), "first")
         partners = members.select(cell.alias("second"), F.col("id").alias("partner"))
-        return tiled_join(store(expanded), partners, ["second"]).select("id", "partner")
+        return tiled_join(store(expanded), partners, ["second"], _TILE_ROWS).select("id", "partner")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (`id`, `partner`) that are links. A set travels once to each task that needs it, not per pair."""
