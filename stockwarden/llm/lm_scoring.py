@@ -3,6 +3,9 @@
 Tokens are the runs between ASCII white space, with A to Z in lower case. The network deals in symbols:
 the most frequent tokens have one each, and the rest share symbols by their last two bytes. A token's
 probability is the network's for its symbol, times its share of that symbol in the corpus counts.
+
+The counts grow with the corpus. Those of a bounded number of frequent tokens travel with the network,
+and the others stay in a table that is joined, so that bound changes the plan but not a token's share.
 """
 
 from collections.abc import Iterator
@@ -16,16 +19,16 @@ from pyspark.sql import functions as F
 
 from stockwarden.llm.runtime import id_and_text, map_texts, store, supply_workers, text_slices
 from stockwarden.llm.window_network import SYMBOLS, Adam, WindowNetwork
-from stockwarden.llm.words import SLICE_BYTES, Words, slices, tally
+from stockwarden.llm.words import SLICE_BYTES, Words, bounds_of, slices, tally
 
 _ENDING_BITS = 8
 _ENDINGS = 1 << _ENDING_BITS
 _OWN_SYMBOLS = SYMBOLS - _ENDINGS
 _BATCH_TOKENS = 4096
-_SCORE = pa.schema({"n_tokens": pa.int64(), "pseudo_log_likelihood": pa.float64()})
+_SCORE = pa.schema({"n_tokens": pa.int64(), "listed_score": pa.float64(), "unlisted": pa.list_(pa.int64())})
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Each token's key and the offsets that bound each text's keys. A key is a hash whose low bits name the ending."""
     words = Words.of(texts)
     data = np.frombuffer(words.data, np.uint8)
@@ -36,13 +39,26 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, 32 * SLICE_BYTES):
         texts = batch["text"]
-        keys, counts = tally(np.concatenate([_tokens(texts[rows])[0] for rows in slices(texts)]))
+        keys, counts = tally(np.concatenate([token_keys(texts[rows])[0] for rows in slices(texts)]))
         yield pa.record_batch({"token": keys, "n": counts})
 
 
+def _token_counts(docs: DataFrame, lexicon_size: int) -> DataFrame:
+    """Every `token` of the corpus, its count `n`, and whether it `is_listed` among at most `lexicon_size` commonest."""
+    counted = docs.select("text").mapInArrow(_count_tokens, "token long, n long")
+    counts = store(counted.groupBy("token").agg(F.sum("n").alias("n")))
+    # Finding the least count that makes the list first spares every task from sending a whole list of its own.
+    ranks = counts.groupBy("n").count().selectExpr("n", "sum(count) OVER (ORDER BY n DESC) AS rank")
+    least = ranks.where(F.col("rank") <= lexicon_size).agg(F.min("n")).first()[0]
+    return counts.withColumn("is_listed", F.lit(False) if least is None else F.col("n") >= least)
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The symbol of each listed token and the logarithm of its share of it, then the same for each ending."""
+    """The symbol of each listed token and the logarithm of its share of it.
+
+    Then follows the same for each ending, which stands for an unlisted token as if it had been seen once.
+    """
 
     listed: pd.Index
     symbols: np.ndarray
@@ -50,45 +66,31 @@ class Lexicon:
     symbol_counts: np.ndarray
 
     @classmethod
-    def count(cls, docs: DataFrame, size: int) -> "Lexicon":
-        """Count every token of the corpus and list the `size` most frequent.
-
-        The unlisted tokens of an ending, and one more that stands for any unseen one, split their count evenly.
-        """
-        counted = docs.select("text").mapInArrow(_count_tokens, "token long, n long")
-        counts = store(counted.groupBy("token").agg(F.sum("n").alias("n")))
-        # Finding the least count that makes the list first spares every task from sending a whole list of its own.
-        ranks = counts.groupBy("n").count().selectExpr("n", "sum(count) OVER (ORDER BY n DESC) AS rank")
-        least = ranks.where(F.col("rank") <= size).agg(F.min("n")).first()[0]
-        top = counts.where(F.col("n") >= F.lit(least)).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
+    def of_counts(cls, counts: DataFrame) -> "Lexicon":
+        """Fetch the listed tokens and the totals of the others. Each ending counts one more, for an unseen token."""
+        top = counts.where("is_listed").toArrow().sort_by([("n", "descending"), ("token", "ascending")])
         keys, listed_counts = top["token"].to_numpy(), top["n"].to_numpy()
-
-        rest_counts, rest_tokens = np.ones(_ENDINGS), np.ones(_ENDINGS)
-        by_ending = counts.groupBy(F.col("token").bitwiseAND(_ENDINGS - 1)).agg(F.sum("n"), F.count("*"))
-        for ending, occurrences, tokens in by_ending.collect():
+        rest_counts = np.ones(_ENDINGS)
+        by_ending = counts.where("NOT is_listed").groupBy(F.col("token").bitwiseAND(_ENDINGS - 1)).agg(F.sum("n"))
+        for ending, occurrences in by_ending.collect():
             rest_counts[ending] += occurrences
-            rest_tokens[ending] += tokens
-        endings = keys & (_ENDINGS - 1)
-        rest_counts -= np.bincount(endings, listed_counts, _ENDINGS)
-        rest_tokens -= np.bincount(endings, minlength=_ENDINGS)
 
-        symbols = _OWN_SYMBOLS + np.concatenate([endings, np.arange(_ENDINGS)])
+        symbols = _OWN_SYMBOLS + np.concatenate([keys & (_ENDINGS - 1), np.arange(_ENDINGS)])
         own = min(len(keys), _OWN_SYMBOLS)
         symbols[:own] = np.arange(own)
         symbol_counts = np.bincount(symbols, np.concatenate([listed_counts, rest_counts]), SYMBOLS)
-        shares = np.concatenate([listed_counts, rest_counts / rest_tokens]) / symbol_counts[symbols]
+        shares = np.concatenate([listed_counts, np.ones(_ENDINGS)]) / symbol_counts[symbols]
         return cls(pd.Index(keys), symbols.astype(np.int16), np.log(shares).astype(np.float32), symbol_counts)
 
-    def entries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's position in `symbols` and `log_shares`, and the offsets that bound each text's tokens."""
-        keys, bounds = _tokens(texts)
+    def entries(self, keys: np.ndarray) -> np.ndarray:
+        """Each token's position in `symbols` and `log_shares`."""
         found = self.listed.get_indexer(keys)
-        return np.where(found >= 0, found, len(self.listed) + (keys & (_ENDINGS - 1))), bounds
+        return np.where(found >= 0, found, len(self.listed) + (keys & (_ENDINGS - 1)))
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A lexicon and a trained network. Its size is set by the lexicon's, at 14 bytes per listed token."""
+class Predictor:
+    """What every task holds: a lexicon, at 14 bytes per listed token, and a trained network of fixed size."""
 
     lexicon: Lexicon
     network: WindowNetwork
@@ -102,24 +104,36 @@ class MaskedModel:
             taken = slice(first, None, stride)
             yield taken, np.ascontiguousarray(windows[taken]), symbols[taken].copy()
 
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of tokens and the sum of their conditional log-probabilities."""
-        entries, bounds = self.lexicon.entries(texts)
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Each text's number of tokens, their summed log-probabilities, and the tokens whose counts that sum lacks."""
+        keys, bounds = token_keys(texts)
+        entries = self.lexicon.entries(keys)
         scores, counts = self.lexicon.log_shares[entries].astype(np.float64), np.diff(bounds)
         for taken, windows, targets in self.batches(entries, bounds):
             scores[taken] += self.network.log_probabilities(self.weights, windows, targets)
-        return counts, np.bincount(np.repeat(np.arange(len(texts)), counts), scores, len(texts))
+        is_unlisted = entries >= len(self.lexicon.listed)
+        unlisted = pa.ListArray.from_arrays(bounds_of(is_unlisted)[bounds].astype(np.int32), keys[is_unlisted])
+        return counts, np.bincount(np.repeat(np.arange(len(texts)), counts), scores, len(texts)), unlisted
+
+
+@dataclass(frozen=True)
+class MaskedModel:
+    """A predictor, and the count `n` of every `token` that it does not list and that was seen more than once."""
+
+    predictor: Predictor
+    rare_counts: DataFrame
 
 
-def _train_stage(model: MaskedModel, texts: DataFrame, learning_rate: float) -> MaskedModel:
+def _train_stage(predictor: Predictor, texts: DataFrame, learning_rate: float) -> Predictor:
     """Let every task train its own copy on its texts, and average the copies by their numbers of tokens."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = texts.sparkSession.sparkContext.broadcast(predictor)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, tokens = shared.value, 0
         optimiser = Adam(start.weights, learning_rate)
         for batch in text_slices(batches):
-            for _, windows, targets in start.batches(*start.lexicon.entries(batch["text"])):
+            keys, bounds = token_keys(batch["text"])
+            for _, windows, targets in start.batches(start.lexicon.entries(keys), bounds):
                 optimiser.step(start.network.gradient(optimiser.weights, windows, targets))
                 tokens += len(targets)
         if tokens:
@@ -133,7 +147,9 @@ def _train_stage(model: MaskedModel, texts: DataFrame, learning_rate: float) ->
         .toArrow()
     )
     shared.destroy()
-    return replace(model, weights=averaged.sort_by("position")["weight"].to_numpy()) if len(averaged) else model
+    if not len(averaged):
+        return predictor
+    return replace(predictor, weights=averaged.sort_by("position")["weight"].to_numpy())
 
 
 def train_masked_model(
@@ -148,23 +164,48 @@ def train_masked_model(
 
     An epoch goes through the corpus in `stages` disjoint parts, and the tasks' weights are averaged after
     each. The learning rate falls from stage to stage. Weights vary a little with the input's partitioning.
+    At most `lexicon_size` tokens are broadcast, and tokens with equal counts are all listed or all left out.
     """
     supply_workers(docs.sparkSession)
     texts = id_and_text(docs)
-    lexicon = Lexicon.count(texts, lexicon_size)
-    model = MaskedModel(lexicon, network, network.initial_weights(lexicon.symbol_counts))
+    counts = _token_counts(texts, lexicon_size)
+    lexicon = Lexicon.of_counts(counts)
+    predictor = Predictor(lexicon, network, network.initial_weights(lexicon.symbol_counts))
     for step in range(epochs * stages):
         part = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(stages)) == step % stages).select("text")
-        model = _train_stage(model, part, learning_rate * (1 - step / (epochs * stages)))
-    return model
+        predictor = _train_stage(predictor, part, learning_rate * (1 - step / (epochs * stages)))
+    return MaskedModel(predictor, counts.where("NOT is_listed AND n > 1").select("token", "n"))
+
+
+def _with_rare_score(scored: DataFrame, rare_counts: DataFrame) -> DataFrame:
+    """Add `rare_score`, the summed logarithms of the counts of a row's `unlisted` tokens.
+
+    The frequent tokens, which would be hot keys, are listed and never reach this join. Rows are numbered
+    as they are stored, so the numbers hold when a task is redone, and ids may repeat or be null.
+    """
+    if rare_counts.isEmpty():
+        return scored.withColumn("rare_score", F.lit(0.0))
+    numbered = store(scored.withColumn("row", F.monotonically_increasing_id()))
+    sums = (
+        numbered.select("row", F.explode("unlisted").alias("token"))
+        .join(rare_counts, "token")
+        .groupBy("row")
+        .agg(F.sum(F.log("n")).alias("rare_score"))
+    )
+    return numbered.join(store(sums), "row", "left").fillna(0.0, "rare_score")
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, their summed `pseudo_log_likelihood`, and the `pseudo_perplexity` per token.
 
     Whole texts are scored. One that is null or has no tokens has likelihood 0 and a null perplexity.
-    Every row is scored, also a repeated one or one without an id, and no rows give no rows.
+    An unseen token counts as seen once. Every row is scored, also a repeated one or one without an id, and
+    no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model.predictor)
     scored = map_texts(docs, lambda texts: shared.value.score(texts), _SCORE)
-    return scored.withColumn("pseudo_perplexity", F.expr("exp(-try_divide(pseudo_log_likelihood, n_tokens))"))
+    return (
+        _with_rare_score(scored, model.rare_counts)
+        .selectExpr("doc_id", "n_tokens", "listed_score + rare_score AS pseudo_log_likelihood")
+        .withColumn("pseudo_perplexity", F.expr("exp(-try_divide(pseudo_log_likelihood, n_tokens))"))
+    )

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stockwarden.llm.lm_scoring import score_documents, train_masked_model
+from stockwarden.llm.lm_scoring import score_documents, token_keys, train_masked_model
 from stockwarden.llm.queries import document_likelihoods
 from stockwarden.llm.window_network import OUTSIDE, SYMBOLS, WindowNetwork
 from tests.llm.corpus import ODD_TEXTS, frame, in_any_order, prose, table_rows
@@ -61,13 +61,27 @@ def test_held_out_text_is_predicted_from_both_sides(spark, model):
 
 def test_score_is_the_sum_over_every_token_taken_alone(model):
     texts = pa.array(["left1 right1 NEVER-SEEN bako left2", "right3"])
-    entries, bounds = model.lexicon.entries(texts)
-    symbols = model.lexicon.symbols[entries]
+    (keys, bounds), predictor = token_keys(texts), model.predictor
+    entries = predictor.lexicon.entries(keys)
+    symbols, log_shares = predictor.lexicon.symbols[entries], predictor.lexicon.log_shares[entries]
     alone = [
-        NETWORK.log_probabilities(model.weights, window[None], symbol[None])[0] + model.lexicon.log_shares[entry]
-        for window, symbol, entry in zip(NETWORK.windows(symbols, bounds), symbols, entries)
+        NETWORK.log_probabilities(predictor.weights, window[None], symbol[None])[0] + log_share
+        for window, symbol, log_share in zip(NETWORK.windows(symbols, bounds), symbols, log_shares)
     ]
-    assert model.score(texts)[1] == pytest.approx([sum(alone[:5]), alone[5]], rel=1e-4)
+    assert predictor.score(texts)[1] == pytest.approx([sum(alone[:5]), alone[5]], rel=1e-4)
+
+
+def test_scores_do_not_depend_on_how_much_of_the_lexicon_is_broadcast(harsh_spark):
+    frequent = " ".join(f"common{number}" for number in range(SYMBOLS))
+    rare = [" ".join(f"rare{number}" for number in range(600) if number % 5 >= least) for least in range(5)]
+    corpus = frame(harsh_spark, list(enumerate([frequent] * 6 + rare)))
+    rows = [(1, "rare4 rare4 common1 rare0"), (1, "rare3 unseen"), (None, rare[0]), (None, rare[0]), (2, None)]
+
+    def scores(lexicon_size: int) -> list[float]:
+        scored = score_documents(frame(harsh_spark, rows), train_masked_model(corpus, lexicon_size, epochs=0))
+        return [score for _, score in sorted(rows_of(scored, "n_tokens", "pseudo_log_likelihood"))]
+
+    assert scores(SYMBOLS) == pytest.approx(scores(10 * SYMBOLS), rel=1e-6)
 
 
 def test_odd_rows_are_all_scored(spark, model):
@@ -82,7 +96,7 @@ def test_odd_rows_are_all_scored(spark, model):
 def test_no_rows_give_an_untrained_model_and_no_scores(spark):
     untrained = train_masked_model(frame(spark, []))
     assert rows_of(score_documents(frame(spark, []), untrained)) == []
-    assert np.isfinite(untrained.score(pa.array(["some words"]))[1]).all()
+    assert np.isfinite(untrained.predictor.score(pa.array(["some words"]))[1]).all()
 
 
 def test_every_token_of_the_sample_documents_is_scored(spark, sample_source):
