@@ -11,6 +11,7 @@ from stockwarden.sources import files
 from stockwarden.sources.schemas import ddl
 
 _DAY_FOLDER = "day_no="
+_FILE_ROWS = 1_000_000
 
 
 def _day_no(instant: str) -> Column:
@@ -56,7 +57,10 @@ class Journal:
             .where("seen = 0")
             .select(*sent.columns, _day_no(self._instant), F.lit(version).alias("version"))
         )
-        writer = unseen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Every task would otherwise write a file for every day. A crowded day is still split over several tasks.
+        files_per_day = max(days.values(), default=0) // _FILE_ROWS + 1
+        filed = unseen.repartition("day_no", F.pmod("row_hash", F.lit(files_per_day)))
+        writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("day_no", "version").parquet(self._folder)
         return self._open(days).where(F.col("version") == version).select(*self._columns)
 
