@@ -148,25 +148,28 @@ def _spans(text: Column, kind: str, pattern: str, secret_length: Callable[[Colum
     return _let(F.regexp_extract_all(text, F.lit(pattern), 0), judge)
 
 
-def _assigned_length(match: Column) -> Column:
-    length = F.length(F.regexp_extract(match, _ASSIGNMENT, 2))
-    return F.when(length >= _MIN_ASSIGNED_CHARS, length)
-
-
-def secret_spans(text: Column, model: RandomnessModel, min_length: int = 20, min_randomness: float = 0.5) -> Column:
+def secret_spans(
+    text: Column, model: RandomnessModel, min_length: int = 20, min_randomness: float = 0.5, with_names: bool = False
+) -> Column:
     """The secrets of a text as an array of (`kind`, `start`, `end`), in code points with exclusive ends.
 
     `assign` is a value of 6 or more characters given to a password, secret, token or API key. `access`
     is a cloud access key id, and `hex` a run of 24 or more hexadecimal digits. `random` is a token of at
     least `min_length` characters, not all digits and signs, that reaches `min_randomness`. Spans of
     different kinds may overlap. They are sorted by start, and then by kind in the order named here.
+
+    With `with_names`, an `assign` span is the whole assignment, from the name to the end of the value.
     """
 
+    def assigned_length(match: Column) -> Column:
+        length = F.length(F.regexp_extract(match, _ASSIGNMENT, 2))
+        return F.when(length >= _MIN_ASSIGNED_CHARS, F.length(match) if with_names else length)
+
     def random_length(token: Column) -> Column:
         return F.when(token.rlike("[A-Za-z]") & (model.randomness(token) >= min_randomness), F.length(token))
 
     found = F.concat(
-        _spans(text, "assign", _ASSIGNMENT, _assigned_length),
+        _spans(text, "assign", _ASSIGNMENT, assigned_length),
         _spans(text, "access", _ACCESS_KEY, F.length),
         _spans(text, "hex", _HEX_RUN, F.length),
         _spans(text, MODEL_KIND, f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{min_length},}}", random_length),
@@ -177,12 +180,12 @@ def secret_spans(text: Column, model: RandomnessModel, min_length: int = 20, min
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, min_length: int = 20, min_randomness: float = 0.5
+    docs: DataFrame, model: RandomnessModel, min_length: int = 20, min_randomness: float = 0.5, with_names: bool = False
 ) -> DataFrame:
     """Per row: `doc_id` and the `spans` that `secret_spans` finds in its whole text.
 
     A null or empty text has none. Every row is scanned, also a repeated one or one without an id, and
     no rows give no rows.
     """
-    spans = secret_spans(F.col("text"), model, min_length, min_randomness)
+    spans = secret_spans(F.col("text"), model, min_length, min_randomness, with_names)
     return id_and_text(docs).select("doc_id", spans.alias("spans"))

@@ -24,9 +24,9 @@ PATTERNS = {
 }
 
 
-def brute_force(text: str | None) -> list[tuple]:
+def brute_force(text: str | None, whole_matches: bool = False) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in PATTERNS.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -83,8 +83,24 @@ def test_sample_documents_are_scanned_without_python_or_a_shuffle(spark, sample_
     assert not re.search("Python|Arrow|Pandas|Exchange", planned(found))
     texts = dict(table_rows(sample_source, "documents", "doc_id", "text"))
     for doc_id, *counts, digest, spans, _ in rows_of(found):
-        expected = [":".join(map(str, span)) for span in brute_force(texts.pop(doc_id))]
+        expected = [":".join(map(str, span)) for span in brute_force(texts.pop(doc_id), whole_matches=True)]
         assert counts == [sum(span.startswith(kind) for span in expected) for kind in PATTERNS]
         assert digest == hashlib.sha256(",".join(expected).encode()).hexdigest()
         assert [span for span in spans.split(",") if span.startswith(tuple(PATTERNS))] == expected
     assert not texts
+
+
+def test_listed_assignments_begin_at_their_names(spark, tmp_path):
+    cases = [
+        ("🙂é Password: 12345 PASSWD='123456'", [1, 0, 0], "assign:19:33"),
+        (f'token = "{"f" * 24}"', [1, 0, 1], "assign:0:33,hex:9:33"),
+        (f"api_key=AKIA{'7' * 24}", [1, 1, 1], "assign:0:36,access:8:36,hex:12:36"),
+        (None, [0, 0, 0], ""),
+    ]
+    docs = frame(spark, [(doc_id, text) for doc_id, (text, _, _) in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = document_secrets(spark, str(tmp_path))
+    assert sorted(rows_of(found, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans")) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (_, counts, spans) in enumerate(cases)
+    ]
