@@ -1,6 +1,7 @@
 """An append-only record of a feed's rows, which recognises resent rows however late they come."""
 
 from collections.abc import Container, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from stockwarden.sources.schemas import ddl
 
 _DAY_FOLDER = "day_no="
 _FILE_ROWS = 1_000_000
+# However well its columns compress, a stored row takes the eight bytes of its hash.
+_MIN_ROW_BYTES = 8
 
 
 def _day_no(instant: str) -> Column:
@@ -27,7 +30,7 @@ class Journal:
     """Some `columns` of the feed `table`, filed by the day of `instant`, which is never null.
 
     Deduplicating in the state store without a watermark would keep every row ever seen on the executors.
-    Here history stays in Parquet. A batch opens only the days on which it has rows, and of those it
+    Here history stays in Parquet. A batch opens only the days on which it has rows, and if those outweigh it,
     shuffles only the rows that it may repeat, so its cost follows its own size and not the job's age.
     """
 
@@ -40,32 +43,43 @@ class Journal:
 
     def read(self, before: int, days: Container[int]) -> DataFrame:
         """The rows of some days that were recorded before a version."""
-        return self._open(days).where(F.col("version") < before).select(*self._columns)
+        return self._open(self._paths(days)).where(F.col("version") < before).select(*self._columns)
 
     def append_unseen(self, version: int, rows: DataFrame, days: dict[int, int]) -> DataFrame:
         """Record and return one copy of each row that no earlier version holds. Null equals null.
 
         `days` is the `rows_per_day` of the rows. An earlier attempt at the same version is replaced.
         """
-        sent = rows.select(*self._columns, F.xxhash64(*self._columns).alias("row_hash"))
-        hashes = broadcast_if_few(sent.select("row_hash").distinct(), sum(days.values()))
-        alike = self._open(days).where(F.col("version") < version).join(hashes, "row_hash", "left_semi")
+        row_hash, count, paths = F.xxhash64(*self._columns), sum(days.values()), self._paths(days)
+        sent = rows.select(*self._columns)
+        hashes = broadcast_if_few(sent.select(row_hash.alias("row_hash")).distinct(), count)
+        stored = self._open(paths).where(F.col("version") < version)
+        # The hashes cost one more pass over the batch, which only pays if it can spare a larger history.
+        if self._may_hold_more(paths, count):
+            stored = stored.join(hashes, "row_hash", "left_semi")
         unseen = (
-            alike.unionByName(sent, allowMissingColumns=True)
-            .groupBy(*sent.columns)
+            stored.unionByName(sent, allowMissingColumns=True)
+            .groupBy(*self._columns)
             .agg(F.count("version").alias("seen"))
             .where("seen = 0")
-            .select(*sent.columns, _day_no(self._instant), F.lit(version).alias("version"))
+            .select(*self._columns, _day_no(self._instant), F.lit(version).alias("version"))
         )
         # Every task would otherwise write a file for every day. A crowded day is still split over several tasks.
         files_per_day = max(days.values(), default=0) // _FILE_ROWS + 1
-        filed = unseen.repartition("day_no", F.pmod("row_hash", F.lit(files_per_day)))
+        filed = unseen.repartition("day_no", F.pmod(row_hash, F.lit(files_per_day))).withColumn("row_hash", row_hash)
         writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("day_no", "version").parquet(self._folder)
-        return self._open(days).where(F.col("version") == version).select(*self._columns)
+        return self._open(self._paths(days)).where(F.col("version") == version).select(*self._columns)
 
-    def _open(self, days: Container[int]) -> DataFrame:
+    def _paths(self, days: Container[int]) -> list[str]:
         names = (name for name in files.child_names(self._spark, self._folder) if name.startswith(_DAY_FOLDER))
-        paths = [files.child(self._folder, name) for name in names if int(name.removeprefix(_DAY_FOLDER)) in days]
+        return [files.child(self._folder, name) for name in names if int(name.removeprefix(_DAY_FOLDER)) in days]
+
+    def _may_hold_more(self, paths: Sequence[str], rows: int) -> bool:
+        """Whether the files under `paths` are large enough for more than so many rows. None is opened."""
+        sizes = accumulate(files.byte_count(self._spark, path) for path in paths)
+        return any(size > rows * _MIN_ROW_BYTES for size in sizes)
+
+    def _open(self, paths: Sequence[str]) -> DataFrame:
         reader = self._spark.read.schema(self._schema)
         return reader.option("basePath", self._folder).parquet(*paths) if paths else reader.parquet().limit(0)

@@ -15,7 +15,7 @@ from stockwarden.streaming import runs
 from stockwarden.streaming.job import state_settings
 from stockwarden.streaming.journal import Journal, rows_per_day
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_definition, rows_of, session_with, side_by_side, write_rows
+from tests.support import assert_matches_definition, assert_same_rows, rows_of, session_with, side_by_side, write_rows
 
 FEEDS = ("customer_orders", "po_updates", "stock_movements")
 JOBS = {name: job for name, job in commands().items() if job.__module__ == runs.__name__}
@@ -162,6 +162,30 @@ def test_journal_opens_only_the_days_asked_for(small_spark, out):
     assert {Path(part).parents[1].name for part in far_apart.inputFiles()} == {"day_no=-1", "day_no=7"}
 
 
+def record_lines(spark, source: str, out: str, version: int):
+    """Add the order lines of a source to the journal in `out`, and return those that are new."""
+    lines = load_table(spark, source, "customer_orders")
+    journal = Journal(spark, out, "customer_orders", "received_at", lines.columns)
+    return journal.append_unseen(version, lines, rows_per_day(lines, "received_at"))
+
+
+def test_batch_that_outweighs_its_history_is_not_read_again_for_hashes(small_spark, make_source, out, work_of):
+    lines = [line(0, fulfilled) for fulfilled in range(5000)]
+    record_lines(small_spark, make_source(customer_orders=lines[:10]), out, 1)
+    work = work_of(partial(record_lines, small_spark, make_source(customer_orders=lines), out, 2))
+    assert work.read == 2 * len(lines) + 10
+
+
+@pytest.mark.parametrize("copies", [2, 2000], ids=["small batch", "large batch"])
+def test_journal_tells_resent_rows_from_those_that_differ_in_nulls(small_spark, make_source, out, copies):
+    # Hashes skip nulls, so the first two rows share theirs.
+    starts = [(1, None, None, None, None), (None, 1, None, None, None), (None,) * 5, (None, None, None, None, "")]
+    lines = [(*start, None, None, None, MONDAY) for start in starts]
+    record_lines(small_spark, make_source(customer_orders=[*lines[::2], line(0)]), out, 1)
+    unseen = record_lines(small_spark, make_source(customer_orders=lines * copies), out, 2)
+    assert_same_rows(rows_of(unseen), lines[1::2])
+
+
 def one_of_each_feed(number: int) -> dict:
     """An order line, a delivery notice and a receipt, all of a product and order of their own, within 31 days."""
     at = MONDAY + timedelta(days=number % 31)
