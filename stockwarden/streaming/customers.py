@@ -130,13 +130,13 @@ class DailyService(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         if not (days := rows_per_day(batch, "received_at")):
             return
-        lines = self.seen.append_unseen(version, batch, days)
         delay = F.unix_micros("received_at") - F.unix_micros("ordered_at")
         timely = F.coalesce(delay <= self.max_delay_hours * MICROS_PER_HOUR, F.lit(False))
+        lines = self.seen.append_unseen(version, batch, days, flag=~timely)
         concurrently(
             self.spark,
-            partial(self._add, lines.where(timely), version),
-            partial(self._set_aside, lines.where(~timely), version),
+            partial(self._add, lines.where("NOT flagged"), version),
+            partial(self._set_aside, lines.where("flagged").drop("flagged"), version),
         )
 
     def _set_aside(self, lines: DataFrame, version: int) -> None:

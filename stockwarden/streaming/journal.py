@@ -13,6 +13,8 @@ from stockwarden.sources.schemas import ddl
 
 _DAY_FOLDER = "day_no="
 _FILE_ROWS = 1_000_000
+# A filter skips whole Parquet pages only, so small pages leave it fewer unwanted rows to read.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
 # However well its columns compress, a stored row takes the eight bytes of its hash.
 _MIN_ROW_BYTES = 8
 
@@ -39,16 +41,20 @@ class Journal:
         self._folder = folder
         self._instant = instant
         self._columns = list(columns)
-        self._schema = f"{ddl(table, columns)}, row_hash long, day_no int, version long"
+        self._schema = f"{ddl(table, columns)}, row_hash long, flagged boolean, day_no int, version long"
 
     def read(self, before: int, days: Container[int]) -> DataFrame:
         """The rows of some days that were recorded before a version."""
         return self._open(self._paths(days)).where(F.col("version") < before).select(*self._columns)
 
-    def append_unseen(self, version: int, rows: DataFrame, days: dict[int, int]) -> DataFrame:
+    def append_unseen(
+        self, version: int, rows: DataFrame, days: dict[int, int], flag: Column | None = None
+    ) -> DataFrame:
         """Record and return one copy of each row that no earlier version holds. Null equals null.
 
         `days` is the `rows_per_day` of the rows. An earlier attempt at the same version is replaced.
+        A condition given as `flag` comes back as the column `flagged`. Each file is sorted by it, so that
+        a filter on it reads the rows of one kind and skips those of the other.
         """
         row_hash, count, paths = F.xxhash64(*self._columns), sum(days.values()), self._paths(days)
         sent = rows.select(*self._columns)
@@ -66,10 +72,14 @@ class Journal:
         )
         # Every task would otherwise write a file for every day. A crowded day is still split over several tasks.
         files_per_day = max(days.values(), default=0) // _FILE_ROWS + 1
-        filed = unseen.repartition("day_no", F.pmod(row_hash, F.lit(files_per_day))).withColumn("row_hash", row_hash)
-        writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("day_no", "version").parquet(self._folder)
-        return self._open(self._paths(days)).where(F.col("version") == version).select(*self._columns)
+        filed = unseen.repartition("day_no", F.pmod(row_hash, F.lit(files_per_day)))
+        returned, options = self._columns, {}
+        if flag is not None:
+            filed = filed.withColumn("flagged", flag).sortWithinPartitions("day_no", "version", "flagged")
+            returned, options = [*self._columns, "flagged"], _SMALL_PAGES
+        writer = filed.withColumn("row_hash", row_hash).write.options(partitionOverwriteMode="dynamic", **options)
+        writer.mode("overwrite").partitionBy("day_no", "version").parquet(self._folder)
+        return self._open(self._paths(days)).where(F.col("version") == version).select(*returned)
 
     def _paths(self, days: Container[int]) -> list[str]:
         names = (name for name in files.child_names(self._spark, self._folder) if name.startswith(_DAY_FOLDER))

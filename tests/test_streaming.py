@@ -251,3 +251,33 @@ def test_very_late_line_is_set_aside_once(small_spark, land, out):
     source = land(customer_orders=lines)
     assert rows_of(runs.stream_daily_service(small_spark, source, out), "line_count") == [(1,)]
     assert rows_of(small_spark.read.parquet(f"{out}/set_aside_lines").drop("version")) == lines[1:]
+
+
+def test_setting_lines_aside_does_not_read_the_timely_ones_again(small_spark, land, out, work_of):
+    lines = [line(0, units, received=timedelta(days=0 if units % 100 else 4)) for units in range(15_000)]
+    source = land(warehouses=[(1, "Quay", "Coast")], customer_orders=lines)
+    work = work_of(partial(runs.stream_daily_service, small_spark, source, out))
+    # One pass finds the days, one fills the journal, and the two tables share a third.
+    assert work.read < 3.1 * len(lines)
+    assert_same_rows(rows_of(small_spark.read.parquet(f"{out}/set_aside_lines").drop("version")), lines[::100])
+
+
+def test_lines_with_nulls_are_counted_or_set_aside_unchanged(small_spark, land, out):
+    later = MONDAY + timedelta(days=9)
+    timely = [line(0, fulfilled=5), (*[None] * 6, 2, MONDAY, MONDAY)]
+    nowhere = [(*[None] * 6, warehouse, MONDAY, MONDAY) for warehouse in (None, 9)]
+    aside = [
+        line(0, fulfilled=1, received=timedelta(days=4)),
+        line(0, fulfilled=2, received=timedelta(days=4)),
+        line(1, received=timedelta(days=4)),
+        (*[None] * 6, 9, MONDAY, later),
+        (*[None] * 6, 1, None, later),
+        (*[None] * 8, later),
+    ]
+    source = land(warehouses=[(1, "Quay", "Coast"), (2,)])
+    for arriving in (aside[:1], timely * 2, [], (nowhere + aside) * 2, timely):
+        land(customer_orders=arriving)
+        days = runs.stream_daily_service(small_spark, source, out)
+    expected = [(1, MONDAY.date(), "Coast", 1, 10, 5, 50.0, 1), (2, MONDAY.date(), None, 1, 0, 0, None, 0)]
+    assert_same_rows(rows_of(days), expected)
+    assert_same_rows(rows_of(small_spark.read.parquet(f"{out}/set_aside_lines").drop("version")), aside)
