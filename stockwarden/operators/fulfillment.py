customer_service_levels: shuffle order lines once, by order

Symptom: The query shuffled 218 MB for 0.06 GB of order lines.
Evidence: Dropping resent lines dealt rows by all columns (149 MB). That scattered each order, so the sum per order combined little and moved 3,385,930 rows again (57 MB).
Fix: Lines are shuffled by order, and one sort drops the copies and finds short orders. A narrow first pass counts rows per partition, and an overloaded one keeps the two-step plan, so a huge order is still spread. Nothing is broadcast.
Effect: at 1 GB of input CPU 505 -> 363 s, shuffle 2.41 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.79 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 537 -> 352 MB; at 6 GB of input CPU 2227 -> 1067 s, shuffle 15.36 -> 8.43 GB, spill 4.56 -> 0.00 GB, read 3.33 -> 4.74 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 772 -> 218 MB; with hot keys, at 1 GB of input CPU 548 -> 401 s, shuffle 2.37 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.33 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 537 -> 352 MB.

@@ -1,14 +1,16 @@
 """Customer service: how much of what was ordered was shipped, and why not the rest."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockwarden.config import DEFAULT_THRESHOLDS, Thresholds
 from stockwarden.functions.numbers import or_zero, percent, scaled_ratio
 from stockwarden.functions.supply import is_backorder, meets, misses, on_time_rate
-from stockwarden.operators.ordering import number_rows
+from stockwarden.operators.ordering import in_crowded_partition, number_rows
 from stockwarden.operators.vendors import delivery_counts
 
+_ORDER_KEYS = ("order_id", "customer_id")
+
 
 def fill_totals(lines: DataFrame) -> DataFrame:
     """Line count, units, fill rate and backorders per product id. `lines` may be a stream."""
@@ -70,22 +72,49 @@ def root_causes(
     )
 
 
-def customer_service_levels(lines: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Per customer, the share of orders shipped complete and the fill rate. Resent lines count once."""
-    per_order = (
-        lines.dropna(subset=["customer_id", "order_id", "quantity_requested", "quantity_fulfilled"])
-        .distinct()
-        .groupBy("customer_id", "order_id")
+def _sum_orders(lines: DataFrame) -> DataFrame:
+    """Each order's units and whether it is `complete`, in two shuffles that spread an order of any size."""
+    return (
+        lines.distinct()
+        .groupBy(*_ORDER_KEYS)
         .agg(
             F.expr("bool_and(quantity_fulfilled >= quantity_requested) AS complete"),
             F.sum("quantity_requested").alias("requested"),
             F.sum("quantity_fulfilled").alias("fulfilled"),
         )
     )
-    orders, complete = F.count("*"), F.count_if("complete")
+
+
+def _mark_orders(lines: DataFrame) -> DataFrame:
+    """Each distinct line's units, and on one line per order whether that is `complete`, in one shuffle by order."""
+    filled = F.col("quantity_fulfilled") >= F.col("quantity_requested")
+    # Short lines sort first, so the first line speaks for its order. Copies tie, and share the rank of the first.
+    short_first = Window.partitionBy(*_ORDER_KEYS).orderBy(filled, *lines.drop(*_ORDER_KEYS).columns)
+    return (
+        lines.repartition(*_ORDER_KEYS)
+        .withColumns({"_row_no": F.row_number().over(short_first), "_rank": F.rank().over(short_first)})
+        .where("_row_no = _rank")
+        .select(
+            *_ORDER_KEYS,
+            F.when(F.col("_row_no") == 1, filled).alias("complete"),
+            F.col("quantity_requested").alias("requested"),
+            F.col("quantity_fulfilled").alias("fulfilled"),
+        )
+    )
+
+
+def customer_service_levels(lines: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Per customer, the share of orders shipped complete and the fill rate. Resent lines count once.
+
+    An order's lines meet in one task unless that would overload it, which a first pass over `lines` finds out.
+    """
+    usable = lines.dropna(subset=["customer_id", "order_id", "quantity_requested", "quantity_fulfilled"])
+    crowded = in_crowded_partition(usable, _ORDER_KEYS)
+    shipped = _mark_orders(usable.where(~crowded)).unionByName(_sum_orders(usable.where(crowded)))
+    orders, complete = F.count("complete"), F.count_if("complete")
     requested, fulfilled = F.sum("requested"), F.sum("fulfilled")
     return (
-        per_order.groupBy("customer_id")
+        shipped.groupBy("customer_id")
         .agg(
             orders.alias("order_count"),
             complete.alias("complete_orders"),

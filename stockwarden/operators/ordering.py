@@ -24,6 +24,8 @@ _DEFAULT_MIN_BLOCK_ROWS = "1000"
 _BLOCKS_PER_PARTITION = 4
 _MAX_BLOCKS = 32_768
 _SAMPLES_PER_BLOCK = 32
+# A partition is crowded beyond this many times an even share of the rows.
+_MAX_PARTITION_LOAD = 1.25
 _WHOLE_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -42,6 +44,20 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("_row")).select(*keys, "_row.*")
 
 
+def in_crowded_partition(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a shuffle by `keys` would send a row to an overloaded task. A plain window is safe on the others.
+
+    All rows of a group get the same answer. This takes a pass over the keys, and fetches one count per partition.
+    """
+    settings = rows.sparkSession.conf
+    partitions = int(settings.get(SHUFFLE_PARTITIONS))
+    partition = F.pmod(F.hash(*keys), F.lit(partitions))
+    sizes = dict(rows.groupBy(partition).count().collect())
+    min_rows = int(settings.get(MIN_BLOCK_ROWS, _DEFAULT_MIN_BLOCK_ROWS))
+    limit = _MAX_PARTITION_LOAD * sum(sizes.values()) / partitions + min_rows
+    return partition.isin([number for number, size in sizes.items() if size > limit])
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int, name: str = "row_no") -> DataFrame:
     """The first `count` rows, numbered from 1. Each task keeps only its own best rows."""
     return rows.orderBy(*order).limit(count).withColumn(name, F.row_number().over(Window.orderBy(*order)))
